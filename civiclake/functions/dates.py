@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MONTH_DAY_YEAR = r"\A[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}\z"
+# Any other text matches the second branch, which captures nothing and so can't be cast.
+_MONTH_DAY_YEAR = r"(?s)\A(?:([0-9]{1,2})/([0-9]{1,2})/(?!0000)([0-9]{4})\z|.*)"
 
 
 def parse_date(text: Column | str) -> Column:
@@ -12,9 +13,7 @@ def parse_date(text: Column | str) -> Column:
     The parts are reordered and cast, which unlike ``to_date`` doesn't depend on the session's time zone or
     parser policy.
     """
-    year = F.substring_index(text, "/", -1)
-    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    return F.when(F.rlike(text, F.lit(_MONTH_DAY_YEAR)), F.concat_ws("-", year, month_and_day).try_cast("date"))
+    return F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2").try_cast("date")
 
 
 def duration_days(start: Column | str, end: Column | str) -> Column:

@@ -13,8 +13,8 @@ _SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 
 # Ways to cut text into tokens: between spaces, into letters and digits, or the latter with hyphens kept.
 SPACED_TOKEN = rf"[^{_SPACE}]+"
-WORD = r"[\p{L}\p{Nd}]+"
-HYPHENATED_WORD = r"[\p{L}\p{Nd}-]+"
+WORD = r"\p{javaLetterOrDigit}+"
+HYPHENATED_WORD = r"[\p{javaLetterOrDigit}-]+"
 
 
 def strip(text: Column | str) -> Column:

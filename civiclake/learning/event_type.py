@@ -1,14 +1,14 @@
 """Suggesting an event's type from its title, with naive Bayes written as counts and joins.
 
-Rows are dealt into folds. A fold's model is the overall counts less its own, so one count serves all folds and
-no row is predicted by a model that saw its label. Word probabilities are smoothed towards the word's overall
-frequency (Jelinek and Mercer, 1980), which leaves a type that never had a word unaffected by it: only the
-pairs of word and type that really occur are stored and joined.
+Rows are dealt into folds. A fold's model is the counts of all other folds, so one aggregation serves them all and
+no row is predicted by a model that saw its label. The types of a word are smoothed towards the types overall
+(the m-estimate of Cestnik, 1990). A word then counts only for types that it has occurred with, so only those
+pairs are stored and joined.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.text import strip_to_null, words
@@ -16,9 +16,15 @@ from civiclake.operators.skew import join_lookup
 from civiclake.runtime import materialize
 from civiclake.schema import KEY
 
+# Keeps odds within a double. Only titles of hundreds of words reach it, and only their confidence is affected.
+_LARGEST_LOG_ODDS = 600.0
 
-def suggest_types(records: DataFrame, folds: int = 5, smoothing: float = 0.5) -> DataFrame:
-    """Per record: its ``given_type``, the ``predicted_type`` and the model's ``confidence`` in that."""
+
+def suggest_types(records: DataFrame, folds: int = 5, smoothing: float = 30) -> DataFrame:
+    """Per record: its ``given_type``, the ``predicted_type`` and the model's ``confidence`` in that.
+
+    `smoothing` is how many uses a word needs before its own types weigh as much as the overall ones.
+    """
     rows = materialize(
         records.select(
             "row_no",
@@ -28,46 +34,29 @@ def suggest_types(records: DataFrame, folds: int = 5, smoothing: float = 0.5) ->
             F.pmod(F.hash("row_no"), F.lit(folds)).alias("fold"),
         )
     )
-    occurrences = rows.select("row_no", "fold", "type", F.explode("words").alias("word"))
-    labelled = F.col("type").isNotNull()
-    sized = rows.where(labelled).select("fold", "type", F.lit(1).alias("rows"), F.size("words").alias("words"))
-    types = materialize(_from_other_folds(sized, ["type"], ["rows", "words"], folds))
+    uses = rows.select("row_no", "fold", "type", F.explode("words").alias("word"))
+    types = materialize(_count_in_other_folds(rows, ["type"], folds, "rows"))
+    commonest = F.max(F.struct(F.log("rows").alias("score"), "type"))
     # One row per fold.
-    overall = F.broadcast(
-        types.groupBy("fold").agg(
-            F.sum("rows").alias("all_rows"),
-            F.sum("words").alias("all_words"),
-            F.max(F.struct(F.log("rows").alias("score"), "type")).alias("commonest"),
-        )
-    )
+    overall = F.broadcast(types.groupBy("fold").agg(F.sum("rows").alias("all_rows"), commonest.alias("commonest")))
 
-    counts = materialize(
-        _from_other_folds(occurrences.where(labelled).withColumn("uses", F.lit(1)), ["word", "type"], ["uses"], folds)
+    counts = materialize(_count_in_other_folds(uses, ["word", "type"], folds, "uses"))
+    evidence = join_lookup(counts, types.join(overall, "fold"), ["fold", "type"]).withColumn(
+        "evidence", F.log1p(F.col("uses") / (smoothing * F.col("rows") / F.col("all_rows")))
     )
-    per_word = counts.groupBy("fold", "word").agg(F.sum("uses").alias("all_uses"))
-    related = join_lookup(join_lookup(counts, per_word, ["fold", "word"]), types, ["fold", "type"], keys_from=counts)
-    affinity = (F.col("uses") / F.col("words")) / (F.col("all_uses") / F.col("all_words"))
-    evidence = materialize(
-        related.join(overall, "fold").select(
-            "fold", "word", "type", "rows", F.log1p(affinity * (1 - smoothing) / smoothing).alias("evidence")
-        )
-    )
-
-    score = F.log("rows") + F.sum("evidence")
-    candidates = (
-        join_lookup(occurrences.drop("type"), evidence, ["fold", "word"])
+    verdicts = (
+        join_lookup(uses.drop("type"), evidence, ["fold", "word"])
         .groupBy("row_no", "type", "rows")
-        .agg(score.alias("score"))
-    )
-    # Odds are capped below the largest double; only titles of hundreds of words come near it.
-    cap = F.lit(600.0)
-    verdicts = candidates.groupBy("row_no").agg(
-        F.max(F.struct("score", "type")).alias("best"),
-        F.sum(F.exp(F.least("score", cap)) - F.col("rows")).alias("odds_gained"),
+        .agg((F.log("rows") + F.sum("evidence")).alias("score"))
+        .groupBy("row_no")
+        .agg(
+            F.max(F.struct("score", "type")).alias("best"),
+            F.sum(_odds(F.col("score")) - F.col("rows")).alias("odds_gained"),
+        )
     )
+    # A type without evidence keeps its count as its odds, so of those only the commonest can win.
     winner = F.greatest("best", "commonest")
-    all_odds = F.col("all_rows") + F.coalesce("odds_gained", F.lit(0.0))
-    confidence = F.when(winner.isNotNull(), F.least(F.exp(F.least(winner["score"], cap)) / all_odds, F.lit(1.0)))
+    share = _odds(winner["score"]) / (F.col("all_rows") + F.coalesce("odds_gained", F.lit(0.0)))
     return (
         rows.join(verdicts, "row_no", "left")
         .join(overall, "fold", "left")
@@ -76,17 +65,19 @@ def suggest_types(records: DataFrame, folds: int = 5, smoothing: float = 0.5) ->
             KEY,
             F.col("type").alias("given_type"),
             winner["type"].alias("predicted_type"),
-            confidence.alias("confidence"),
+            F.when(share > 1, 1.0).otherwise(share).alias("confidence"),
         )
     )
 
 
-def _from_other_folds(rows: DataFrame, key: Sequence[str], amounts: Sequence[str], folds: int) -> DataFrame:
-    """For each ``fold`` and key, the sums of `amounts` over the rows outside that fold."""
+def _odds(score: Column) -> Column:
+    return F.exp(F.least(score, F.lit(_LARGEST_LOG_ODDS)))
 
-    def outside(fold: int):
-        sums = [F.sum(F.when(F.col("fold") != fold, F.col(name))).alias(name) for name in amounts]
-        return F.struct(F.lit(fold).alias("fold"), *sums)
 
-    per_key = rows.groupBy(*key).agg(F.array([outside(fold) for fold in range(folds)]).alias("folds"))
-    return per_key.select(*key, F.inline("folds")).where(F.col(amounts[0]).isNotNull())
+def _count_in_other_folds(rows: DataFrame, key: Sequence[str], folds: int, name: str) -> DataFrame:
+    """For each ``fold`` and key, the number of labelled rows outside that fold."""
+    counts = [
+        F.struct(F.lit(fold).alias("fold"), F.count_if(F.col("fold") != fold).alias(name)) for fold in range(folds)
+    ]
+    per_key = rows.where(F.col("type").isNotNull()).groupBy(*key).agg(F.array(counts).alias("counts"))
+    return per_key.select(*key, F.inline("counts")).where(F.col(name) > 0)

@@ -4,6 +4,8 @@ Events are reduced to counts per day before any window runs. A window's size is
 calendar, however many events one venue or organiser has.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -42,29 +44,27 @@ def clashes(silver: DataFrame) -> DataFrame:
     """
     booked = silver.where(_ends_after_start() & (strip("venue") != ""))
     events = materialize(booked.select(KEY, "city", "venue", "entity", "start_date", "end_date"))
-    # Edge 0 is an event's first day and edge 1 its last, so on one day beginnings sort before ends.
     edges = events.select(
         KEY, "city", "venue", "entity", F.posexplode(F.array("start_date", "end_date")).alias("edge", "day")
-    ).withColumn("own", F.explode(F.lit([False, True])))
-    edges = edges.withColumn("entity", F.when(F.col("own"), F.col("entity")).otherwise(""))
+    )
+    counted = edges
+    for name, calendar in {"everyone": ["city", "venue"], "own": ["city", "venue", "entity"]}.items():
+        terms = _overlap_terms(edges, calendar).withColumnRenamed("term", name)
+        counted = join_lookup(counted, terms, [*calendar, "day", "edge"], keys_from=edges)
+    totals = counted.groupBy(KEY, "city", "venue").agg(
+        (F.sum("everyone") - 1).alias("clashes"), (F.sum("everyone") - F.sum("own")).alias("other_entity_clashes")
+    )
+    return totals.where(F.col("clashes") > 0)
+
 
-    calendar = ["city", "venue", "own", "entity"]
+def _overlap_terms(edges: DataFrame, calendar: list[str]) -> DataFrame:
+    """A ``term`` per first day (edge 0) and last day (edge 1). An event's two count what it overlaps, itself too."""
     so_far = _running(calendar, "day", "edge")
-    is_end = F.col("edge") == 1
-    begun = F.sum(F.when(is_end, 0).otherwise(F.col("count"))).over(so_far)
-    over = F.sum(F.when(is_end, F.col("count")).otherwise(0)).over(so_far)
-    # An event has itself begun by its last day, hence the 1.
-    tallies = edges.groupBy(*calendar, "day", "edge").count().withColumn("term", F.when(is_end, begun - 1).otherwise(-over))
-
-    counted = (
-        join_lookup(edges, tallies, [*calendar, "day", "edge"])
-        .groupBy(KEY, "city", "venue")
-        .agg(
-            F.sum(F.when(~F.col("own"), F.col("term"))).alias("clashes"),
-            F.sum(F.when(F.col("own"), -F.col("term")).otherwise(F.col("term"))).alias("other_entity_clashes"),
-        )
-    )
-    return counted.where(F.col("clashes") > 0)
+    is_last_day = F.col("edge") == 1
+    begun = F.sum(F.when(is_last_day, 0).otherwise(F.col("count"))).over(so_far)
+    over = F.sum(F.when(is_last_day, F.col("count")).otherwise(0)).over(so_far)
+    per_day = edges.groupBy(*calendar, "day", "edge").count()
+    return per_day.withColumn("term", F.when(is_last_day, begun).otherwise(-over)).drop("count")
 
 
 def programmes(silver: DataFrame) -> DataFrame:
@@ -105,12 +105,26 @@ def _days_in_action(events: DataFrame) -> DataFrame:
 
 
 def _median_length(events: DataFrame) -> DataFrame:
-    histogram = (
-        events.groupBy("entity", "duration_days")
+    upper_middle = F.min(F.when(F.col("up_to") * 2 > F.col("total"), F.col("duration_days")))
+    median = (_percentile(50) + upper_middle) / 2
+    return _length_histogram(events, "entity").groupBy("entity").agg(median.alias("median_days"))
+
+
+def duration_quantiles(silver: DataFrame, by: str = "event_type", percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Percentiles of ``duration_days`` per group. Lengths are whole days, so a histogram gives them exactly."""
+    percentiles = [_percentile(percent).alias(f"p{percent}") for percent in percents]
+    return _length_histogram(silver, by).groupBy(by).agg(F.sum("count").alias("event_count"), *percentiles)
+
+
+def _length_histogram(events: DataFrame, by: str) -> DataFrame:
+    """Per group and length: its events (``count``), those no longer (``up_to``) and all of the group's (``total``)."""
+    return (
+        events.groupBy(by, "duration_days")
         .count()
-        .withColumn("up_to", F.sum("count").over(_running(["entity"], "duration_days")))
-        .withColumn("total", F.sum("count").over(Window.partitionBy("entity")))
+        .withColumn("up_to", F.sum("count").over(_running([by], "duration_days")))
+        .withColumn("total", F.sum("count").over(Window.partitionBy(by)))
     )
-    lower_middle = F.min(F.when(F.col("up_to") * 2 >= F.col("total"), F.col("duration_days")))
-    upper_middle = F.min(F.when(F.col("up_to") * 2 > F.col("total"), F.col("duration_days")))
-    return histogram.groupBy("entity").agg(((lower_middle + upper_middle) / 2).alias("median_days"))
+
+
+def _percentile(percent: int) -> Column:
+    return F.min(F.when(F.col("up_to") * 100 >= F.col("total") * percent, F.col("duration_days")))

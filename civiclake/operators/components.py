@@ -1,13 +1,19 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.operators.skew import join_lookup
 from civiclake.runtime import materialize
 
+_BATCHES_AT_ONCE = 20
+
 
 def links_by_shared_key(memberships: DataFrame, node: str, key: Sequence[str]) -> DataFrame:
     """Edges (``a``, ``b``) that connect all nodes sharing a key: a star around one of them, rather than all pairs."""
@@ -20,9 +26,10 @@ def links_by_shared_key(memberships: DataFrame, node: str, key: Sequence[str]) -
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that edges (``a``, ``b``) link to another.
 
-    In each step every node merges into whichever of itself and its neighbours has the lowest hash. That shrinks
-    the graph by a constant factor whatever its shape, so even a long chain takes logarithmically many steps, and
-    finished components drop out. Steps are stored, so lineage stays short. A component is named by one of its nodes.
+    In each step every node merges into the node with the lowest hash that its task's edges connect it to, which
+    is at worst the lowest of its neighbours. That shrinks the graph by a constant factor whatever its shape, so
+    even a long chain takes logarithmically many steps, and finished components drop out. Steps are stored, so
+    lineage stays short. A component is named by one of its nodes.
     """
     steps = []
     edges = _simplified(edges)
@@ -56,8 +63,23 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(priority("a"), priority("b")).alias("lower"))
-    return ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))
+    kind = edges.schema["a"].dataType.simpleString()
+    ranked = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in ("a", "b")])
+    local = ranked.mapInArrow(_local_leaders, f"node {kind}, hash long, leader {kind}")
+    return local.groupBy("node").agg(F.min(F.struct("hash", "leader"))["leader"].alias("component"))
+
+
+def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        edges = pa.Table.from_batches(some)
+        ends = pa.concat_tables(edges.select([end, f"{end}_hash"]).rename_columns(["node", "hash"]) for end in "ab")
+        nodes = ends.group_by(["node", "hash"], use_threads=False).aggregate([]).sort_by("hash")
+        a, b = pc.index_in(ends["node"], nodes["node"]).to_numpy().reshape(2, -1)
+        # Nodes are numbered by hash. Hook each root onto a lower one, then point everything at its new root.
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        leaders = nodes.take(root)
+        yield from pa.table({"node": nodes["node"], "hash": leaders["hash"], "leader": leaders["node"]}).to_batches()

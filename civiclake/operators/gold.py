@@ -44,7 +44,9 @@ def movements(counts: DataFrame, transitions: DataFrame, column: str) -> DataFra
     def flow(label: str, name: str, happened: Column) -> Column:
         return F.struct(F.col(label).alias(column), F.lit(name).alias("flow"), happened.cast("long").alias("count"))
 
-    steps = F.array(flow("after", "moved_in", moved), flow("before", "moved_out", moved), flow("after", "inserted", inserted))
+    steps = F.array(
+        flow("after", "moved_in", moved), flow("before", "moved_out", moved), flow("after", "inserted", inserted)
+    )
     flows = transitions.select(F.inline(steps)).where(F.col("count") > 0)
     totals = (
         flows.unionByName(counts.withColumn("flow", F.lit("count_before")))

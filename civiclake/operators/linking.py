@@ -13,7 +13,9 @@ from civiclake.schema import KEY
 
 def resubmission_groups(valid: DataFrame) -> DataFrame:
     """Group the request ids that are linked, directly or in a chain, by the same organiser, title and start day."""
-    signed = valid.select(KEY, "entity", collapse_ascii_space("title").alias("title"), parse_date("start_date").alias("day"))
+    signed = valid.select(
+        KEY, "entity", collapse_ascii_space("title").alias("title"), parse_date("start_date").alias("day")
+    )
     links = links_by_shared_key(signed, KEY, ["entity", "title", "day"])
     members = with_component(valid.select(KEY).distinct(), KEY, links)
     return _with_group_facts(members, F.min(KEY).alias("group_id"), F.count("*").alias("group_size"))

@@ -33,24 +33,20 @@ class Merge:
         The first change would insert the row and the last would set its updated columns, so those are all that
         is kept. Changes without a key stay separate.
         """
-        inserted = [name for name in changes.columns if name not in (self.key, *self.updated)]
-        folded = (
-            changes.where(self._has_key)
-            .groupBy(self.key)
-            .agg(
-                F.min_by(F.struct(*inserted), self.order).alias("first"),
-                F.max_by(F.struct(*self.updated), self.order).alias("last"),
-            )
-        )
-        return folded.select(self.key, "first.*", "last.*").unionByName(changes.where(~self._has_key))
+        return self._folded(changes).unionByName(changes.where(~self._has_key))
 
-    def apply(self, target: DataFrame, source: DataFrame) -> DataFrame:
-        """The whole target after merging a source in which no two rows match the same target row."""
-        return self._combine(target, source, "full")
+    def apply(self, target: DataFrame, changes: DataFrame) -> DataFrame:
+        """The whole target after a history of changes."""
+        merged = self._joined(target, self._folded(changes.select(self.order, *target.columns)), "full")
+        return self._with_keyless(merged, changes)
 
     def written_rows(self, target: DataFrame, source: DataFrame) -> DataFrame:
-        """Just the rows that `apply` updates or inserts. A small source costs a scan of the target, not a shuffle."""
-        return self._combine(self.lookup(target, source), source, "right")
+        """Just the rows that are updated or inserted by a source in which no two rows match the same target row.
+
+        A small source costs a scan of the target, not a shuffle.
+        """
+        merged = self._joined(self.lookup(target, source), source.where(self._has_key), "right")
+        return self._with_keyless(merged, source)
 
     def lookup(self, target: DataFrame, wanted: DataFrame) -> DataFrame:
         """The target rows whose key occurs in `wanted`."""
@@ -116,19 +112,26 @@ class Merge:
     def _has_key(self) -> Column:
         return F.col(self.key).isNotNull()
 
-    def _combine(self, target: DataFrame, source: DataFrame, how: str) -> DataFrame:
+    def _folded(self, changes: DataFrame) -> DataFrame:
+        inserted = [name for name in changes.columns if name not in (self.key, *self.updated)]
+        first = F.min_by(F.struct(*inserted), self.order).alias("first")
+        last = F.max_by(F.struct(*self.updated), self.order).alias("last")
+        return changes.where(self._has_key).groupBy(self.key).agg(first, last).select(self.key, "first.*", "last.*")
+
+    def _with_keyless(self, merged: DataFrame, source: DataFrame) -> DataFrame:
         """Source rows without a key bypass the join: they can't match, and would all land in one task."""
-        others = [name for name in target.columns if name != self.key]
-        old = target.select(self.key, F.struct(*others).alias("old"))
-        new = source.where(self._has_key).select(self.key, F.struct(*others).alias("new"))
+        return merged.unionByName(source.where(~self._has_key).select(merged.columns))
+
+    def _joined(self, target: DataFrame, source: DataFrame, how: str) -> DataFrame:
+        old = target.withColumn("_present", F.lit(True)).alias("old")
+        new = source.withColumn("_present", F.lit(True)).alias("new")
 
         def merged(name: str) -> Column:
-            preferred, fallback = ("new", "old") if name in self.updated else ("old", "new")
-            present = F.col(preferred).isNotNull()
-            return F.when(present, F.col(preferred)[name]).otherwise(F.col(fallback)[name]).alias(name)
+            first, second = ("new", "old") if name in self.updated else ("old", "new")
+            return F.when(F.col(f"{first}._present"), F.col(f"{first}.{name}")).otherwise(F.col(f"{second}.{name}"))
 
-        keyed = old.join(new, self.key, how).select(self.key, *map(merged, others))
-        return keyed.select(target.columns).unionByName(source.where(~self._has_key).select(target.columns))
+        others = [merged(name).alias(name) for name in target.columns if name != self.key]
+        return old.join(new, self.key, how).select(self.key, *others).select(target.columns)
 
 
 EVENT_MERGE = Merge()

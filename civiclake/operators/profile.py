@@ -1,12 +1,14 @@
 """Profiles of a raw export: exact counts of nulls and repeats, and one-pass sketches for very large ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.schema import FIELDS, KEY
 
+_MERGE_GROUPS = 1_024
+
 
 def count_copies(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """The distinct rows over `fields`, each with its number of ``copies``. Nulls equal each other."""
@@ -32,21 +34,29 @@ def profile(counted: DataFrame, key: str = KEY) -> DataFrame:
     return totals.fillna(0).unpivot([], None, "measure", "amount")
 
 
-def _per_field(records: DataFrame, fields: Sequence[str], aggregates) -> DataFrame:
-    """Aggregate all fields in one scan and give each its own row, named in ``column_name``."""
-    rows = [F.struct(F.lit(name).alias("column_name"), *aggregates(F.col(name))) for name in fields]
-    return records.agg(F.array(rows).alias("fields")).select(F.inline("fields"))
+def _sketch_fields(records: DataFrame, fields: Sequence[str], sketch: Callable[[Column], Column]) -> DataFrame:
+    """Partial sketches of all fields from one scan: ``column_name``, ``rows``, ``non_null`` and ``sketch``.
+
+    The tasks' sketches are merged in groups first, as there can be too many for the one task that finishes a field.
+    """
+    partials = [
+        F.struct(F.lit(name).alias("column_name"), F.count(name).alias("non_null"), sketch(F.col(name)).alias("sketch"))
+        for name in fields
+    ]
+    grouped = records.select(*fields, (F.spark_partition_id() % _MERGE_GROUPS).alias("_group")).groupBy("_group")
+    return grouped.agg(F.count("*").alias("rows"), F.array(partials).alias("fields")).select("rows", F.inline("fields"))
 
 
 def distinct_estimates(records: DataFrame, fields: Sequence[str] = FIELDS, precision_bits: int = 14) -> DataFrame:
     """Non-null cells and a HyperLogLog estimate of distinct values per field; 14 bits give about 0.8% error."""
 
-    def aggregates(value: Column) -> list[Column]:
+    def sketch(value: Column) -> Column:
         # Hashed first, because the sketch would skip the empty string.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), precision_bits)
-        return [F.count(value).alias("non_null"), F.hll_sketch_estimate(sketch).alias("distinct_estimate")]
+        return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), precision_bits)
 
-    return _per_field(records, fields, aggregates)
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate")
+    per_field = _sketch_fields(records, fields, sketch).groupBy("column_name")
+    return per_field.agg(F.sum("non_null").alias("non_null"), estimate)
 
 
 def frequent_values(records: DataFrame, fields: Sequence[str] = FIELDS, share: float = 0.01) -> DataFrame:
@@ -54,24 +64,14 @@ def frequent_values(records: DataFrame, fields: Sequence[str] = FIELDS, share: f
 
     The sketch tracks enough values to keep each estimate within a tenth of `share`.
     """
-    reported, tracked = int(2 / share), int(40 / share)
-
-    def aggregates(value: Column) -> list[Column]:
-        sketch = F.call_function("approx_top_k", value, F.lit(reported), F.lit(tracked))
-        return [sketch.alias("top"), F.count("*").alias("rows")]
-
-    candidates = _per_field(records, fields, aggregates).select("column_name", "rows", F.inline("top"))
-    frequent = candidates.where(F.col("item").isNotNull() & (F.col("count") >= F.col("rows") * 0.75 * share))
-    return frequent.select("column_name", F.col("item").alias("field_value"), F.col("count").alias("count_estimate"))
-
-
-def duration_quantiles(silver: DataFrame, by: str = "event_type", percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Approximate percentiles of ``duration_days`` per group, off by at most a ten-thousandth in rank."""
-    quantiles = F.percentile_approx("duration_days", [percent / 100 for percent in percents], 10_000)
-    return silver.groupBy(by).agg(
-        F.count("*").alias("event_count"),
-        *[quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)],
+    reported, tracked = F.lit(int(2 / share)), F.lit(int(40 / share))
+    partials = _sketch_fields(records, fields, lambda value: F.call_function("approx_top_k_accumulate", value, tracked))
+    merged = partials.groupBy("column_name").agg(
+        F.sum("rows").alias("rows"), F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch")
     )
+    top = merged.select("column_name", "rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", reported)))
+    frequent = top.where(F.col("item").isNotNull() & (F.col("count") >= F.col("rows") * 0.75 * share))
+    return frequent.select("column_name", F.col("item").alias("field_value"), F.col("count").alias("count_estimate"))
 
 
 def conflicting_versions(records: DataFrame, key: str = KEY, fields: Sequence[str] = FIELDS) -> DataFrame:

@@ -92,10 +92,6 @@ def _how_many(conditions: Sequence[Column]) -> Column:
     return reduce(operator.add, [F.when(condition, 1).otherwise(0) for condition in conditions], F.lit(0))
 
 
-def _unexpected_counts(rules: QualityRules) -> dict[str, Column]:
-    return {name: F.count_if(expectation.unexpected()) for name, expectation in rules.expectation_columns().items()}
-
-
 def distinct_rows(records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return records.select(*by, *FIELDS).distinct()
 
@@ -107,15 +103,18 @@ def measure(rows: DataFrame, by: Sequence[str] = (), rules: QualityRules = EVENT
     verdict ``passed``. Every aggregate combines before the shuffle, so a placeholder id on a third of the rows
     costs no more than any other.
     """
-    unexpected = _unexpected_counts(rules)
-    sums = {name: F.sum(count) for name, count in rules.row_violations().items()} | unexpected
+    unexpected = {name: _how_many([item.unexpected()]) for name, item in rules.expectation_columns().items()}
+    within_row = rules.row_violations() | unexpected
+    sums = {name: F.sum(name) for name in within_row}
     several_values = F.min(rules.same_per_request) != F.max(rules.same_per_request)
     sums |= {
         "rows_checked": F.count("*"),
         "uniqueness": F.count("*") - 1,
         "consistency": _how_many([F.col(KEY).isNotNull() & several_values]),
     }
-    per_request = rows.groupBy(*by, KEY).agg(*[total.alias(name) for name, total in sums.items()])
+    per_request = (
+        rows.withColumns(within_row).groupBy(*by, KEY).agg(*[total.alias(name) for name, total in sums.items()])
+    )
     totals = per_request.groupBy(*by).agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums])
     judged = totals.withColumn("failed_expectations", _how_many([F.col(name) > 0 for name in unexpected]))
     return judged.withColumn("passed", F.greatest(*CHECKS, "failed_expectations") == 0)
@@ -131,7 +130,7 @@ def check_results(measures: DataFrame) -> DataFrame:
 
 def expectation_results(rows: DataFrame, rules: QualityRules = EVENT_QUALITY) -> DataFrame:
     """A row per expectation on distinct `rows`, with its own verdict and that of the suite."""
-    counts = _unexpected_counts(rules)
+    counts = {name: F.count_if(item.unexpected()) for name, item in rules.expectation_columns().items()}
     totals = rows.agg(F.count("*").alias("rows_checked"), *[count.alias(name) for name, count in counts.items()])
     results = [
         F.struct(

@@ -31,3 +31,12 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 def preview(rows: DataFrame, order: Sequence[Column | str], n: int = 5) -> DataFrame:
     return rows.orderBy(*order).limit(n)
+
+
+def draw(rows: DataFrame, key: Sequence[str], n: int, total: int) -> DataFrame:
+    """`n` of the `total` rows at random, the same ones every time.
+
+    Rows are thinned out to a few times `n` before the sort, so what it gathers doesn't grow with the tasks.
+    """
+    lot = F.xxhash64(*key) / 2.0**64 + 0.5
+    return rows.where(lot <= (2 * n + 100) / max(total, 1)).orderBy(lot).limit(n)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # A key is hot above this many rows. The hottest keys are salted; any others are left to adaptive execution.
 HOT_KEY_ROWS = 100_000
+_SAMPLED_ROWS_PER_HOT_KEY = 100
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 1 << 16
 
@@ -16,14 +17,12 @@ def join_lookup(
 ) -> DataFrame:
     """Join `facts` with a table that has few rows per key, spreading hot keys over many tasks.
 
-    One pass sketches the most frequent keys of `facts`, or of `keys_from` where that has the same keys and is
-    cheaper to scan. Their rows are salted in proportion to their number, and only their lookup rows are
-    replicated. The sketch affects the balance, never the result. `how` is "inner" or any "left" join.
+    The hot keys are found in a sample of `facts`, or of `keys_from` where that has the same keys and is cheaper to
+    scan. Their rows are salted in proportion to their number, and only their lookup rows are replicated. The
+    sample affects the balance, never the result. `how` is "inner" or any "left" join.
     """
     key_hash = F.xxhash64(*key)
-    sketch = F.call_function("approx_top_k", key_hash, F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS))
-    frequent = (facts if keys_from is None else keys_from).agg(sketch).first()[0]
-    salts = {item: min(count // HOT_KEY_ROWS + 1, _MAX_SALTS) for item, count in frequent if count > HOT_KEY_ROWS}
+    salts = _salts_of_hot_keys((facts if keys_from is None else keys_from).select(key_hash.alias("hash")))
     if not salts:
         return facts.join(lookup, list(key), how)
     salts_by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
@@ -33,6 +32,13 @@ def join_lookup(
     return salted.join(replicated, [*key, "_salt"], how).drop("_salt")
 
 
+def _salts_of_hot_keys(hashes: DataFrame) -> dict[int, int]:
+    """Into how many parts each hot key must be split."""
+    sampled = hashes.sample(_SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS, seed=0).groupBy("hash").count()
+    hot = sampled.where(F.col("count") > _SAMPLED_ROWS_PER_HOT_KEY).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
+    return {key_hash: min(count // _SAMPLED_ROWS_PER_HOT_KEY + 1, _MAX_SALTS) for key_hash, count in hot}
+
+
 def in_ordered_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add ``block``, which cuts each key's ordered rows into consecutive stretches of at most a task's size.
 

@@ -90,7 +90,20 @@ def invalid_records(records: DataFrame, rules: Rules = EVENT_RULES) -> DataFrame
 def verdict_counts() -> list[Column]:
     """Aggregates that count the output of `validate`: ``total``, ``accepted`` and ``rejected``."""
     accepted = F.col("accepted")
-    return [F.count("*").alias("total"), F.count_if(accepted).alias("accepted"), F.count_if(~accepted).alias("rejected")]
+    return [
+        F.count("*").alias("total"),
+        F.count_if(accepted).alias("accepted"),
+        F.count_if(~accepted).alias("rejected"),
+    ]
+
+
+def rule_failures(records: DataFrame, order: str = "row_no", rules: Rules = EVENT_RULES) -> DataFrame:
+    """Per field and rule: the records that fail it, whether or not as their first error, and the first of them."""
+    outcomes = [
+        F.struct(F.lit(field).alias("field"), _failed_rule(field, rule).alias("rule")) for field, rule in rules.items()
+    ]
+    failures = records.select(order, F.inline(F.array(outcomes))).where(F.col("rule").isNotNull())
+    return failures.groupBy("field", "rule").agg(F.count("*").alias("failures"), F.min(order).alias(f"first_{order}"))
 
 
 def rejections_by(records: DataFrame, sender: str, rules: Rules = EVENT_RULES) -> DataFrame:

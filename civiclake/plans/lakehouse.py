@@ -27,6 +27,7 @@ class Lakehouse:
         self.bronze = Table(spark, f"{out}/bronze")
         self.silver = Table(spark, f"{out}/silver", key=[KEY])
         self.gold = gold.GoldTables(spark, f"{out}/gold")
+        self.appended_files = Table(spark, f"{out}/appended_files")
         self.skipped_files = Table(spark, f"{out}/skipped_files")
 
     def run(self, validated: DataFrame, changes: DataFrame | None = None) -> dict:
@@ -73,19 +74,24 @@ class Lakehouse:
     def append_files(self, files: DataFrame, tag: str | None = None) -> DataFrame:
         """Append export files to bronze, refusing whole any file with a column that stored bronze lacks.
 
-        Returns, per ``file_id``: ``accepted``, the ``unknown_names`` in its header and ``rows_appended``.
+        Stores and returns, per ``file_id``: ``accepted``, the ``unknown_names`` in its header and ``rows_appended``.
         """
         headers = {name: ARABIC_HEADERS[name] for name in self.bronze.read().columns if name in ARABIC_HEADERS}
         unknown = F.filter(csv_text.header("content"), lambda name: ~name.isin(*headers, *headers.values()))
         judged = files.withColumn("unknown_names", unknown).withColumn("accepted", F.size("unknown_names") == 0)
         self.bronze.append(csv_files.records_by_name(judged.where("accepted"), headers).select(*headers), tag)
         appended = F.greatest(F.when(F.col("accepted"), F.size(csv_text.records("content")) - 1), F.lit(0))
-        return judged.select("file_id", "accepted", "unknown_names", appended.cast("long").alias("rows_appended"))
+        self.appended_files.overwrite(
+            judged.select("file_id", "accepted", "unknown_names", appended.cast("long").alias("rows_appended"))
+        )
+        return self.appended_files.read()
 
     def report(self) -> dict:
         """Each table's row count, and five rows of silver."""
         tables = {"bronze": self.bronze, "silver": self.silver, **self.gold.tables}
-        sample = preview(self.silver.read().select(KEY, "entity", "city", "start_date", "duration_days"), [F.asc_nulls_last(KEY)])
+        sample = preview(
+            self.silver.read().select(KEY, "entity", "city", "start_date", "duration_days"), [F.asc_nulls_last(KEY)]
+        )
         rows, *counts = run_together(self.spark, sample.collect, *[table.read().count for table in tables.values()])
         return {"rows": dict(zip(tables, counts)), "preview": [row.asDict() for row in rows]}
 

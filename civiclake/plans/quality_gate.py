@@ -62,7 +62,9 @@ class QualityGate:
         # Stored once, so that the rows checked are the rows published even if the source changes meanwhile.
         counted = materialize(count_copies(records))
         rows = counted.select(*FIELDS)
-        shape, measures = run_together(self.spark, profile(counted).collect, quality.measure(rows, rules=self.rules).first)
+        shape, measures = run_together(
+            self.spark, profile(counted).collect, quality.measure(rows, rules=self.rules).first
+        )
         verdict = Verdict(
             passed=measures.passed,
             rows=measures.rows_checked,
@@ -100,7 +102,9 @@ class QualityGate:
         )
         self.record_runs(measures, by)
         destination = F.when(F.col("passed"), "production").otherwise("quarantine").alias("destination")
-        return measures.select(by, F.col("rows_checked").alias("distinct_rows"), *CHECKS, "failed_expectations", destination)
+        return measures.select(
+            by, F.col("rows_checked").alias("distinct_rows"), *CHECKS, "failed_expectations", destination
+        )
 
     def record_runs(self, verdicts: DataFrame, *by: str) -> DataFrame:
         """Log one run for each row of `verdicts`, which the columns `by` tell apart. Returns them with ``run_id``."""

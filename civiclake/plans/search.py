@@ -16,7 +16,7 @@ logger = logging.getLogger(__name__)
 
 
 class SearchJob:
-    """Keeps the ``index`` and the tables ``hits``, ``prompts`` and ``metrics`` under one folder. A rerun replaces them."""
+    """Keeps the ``index`` and the tables ``hits``, ``prompts`` and ``metrics``. A rerun replaces them."""
 
     def __init__(self, spark: SparkSession, out: str, embedder: Embedder, pair_model: PairModel = WordShare()):
         self.spark = spark
@@ -44,5 +44,7 @@ class SearchJob:
         """The numbers of chunks and of questions, and of questions whose retrieval looks weak."""
         questions, weak = self.metrics.read().agg(F.count("*"), F.count_if(~F.col("good"))).first()
         report = {"chunks": self.index.vectors.read().count(), "questions": questions, "weak_questions": weak}
-        logger.info("answered %(questions)d questions from %(chunks)d chunks, %(weak_questions)d of them weakly", report)
+        logger.info(
+            "answered %(questions)d questions from %(chunks)d chunks, %(weak_questions)d of them weakly", report
+        )
         return report

@@ -12,8 +12,8 @@ from civiclake.sources.tables import Table
 from civiclake.sources.topics import FileTopic
 
 
-def numbered_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "event_records", spread=True).select("row_no", *FIELDS)
+def _records(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, "event_records", spread).select("row_no", *FIELDS)
 
 
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +29,14 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.records_by_name(read_table(spark, data_dir, "export_files", spread=True))
 
 
+def export_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The column headers that senders really use, to find unknown columns and columns out of place."""
+    return csv_files.header_drift(read_table(spark, data_dir, "export_files"))
+
+
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event records after a trip through a CSV folder."""
-    records = numbered_records(spark, data_dir)
+    records = _records(spark, data_dir)
     path = f"{scratch_dir(spark, 'export')}/events"
     csv_files.write_csv(records, path)
     return csv_files.read_csv(spark, path, records.schema)
@@ -39,25 +44,30 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid event records, with their checked fields stripped."""
-    return validation.valid_records(numbered_records(spark, data_dir))
+    return validation.valid_records(_records(spark, data_dir))
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invalid event records with their errors, as stored for correction."""
     rejected = Table(spark, scratch_dir(spark, "rejected"))
-    rejected.overwrite(validation.invalid_records(numbered_records(spark, data_dir)))
+    rejected.overwrite(validation.invalid_records(_records(spark, data_dir)))
     return rejected.read()
 
 
+def rule_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each field fails each validation rule."""
+    return validation.rule_failures(_records(spark, data_dir))
+
+
 def rejections_by_organiser(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each organiser's records are rejected, and for which field most often."""
-    return validation.rejections_by(numbered_records(spark, data_dir), "entity")
+    return validation.rejections_by(_records(spark, data_dir), "entity")
 
 
 def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every event record to a new topic, and read the messages back with what they decode to."""
     topic = FileTopic(spark, scratch_dir(spark, "topic"))
-    topic.publish(messages.encode(numbered_records(spark, data_dir)))
+    topic.publish(messages.encode(_records(spark, data_dir, spread=True)))
     return messages.decode(topic.read()).select("payload", *FIELDS)
 
 

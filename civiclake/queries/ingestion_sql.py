@@ -50,6 +50,13 @@ REJECTED_RECORDS = f"""
 SELECT row_no, {NINE}, error_field, error_rule, error_count FROM ({judged("event_records")}) WHERE NOT accepted
 """
 
+RULE_FAILURES = " UNION ALL ".join(
+    f"""SELECT '{name}' AS field, CASE WHEN {name} IS NULL THEN 'required' {_FAULTS.get(name, "")} END AS rule,
+               count(*) AS failures, min(row_no) AS first_row_no
+        FROM event_records WHERE rule IS NOT NULL GROUP BY rule"""
+    for name in FIELDS
+)
+
 REJECTIONS_BY_ORGANISER = f"""
 WITH sent AS (SELECT nullif({strip("entity")}, '') AS entity, error_field FROM ({judged("event_records")})),
 worst AS (
@@ -73,6 +80,17 @@ SELECT file_id, list_transform(
 FROM export_files
 """
 
+_FIELD_OF_HEADER = " ".join(
+    f"WHEN header IN ('{name}', '{arabic}') THEN '{name}'" for name, arabic in ARABIC_HEADERS.items()
+)
+
+HEADERS_IN_USE = f"""
+SELECT header, CASE {_FIELD_OF_HEADER} END AS field, count(DISTINCT file_id) AS files, min(file_id) AS first_file_id,
+       min(place)::INT AS first_position, max(place)::INT AS last_position
+FROM (SELECT file_id, unnest(lines[1]) AS header, generate_subscripts(lines[1], 1) AS place FROM ({FILE_LINES}))
+GROUP BY header
+"""
+
 FILE_RECORDS = f"""
 SELECT file_id, lines[1] AS header, generate_subscripts(lines[2:], 1) AS record_no, unnest(lines[2:]) AS cells
 FROM ({FILE_LINES})
@@ -83,8 +101,10 @@ _CELLS_BY_NAME = ", ".join(
     for name, arabic in ARABIC_HEADERS.items()
 )
 
+_MARKS_AS_NULL = ", ".join(f"if({name} IN ({quoted(MISSING_MARKS)}), NULL, {name}) AS {name}" for name in FIELDS)
+
 CSV_RECORDS = f"""
-SELECT file_id, record_no, {", ".join(f"if({name} IN ({quoted(MISSING_MARKS)}), NULL, {name}) AS {name}" for name in FIELDS)}
+SELECT file_id, record_no, {_MARKS_AS_NULL}
 FROM (SELECT file_id, record_no, {_CELLS_BY_NAME} FROM ({FILE_RECORDS}))
 """
 

@@ -17,9 +17,10 @@ def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.clean(validate_records(spark, data_dir)).select(*SILVER_COLUMNS)
 
 
-def merged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    source = silver.with_dates(EVENT_MERGE.net(_changes(spark, data_dir)))
-    return EVENT_MERGE.apply(silver_rows(spark, data_dir), source)
+def _merged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Merged silver with only `columns` besides those that the merge needs, which keeps its shuffles narrow."""
+    target = silver_rows(spark, data_dir).select(KEY, *UPDATABLE_FIELDS, *columns)
+    return EVENT_MERGE.apply(target, silver.with_dates(_changes(spark, data_dir)))
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,12 +86,12 @@ def enforced_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_cities_and_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten cities and the ten event types with the most events in merged silver."""
-    return gold.top_labels(gold.summary_counts(merged_rows(spark, data_dir)))
+    return gold.top_labels(gold.summary_counts(_merged(spark, data_dir, "event_type")))
 
 
 def gold_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged silver by city, type and start month, with all subtotals."""
-    return gold.cube(merged_rows(spark, data_dir))
+    return gold.cube(_merged(spark, data_dir, "event_type", "start_date", "duration_days"))
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,4 +105,4 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each delivery's rows ended up: rejected, dropped as repeats, or in silver."""
-    return reconcile(read_table(spark, data_dir, "event_records", spread=True), _changes(spark, data_dir))
+    return reconcile(read_table(spark, data_dir, "event_records"), _changes(spark, data_dir))

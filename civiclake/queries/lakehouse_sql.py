@@ -55,7 +55,8 @@ MERGED_SILVER = f"SELECT * EXCLUDE (last_update_no) FROM ({MERGED_SILVER_WITH_LA
 GOLD_COUNTS = counted(MERGED_SILVER)
 
 TOP_LABELS = f"""
-SELECT summary, row_number() OVER (PARTITION BY summary ORDER BY count DESC, label NULLS LAST)::INT AS rank, label, count
+SELECT summary, row_number() OVER (PARTITION BY summary ORDER BY count DESC, label NULLS LAST)::INT AS rank,
+       label, count
 FROM ({GOLD_COUNTS})
 QUALIFY rank <= 10
 """

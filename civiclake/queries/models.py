@@ -12,7 +12,7 @@ from civiclake.runtime import scratch_dir
 from civiclake.schema import KEY
 from civiclake.search import onnx_models
 from civiclake.search.documents import first_records
-from civiclake.search.embedding import HashedWords
+from civiclake.search.embedding import VECTOR_FILE_OPTIONS, HashedWords
 from civiclake.search.rerank import WordShare
 from civiclake.sources.inputs import read_table
 from civiclake.sources.tables import Table
@@ -54,7 +54,7 @@ def embed_with_pretrained_model(spark: SparkSession, data_dir: str) -> DataFrame
     chunks = chunk_documents(spark, data_dir).select(F.lit("chunk"), "row_no", "pos", "text")
     questions = read_table(spark, data_dir, "questions").select(F.lit("question"), "question_id", F.lit(0), "question")
     texts = chunks.union(questions).toDF("kind", "id", "pos", "text")
-    vectors = Table(spark, scratch_dir(spark, "vectors"))
+    vectors = Table(spark, scratch_dir(spark, "vectors"), options=VECTOR_FILE_OPTIONS)
     vectors.overwrite(embedder.embed(texts.withColumn("model", F.lit(folder or "stand-in: hashed words")), "text"))
     return vectors.read().drop("text")
 
@@ -67,7 +67,9 @@ def rerank_with_pretrained_model(spark: SparkSession, data_dir: str) -> DataFram
     folder = _model_folder(spark, PAIR_MODEL_SETTING)
     pair_model = onnx_models.pair_model(folder) if folder else WordShare()
     hits = event_searcher(spark, data_dir).answer(read_table(spark, data_dir, "questions"), pair_model)
-    return hits.select("question_id", "rank", "chunk_id", "score", F.lit(folder or "stand-in: word share").alias("model"))
+    return hits.select(
+        "question_id", "rank", "chunk_id", "score", F.lit(folder or "stand-in: word share").alias("model")
+    )
 
 
 def _model_folder(spark: SparkSession, setting: str) -> str | None:

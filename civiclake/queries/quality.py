@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from civiclake.operators import profile, quality, runs
 from civiclake.plans.quality_gate import QualityGate
-from civiclake.runtime import run_together, scratch_dir
+from civiclake.runtime import materialize, run_together, scratch_dir
 from civiclake.sources.inputs import read_table
 
 EXPORTS = ("event_records", "reviewed_records")
@@ -75,7 +75,8 @@ def record_run_events(spark: SparkSession, data_dir: str) -> DataFrame:
     gate = QualityGate(spark, scratch_dir(spark, "gate"))
     gate.run_log.append(read_table(spark, data_dir, "run_log"))
     by = ["delivery_id"]
-    recorded = gate.record_runs(quality.measure(quality.distinct_rows(_records(spark, data_dir), by), by), *by)
+    verdicts = quality.measure(quality.distinct_rows(_records(spark, data_dir), by), by).select(*by, "passed")
+    recorded = gate.record_runs(materialize(verdicts), *by)
     events = runs.flatten(gate.run_log.read())
     return recorded.select(*by, "run_id").join(events, "run_id").select(*by, *events.columns)
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from civiclake.operators import calendar, linking, profile
+from civiclake.operators import calendar, linking
 from civiclake.queries.ingestion import validate_records
 from civiclake.queries.lakehouse import silver_rows
 
@@ -24,7 +24,7 @@ def organiser_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme event lengths per type."""
-    return profile.duration_quantiles(silver_rows(spark, data_dir))
+    return calendar.duration_quantiles(silver_rows(spark, data_dir))
 
 
 def link_resubmissions(spark: SparkSession, data_dir: str) -> DataFrame:

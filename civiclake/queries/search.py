@@ -11,7 +11,7 @@ from civiclake.search import answers, documents, evaluation
 from civiclake.search.approximate import ApproximateIndex, similar_documents
 from civiclake.search.cells import fit_cells, without_zeros
 from civiclake.search.documents import CHUNK_KEY
-from civiclake.search.embedding import WordVectors
+from civiclake.search.embedding import VECTOR_FILE_OPTIONS, WordVectors
 from civiclake.search.index import Searcher, SearchIndex
 from civiclake.search.keyword import KeywordIndex, KeywordSearcher
 from civiclake.search.lookup import answer_by_id
@@ -74,7 +74,7 @@ def chunk_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every chunk's embedding, from the stored vector table."""
-    vectors = Table(spark, scratch_dir(spark, "vectors"))
+    vectors = Table(spark, scratch_dir(spark, "vectors"), options=VECTOR_FILE_OPTIONS)
     vectors.overwrite(word_vectors(spark, data_dir).embed(chunk_documents(spark, data_dir), "text"))
     return vectors.read().drop("text")
 
@@ -147,6 +147,12 @@ def ranking_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ranking_quality(evaluation.method_scores(pairs, keywords, model))
 
 
+def unknown_question_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words in logged questions that the embedding model doesn't know."""
+    vocabulary = read_table(spark, data_dir, "token_vectors")
+    return evaluation.unknown_words(_logged(spark, data_dir), render_documents(spark, data_dir), vocabulary)
+
+
 def answer_id_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The document of every request id that a logged question names."""
     found = answer_by_id(_logged(spark, data_dir), _records(spark, data_dir))

@@ -4,7 +4,7 @@ from civiclake.queries.ingestion_sql import NINE, SPACE, strip
 from civiclake.queries.lakehouse_sql import LAST_CHANGES
 
 SPACED = f"[^{SPACE}]+"
-_WORD = r"[\pL\p{Nd}]+"
+WORD = r"[\pL\p{Nd}]+"
 _HYPHENATED = r"[\pL\p{Nd}-]+"
 
 
@@ -15,7 +15,8 @@ def tokens(text: str, pattern: str) -> str:
 def documents(source: str) -> str:
     return f"""
         SELECT row_no, request_id, concat(
-            'نظمت ', entity, ' فعالية ', event_type, ' بعنوان ', regexp_replace({strip("title")}, '[{SPACE}]+', ' ', 'g'),
+            'نظمت ', entity, ' فعالية ', event_type, ' بعنوان ',
+            regexp_replace({strip("title")}, '[{SPACE}]+', ' ', 'g'),
             '. المكان: ', venue, ' (', venue_type, ') في مدينة ', city,
             '. التاريخ من ', start_date, ' الى ', end_date, ' ورقم الطلب ', request_id, '.'
         ) AS text
@@ -42,14 +43,17 @@ def embeddings(texts: str) -> str:
         SELECT text, list_transform(total, lambda x: if(norm = 0, 0, x / norm)::FLOAT) AS embedding
         FROM (
             SELECT text, [{total}] AS total, sqrt(list_dot_product(total, total)) AS norm
-            FROM (SELECT text, unnest({tokens("text", _WORD)} || [NULL]) AS token FROM (SELECT DISTINCT text FROM ({texts})))
+            FROM (
+                SELECT text, unnest({tokens("text", WORD)} || [NULL]) AS token
+                FROM (SELECT DISTINCT text FROM ({texts}))
+            )
             LEFT JOIN token_vectors USING (token) GROUP BY text
         )"""
 
 
 def _word_share(question: str, text: str) -> str:
-    asked = f"list_distinct({tokens(question, _WORD)})"
-    return f"coalesce(len(list_intersect({asked}, {tokens(text, _WORD)})) / nullif(len({asked}), 0), 0)"
+    asked = f"list_distinct({tokens(question, WORD)})"
+    return f"coalesce(len(list_intersect({asked}, {tokens(text, WORD)})) / nullif(len({asked}), 0), 0)"
 
 
 def _ranked(source: str, order: str, k: int) -> str:
@@ -128,7 +132,10 @@ SELECT row_no, pos, chunk_id, embedding FROM corpus JOIN ({embeddings("FROM corp
 
 TERM_WEIGHTS = f"{_SEARCHING} SELECT * FROM terms"
 
-VECTOR_HITS = f"{_SEARCHING} SELECT question_id, rank, chunk_id, similarity FROM vector_hits JOIN corpus USING (row_no, pos)"
+VECTOR_HITS = f"""
+{_SEARCHING}
+SELECT question_id, rank, chunk_id, similarity FROM vector_hits JOIN corpus USING (row_no, pos)
+"""
 
 _KEYWORD_HITS = "SELECT question_id, rank, chunk_id, score FROM keyword_hits JOIN corpus USING (row_no, pos)"
 
@@ -144,7 +151,8 @@ SELECT question_id AS item_id, rank, row_no AS doc_id, pos, score FROM keyword_h
 """
 
 FUSED_HITS = f"""
-{_SEARCHING} SELECT question_id, rank, chunk_id, score, vector_rank, bm25_rank FROM fused JOIN corpus USING (row_no, pos)
+{_SEARCHING}
+SELECT question_id, rank, chunk_id, score, vector_rank, bm25_rank FROM fused JOIN corpus USING (row_no, pos)
 """
 
 FINAL_HITS = f"{_SEARCHING} SELECT question_id, rank, chunk_id, score, left(text, 100) AS snippet FROM hits"
@@ -169,9 +177,20 @@ GROUP BY question_id
 
 _LOGGED = "SELECT DISTINCT log_id AS question_id, question FROM question_log"
 
+UNKNOWN_WORDS = f"""
+WITH asked AS (SELECT question_id, unnest({tokens("question", WORD)}) AS token FROM ({_LOGGED})),
+written AS (SELECT row_no, unnest({tokens("text", WORD)}) AS token FROM ({DOCUMENTS}))
+SELECT token, count(DISTINCT question_id) AS questions,
+       (SELECT count(DISTINCT row_no) FROM written WHERE written.token = asked.token) AS documents
+FROM asked WHERE token NOT IN (SELECT token FROM token_vectors) GROUP BY token
+"""
+
 JUDGED_PAIRS = f"""
 SELECT *, {_word_share("question", "text")} AS overlap
-FROM (SELECT log_id AS question_id, request_id, max(relevant) FILTER (relevant IN (0, 1)) AS label FROM judgments GROUP BY ALL)
+FROM (
+    SELECT log_id AS question_id, request_id, max(relevant) FILTER (relevant IN (0, 1)) AS label
+    FROM judgments GROUP BY ALL
+)
 JOIN ({_LOGGED}) USING (question_id) JOIN ({DOCUMENTS}) USING (request_id)
 """
 
@@ -181,14 +200,19 @@ FROM ({_ranked(f"({JUDGED_PAIRS})", "overlap DESC, row_no", 3)})
 """
 
 RANKING_QUALITY = f"""
-{searching(_CORPUS, _LOGGED, pairs=f"SELECT question_id, row_no, pos FROM ({JUDGED_PAIRS}) JOIN corpus USING (row_no)")},
+{
+    searching(
+        _CORPUS, _LOGGED, pairs=f"SELECT question_id, row_no, pos FROM ({JUDGED_PAIRS}) JOIN corpus USING (row_no)"
+    )
+},
 best AS (
     SELECT question_id, row_no, max(similarity) AS vector, max(score) AS bm25
     FROM similarities JOIN keyword_scores USING (question_id, row_no, pos) GROUP BY ALL
 ),
 placed AS (
     SELECT *, row_number() OVER (PARTITION BY method, question_id ORDER BY round(score, 6) DESC, row_no) AS rank
-    FROM (FROM ({JUDGED_PAIRS}) JOIN best USING (question_id, row_no)) UNPIVOT (score FOR method IN (overlap, vector, bm25))
+    FROM (FROM ({JUDGED_PAIRS}) JOIN best USING (question_id, row_no))
+    UNPIVOT (score FOR method IN (overlap, vector, bm25))
 ),
 per_question AS (
     SELECT method, question_id, 1 / min(rank) AS reciprocal, avg((rank <= 3)::INT) AS recall
@@ -211,7 +235,9 @@ SELECT log_id, request_id, text IS NOT NULL AS found, text FROM mentions LEFT JO
 """
 
 _UPDATED_RECORDS = f"""(
-    SELECT r.* REPLACE (if(l.update_no IS NULL, r.venue, l.venue) AS venue, if(l.update_no IS NULL, r.city, l.city) AS city)
+    SELECT r.* REPLACE (
+        if(l.update_no IS NULL, r.venue, l.venue) AS venue, if(l.update_no IS NULL, r.city, l.city) AS city
+    )
     FROM (
         SELECT [0, row_no] AS row_no, {NINE} FROM event_records
         UNION ALL SELECT [1, update_no], {NINE} FROM event_updates WHERE request_id IS NOT NULL

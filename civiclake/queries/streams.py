@@ -79,7 +79,9 @@ def stream_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     job = IndexStream(spark, scratch_dir(spark, "stream"), word_vectors(spark, data_dir))
     job.run(_topic(spark, data_dir))
     lengths = job.index.keywords.chunks.read().select(*CHUNK_KEY, F.col("length").alias("token_count"))
-    return job.index.vectors.read().join(lengths, list(CHUNK_KEY)).select(KEY, "pos", "text", "token_count", "embedding")
+    return (
+        job.index.vectors.read().join(lengths, list(CHUNK_KEY)).select(KEY, "pos", "text", "token_count", "embedding")
+    )
 
 
 def stream_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:

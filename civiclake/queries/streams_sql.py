@@ -40,4 +40,7 @@ SELECT request_id, pos, text, len({tokens("text", SPACED)})::INT AS token_count,
 FROM corpus JOIN ({embeddings("FROM corpus")}) USING (text)
 """
 
-ANSWERS = f"{searching(chunks(documents('reviewed_records')))} SELECT question_id, rank, chunk_id, score, text FROM hits"
+ANSWERS = f"""
+{searching(chunks(documents("reviewed_records")))}
+SELECT question_id, rank, chunk_id, score, text FROM hits
+"""

@@ -18,7 +18,9 @@ DATE_FIELDS = ("start_date", "end_date")
 EVENT_SCHEMA = ", ".join(f"{name} string" for name in FIELDS)
 
 SILVER_COLUMNS = (*FIELDS, "duration_days")
-SILVER_SCHEMA = ", ".join([*(f"{name} {'date' if name in DATE_FIELDS else 'string'}" for name in FIELDS), "duration_days int"])
+SILVER_SCHEMA = ", ".join(
+    [*(f"{name} {'date' if name in DATE_FIELDS else 'string'}" for name in FIELDS), "duration_days int"]
+)
 
 KEY = "request_id"
 

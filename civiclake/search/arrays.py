@@ -31,8 +31,14 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 def add_rows(matrix: np.ndarray, picked: np.ndarray, groups: np.ndarray, group_count: int) -> np.ndarray:
     """Add row ``picked[i]`` of `matrix` to group ``groups[i]``, a column at a time to keep memory small."""
-    columns = np.asfortranarray(matrix).T
-    return np.stack([np.bincount(groups, column[picked], group_count) for column in columns], axis=1, dtype=np.float64)
+    sums = np.zeros((group_count, matrix.shape[1]))
+    if len(groups):
+        order = np.argsort(groups, kind="stable")
+        picked, groups = picked[order].astype(np.intp), groups[order]
+        starts = np.flatnonzero(np.diff(groups, prepend=-1))
+        columns = np.asfortranarray(matrix, np.float64).T
+        sums[groups[starts]] = np.stack([np.add.reduceat(column.take(picked), starts) for column in columns]).T
+    return sums
 
 
 def sum_vectors(rows: DataFrame, key: Sequence[str], dimensions: int) -> DataFrame:

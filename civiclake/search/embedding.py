@@ -19,6 +19,9 @@ from civiclake.search.arrays import add_rows, contiguous, sum_vectors, to_lists,
 
 EMBEDDING_TYPE = ArrayType(FloatType())
 
+# The numbers in embeddings hardly ever repeat, so Parquet needn't try to build a dictionary of them.
+VECTOR_FILE_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "false"}
+
 MAX_BROADCAST_MODEL_BYTES = 128 * 1024 * 1024
 
 
@@ -44,9 +47,7 @@ class WordVectors:
         if size <= max_broadcast_bytes:
             table = self._model.toArrow()
             weights = to_matrix(table["weights"], np.float32).reshape(-1, self.dimensions)
-            self._shared = model.sparkSession.sparkContext.broadcast(
-                (contiguous(table["token"]), np.asfortranarray(weights))
-            )
+            self._shared = model.sparkSession.sparkContext.broadcast((contiguous(table["token"]), weights))
 
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
         return self.embed_words(rows.withColumn("_words", words(text)), "_words").drop("_words")
@@ -62,14 +63,17 @@ class WordVectors:
             vocabulary, weights = shared.value
             found = pc.index_in(texts.flatten(), vocabulary)
             owners = pc.list_parent_indices(texts).filter(found.is_valid())
-            picked = found.drop_null().to_numpy().astype(np.intp)
-            return to_lists(unit_rows(add_rows(weights, picked, owners.to_numpy(), len(texts))))
+            used = found.drop_null().dictionary_encode()
+            sums = add_rows(weights[used.dictionary.to_numpy()], used.indices.to_numpy(), owners.to_numpy(), len(texts))
+            return to_lists(unit_rows(sums))
 
         return rows.withColumn("embedding", add_word_vectors(word_list))
 
     def _embed_by_join(self, rows: DataFrame, word_list: str) -> DataFrame:
         rows = materialize(rows.withColumn("_digest", F.unhex(F.sha2(F.array_join(word_list, " "), 256))))
-        occurrences = materialize(rows.dropDuplicates(["_digest"]).select("_digest", F.explode(word_list).alias("token")))
+        occurrences = materialize(
+            rows.dropDuplicates(["_digest"]).select("_digest", F.explode(word_list).alias("token"))
+        )
         weighted = join_lookup(occurrences, self._model.withColumnRenamed("weights", "vector"), ["token"])
         summed = join_lookup(rows, sum_vectors(weighted, ["_digest"], self.dimensions), ["_digest"], "left")
 

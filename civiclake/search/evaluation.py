@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.functions.text import words
 from civiclake.functions.vectors import cosine
 from civiclake.operators.ranking import top_per_group
 from civiclake.operators.skew import join_lookup
@@ -23,6 +24,23 @@ def logged_questions(log: DataFrame) -> DataFrame:
     return log.select(F.col("log_id").alias("question_id"), "question").distinct()
 
 
+def unknown_words(questions: DataFrame, documents: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Words of the questions that the embedding model lacks, with the numbers of questions and documents that use them.
+
+    Vector search is blind to these words, so common ones are a sign that the model needs training on the events.
+    """
+
+    def uses(texts: DataFrame, text: str, name: str) -> DataFrame:
+        return (
+            texts.select(F.explode(F.array_distinct(words(text))).alias("token"))
+            .groupBy("token")
+            .agg(F.count("*").alias(name))
+        )
+
+    lacking = uses(questions, "question", "questions").join(vocabulary, "token", "left_anti")
+    return lacking.join(uses(documents, "text", "documents"), "token", "left").fillna(0, ["documents"])
+
+
 def judged_pairs(judgments: DataFrame, questions: DataFrame, documents: DataFrame) -> DataFrame:
     """Each judged pair of a known question and a known document, once, with both texts.
 

@@ -12,7 +12,7 @@ from civiclake.operators.skew import join_lookup
 from civiclake.runtime import materialize, run_together
 from civiclake.schema import FIELDS, KEY
 from civiclake.search.documents import CHUNK_KEY, first_records, labelled_chunks, render
-from civiclake.search.embedding import Embedder
+from civiclake.search.embedding import VECTOR_FILE_OPTIONS, Embedder
 from civiclake.search.fusion import fuse
 from civiclake.search.keyword import KeywordIndex, KeywordSearcher
 from civiclake.search.rerank import PairModel, WordShare, rerank
@@ -30,7 +30,7 @@ class SearchIndex:
         self.spark = spark
         self.embedder = embedder
         self.records = Table(spark, f"{path}/records", key=[KEY])
-        self.vectors = Table(spark, f"{path}/vectors", key=[KEY])
+        self.vectors = Table(spark, f"{path}/vectors", key=[KEY], options=VECTOR_FILE_OPTIONS)
         self.keywords = KeywordIndex(spark, f"{path}/keywords", token_pattern)
 
     def rebuild(self, records: DataFrame) -> None:
@@ -59,7 +59,9 @@ class SearchIndex:
         Returns the differences: ``request_id``, ``pos``, ``change`` (added, changed or removed) and the new ``text``.
         """
         chunks = labelled_chunks(render(records))
-        old = EVENT_MERGE.lookup(self.vectors.read(), records).select(KEY, "pos", F.col("text").alias("was"), "embedding")
+        old = EVENT_MERGE.lookup(self.vectors.read(), records).select(
+            KEY, "pos", F.col("text").alias("was"), "embedding"
+        )
         text, was = F.col("text"), F.col("was")
         change = F.when(was.isNull(), "added").when(text.isNull(), "removed").when(text != was, "changed")
         compared = materialize(
@@ -114,7 +116,9 @@ class Searcher:
         )
         return fuse({"vector_rank": by_meaning, "bm25_rank": by_keyword}, k)
 
-    def answer(self, questions: DataFrame, pair_model: PairModel = WordShare(), candidates: int = 6, k: int = 3) -> DataFrame:
+    def answer(
+        self, questions: DataFrame, pair_model: PairModel = WordShare(), candidates: int = 6, k: int = 3
+    ) -> DataFrame:
         """Each question's `k` final hits: its hybrid candidates reranked, with their ``text`` and ``similarity``."""
         fused = self.hybrid(questions, candidates).select("question_id", *CHUNK_KEY, F.col("rank").alias("fused_rank"))
         asked = self.embedder.embed(questions.select("question_id", "question"), "question")

@@ -158,7 +158,11 @@ def _scores(questions: pa.Array, saturation: Callable) -> Callable[[pa.Array], n
     entries = questions.flatten()
     asked = entries.field("term").dictionary_encode()
     wanted = list(
-        zip(pc.list_parent_indices(questions).to_pylist(), asked.indices.to_pylist(), entries.field("weight").to_pylist())
+        zip(
+            pc.list_parent_indices(questions).to_pylist(),
+            asked.indices.to_pylist(),
+            entries.field("weight").to_pylist(),
+        )
     )
 
     def score(chunks: pa.Array) -> np.ndarray:

@@ -78,7 +78,9 @@ class _Transformer:
 
     def run(self, windows: Sequence[tuple[int, tuple]]) -> Iterator[tuple[int, int, np.ndarray]]:
         """Row, length and model output of each window. Windows of like length run together, to spare padding."""
-        encoded = sorted(((row, self.tokenizer.post_process(*parts)) for row, parts in windows), key=lambda w: len(w[1]))
+        encoded = sorted(
+            ((row, self.tokenizer.post_process(*parts)) for row, parts in windows), key=lambda w: len(w[1])
+        )
         for start in range(0, len(encoded), _WINDOWS_AT_ONCE):
             rows, group = zip(*encoded[start : start + _WINDOWS_AT_ONCE])
             lengths = [len(tokens) for tokens in group]

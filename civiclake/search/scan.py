@@ -9,22 +9,22 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from civiclake.operators.ranking import top_per_group
-from civiclake.runtime import cached, materialize
+from civiclake.runtime import materialize
 from civiclake.search.arrays import contiguous
 from civiclake.search.documents import CHUNK_KEY
 
 # Given the questions' features, returns a function from chunks' features to a questions x chunks score matrix.
 Scorer = Callable[[pa.Array], Callable[[pa.Array], np.ndarray]]
 
-# The most that one task takes on: questions within both limits are broadcast.
+# The most that one task takes on. Up to so many questions, each up to so large, are broadcast.
 QUESTIONS_PER_TASK = 4_096
-QUESTION_BYTES_PER_TASK = 32 * 1024 * 1024
+BYTES_PER_QUESTION = 32 * 1024
 CHUNKS_PER_TILE = 50_000
 
 _SCORES_AT_ONCE = 1 << 21
@@ -49,19 +49,21 @@ def best_chunks(
         best = _best_in_batches(asked, batches, scorer, k, decimals)
         return to_arrow_schema(schema).empty_table() if best is None else best
 
-    with cached(questions.select("question_id", "features")) as questions:
-        count, size = questions.agg(F.count("*"), F.coalesce(F.sum(question_bytes), F.lit(0))).first()
-        lanes = math.ceil(max(count / QUESTIONS_PER_TASK, size / QUESTION_BYTES_PER_TASK))
-        if lanes <= 1:
-            shared = corpus.sparkSession.sparkContext.broadcast(questions.toArrow())
-            hits = corpus.mapInArrow(lambda batches: iter(search(shared.value, batches).to_batches()), schema)
-        else:
-            shards = max(1, math.ceil(corpus.count() / CHUNKS_PER_TILE))
-            asked = _tiled(materialize(questions), ["question_id"], ("_lane", lanes), ("_shard", shards))
-            chunks = _tiled(corpus, CHUNK_KEY, ("_shard", shards), ("_lane", lanes))
-            hits = asked.cogroup(chunks).applyInArrow(
-                lambda left, right: search(left, right.drop_columns(["_lane", "_shard"]).to_batches()), schema
-            )
+    questions = questions.select("question_id", "features")
+    within_bounds = F.when(question_bytes <= BYTES_PER_QUESTION, F.col("features"))
+    # One row more than fits is enough to tell that the questions must not be broadcast.
+    few = questions.withColumn("features", within_bounds).limit(QUESTIONS_PER_TASK + 1).toArrow()
+    if len(few) <= QUESTIONS_PER_TASK and not few["features"].null_count:
+        shared = corpus.sparkSession.sparkContext.broadcast(few)
+        hits = corpus.mapInArrow(lambda batches: iter(search(shared.value, batches).to_batches()), schema)
+    else:
+        questions, corpus = materialize(questions), materialize(corpus)
+        places = questions.agg(F.sum(F.floor(question_bytes / BYTES_PER_QUESTION) + 1)).first()[0]
+        lanes, shards = math.ceil(places / QUESTIONS_PER_TASK), corpus.count() // CHUNKS_PER_TILE + 1
+        asked = _tiled(questions, ["question_id"], ("_lane", lanes), ("_shard", shards))
+        hits = asked.cogroup(_tiled(corpus, CHUNK_KEY, ("_shard", shards), ("_lane", lanes))).applyInArrow(
+            lambda left, right: search(left, right.drop_columns(["_lane", "_shard"]).to_batches()), schema
+        )
     return top_per_group(hits, ["question_id"], [F.desc("level"), *CHUNK_KEY], k).drop("level")
 
 
@@ -76,7 +78,7 @@ def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np
     return np.tile(rows, len(columns)), np.concatenate(columns), np.concatenate(values)
 
 
-def _tiled(rows: DataFrame, key: Iterable[str], split: tuple[str, int], copy: tuple[str, int]):
+def _tiled(rows: DataFrame, key: Iterable[str], split: tuple[str, int], copy: tuple[str, int]) -> GroupedData:
     """Hash rows along one axis of the tiles and copy them along the other."""
     placed = rows.withColumn(split[0], F.pmod(F.hash(*key), F.lit(split[1])))
     return placed.withColumn(copy[0], F.explode(F.sequence(F.lit(0), F.lit(copy[1] - 1)))).groupBy("_lane", "_shard")

@@ -22,6 +22,9 @@ MISSING_MARKS = (
 
 RECORD_ORDER = ("file_id", "record_no")
 
+# The records of a file above this size are dealt out over the cluster, so that it doesn't hold up one task.
+LARGE_FILE_BYTES = 4 * 1024 * 1024
+
 # A file with line breaks in its cells is read by one task, so written files are kept to a moderate size.
 _RECORDS_PER_FILE = 1_000_000
 
@@ -106,9 +109,26 @@ def narrow_files(files: DataFrame, names: Sequence[str] = FIELDS) -> DataFrame:
     return widths.where(F.col("columns") < len(names))
 
 
+def header_drift(files: DataFrame, headers: Mapping[str, str] = ARABIC_HEADERS) -> DataFrame:
+    """Each column header in use: the ``field`` it stands for, if any, and the files and positions that it occurs in."""
+    columns = files.select("file_id", F.posexplode(csv_text.header("content")).alias("index", "header"))
+    field = F.coalesce(*[F.when(F.col("header").isin(name, header), name) for name, header in headers.items()])
+    return columns.groupBy("header", field.alias("field")).agg(
+        F.count_distinct("file_id").alias("files"),
+        F.min("file_id").alias("first_file_id"),
+        (F.min("index") + 1).alias("first_position"),
+        (F.max("index") + 1).alias("last_position"),
+    )
+
+
 def _records(files: DataFrame, names: Sequence[str], missing: Sequence[str]) -> DataFrame:
-    records = files.select("file_id", "positions", F.posexplode(csv_text.records("content")).alias("line", "record"))
-    split = records.where(F.col("line") > 0).withColumn("cells", csv_text.cells("record"))
+    def records_of(some: DataFrame) -> DataFrame:
+        lines = some.select("file_id", "positions", F.posexplode(csv_text.records("content")).alias("line", "record"))
+        return lines.where(F.col("line") > 0)
+
+    large = F.octet_length("content") > LARGE_FILE_BYTES
+    dealt_out = records_of(files.where(large)).repartition("file_id", "line")
+    split = records_of(files.where(~large)).unionByName(dealt_out).withColumn("cells", csv_text.cells("record"))
     picked = split.select(
         "file_id",
         F.col("line").cast("long").alias("record_no"),

@@ -1,12 +1,14 @@
-"""Input tables: Parquet files or folders, read at once or as a stream.
+"""A job's inputs, read at once or as a stream.
 
 Pass ``spread=True`` ahead of costly work per row. A small table is then dealt out over all cores, while a large
 one keeps the splits of its scan and is not shuffled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from civiclake.sources import storage
+from civiclake.runtime import materialize
+from civiclake.sources import csv_files, storage
 
 # A scan smaller than this per core has too few row groups to keep the cores busy.
 _SMALL_SCAN_BYTES_PER_CORE = 4 * 1024 * 1024
@@ -37,6 +39,39 @@ def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
+def read_records(spark: SparkSession, path: str, number: str = "row_no", uniform: bool = False) -> DataFrame:
+    """Event records from a ``.parquet`` path or else from CSV exports, numbered in input order in `number`.
+
+    With `uniform`, the CSV files are taken to share one header, and may then be of any size.
+    """
+    if path.rstrip("/").endswith(".parquet"):
+        records = spark.read.parquet(path)
+    elif uniform:
+        records = csv_files.read_uniform_export(spark, path)
+    else:
+        records = csv_files.records_by_name(csv_files.read_export_files(spark, path)).orderBy(*csv_files.RECORD_ORDER)
+    if number in records.columns:
+        return records
+    return materialize(records.withColumn(number, F.monotonically_increasing_id()))
+
+
+def read_questions(spark: SparkSession, path: str) -> DataFrame:
+    """Questions from a ``.parquet`` path, or else from text with one question per line."""
+    if path.rstrip("/").endswith(".parquet"):
+        return spark.read.parquet(path)
+    lines = spark.read.text(path)
+    return materialize(
+        lines.select((F.monotonically_increasing_id() + 1).alias("question_id"), F.col("value").alias("question"))
+    )
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the files' names, sizes and times. As a run id, it makes a rerun on the same input a restart."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(sorted(set(paths)))
+    digest = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(28, 0)"))
+    return files.agg(F.lower(F.hex(F.xxhash64(digest)))).first()[0]
+
+
 def batch_limit(spark: SparkSession) -> dict[str, int]:
     return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE}
 

@@ -17,9 +17,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from civiclake.sources import storage
+from civiclake.sources.inputs import batch_limit
 
 _TAG = r"[A-Za-z0-9_.-]+"
 _WRITE_FOLDER = rf"/([0-9]+)-(overwrite|append|upsert)-({_TAG})"
@@ -35,15 +36,20 @@ class SchemaMismatch(ValueError):
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Put `rows` in the shape of `schema`. Missing columns become null; unknown or mistyped ones are refused."""
-    expected = {field.name: field.dataType.simpleString() for field in schema}
-    given = dict(rows.dtypes)
+    expected = {field.name: _shape(field.dataType) for field in schema}
+    given = {field.name: _shape(field.dataType) for field in rows.schema}
     unknown = [name for name in given if name not in expected]
     mistyped = [name for name in given if name in expected and given[name] not in (expected[name], "void")]
     if unknown or mistyped:
         raise SchemaMismatch(unknown, mistyped)
-    return rows.select(
-        [name if given.get(name) == kind else F.lit(None).cast(kind).alias(name) for name, kind in expected.items()]
-    )
+    return rows.to(schema.toNullable())
+
+
+def _shape(kind: DataType) -> str | dict:
+    """A type without what doesn't matter for storing it: nullability, and the order of nested fields."""
+    if isinstance(kind, StructType):
+        return {field.name: _shape(field.dataType) for field in kind}
+    return kind.simpleString()
 
 
 def checked_tag(tag: str | None) -> str:
@@ -107,6 +113,11 @@ class Table:
         upserts = [write.folder for write in writes[1:] if write.mode == "upsert"]
         return self._without_replaced(rows, reader.load(upserts)) if upserts else rows
 
+    def stream_appends(self) -> DataFrame:
+        """The appended rows as a stream, at least once each. Needs a declared schema."""
+        reader = self.spark.readStream.format(self._format).options(**self._options, **batch_limit(self.spark))
+        return reader.schema(self._declared_schema).load(f"{self.path}/*-append-*")
+
     def overwrite(self, rows: DataFrame, tag: str | None = None) -> None:
         """Replace the table's contents. `rows` may be computed from the table itself."""
         self._write(rows, "overwrite", tag)
@@ -171,4 +182,6 @@ class Table:
         number = F.substring_index(folder, "-", 1).cast("long").alias("_write_no")
         old, new = rows.select("*", number).alias("old"), upserted.select(*self.key, number).alias("new")
         same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
-        return old.join(new, [*same_key, F.col("old._write_no") < F.col("new._write_no")], "left_anti").drop("_write_no")
+        return old.join(
+            new, [*same_key, F.col("old._write_no") < F.col("new._write_no")], "left_anti"
+        ).drop("_write_no")

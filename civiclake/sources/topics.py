@@ -7,10 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.sources import storage
+from civiclake.sources.inputs import batch_limit
 from civiclake.sources.tables import checked_tag
 
 MESSAGE_SCHEMA = "msg_offset bigint, sent_at timestamp, payload string"
 
+_OFFSET_DIGITS = 19
+
 
 class Topic(Protocol):
     def publish(self, messages: DataFrame, tag: str | None = None) -> None:
@@ -36,26 +39,29 @@ class FileTopic:
         self._publications = f"{self.path}/sent-*"
 
     def publish(self, messages: DataFrame, tag: str | None = None) -> None:
-        target = f"{self.path}/sent-{checked_tag(tag)}"
-        if storage.exists(self.spark, target):
+        tag = checked_tag(tag)
+        if storage.glob(self.spark, f"{self.path}/sent-{'?' * _OFFSET_DIGITS}-{tag}"):
             return
-        offset = F.monotonically_increasing_id() + self._next_offset()
+        first = self._next_offset()
+        offset = (F.monotonically_increasing_id() + first).alias("msg_offset")
         pending = f"{self.path}/pending-{uuid.uuid4().hex}"
-        messages.select(offset.alias("msg_offset"), F.current_timestamp().alias("sent_at"), "payload").write.parquet(
-            pending
-        )
-        storage.rename(self.spark, pending, target)
+        messages.select(offset, F.current_timestamp().alias("sent_at"), "payload").write.parquet(pending)
+        storage.rename(self.spark, pending, f"{self.path}/sent-{first:0{_OFFSET_DIGITS}d}-{tag}")
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(MESSAGE_SCHEMA).parquet(*storage.glob(self.spark, self._publications))
 
     def stream(self, **options: str) -> DataFrame:
-        return self.spark.readStream.schema(MESSAGE_SCHEMA).options(**options).parquet(self._publications)
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**batch_limit(self.spark) | options)
+        return reader.parquet(self._publications)
 
     def _next_offset(self) -> int:
-        if not storage.glob(self.spark, self._publications):
-            return 0
-        return self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
+        """Publications are named by their first offset, so only the last one with messages has to be read."""
+        for publication in reversed(storage.glob(self.spark, self._publications)):
+            last = self.spark.read.schema(MESSAGE_SCHEMA).parquet(publication).agg(F.max("msg_offset")).first()[0]
+            if last is not None:
+                return last + 1
+        return 0
 
 
 class KafkaTopic:

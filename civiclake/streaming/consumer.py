@@ -1,14 +1,14 @@
 """What the streaming jobs share: a restartable consumer, and keyed state that reports only what changed."""
 
 import threading
-import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from civiclake.runtime import cached, materialize, scratch_scope
+from civiclake.runtime import materialize, scratch_scope
 
 # Keys are remembered for good, so state belongs on disk rather than on the heap, unless the session says otherwise.
 _STATE_DEFAULTS = {
@@ -21,39 +21,53 @@ _STATE_DEFAULTS = {
 _starting = threading.Lock()
 
 
-def consume(
+def start_consumer(
     stream: DataFrame,
     checkpoint: str,
     store: Callable[[DataFrame, str], None],
     interval: str | None = None,
     stateful: bool = False,
-) -> None:
-    """Hand each batch of `stream` to `store`, until the source is drained or, given an `interval`, for good.
+) -> StreamingQuery:
+    """Start handing each batch of `stream` to `store`, until the source is drained or, given an `interval`, for good.
 
     After a stop Spark replays the unfinished batch. `store` gets the same tag again then, and passes it to its
     table writes so that those already done are skipped. The checkpoint and the tables therefore belong together:
-    reset both or neither. A `stateful` stream delivers the rows of its aggregation that each batch touched.
+    reset both or neither.
+
+    A `stateful` stream delivers the rows of its aggregation that each batch touched. They are stored first, so
+    that the state is updated exactly once however often `store` reads them.
     """
     spark = stream.sparkSession
-    consumer = f"{zlib.crc32(checkpoint.rstrip('/').rpartition('/')[2].encode()):08x}"
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        tag = f"{consumer}.{batch_id}"
         with scratch_scope():
-            if stateful:
-                store(materialize(batch, spark), tag)
-            else:
-                with cached(batch):
-                    store(batch, tag)
+            store(materialize(batch, spark) if stateful else batch, f"batch.{batch_id}")
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).foreachBatch(store_batch)
     with _starting, _defaults(spark, _STATE_DEFAULTS if stateful else {}):
-        query = writer.outputMode("update" if stateful else "append").start()
+        return writer.outputMode("update" if stateful else "append").start()
+
+
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:
-        query.awaitTermination()
+        while not all([query.awaitTermination(1) for query in queries]):
+            continue
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
+
+
+def consume(
+    stream: DataFrame,
+    checkpoint: str,
+    store: Callable[[DataFrame, str], None],
+    interval: str | None = None,
+    stateful: bool = False,
+) -> None:
+    """`start_consumer`, and wait for it."""
+    wait_for(start_consumer(stream, checkpoint, store, interval, stateful))
 
 
 @contextmanager
@@ -86,7 +100,9 @@ def first_per_key_changes(stream: DataFrame, key: Sequence[str], order: str) ->
     store knows without the stored tables being read.
     """
     row = F.struct(*[name for name in stream.columns if name not in key], "batch_time")
-    state = with_batch_time(stream).groupBy(*key).agg(F.min_by(row, order).alias("first"), seen_before().alias("replaces"))
+    state = (
+        with_batch_time(stream).groupBy(*key).agg(F.min_by(row, order).alias("first"), seen_before().alias("replaces"))
+    )
     changed = state.where(F.col("first.batch_time") == F.current_timestamp())
     return changed.select(*key, "first.*", "replaces").drop("batch_time")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from civiclake.operators.messages import judge
 from civiclake.operators.validation import verdict_counts
-from civiclake.runtime import run_together
+from civiclake.runtime import cached
 from civiclake.schema import EVENT_SCHEMA, FIELDS
 from civiclake.sources.tables import Table
 from civiclake.streaming.consumer import consume
@@ -15,7 +15,6 @@ class IngestStream:
     """Stores every message in either ``accepted`` or, with its raw payload and first error, ``rejected``."""
 
     def __init__(self, spark: SparkSession, out: str, checkpoint: str | None = None):
-        self.spark = spark
         self.checkpoint = checkpoint or f"{out}/checkpoint"
         self.accepted = Table(spark, f"{out}/accepted", schema=f"msg_offset bigint, {EVENT_SCHEMA}")
         self.rejected = Table(
@@ -38,9 +37,11 @@ class IngestStream:
         return accepted.unionByName(rejected, allowMissingColumns=True)
 
     def _store(self, batch: DataFrame, tag: str) -> None:
-        passed = batch.where("accepted").select("msg_offset", *FIELDS)
-        failed = batch.where("NOT accepted").select("msg_offset", *FIELDS, "error_field", "error_rule", "payload")
-        run_together(self.spark, lambda: self.accepted.append(passed, tag), lambda: self.rejected.append(failed, tag))
+        with cached(batch):
+            passed = batch.where("accepted").select("msg_offset", *FIELDS)
+            failed = batch.where("NOT accepted").select("msg_offset", *FIELDS, "error_field", "error_rule", "payload")
+            self.accepted.append(passed, tag)
+            self.rejected.append(failed, tag)
 
 
 class HourlyCountStream:

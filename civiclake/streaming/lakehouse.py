@@ -1,36 +1,35 @@
 """Keeping bronze, silver and gold current from streams, whatever the order in which messages arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.operators import gold, silver
 from civiclake.operators.merge import EVENT_MERGE
 from civiclake.operators.messages import accepted_events
-from civiclake.runtime import materialize, run_together
+from civiclake.runtime import materialize
 from civiclake.schema import EVENT_SCHEMA, KEY, SILVER_COLUMNS, SILVER_SCHEMA, UPDATABLE_FIELDS
 from civiclake.sources.tables import Table
-from civiclake.streaming.consumer import any_replaces, consume, first_per_key_changes
+from civiclake.streaming.consumer import any_replaces, consume, first_per_key_changes, start_consumer, wait_for
 
 
 class SilverStream:
     """Appends every accepted message to ``bronze``, and keeps each request's lowest offset in ``silver``."""
 
     def __init__(self, spark: SparkSession, out: str):
-        self.spark = spark
         self.out = out
         self.bronze = Table(spark, f"{out}/bronze", schema=f"msg_offset bigint, {EVENT_SCHEMA}")
         self.silver = Table(spark, f"{out}/silver", key=[KEY], schema=f"msg_offset bigint, {SILVER_SCHEMA}")
 
     def run(self, messages: DataFrame, interval: str | None = None) -> None:
-        """The layers are two consumers side by side, since bronze needs every message and silver only the winners."""
-        events = accepted_events(messages)
-        winners = first_per_key_changes(events, [KEY], "msg_offset")
-        run_together(
-            self.spark,
-            partial(consume, events, f"{self.out}/checkpoint/bronze", self.bronze.append, interval),
-            partial(consume, winners, f"{self.out}/checkpoint/silver", self._store, interval, stateful=True),
+        """One consumer fills bronze from the topic, and a second fills silver from bronze."""
+        to_bronze = start_consumer(
+            accepted_events(messages), f"{self.out}/checkpoint/bronze", self.bronze.append, interval
+        )
+        if not interval:
+            wait_for(to_bronze)
+        winners = first_per_key_changes(self.bronze.stream_appends(), [KEY], "msg_offset")
+        wait_for(
+            to_bronze, start_consumer(winners, f"{self.out}/checkpoint/silver", self._store, interval, stateful=True)
         )
 
     def _store(self, winners: DataFrame, tag: str) -> None:
@@ -39,17 +38,18 @@ class SilverStream:
 
 
 class GoldStream:
-    """Keeps the gold counts, in which each request counts once, as its accepted message with the lowest offset has it."""
+    """Keeps the gold counts. Each request counts once, as its accepted message with the lowest offset has it."""
 
     def __init__(self, spark: SparkSession, out: str):
-        self.spark = spark
         self.checkpoint = f"{out}/checkpoint"
         self.gold = gold.GoldTables(spark, f"{out}/gold")
         self._counted = Table(spark, f"{out}/counted", key=[KEY])
 
     def run(self, messages: DataFrame, interval: str | None = None) -> None:
         events = accepted_events(messages).select("msg_offset", KEY, *gold.SUMMARIES.values())
-        consume(first_per_key_changes(events, [KEY], "msg_offset"), self.checkpoint, self._store, interval, stateful=True)
+        consume(
+            first_per_key_changes(events, [KEY], "msg_offset"), self.checkpoint, self._store, interval, stateful=True
+        )
 
     def _store(self, winners: DataFrame, tag: str) -> None:
         """What was counted so far is read only to take back the counts of displaced winners. It is written last."""

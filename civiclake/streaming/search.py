@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.operators.messages import accepted_events
+from civiclake.runtime import materialize
 from civiclake.schema import KEY
 from civiclake.search.embedding import Embedder
 from civiclake.search.index import SearchIndex
@@ -43,5 +44,5 @@ class AnswerStream:
 
     def _store(self, questions: DataFrame, tag: str) -> None:
         if not self.answers.has(tag):
-            hits = self.index.searcher().answer(questions, self.pair_model)
+            hits = self.index.searcher().answer(materialize(questions, self.index.spark), self.pair_model)
             self.answers.append(hits.select("question_id", "rank", "chunk_id", "score", "text"), tag)
