@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from civiclake.runtime import scratch_scope
+from tests.odd_tables import odd_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,3 +34,30 @@ def released_scratch():
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(odd_tables(), tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """Questions and a model, but no data."""
+    kept = ("questions", "question_log", "benchmark", "token_vectors")
+    tables = {name: table if name in kept else table.slice(0, 0) for name, table in odd_tables().items()}
+    return write_tables(tables, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def like_a_cluster(spark):
+    """Plan small tables as large ones are planned: no broadcast joins, and no merging of partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

@@ -1,15 +1,25 @@
 """Building small inputs, and comparing results."""
 
+import io
+import itertools
 import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from civiclake.functions.text import WHITE_SPACE
 from civiclake.runtime import small_frame
 from civiclake.schema import EVENT_SCHEMA, FIELDS
+from civiclake.search.index import SearchIndex
+from civiclake.sources.tables import Table
 
 
 def event(number: int = 1, **changes) -> dict:
@@ -56,6 +66,17 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.toArrow(), expected.select(actual.columns).toArrow())
 
 
+def assert_same_index(actual: SearchIndex, expected: SearchIndex) -> None:
+    """Same chunks, vectors, terms and totals, though the documents may be numbered differently."""
+
+    def parts(index: SearchIndex) -> list[DataFrame]:
+        keywords = index.keywords
+        return [index.records.read(), index.vectors.read(), keywords.chunks.read(), keywords.terms(), keywords.totals()]
+
+    for got, wanted in zip(parts(actual), parts(expected)):
+        assert_same_rows(got.drop("row_no"), wanted.drop("row_no"))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any row order. Floating-point numbers may differ in their last digits."""
     assert [(field.name, _kind(field.type)) for field in actual.schema] == [
@@ -86,3 +107,48 @@ def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)
     return got == wanted
+
+
+class Stop(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopping_at_each_write() -> Iterator[Callable[[Callable[[], object]], int]]:
+    """Yields a function that runs a job to its end, stopping and restarting it once before every table write.
+
+    That function returns the number of restarts.
+    """
+    write, attempted = Table._write, set()
+
+    def write_or_stop(table: Table, rows: DataFrame, mode: str, tag: str | None) -> None:
+        if (table.path, mode, tag) not in attempted:
+            attempted.add((table.path, mode, tag))
+            raise Stop("stopped on purpose")
+        write(table, rows, mode, tag)
+
+    def run_to_end(job: Callable[[], object]) -> int:
+        for restarts in itertools.count():
+            try:
+                job()
+                return restarts
+            except (Stop, StreamingQueryException) as error:
+                if "stopped on purpose" not in str(error):
+                    raise
+
+    with patch.object(Table, "_write", write_or_stop):
+        yield run_to_end
+
+
+def area_under_curve(scores: Sequence[float], labels: Sequence[int]) -> float:
+    """The chance that a pair labelled 1 outscores one labelled 0, ties counting half."""
+    scores, labels = np.asarray(scores), np.asarray(labels)
+    differences = scores[labels == 1][:, None] - scores[labels == 0]
+    return float(np.mean(differences > 0) + np.mean(differences == 0) / 2)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    # That literal holds line breaks, and each operator should stay on its own line.
+    return printed.getvalue().replace(WHITE_SPACE, "<white space>")

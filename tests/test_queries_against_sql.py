@@ -1,5 +1,7 @@
 """Every query whose result SQL can state is compared with that SQL, run by DuckDB on the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from civiclake.queries import (
@@ -18,14 +20,17 @@ from civiclake.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_matches_sql
+from civiclake.runtime import scratch_scope
+from tests.support import assert_same_table, run_sql
 
 CASES = [
     (ingestion.ingest_job, ingestion_sql.INGESTED_MESSAGES),
     (ingestion.csv_scan, ingestion_sql.CSV_RECORDS),
+    (ingestion.export_header_drift, ingestion_sql.HEADERS_IN_USE),
     (ingestion.csv_export, ingestion_sql.EXPORTED_RECORDS),
     (ingestion.validate_records, ingestion_sql.VALID_RECORDS),
     (ingestion.rejected_records, ingestion_sql.REJECTED_RECORDS),
+    (ingestion.rule_failures, ingestion_sql.RULE_FAILURES),
     (ingestion.rejections_by_organiser, ingestion_sql.REJECTIONS_BY_ORGANISER),
     (ingestion.decode_messages, ingestion_sql.DECODED_MESSAGES),
     (ingestion.message_schema_drift, ingestion_sql.MEMBER_TYPES),
@@ -69,6 +74,7 @@ CASES = [
     (search.retrieval_metrics, search_sql.RETRIEVAL_METRICS),
     (search.rerank_candidates, search_sql.RERANKED_PAIRS),
     (search.ranking_evaluation, search_sql.RANKING_QUALITY),
+    (search.unknown_question_words, search_sql.UNKNOWN_WORDS),
     (search.answer_id_questions, search_sql.ID_ANSWERS),
     (search.search_index_refresh, search_sql.CHUNK_CHANGES),
     (streams.stream_ingest_job, streams_sql.MESSAGE_VERDICTS),
@@ -83,9 +89,27 @@ CASES = [
     (daily.daily_run, daily_sql.TASK_OUTCOMES),
 ]
 
-each_case = pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
+TABLE_SETS = ("sample_dir", "odd_dir", "empty_dir")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Runs the selected queries a few at a time, since on tables this small one alone leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+
+    def run(query, data_dir):
+        with scratch_scope():
+            return query(spark, data_dir).toArrow()
+
+    yield {
+        (case["query"], case["tables"]): pool.submit(run, case["query"], request.getfixturevalue(case["tables"]))
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@each_case
-def test_on_sample_tables(spark, sample_dir, query, sql):
-    assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
+@pytest.mark.parametrize("tables", TABLE_SETS)
+@pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
+def test_query_matches_sql(request, results, query, sql, tables):
+    assert_same_table(results[query, tables].result(), run_sql(sql, request.getfixturevalue(tables)))
