@@ -57,10 +57,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _ingest(spark: SparkSession, options: Options) -> dict:
     """Take exports through the topic and validation to <out>/validated."""
-    job = IngestJob(
-        spark, options.out, options.run_id or inputs.fingerprint(spark, options.records), _topic(spark, options)
-    )
-    return job.run(_records(spark, options).orderBy("row_no"), ["row_no"], canaries=not options.no_canaries)
+    run_id = options.run_id or inputs.fingerprint(spark, options.records)
+    records, order = inputs.scan_records(spark, options.records, options.uniform)
+    job = IngestJob(spark, options.out, run_id, _topic(spark, options))
+    return job.run(records.orderBy(*order), order, canaries=not options.no_canaries)
 
 
 def _lakehouse(spark: SparkSession, options: Options) -> dict:

@@ -41,11 +41,11 @@ def suggest_types(records: DataFrame, folds: int = 5, smoothing: float = 30) ->
     overall = F.broadcast(types.groupBy("fold").agg(F.sum("rows").alias("all_rows"), commonest.alias("commonest")))
 
     counts = materialize(_count_in_other_folds(uses, ["word", "type"], folds, "uses"))
-    evidence = join_lookup(counts, types.join(overall, "fold"), ["fold", "type"]).withColumn(
-        "evidence", F.log1p(F.col("uses") / (smoothing * F.col("rows") / F.col("all_rows")))
-    )
+    weight = F.log1p(F.col("uses") / (smoothing * F.col("rows") / F.col("all_rows"))).alias("evidence")
+    weighed = join_lookup(counts, types.join(overall, "fold"), ["fold", "type"])
+    evidence = materialize(weighed.select("fold", "word", "type", "rows", weight))
     verdicts = (
-        join_lookup(uses.drop("type"), evidence, ["fold", "word"])
+        join_lookup(uses.drop("type"), evidence, ["fold", "word"], "left")
         .groupBy("row_no", "type", "rows")
         .agg((F.log("rows") + F.sum("evidence")).alias("score"))
         .groupBy("row_no")

@@ -20,6 +20,9 @@ from civiclake.schema import FIELDS, KEY, REQUEST_ID_PATTERN
 
 CHECKS = ("completeness", "accuracy", "consistency", "timeliness", "uniqueness", "validity")
 
+# The checks that need no other row.
+ROW_CHECKS = ("completeness", "accuracy", "timeliness", "validity")
+
 
 @dataclass(frozen=True)
 class NotNull:
@@ -59,15 +62,18 @@ class QualityRules:
         MatchRegex(KEY, REQUEST_ID_PATTERN),
     )
 
-    def row_violations(self) -> dict[str, Column]:
-        """The violations within one row, for the four checks that need no other row."""
-        start, end = parse_date("start_date"), parse_date("end_date")
-        return {
+    def with_row_violations(self, rows: DataFrame) -> DataFrame:
+        """Add a column for each of `ROW_CHECKS`, holding the violations within that row."""
+        start = F.col("_start")
+        dated = rows.withColumn("_start", parse_date("start_date"))
+        spanned = dated.withColumn("_span", F.datediff(parse_date("end_date"), start))
+        violations = {
             "completeness": _how_many([F.col(name).isNull() for name in self.required]),
-            "accuracy": _how_many([~F.datediff(end, start).between(0, self.longest_span_days)]),
+            "accuracy": _how_many([~F.col("_span").between(0, self.longest_span_days)]),
             "timeliness": _how_many([~start.between(self.earliest_start, self.latest_start)]),
             "validity": _how_many([F.col(KEY).isNull() | ~F.col(KEY).rlike(self.id_pattern)]),
         }
+        return spanned.withColumns(violations).drop("_start", "_span")
 
     def expectation_columns(self) -> dict[str, NotNull | MatchRegex]:
         """The expectations, by the name of the column in which `measure` counts what they didn't expect."""
@@ -104,17 +110,15 @@ def measure(rows: DataFrame, by: Sequence[str] = (), rules: QualityRules = EVENT
     costs no more than any other.
     """
     unexpected = {name: _how_many([item.unexpected()]) for name, item in rules.expectation_columns().items()}
-    within_row = rules.row_violations() | unexpected
-    sums = {name: F.sum(name) for name in within_row}
+    flagged = rules.with_row_violations(rows).withColumns(unexpected)
+    sums = {name: F.sum(name) for name in (*ROW_CHECKS, *unexpected)}
     several_values = F.min(rules.same_per_request) != F.max(rules.same_per_request)
     sums |= {
         "rows_checked": F.count("*"),
         "uniqueness": F.count("*") - 1,
         "consistency": _how_many([F.col(KEY).isNotNull() & several_values]),
     }
-    per_request = (
-        rows.withColumns(within_row).groupBy(*by, KEY).agg(*[total.alias(name) for name, total in sums.items()])
-    )
+    per_request = flagged.groupBy(*by, KEY).agg(*[total.alias(name) for name, total in sums.items()])
     totals = per_request.groupBy(*by).agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums])
     judged = totals.withColumn("failed_expectations", _how_many([F.col(name) > 0 for name in unexpected]))
     return judged.withColumn("passed", F.greatest(*CHECKS, "failed_expectations") == 0)
@@ -148,14 +152,9 @@ def expectation_results(rows: DataFrame, rules: QualityRules = EVENT_QUALITY) ->
 
 def violation_rows(records: DataFrame, order: str = "row_no", rules: QualityRules = EVENT_QUALITY) -> DataFrame:
     """Each distinct row, named by its first copy in `order`, with each check that it offends."""
-    within_row = rules.row_violations()
+    distinct = rules.with_row_violations(records.groupBy(*FIELDS).agg(F.min(order).alias(order)))
     # An array holding a null equals itself in a join, which makes null one id among others.
-    request = F.array(KEY).alias("request")
-    rows = materialize(
-        records.groupBy(*FIELDS)
-        .agg(F.min(order).alias(order))
-        .select(order, request, rules.same_per_request, *[(n > 0).alias(name) for name, n in within_row.items()])
-    )
+    rows = materialize(distinct.select(order, F.array(KEY).alias("request"), rules.same_per_request, *ROW_CHECKS))
     repeated = (
         rows.groupBy("request")
         .agg(
@@ -166,7 +165,7 @@ def violation_rows(records: DataFrame, order: str = "row_no", rules: QualityRule
         .where(F.col("versions") > 1)
     )
     request_id = F.col("request")[0]
-    offences = {name: F.col(name) for name in within_row} | {
+    offences = {name: F.col(name) > 0 for name in ROW_CHECKS} | {
         "consistency": request_id.isNotNull() & F.col("several_values"),
         "uniqueness": F.col(order) > F.col("first"),
     }

@@ -61,6 +61,6 @@ def has_validated(spark: SparkSession, path: str) -> bool:
 
 def read_validated(spark: SparkSession, path: str) -> DataFrame:
     """The validated records. ``row_no`` is each one's offset on the topic."""
-    if not storage.exists(spark, f"{path}/_SUCCESS"):
+    if not storage.is_finished(spark, path):
         raise FileNotFoundError(f"ingestion has not finished writing {path}")
     return read_csv(spark, path, f"row_no bigint, {EVENT_SCHEMA}")

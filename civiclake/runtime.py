@@ -1,7 +1,6 @@
 """Helpers for running jobs: shared scratch space, lineage cuts and concurrent actions."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
@@ -32,7 +31,7 @@ def _scratch_root(spark: SparkSession) -> str:
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application or the `scratch_scope`."""
-    folder = TemporaryFolder(spark, f"{_scratch_root(spark)}/civiclake-{label}-{uuid.uuid4().hex}")
+    folder = TemporaryFolder(spark, _scratch_root(spark), label)
     if cleanup := _cleanup.get():
         cleanup.callback(folder.remove)
     return folder.path

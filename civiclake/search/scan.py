@@ -27,7 +27,8 @@ QUESTIONS_PER_TASK = 4_096
 BYTES_PER_QUESTION = 32 * 1024
 CHUNKS_PER_TILE = 50_000
 
-_SCORES_AT_ONCE = 1 << 21
+_SCORES_AT_ONCE = 1 << 22
+_BEST_FIRST = [("question_id", "ascending"), ("level", "descending"), *[(name, "ascending") for name in CHUNK_KEY]]
 
 
 def best_chunks(
@@ -87,30 +88,34 @@ def _tiled(rows: DataFrame, key: Iterable[str], split: tuple[str, int], copy: tu
 def _best_in_batches(
     asked: pa.Table, batches: Iterable[pa.RecordBatch], scorer: Scorer, k: int, decimals: int
 ) -> pa.Table | None:
+    """One task's best hits. A question's k-th best so far is a bar that spares it the sorting of most batches."""
     if not len(asked):
         return None
     score = scorer(contiguous(asked["features"]))
-    best = None
+    best, bars = None, np.full(len(asked), -np.inf)
     for chunks in _in_corpus_order(batches, max(1, _SCORES_AT_ONCE // len(asked))):
         scores = score(chunks["features"])
-        rows, columns, levels = best_per_row(scores.round(decimals) + 0.0, k)
+        hopeful = np.flatnonzero(scores.max(axis=1).round(decimals) >= bars)
+        rows, columns, levels = best_per_row(scores[hopeful].round(decimals), k)
         found = (
             pa.table(chunks.drop_columns("features").take(columns))
-            .append_column("question_id", asked["question_id"].take(rows))
-            .append_column("score", pa.array(scores[rows, columns]))
+            .append_column("question_id", pa.array(hopeful[rows]))
+            .append_column("score", pa.array(scores[hopeful[rows], columns]))
             .append_column("level", pa.array(levels))
         )
-        best = found if best is None else _keep_best(pa.concat_tables([best, found]), len(asked), k)
-    return best
+        ranked = (found if best is None else pa.concat_tables([best, found])).sort_by(_BEST_FIRST)
+        owners = ranked["question_id"].to_numpy()
+        ranks = np.arange(1, len(ranked) + 1) - np.searchsorted(owners, owners)
+        bars[owners[ranks == k]] = ranked["level"].to_numpy()[ranks == k]
+        best = ranked.filter(ranks <= k)
+    if best is None:
+        return None
+    # So far a question was known by its row in `asked`.
+    ids = asked["question_id"].take(best["question_id"])
+    return best.set_column(best.schema.get_field_index("question_id"), "question_id", ids)
 
 
 def _in_corpus_order(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ordered = batch.sort_by([(name, "ascending") for name in CHUNK_KEY])
         yield from (ordered.slice(start, size) for start in range(0, len(ordered), size))
-
-
-def _keep_best(hits: pa.Table, questions: int, k: int) -> pa.Table:
-    """Every question has equally many hits here, so a hit's rank follows from its position."""
-    order = [("question_id", "ascending"), ("level", "descending"), *[(name, "ascending") for name in CHUNK_KEY]]
-    return hits.sort_by(order).filter(np.arange(len(hits)) % (len(hits) // questions) < k)

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from civiclake.functions import csv_text
 from civiclake.schema import ARABIC_HEADERS, FIELDS
+from civiclake.sources import storage
 
 # What spreadsheets and data frame libraries write in place of a missing cell.
 MISSING_MARKS = (
@@ -30,8 +31,15 @@ _RECORDS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite a folder of headered UTF-8 CSV that `read_csv` reads back intact, but for empty text becoming null."""
-    rows.write.option("maxRecordsPerFile", _RECORDS_PER_FILE).csv(
+    """Overwrite a folder of headered UTF-8 CSV that `read_csv` reads back intact, but for empty text becoming null.
+
+    Only earlier output is overwritten; a path that holds anything else is refused.
+    """
+    spark = rows.sparkSession
+    if not storage.is_finished(spark, path):
+        if foreign := [name for name in storage.names_in(spark, path) if not name.startswith(("part-", "_"))]:
+            raise FileExistsError(f"{path} holds files that Spark didn't write, such as {foreign[0]}")
+    rows.write.options(maxRecordsPerFile=_RECORDS_PER_FILE, **storage.MARK_WHEN_FINISHED).csv(
         path,
         mode="overwrite",
         header=True,

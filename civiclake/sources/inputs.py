@@ -4,6 +4,8 @@ Pass ``spread=True`` ahead of costly work per row. A small table is then dealt o
 one keeps the splits of its scan and is not shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,30 +36,35 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = F
 def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Stream a Parquet file, or a folder that gains files."""
     folder, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(spark.read.parquet(path).schema).options(**batch_limit(spark))
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).options(**file_stream_options(spark))
     # The file source takes a single file only when it is written as a glob.
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
-def read_records(spark: SparkSession, path: str, number: str = "row_no", uniform: bool = False) -> DataFrame:
-    """Event records from a ``.parquet`` path or else from CSV exports, numbered in input order in `number`.
+def scan_records(spark: SparkSession, path: str, uniform: bool = False) -> tuple[DataFrame, Sequence[str]]:
+    """Event records from a ``.parquet`` path or else from CSV exports, and the columns that give their input order.
 
     With `uniform`, the CSV files are taken to share one header, and may then be of any size.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        records = spark.read.parquet(path)
-    elif uniform:
-        records = csv_files.read_uniform_export(spark, path)
-    else:
-        records = csv_files.records_by_name(csv_files.read_export_files(spark, path)).orderBy(*csv_files.RECORD_ORDER)
-    if number in records.columns:
-        return records
-    return materialize(records.withColumn(number, F.monotonically_increasing_id()))
+    if not _is_parquet(path) and not uniform:
+        return csv_files.records_by_name(csv_files.read_export_files(spark, path)), csv_files.RECORD_ORDER
+    records = spark.read.parquet(path) if _is_parquet(path) else csv_files.read_uniform_export(spark, path)
+    if order := [name for name in ("row_no", "update_no") if name in records.columns]:
+        return records, order
+    return materialize(records.withColumn("row_no", F.monotonically_increasing_id())), ["row_no"]
+
+
+def read_records(spark: SparkSession, path: str, number: str = "row_no", uniform: bool = False) -> DataFrame:
+    """As `scan_records`, with the input order in the one column `number`."""
+    records, order = scan_records(spark, path, uniform)
+    if len(order) == 1:
+        return records.withColumnRenamed(order[0], number)
+    return materialize(records.orderBy(*order).withColumn(number, F.monotonically_increasing_id()))
 
 
 def read_questions(spark: SparkSession, path: str) -> DataFrame:
     """Questions from a ``.parquet`` path, or else from text with one question per line."""
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_parquet(path):
         return spark.read.parquet(path)
     lines = spark.read.text(path)
     return materialize(
@@ -72,8 +79,14 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     return files.agg(F.lower(F.hex(F.xxhash64(digest)))).first()[0]
 
 
-def batch_limit(spark: SparkSession) -> dict[str, int]:
-    return {"maxBytesPerTrigger": spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE}
+def file_stream_options(spark: SparkSession) -> dict[str, str]:
+    """Batches of bounded size, and no age limit: by default Spark skips a file a week older than the newest."""
+    batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+    return {"maxBytesPerTrigger": str(batch_bytes), "maxFileAge": "36500d"}
+
+
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
 
 
 def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:

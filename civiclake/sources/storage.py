@@ -1,10 +1,15 @@
 """Folder operations on whichever file system a path names (local, HDFS or an object store)."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
+# Writer options that make Spark mark a finished folder even where the cluster has turned that off.
+MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -13,10 +18,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, sorted."""
-    file_system, location = _resolve(spark, pattern)
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries, sorted. A missing folder has none."""
+    file_system, location = _resolve(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -31,13 +42,11 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 class TemporaryFolder:
-    """A folder that is created here and now, and goes away on `remove` or when the application ends."""
+    """A new, uniquely named folder inside `parent`, which goes away on `remove` or when the application ends."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._file_system, self._location = _resolve(spark, path)
-        if self._file_system.exists(self._location):
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/civiclake-{label}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
 

@@ -15,15 +15,18 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from civiclake.sources import storage
-from civiclake.sources.inputs import batch_limit
+from civiclake.sources.inputs import file_stream_options
 
 _TAG = r"[A-Za-z0-9_.-]+"
-_WRITE_FOLDER = rf"/([0-9]+)-(overwrite|append|upsert)-({_TAG})"
+_WRITE_FOLDER = re.compile(rf"([0-9]+)-(overwrite|append|upsert)-({_TAG})")
+
+# Reads have to resolve upserts, so a table is rewritten once it has gathered this many.
+UPSERTS_BEFORE_COMPACTION = 100
 
 
 class SchemaMismatch(ValueError):
@@ -93,10 +96,10 @@ class Table:
         self._schemas: dict[int, StructType] = {}
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return any(map(self._finished, self._writes()))
 
     def has(self, tag: str) -> bool:
-        return any(write.tag == tag for write in self._writes())
+        return any(self._finished(write) for write in self._writes() if write.tag == tag)
 
     def is_compact(self) -> bool:
         return len(self._current_writes()) <= 1
@@ -115,7 +118,7 @@ class Table:
 
     def stream_appends(self) -> DataFrame:
         """The appended rows as a stream, at least once each. Needs a declared schema."""
-        reader = self.spark.readStream.format(self._format).options(**self._options, **batch_limit(self.spark))
+        reader = self.spark.readStream.format(self._format).options(**self._options, **file_stream_options(self.spark))
         return reader.schema(self._declared_schema).load(f"{self.path}/*-append-*")
 
     def overwrite(self, rows: DataFrame, tag: str | None = None) -> None:
@@ -130,6 +133,8 @@ class Table:
         """Add rows that take the place of all earlier rows with their key. A null key replaces nothing."""
         self._require_key()
         self._write(rows, "upsert", tag)
+        if sum(write.mode == "upsert" for write in self._current_writes()) >= UPSERTS_BEFORE_COMPACTION:
+            self.compact()
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reads no longer have to resolve upserts."""
@@ -139,32 +144,39 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """Folders that reads no longer use. Their data files can be expired; their markers remember the tags."""
         current = self._current_writes()
-        return [write.folder for write in self._writes() if write.number < current[0].number]
+        return [write.folder for write in self._writes() if current and write.number < current[0].number]
 
     def _write(self, rows: DataFrame, mode: str, tag: str | None) -> None:
         tag = checked_tag(tag)
         writes = self._writes()
-        if any(write.tag == tag for write in writes):
+        if any(self._finished(write) for write in writes if write.tag == tag):
             return
         if self._declared_schema:
             rows = conform(rows, self._declared_schema)
-        elif writes and mode != "overwrite":
-            rows = conform(rows, self._schema_of(writes[-1]))
-        number = 1 + max((write.number for write in self._writes(finished=False)), default=0)
-        rows.write.format(self._format).options(**self._options).save(f"{self.path}/{number:08d}-{mode}-{tag}")
+        elif mode != "overwrite" and (latest := next(filter(self._finished, reversed(writes)), None)):
+            rows = conform(rows, self._schema_of(latest))
+        number = writes[-1].number + 1 if writes else 1
+        writer = rows.write.format(self._format).options(**self._options, **storage.MARK_WHEN_FINISHED)
+        writer.save(f"{self.path}/{number:08d}-{mode}-{tag}")
         self._schemas[number] = rows.schema
 
-    def _writes(self, finished: bool = True) -> list[_Write]:
-        marker = "/_SUCCESS" if finished else ""
-        folders = (path.removesuffix(marker) for path in storage.glob(self.spark, f"{self.path}/*{marker}"))
-        matches = (re.search(f"{_WRITE_FOLDER}$", folder) for folder in folders)
-        return sorted(_Write(int(match[1]), match[2], match[3], match.string) for match in matches if match)
+    def _writes(self) -> list[_Write]:
+        """All writes that were ever begun, oldest first."""
+        matches = filter(None, map(_WRITE_FOLDER.fullmatch, storage.names_in(self.spark, self.path)))
+        return [_Write(int(match[1]), match[2], match[3], f"{self.path}/{match[0]}") for match in matches]
 
-    def _current_writes(self) -> list[_Write]:
-        writes = self._writes()
-        return writes[max((index for index, write in enumerate(writes) if write.mode == "overwrite"), default=0) :]
+    def _finished(self, write: _Write) -> bool:
+        return storage.is_finished(self.spark, write.folder)
 
-    def _reader(self):
+    def _current_writes(self) -> list[_Write]:
+        current = []
+        for write in filter(self._finished, reversed(self._writes())):
+            current.append(write)
+            if write.mode == "overwrite":
+                break
+        return current[::-1]
+
+    def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self._format).options(**self._options)
 
     def _schema_of(self, write: _Write) -> StructType:

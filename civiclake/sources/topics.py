@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.sources import storage
-from civiclake.sources.inputs import batch_limit
+from civiclake.sources.inputs import file_stream_options
 from civiclake.sources.tables import checked_tag
 
 MESSAGE_SCHEMA = "msg_offset bigint, sent_at timestamp, payload string"
 
-_OFFSET_DIGITS = 19
-
 
 class Topic(Protocol):
     def publish(self, messages: DataFrame, tag: str | None = None) -> None:
@@ -36,28 +34,32 @@ class FileTopic:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._publications = f"{self.path}/sent-*"
 
     def publish(self, messages: DataFrame, tag: str | None = None) -> None:
         tag = checked_tag(tag)
-        if storage.glob(self.spark, f"{self.path}/sent-{'?' * _OFFSET_DIGITS}-{tag}"):
+        if tag in self._publications():
             return
         first = self._next_offset()
         offset = (F.monotonically_increasing_id() + first).alias("msg_offset")
         pending = f"{self.path}/pending-{uuid.uuid4().hex}"
         messages.select(offset, F.current_timestamp().alias("sent_at"), "payload").write.parquet(pending)
-        storage.rename(self.spark, pending, f"{self.path}/sent-{first:0{_OFFSET_DIGITS}d}-{tag}")
+        storage.rename(self.spark, pending, f"{self.path}/sent-{first:019d}-{tag}")
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(*storage.glob(self.spark, self._publications))
+        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(*self._publications().values())
 
     def stream(self, **options: str) -> DataFrame:
-        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**batch_limit(self.spark) | options)
-        return reader.parquet(self._publications)
+        reader = self.spark.readStream.schema(MESSAGE_SCHEMA).options(**file_stream_options(self.spark) | options)
+        return reader.parquet(f"{self.path}/sent-*")
+
+    def _publications(self) -> dict[str, str]:
+        """The publications' folders by tag, oldest first."""
+        names = [name for name in storage.names_in(self.spark, self.path) if name.startswith("sent-")]
+        return {name.split("-", 2)[2]: f"{self.path}/{name}" for name in names}
 
     def _next_offset(self) -> int:
         """Publications are named by their first offset, so only the last one with messages has to be read."""
-        for publication in reversed(storage.glob(self.spark, self._publications)):
+        for publication in reversed(self._publications().values()):
             last = self.spark.read.schema(MESSAGE_SCHEMA).parquet(publication).agg(F.max("msg_offset")).first()[0]
             if last is not None:
                 return last + 1

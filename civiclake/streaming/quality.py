@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from civiclake.functions.json_text import encode_object
 from civiclake.operators.merge import EVENT_MERGE
 from civiclake.operators.messages import accepted_events, decode
-from civiclake.operators.quality import CHECKS, EVENT_QUALITY, QualityRules, check_results
+from civiclake.operators.quality import CHECKS, EVENT_QUALITY, ROW_CHECKS, QualityRules, check_results
 from civiclake.operators.ranking import top_per_group
 from civiclake.runtime import materialize
 from civiclake.schema import FIELDS, KEY
@@ -29,8 +29,7 @@ class QualityStream:
         self._inconsistent = Table(spark, f"{out}/inconsistent_requests", schema=f"{KEY} string")
 
     def run(self, messages: DataFrame, interval: str | None = None) -> None:
-        within_row = self.rules.row_violations()
-        rows = decode(messages).where("well_formed").withColumns(within_row)
+        rows = self.rules.with_row_violations(decode(messages).where("well_formed"))
         # Each row is filed twice: under its digest, and under its request.
         facts = with_batch_time(rows).withColumn("is_row", F.explode(F.lit([True, False])))
         subject = F.when(F.col("is_row"), F.sha2(encode_object(FIELDS), 256)).otherwise(F.col(KEY))
@@ -38,7 +37,7 @@ class QualityStream:
         state = facts.groupBy("is_row", subject.alias("subject")).agg(
             (~seen_before()).alias("new"),
             (F.min(value) != F.max(value)).alias("several_values"),
-            *[F.max(name).alias(name) for name in within_row],
+            *[F.max(name).alias(name) for name in ROW_CHECKS],
         )
         consume(state, self.checkpoint, self._store, interval, stateful=True)
 
@@ -54,7 +53,7 @@ class QualityStream:
         additions = touched.where("new").select(
             is_row.cast("int").alias("rows_checked"),
             F.when(is_row, 1).otherwise(-1).alias("uniqueness"),
-            *[F.when(is_row, F.col(name)).alias(name) for name in self.rules.row_violations()],
+            *[F.when(is_row, F.col(name)).alias(name) for name in ROW_CHECKS],
         )
         inconsistent = touched.where("several_values AND subject IS NOT NULL").select(F.col("subject").alias(KEY))
         newly = inconsistent.join(self._inconsistent.read(), KEY, "left_anti")

@@ -14,7 +14,7 @@ from civiclake.queries.quality import record_run_events
 from civiclake.queries.quality_sql import DELIVERY_VERDICTS
 from civiclake.runtime import scratch_dir, scratch_scope, small_frame
 from civiclake.schema import ARABIC_HEADERS, FIELDS
-from civiclake.sources import csv_files, inputs, storage
+from civiclake.sources import csv_files, inputs, storage, tables
 from civiclake.sources.run_log import RunLog
 from civiclake.sources.tables import SchemaMismatch, Table
 from civiclake.sources.topics import FileTopic, from_kafka
@@ -71,6 +71,15 @@ def test_upserts_replace_by_key_but_never_null_keys(spark, table, pairs):
     assert len(table.superseded_folders()) == 4
 
 
+def test_a_table_compacts_itself_after_many_upserts(table, pairs, monkeypatch):
+    monkeypatch.setattr(tables, "UPSERTS_BEFORE_COMPACTION", 2)
+    for value in (4, 5):
+        assert table.is_compact() == (value == 4)
+        table.upsert(pairs(("a", value)))
+    assert table.is_compact()
+    assert rows_of(table.read()) == [(None, 3), ("a", 5), ("b", 2)]
+
+
 def test_appends_are_checked_against_the_stored_schema(spark, table, pairs):
     reopened = Table(spark, table.path)
     with pytest.raises(SchemaMismatch) as refusal:
@@ -90,6 +99,12 @@ def test_csv_reads_back_intact_and_is_replaced_on_export(spark, tmp_path):
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "out"), rows.schema), rows.replace("", None))
 
 
+def test_an_export_never_replaces_other_files(tmp_path, pairs):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        csv_files.write_csv(pairs(), str(tmp_path))
+
+
 @pytest.mark.parametrize("uniform", [False, True])
 def test_exports_on_disk_are_read_in_order(spark, tmp_path, uniform):
     lines = [",".join(ARABIC_HEADERS.values()), 'one,NA,"a, ""b""",,,,,, x ', "", "two,t"]
