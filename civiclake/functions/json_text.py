@@ -1,9 +1,9 @@
 """Strict JSON objects on top of ``from_json``.
 
 On its own ``from_json`` turns the number 5 into the text "5" and ignores whatever follows the first value. Two
-rewrites before parsing close both gaps. Every string in the payload gets a one-letter prefix, so that strings
-can be told from other values afterwards. And the payload is put in an array ahead of an end marker, which the
-parser reaches only after exactly one complete value. The marker has no prefix, so no payload can imitate it.
+rewrites before parsing close both gaps. Every string in the payload gets a space in front, so that strings can be
+told from other values afterwards. And the payload is put in an array ahead of an end marker, which the parser
+reaches only after exactly one complete value. The marker's name has no such space, so no payload can imitate it.
 """
 
 from collections.abc import Sequence
@@ -12,10 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-_PREFIX = "s"
+_PREFIX = " "
 _END = "end"
-_AFTER_OPENING_QUOTE = r'(?:[^"\\]++|\\.)*+"?'
-_BARE_INFINITY = rf'(?s)\A(?:[^"I]++|"{_AFTER_OPENING_QUOTE})*+I'
+
+# Once escaped backslashes and quotes are spelt by number, every quote left opens or closes a string. A space after
+# it is the prefix in the first case and harmless in the second.
+_REWRITES = ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', f'"{_PREFIX}'))
+
+# A capital I outside all strings can only belong to an Infinity.
+_BARE_INFINITY = r'(?s)\A(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
 
 
 def encode_object(names: Sequence[str]) -> Column:
@@ -24,18 +29,25 @@ def encode_object(names: Sequence[str]) -> Column:
 
 
 def _parse(payload: Column, shape: DataType) -> Column:
-    """An array that holds the parsed object, or else is null or empty."""
+    """An array of one element: the parsed object, or null."""
     # NaN is how some producers write a missing cell. Spark's switch for it would let Infinity in as well.
-    finite = F.when(~(payload.contains("I") & payload.rlike(_BARE_INFINITY)), payload)
-    prefixed = F.regexp_replace(finite, rf'(?s)"({_AFTER_OPENING_QUOTE})', f'"{_PREFIX}$1')
-    wrapped = F.concat(F.lit("["), prefixed, F.lit(f',{{"{_END}":0}}]'))
-    parsed = F.array(F.from_json(wrapped, ArrayType(shape), {"allowSingleQuotes": "false"}))
-    complete = F.filter(parsed, lambda values: F.get(values, 0).isNotNull() & F.get(values, 1)[_END].isNotNull())
-    return F.transform(complete, lambda values: values[0])
+    prefixed = F.when(~(payload.contains("I") & payload.rlike(_BARE_INFINITY)), payload)
+    for old, new in _REWRITES:
+        prefixed = F.replace(prefixed, F.lit(old), F.lit(new))
+    wrapped = F.concat(F.lit('{"values":['), prefixed, F.lit(f',{{"{_END}":0}}]}}'))
+    # Spark may read on after an error, and tells of that only in the column for corrupt records.
+    schema = StructType().add("values", ArrayType(shape)).add("error", StringType())
+    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"})
+
+    def if_complete(result: Column) -> Column:
+        reached_end = F.get(result["values"], 1)[_END].isNotNull()
+        return F.when(result["error"].isNull() & reached_end, result["values"][0])
+
+    return F.transform(F.array(parsed), if_complete)
 
 
 def parse_members(payload: Column, names: Sequence[str]) -> Column:
-    """Parse the named members, to be exploded and read with `string_member`. A malformed payload gives no element."""
+    """Parse the named members, to be exploded and read with `string_member`. A malformed payload gives null."""
     members = [_PREFIX + name for name in names]
     return _parse(payload, StructType([StructField(member, StringType()) for member in (*members, _END)]))
 
@@ -47,7 +59,7 @@ def string_member(parsed: Column, name: str) -> Column:
 
 
 def parse_all_members(payload: Column) -> Column:
-    """Parse every member, to be exploded and read with `member_types`. A malformed payload gives no element."""
+    """Parse every member, to be exploded and read with `member_types`. A malformed payload gives null."""
     return _parse(payload, MapType(StringType(), StringType()))
 
 

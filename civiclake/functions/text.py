@@ -16,6 +16,9 @@ SPACED_TOKEN = rf"[^{_SPACE}]+"
 WORD = r"\p{javaLetterOrDigit}+"
 HYPHENATED_WORD = r"[\p{javaLetterOrDigit}-]+"
 
+# A sentence and the space after it. Matching this is several times faster than splitting with a look-behind.
+_SENTENCE = rf"(?!\z)((?:[^.!?]++|[.!?](?![{_SPACE}]))*+[.!?]?)[{_SPACE}]*+"
+
 
 def strip(text: Column | str) -> Column:
     """Remove white space of any kind from both ends; plain ``trim`` removes only U+0020."""
@@ -74,7 +77,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def sentences(text: Column | str) -> Column:
     """Split the stripped text at white space that follows '.', '!' or '?'. Null or blank text gives null."""
-    return F.split(strip_to_null(text), rf"(?<=[.!?])[{_SPACE}]+")
+    return F.regexp_extract_all(strip_to_null(text), F.lit(_SENTENCE), 1)
 
 
 def snippet(text: Column | str, length: int = 100) -> Column:

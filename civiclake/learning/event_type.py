@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.text import strip_to_null, words
-from civiclake.operators.skew import join_lookup
+from civiclake.operators.skew import join_lookup, one_of
 from civiclake.runtime import materialize
 from civiclake.schema import KEY
 
@@ -31,7 +31,7 @@ def suggest_types(records: DataFrame, folds: int = 5, smoothing: float = 30) ->
             KEY,
             strip_to_null("event_type").alias("type"),
             F.array_distinct(words("title")).alias("words"),
-            F.pmod(F.hash("row_no"), F.lit(folds)).alias("fold"),
+            one_of(folds, "row_no").alias("fold"),
         )
     )
     uses = rows.select("row_no", "fold", "type", F.explode("words").alias("word"))

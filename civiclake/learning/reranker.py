@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.text import or_empty, words
 from civiclake.functions.vectors import dot
+from civiclake.operators.skew import one_of
 from civiclake.runtime import materialize, run_together, small_frame
 from civiclake.search.embedding import Embedder
 from civiclake.search.lookup import mentioned_ids
@@ -66,7 +67,7 @@ def train(pairs: DataFrame, embedder: Embedder, folds: int = 4) -> tuple[Learned
     """
     fold = F.col("fold")
     featured = with_features(pairs, embedder).drop("question", "text")
-    examples = materialize(featured.withColumn("fold", F.pmod(F.hash("question_id"), F.lit(folds))))
+    examples = materialize(featured.withColumn("fold", one_of(folds, "question_id")))
     labelled = examples.where(F.col("label").isNotNull())
     training_sets = [labelled, *[labelled.where(fold != held_out) for held_out in range(folds)]]
     overall, *by_fold = run_together(pairs.sparkSession, *[partial(_fit, rows) for rows in training_sets])

@@ -22,7 +22,7 @@ def encode(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
 def decode(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Add ``well_formed`` and the fields of ``payload``. A member that is absent or isn't a string gives null."""
     # Filters aren't pushed through a generator, so the payload is parsed once however many fields they test.
-    parsed = messages.withColumn("_object", F.explode_outer(json_text.parse_members(F.col("payload"), fields)))
+    parsed = messages.withColumn("_object", F.explode(json_text.parse_members(F.col("payload"), fields)))
     members = F.col("_object")
     values = {field: json_text.string_member(members, field) for field in fields}
     return parsed.withColumns({"well_formed": members.isNotNull(), **values}).drop("_object")

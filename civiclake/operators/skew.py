@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A key is hot above this many rows. The hottest keys are salted; any others are left to adaptive execution.
@@ -12,6 +12,16 @@ _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 1 << 16
 
 
+def one_of(parts: Column | int, *key: str) -> Column:
+    """One of so many parts, numbered from 0 and chosen by the hash of `key`."""
+    return F.pmod(F.hash(*key), F.lit(parts))
+
+
+def each_of(parts: Column | int) -> Column:
+    """A copy of the row for each of so many parts."""
+    return F.explode(F.sequence(F.lit(0), F.lit(parts) - 1))
+
+
 def join_lookup(
     facts: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", keys_from: DataFrame | None = None
 ) -> DataFrame:
@@ -27,8 +37,8 @@ def join_lookup(
         return facts.join(lookup, list(key), how)
     salts_by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
     salt_count = F.when(key_hash.isin(list(salts)), salts_by_hash[key_hash]).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salt_count))
-    replicated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    salted = facts.withColumn("_salt", one_of(salt_count, *facts.columns))
+    replicated = lookup.withColumn("_salt", each_of(salt_count))
     return salted.join(replicated, [*key, "_salt"], how).drop("_salt")
 
 

@@ -9,7 +9,8 @@ from civiclake.runtime import materialize, run_together, scratch_dir
 from civiclake.schema import KEY
 from civiclake.search import answers, documents, evaluation
 from civiclake.search.approximate import ApproximateIndex, similar_documents
-from civiclake.search.cells import fit_cells, without_zeros
+from civiclake.search.arrays import packed
+from civiclake.search.cells import fit_cells
 from civiclake.search.documents import CHUNK_KEY
 from civiclake.search.embedding import VECTOR_FILE_OPTIONS, WordVectors
 from civiclake.search.index import Searcher, SearchIndex
@@ -170,8 +171,9 @@ def ann_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six near chunks for every logged question, through the approximate index."""
     model = word_vectors(spark, data_dir)
     index = ApproximateIndex(spark, scratch_dir(spark, "cells"))
-    index.rebuild(model.embed(chunk_documents(spark, data_dir), "text"))
-    hits = index.search(model.embed(_logged(spark, data_dir), "question"))
+    chunks = model.embed(chunk_documents(spark, data_dir), "text").select(*CHUNK_KEY, "embedding")
+    index.rebuild(packed(chunks))
+    hits = index.search(packed(model.embed(_logged(spark, data_dir), "question").drop("question")))
     return hits.select(F.col("question_id").alias("log_id"), "rank", *CHUNK_KEY, "similarity")
 
 
@@ -184,7 +186,7 @@ def similar_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks' vectors divided into 64 compact cells, which are stored with their centres."""
     embedded = word_vectors(spark, data_dir).embed(chunk_documents(spark, data_dir), "text")
-    vectors = without_zeros(materialize(embedded.select(*CHUNK_KEY, "embedding")))
+    vectors = packed(embedded.select(*CHUNK_KEY, "embedding"))
     cells = fit_cells(vectors, 64)
     out = scratch_dir(spark, "cells")
     Table(spark, f"{out}/centres").overwrite(cells.centre_table(spark))

@@ -4,18 +4,44 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.runtime import materialize
+
 
 def contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """A column of equally long lists as a matrix with one row each."""
-    values = contiguous(vectors).flatten().to_numpy().astype(dtype, copy=False)
-    return values.reshape(len(vectors), -1 if len(vectors) else 0)
+    """A column of equally long vectors, as lists or `packed`, as a matrix with one row each."""
+    vectors = contiguous(vectors)
+    if not len(vectors):
+        return np.zeros((0, 0), dtype)
+    if pa.types.is_list(vectors.type):
+        values = vectors.flatten().to_numpy()
+    else:
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(vectors)], vectors), pa.scalar(b"", vectors.type))
+        values = np.frombuffer(joined[0].as_buffer(), np.float32)
+    return values.astype(dtype, copy=False).reshape(len(vectors), -1)
+
+
+def packed(embedded: DataFrame) -> DataFrame:
+    """Store the rows with their ``embedding`` as bytes, for algorithms that pass over them several times.
+
+    Bytes cross files, shuffles and the Python boundary in one copy rather than number by number. Embeddings of
+    zeros, from texts that the model could make nothing of, have no direction and are left out.
+    """
+
+    @F.arrow_udf("binary")
+    def as_bytes(embeddings: pa.Array) -> pa.Array:
+        matrix = to_matrix(embeddings, np.float32)
+        rows = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix.ravel())])
+        return pc.if_else(matrix.any(axis=1), rows.cast(pa.binary()), None)
+
+    return materialize(embedded.withColumn("embedding", as_bytes("embedding"))).where(F.col("embedding").isNotNull())
 
 
 def to_lists(matrix: np.ndarray, dtype: type = np.float32) -> pa.ListArray:

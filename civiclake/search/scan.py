@@ -9,12 +9,13 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from civiclake.operators.ranking import top_per_group
+from civiclake.operators.skew import each_of, one_of
 from civiclake.runtime import materialize
 from civiclake.search.arrays import contiguous
 from civiclake.search.documents import CHUNK_KEY
@@ -27,6 +28,7 @@ QUESTIONS_PER_TASK = 4_096
 BYTES_PER_QUESTION = 32 * 1024
 CHUNKS_PER_TILE = 50_000
 
+_TILE = ["_lane", "_shard"]
 _SCORES_AT_ONCE = 1 << 22
 _BEST_FIRST = [("question_id", "ascending"), ("level", "descending"), *[(name, "ascending") for name in CHUNK_KEY]]
 
@@ -61,10 +63,10 @@ def best_chunks(
         questions, corpus = materialize(questions), materialize(corpus)
         places = questions.agg(F.sum(F.floor(question_bytes / BYTES_PER_QUESTION) + 1)).first()[0]
         lanes, shards = math.ceil(places / QUESTIONS_PER_TASK), corpus.count() // CHUNKS_PER_TILE + 1
-        asked = _tiled(questions, ["question_id"], ("_lane", lanes), ("_shard", shards))
-        hits = asked.cogroup(_tiled(corpus, CHUNK_KEY, ("_shard", shards), ("_lane", lanes))).applyInArrow(
-            lambda left, right: search(left, right.drop_columns(["_lane", "_shard"]).to_batches()), schema
-        )
+        asked = questions.withColumns({"_lane": one_of(lanes, "question_id"), "_shard": each_of(shards)})
+        chunks = corpus.withColumns({"_lane": each_of(lanes), "_shard": one_of(shards, *CHUNK_KEY)})
+        tiles = asked.groupBy(_TILE).cogroup(chunks.groupBy(_TILE))
+        hits = tiles.applyInArrow(lambda left, right: search(left, right.drop_columns(_TILE).to_batches()), schema)
     return top_per_group(hits, ["question_id"], [F.desc("level"), *CHUNK_KEY], k).drop("level")
 
 
@@ -79,12 +81,6 @@ def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np
     return np.tile(rows, len(columns)), np.concatenate(columns), np.concatenate(values)
 
 
-def _tiled(rows: DataFrame, key: Iterable[str], split: tuple[str, int], copy: tuple[str, int]) -> GroupedData:
-    """Hash rows along one axis of the tiles and copy them along the other."""
-    placed = rows.withColumn(split[0], F.pmod(F.hash(*key), F.lit(split[1])))
-    return placed.withColumn(copy[0], F.explode(F.sequence(F.lit(0), F.lit(copy[1] - 1)))).groupBy("_lane", "_shard")
-
-
 def _best_in_batches(
     asked: pa.Table, batches: Iterable[pa.RecordBatch], scorer: Scorer, k: int, decimals: int
 ) -> pa.Table | None:

@@ -16,11 +16,12 @@ def nearest_chunks(questions: DataFrame, vectors: DataFrame, k: int = 6) -> Data
 
     An embedding of zeros has cosine 0 with everything. Other columns of `vectors` come along with the hits.
     """
+    is_packed = dict(questions.dtypes)["embedding"] == "binary"
     return best_chunks(
         questions.withColumnRenamed("embedding", "features"),
         vectors.withColumnRenamed("embedding", "features"),
         _cosines,
-        question_bytes=4 * F.size("features"),
+        question_bytes=F.length("features") if is_packed else 4 * F.size("features"),
         k=k,
         decimals=6,
     )

@@ -136,14 +136,8 @@ def _records(files: DataFrame, names: Sequence[str], missing: Sequence[str]) ->
 
     large = F.octet_length("content") > LARGE_FILE_BYTES
     dealt_out = records_of(files.where(large)).repartition("file_id", "line")
-    split = records_of(files.where(~large)).unionByName(dealt_out).withColumn("cells", csv_text.cells("record"))
-    picked = split.select(
-        "file_id",
-        F.col("line").cast("long").alias("record_no"),
-        *[
-            csv_text.unquote(F.try_element_at("cells", F.col("positions")[index])).alias(name)
-            for index, name in enumerate(names)
-        ],
-    )
-    marks = F.lit(list(missing))
-    return picked.withColumns({name: F.when(~F.array_contains(marks, F.col(name)), F.col(name)) for name in names})
+    records = records_of(files.where(~large)).unionByName(dealt_out)
+    cells = F.transform(csv_text.cells("record"), csv_text.unquote)
+    split = records.withColumn("cells", F.transform(cells, lambda cell: F.when(~cell.isin(*missing), cell)))
+    fields = [F.try_element_at("cells", F.get("positions", index)).alias(name) for index, name in enumerate(names)]
+    return split.select("file_id", F.col("line").cast("long").alias("record_no"), *fields)

@@ -2,24 +2,26 @@
 
 import csv
 import io
+import itertools
 import json
 import re
 from collections import Counter
 from datetime import date
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from civiclake.functions import csv_text, text
+from civiclake.functions import csv_text, json_text, text
 from civiclake.functions.dates import duration_days, parse_date
 from civiclake.functions.vectors import cosine
 from civiclake.operators import messages
 from civiclake.runtime import small_frame
 from tests.support import rows_of
 
-batches = settings(max_examples=8, deadline=None, derandomize=True, database=None)
+# Each example is a Spark job over many values, which is too slow to shrink; the failing value is reported instead.
+batches = settings(max_examples=8, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
 
 
 def apply(spark, expression, values):
@@ -139,8 +141,9 @@ def decoded_by_python(payload):
 
 def assert_decodes_like_python(spark, payloads):
     decoded = messages.decode(small_frame(spark, [(payload,) for payload in payloads], "payload string"), ["city"])
-    for row in decoded.collect():
+    for row in decoded.withColumn("listed", json_text.parse_all_members(F.col("payload"))[0].isNotNull()).collect():
         assert (row.well_formed, row.city) == decoded_by_python(row.payload), row.payload
+        assert row.listed == row.well_formed, row.payload
 
 
 def test_json_decoding_is_strict(spark):
@@ -156,16 +159,9 @@ def test_json_decoding_is_strict(spark):
     assert_decodes_like_python(spark, [None, ' \t{"city":" x "}\r\n', '{"city":"\n"}', "{}\x0c", escaped_name, *listed])
 
 
-@batches
-@given(
-    st.lists(
-        st.tuples(st.integers(0, 50), st.integers(0, 3), st.text('{}[]",:\\ 1sIe', max_size=2)),
-        min_size=150,
-        max_size=150,
-    )
-)
-def test_corrupted_json_is_judged_like_python(spark, edits):
-    whole = '{"a": [1, NaN, "q\\""], "city": "x\\n", "b": {"c": null}}'
+def test_corrupted_json_is_judged_like_python(spark):
+    whole = '{"a": [1, NaN, "q\\""], "city": "x\\n\\\\", "b": {"c": null}}'
+    edits = itertools.product(range(len(whole) + 1), range(4), ["", "\n", "Infinity", *'{}[]",:\\ 1u'])
     assert_decodes_like_python(spark, [whole[:at] + put + whole[at + cut :] for at, cut, put in edits])
 
 
