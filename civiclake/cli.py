@@ -4,12 +4,13 @@ import argparse
 import importlib
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.learning import reranker, word_vectors
 from civiclake.operators.merge import EVENT_MERGE
 from civiclake.plans.daily import DailyRun
 from civiclake.plans.ingest import IngestJob, read_validated
@@ -17,7 +18,9 @@ from civiclake.plans.lakehouse import Lakehouse
 from civiclake.plans.quality_gate import QualityGate
 from civiclake.plans.search import SearchJob
 from civiclake.search import onnx_models
+from civiclake.search.documents import event_documents
 from civiclake.search.embedding import Embedder, HashedWords, WordVectors
+from civiclake.search.evaluation import judged_pairs, logged_questions
 from civiclake.search.index import SearchIndex
 from civiclake.search.rerank import PairModel, WordShare
 from civiclake.sources import inputs
@@ -98,7 +101,7 @@ def _quality_gate(spark: SparkSession, options: Options) -> dict:
 
 def _search(spark: SparkSession, options: Options) -> dict:
     """Index the events, answer the questions, and store hits, prompts and metrics."""
-    job = SearchJob(spark, options.out, _embedder(spark, options), _pair_model(options))
+    job = SearchJob(spark, options.out, _embedder(spark, options), _pair_model(spark, options))
     job.run(_records(spark, options), inputs.read_questions(spark, options.questions))
     return job.report()
 
@@ -117,7 +120,7 @@ def _daily_run(spark: SparkSession, options: Options) -> dict:
         spark,
         options.out,
         _embedder(spark, options),
-        _pair_model(options),
+        _pair_model(spark, options),
         options.run_id or inputs.fingerprint(spark, *given),
         _topic(spark, options),
         options.retry_seconds,
@@ -128,6 +131,24 @@ def _daily_run(spark: SparkSession, options: Options) -> dict:
     return {"run_id": run.run_id, "passed": passed, "tasks": [row.asDict() for row in sorted(run.tasks().collect())]}
 
 
+def _train_word_vectors(spark: SparkSession, options: Options) -> dict:
+    """Learn word vectors from the events, and write them to the new folder <out> for --word-vectors."""
+    word_vectors.train(event_documents(_records(spark, options))).write.parquet(options.out)
+    return {"tokens": spark.read.parquet(options.out).count()}
+
+
+def _train_reranker(spark: SparkSession, options: Options) -> dict:
+    """Learn a pair model from relevance labels, and store it at <out> for --learned-pair-model."""
+    questions = logged_questions(spark.read.parquet(options.question_log))
+    pairs = judged_pairs(spark.read.parquet(options.judgments), questions, event_documents(_records(spark, options)))
+    model, scored = reranker.train(pairs, _embedder(spark, options))
+    model.save(Table(spark, options.out))
+    right = (F.round("score") == F.col("label")).cast("int")
+    return (
+        scored.agg(F.count("label").alias("labelled_pairs"), F.avg(right).alias("held_out_accuracy")).first().asDict()
+    )
+
+
 def _topic_stream(spark: SparkSession, options: Options) -> dict | None:
     return _TOPIC_STREAMS[options.job](spark, options.out).run(_messages(spark, options), options.every)
 
@@ -147,7 +168,7 @@ def _stream_upsert(spark: SparkSession, options: Options) -> None:
 def _stream_answers(spark: SparkSession, options: Options) -> None:
     """Answer a stream of questions from a stored index."""
     index = SearchIndex(spark, options.index, _embedder(spark, options))
-    job = AnswerStream(spark, options.out, index, _pair_model(options))
+    job = AnswerStream(spark, options.out, index, _pair_model(spark, options))
     job.run(inputs.stream_parquet(spark, options.questions), options.every)
 
 
@@ -194,12 +215,14 @@ def _embedder(spark: SparkSession, options: Options) -> Embedder:
     return WordVectors(spark.read.parquet(options.word_vectors)) if options.word_vectors else HashedWords()
 
 
-def _pair_model(options: Options) -> PairModel:
+def _pair_model(spark: SparkSession, options: Options) -> PairModel:
+    if options.learned_pair_model:
+        return reranker.LearnedPairModel.load(Table(spark, options.learned_pair_model), _embedder(spark, options))
     return onnx_models.pair_model(options.pair_model) if options.pair_model else WordShare()
 
 
 def _shared_options() -> dict[str, argparse.ArgumentParser]:
-    names = ("records", "publishing", "consuming", "every", "embedder", "questions")
+    names = ("records", "resuming", "publishing", "consuming", "every", "embedder", "questions")
     shared = {name: argparse.ArgumentParser(add_help=False) for name in names}
     topic_help = "a topic folder, or kafka://<servers>/<topic>"
 
@@ -207,7 +230,7 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     shared["records"].add_argument(
         "--uniform", action="store_true", help="the CSV files share one header and may be huge"
     )
-    shared["records"].add_argument("--run-id", help="repeating an id resumes that run")
+    shared["resuming"].add_argument("--run-id", help="repeating an id resumes that run")
     shared["publishing"].add_argument("--topic", help=f"{topic_help}; by default a folder under <out>")
     source = shared["consuming"].add_mutually_exclusive_group(required=True)
     source.add_argument("--topic", help=topic_help)
@@ -218,7 +241,9 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     model.add_argument("--sentence-model", help="a folder with model.onnx and tokenizer.json")
     model.add_argument("--hashed-words", action="store_true", help="embed without a model, by shared words only")
     shared["questions"].add_argument("--questions", required=True, help="a .parquet path, or text with one per line")
-    shared["questions"].add_argument("--pair-model", help="a folder with model.onnx and tokenizer.json")
+    reranking = shared["questions"].add_mutually_exclusive_group()
+    reranking.add_argument("--pair-model", help="a folder with model.onnx and tokenizer.json")
+    reranking.add_argument("--learned-pair-model", help="the output of train-reranker")
     return shared
 
 
@@ -227,7 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
     shared = _shared_options()
 
-    def add(name: str, run, *groups: str, summary: str | None = None) -> argparse.ArgumentParser:
+    def add(name: str, run: Callable, *groups: str, summary: str | None = None) -> argparse.ArgumentParser:
         summary = (summary or run.__doc__).splitlines()[0]
         job = jobs.add_parser(name, parents=[shared[group] for group in groups], help=summary, description=summary)
         job.add_argument("--out", required=True, help="the job's output folder")
@@ -235,7 +260,7 @@ def _parser() -> argparse.ArgumentParser:
         return job
 
     changes_help = "change requests, as CSV or Parquet"
-    add("ingest", _ingest, "records", "publishing").add_argument("--no-canaries", action="store_true")
+    add("ingest", _ingest, "records", "resuming", "publishing").add_argument("--no-canaries", action="store_true")
 
     job = add("lakehouse", _lakehouse)
     job.add_argument("--validated", required=True, help="the validated folder that ingest wrote")
@@ -244,7 +269,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("append", _append).add_argument("--exports", required=True)
 
-    job = add("quality-gate", _quality_gate, "records")
+    job = add("quality-gate", _quality_gate, "records", "resuming")
     job.add_argument("--each", metavar="COLUMN", help="gate each delivery_id or file_id on its own")
     job.add_argument("--run-log", help="by default <out>/run_log")
     job.add_argument("--namespace", default=RunLog.namespace)
@@ -253,10 +278,15 @@ def _parser() -> argparse.ArgumentParser:
     add("search", _search, "records", "questions", "embedder")
     add("refresh-index", _refresh_index, "embedder").add_argument("--changes", required=True, help=changes_help)
 
-    job = add("daily-run", _daily_run, "records", "publishing", "questions", "embedder")
+    job = add("daily-run", _daily_run, "records", "resuming", "publishing", "questions", "embedder")
     job.add_argument("--changes", help=changes_help)
     job.add_argument("--retry-seconds", type=float, default=60, help="the wait before a broken task is tried again")
 
+    add("train-word-vectors", _train_word_vectors, "records")
+    job = add("train-reranker", _train_reranker, "records", "embedder")
+    job.add_argument("--question-log", required=True, help="Parquet with log_id and question")
+    job.add_argument("--judgments", required=True, help="Parquet with log_id, request_id and relevant")
+
     for name, stream in _TOPIC_STREAMS.items():
         add(name, _topic_stream, "consuming", "every", summary=stream.__doc__)
     add("stream-index", _stream_index, "consuming", "every", "embedder")

@@ -29,16 +29,13 @@ def train(documents: DataFrame, dimensions: int = 64, min_documents: int = 2, pa
         .where(F.col("document_count") >= min_documents)
         .withColumn("idf", F.log((bags.count() + 1) / F.col("document_count")))
     )
-    noise = F.transform(F.sequence(F.lit(1), F.lit(dimensions)), lambda axis: F.xxhash64("token", axis) / 2.0**63)
-    model = vocabulary.withColumn(
-        "weights", F.transform(noise, lambda value: value * F.col("idf")).cast(EMBEDDING_TYPE)
-    )
+    axes = F.sequence(F.lit(1), F.lit(dimensions))
+    noise = F.transform(axes, lambda axis: F.xxhash64("token", axis) / 2.0**63 * F.col("idf"))
+    model = vocabulary.withColumn("weights", noise.cast(EMBEDDING_TYPE))
     for remaining in reversed(range(passes)):
         embedded = WordVectors(model).embed_words(bags, "words")
         partial = embedded.mapInArrow(_sums_per_word, "token string, vector array<double>")
-        contexts = materialize(
-            sum_vectors(partial.join(vocabulary, "token", "left_semi"), ["token"], dimensions).join(vocabulary, "token")
-        )
+        contexts = materialize(sum_vectors(partial, ["token"], dimensions).join(vocabulary, "token"))
         model = _decorrelated(contexts, dimensions, final=remaining == 0)
     return model.select("token", "document_count", "weights")
 
@@ -62,9 +59,8 @@ def _decorrelated(contexts: DataFrame, dimensions: int, final: bool) -> DataFram
     def gram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             weighted = to_matrix(batch["vector"]) * batch["idf"].to_numpy()[:, None]
-            yield pa.record_batch(
-                {"axis": np.arange(dimensions), "vector": to_lists(weighted.T @ weighted, np.float64)}
-            )
+            products = to_lists(weighted.T @ weighted, np.float64)
+            yield pa.record_batch({"axis": np.arange(dimensions), "vector": products})
 
     partial = contexts.select("vector", "idf").mapInArrow(gram_rows, "axis long, vector array<double>")
     gram = sum_vectors(partial, ["axis"], dimensions).toArrow().sort_by("axis")

@@ -27,20 +27,19 @@ def spelling_groups(valid: DataFrame, column: str = "entity") -> DataFrame:
     Two names are a step apart exactly if they read the same before and after a gap of at most one character. Each
     name is therefore filed under its 2n + 1 ways of leaving such a gap, and no two names are ever compared.
     """
-    spellings = materialize(valid.groupBy(column).agg(F.count("*").alias("row_count")))
     name, cut, gap = F.col(column), F.col("cut"), F.col("gap")
-    gaps = (
+    counted = valid.groupBy(column).agg(F.count("*").alias("row_count"))
+    # Only digests and hashes are filed, which keeps the shuffle linear in the length of a name.
+    spellings = materialize(counted.withColumn("digest", F.unhex(F.sha2(name, 256))))
+    filed = (
         spellings.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name))))
         .withColumn("gap", F.explode(F.lit([0, 1])))
         .where(cut + gap <= F.length(name))
+        .withColumns({"before": F.xxhash64(F.left(name, cut)), "after": F.xxhash64(F.substr(name, cut + gap + 1))})
     )
-    # Hashes keep the shuffle linear in the length of a name.
-    filed = gaps.select(
-        column, F.xxhash64(F.left(name, cut)).alias("before"), F.xxhash64(F.substr(name, cut + gap + 1)).alias("after")
-    )
-    members = with_component(spellings, column, links_by_shared_key(filed, column, ["before", "after"]))
+    members = with_component(spellings, "digest", links_by_shared_key(filed, "digest", ["before", "after"]))
     commonest = F.min(F.struct(-F.col("row_count"), column))[column]
-    return _with_group_facts(members, commonest.alias("canonical"), F.count("*").alias("spellings"))
+    return _with_group_facts(members.drop("digest"), commonest.alias("canonical"), F.count("*").alias("spellings"))
 
 
 def _with_group_facts(members: DataFrame, *facts: Column) -> DataFrame:

@@ -49,10 +49,9 @@ def with_canaries(
 ) -> DataFrame:
     """Add a spoiled copy of each of the first records, one per fault, which validation must then reject."""
     others = [name for name in records.columns if name not in order]
-    first = records.orderBy(*order).limit(len(faults)).agg(F.collect_list(F.struct(*order, *others)).alias("first"))
-    canaries = first.select(
-        F.posexplode(F.sort_array("first")).alias("_canary", "record")
-    ).select("_canary", "record.*")
+    first = records.orderBy(*order).limit(len(faults))
+    numbered = first.select(F.posexplode(F.sort_array(F.collect_list(F.struct(*order, *others)))))
+    canaries = numbered.select(F.col("pos").alias("_canary"), "col.*")
     for number, fault in enumerate(faults):
         canaries = canaries.withColumns(
             {field: F.when(F.col("_canary") == number, text).otherwise(F.col(field)) for field, text in fault.items()}

@@ -8,7 +8,7 @@ from civiclake.operators.merge import EVENT_MERGE
 from civiclake.operators.reconciliation import reconcile
 from civiclake.plans.lakehouse import Lakehouse
 from civiclake.queries.ingestion import validate_records
-from civiclake.runtime import scratch_dir
+from civiclake.runtime import materialize, scratch_dir
 from civiclake.schema import FIELDS, KEY, SILVER_COLUMNS, UPDATABLE_FIELDS
 from civiclake.sources.inputs import read_table
 
@@ -96,11 +96,11 @@ def gold_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored city counts from the merge's net changes, and explain each city's movement."""
-    lakehouse = _with_silver(spark, data_dir)
-    before = lakehouse.silver.read()
-    lakehouse.gold.rebuild(before)
+    before = materialize(silver_rows(spark, data_dir).select(KEY, *gold.SUMMARIES.values()))
+    counts = gold.GoldTables(spark, scratch_dir(spark, "gold"))
+    counts.rebuild(before)
     transitions = EVENT_MERGE.transitions(before, _changes(spark, data_dir), "city")
-    return lakehouse.gold.refresh("events_by_city", transitions, tag="event_updates")
+    return counts.refresh("events_by_city", transitions, tag="event_updates")
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.operators import profile, quality, runs
+from civiclake.operators.skew import join_lookup
 from civiclake.plans.quality_gate import QualityGate
 from civiclake.runtime import materialize, run_together, scratch_dir
 from civiclake.sources.inputs import read_table
@@ -78,7 +79,7 @@ def record_run_events(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = quality.measure(quality.distinct_rows(_records(spark, data_dir), by), by).select(*by, "passed")
     recorded = gate.record_runs(materialize(verdicts), *by)
     events = runs.flatten(gate.run_log.read())
-    return recorded.select(*by, "run_id").join(events, "run_id").select(*by, *events.columns)
+    return join_lookup(events, recorded, ["run_id"]).select(*by, *events.columns)
 
 
 def run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

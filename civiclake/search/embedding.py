@@ -24,6 +24,8 @@ VECTOR_FILE_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "fals
 
 MAX_BROADCAST_MODEL_BYTES = 128 * 1024 * 1024
 
+_USUAL_DIMENSIONS = 64
+
 
 class Embedder(Protocol):
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
@@ -40,11 +42,10 @@ class WordVectors:
     def __init__(self, model: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_MODEL_BYTES):
         self._model = model.select("token", "weights")
         width = F.size("weights")
-        size, self.dimensions = self._model.agg(
-            F.coalesce(F.sum(F.octet_length("token") + 4 * width), F.lit(0)), F.coalesce(F.max(width), F.lit(64))
-        ).first()
+        size, widest = self._model.agg(F.sum(F.octet_length("token") + 4 * width), F.max(width)).first()
+        self.dimensions = widest or _USUAL_DIMENSIONS
         self._shared = None
-        if size <= max_broadcast_bytes:
+        if (size or 0) <= max_broadcast_bytes:
             table = self._model.toArrow()
             weights = to_matrix(table["weights"], np.float32).reshape(-1, self.dimensions)
             self._shared = model.sparkSession.sparkContext.broadcast((contiguous(table["token"]), weights))

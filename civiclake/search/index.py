@@ -59,9 +59,8 @@ class SearchIndex:
         Returns the differences: ``request_id``, ``pos``, ``change`` (added, changed or removed) and the new ``text``.
         """
         chunks = labelled_chunks(render(records))
-        old = EVENT_MERGE.lookup(self.vectors.read(), records).select(
-            KEY, "pos", F.col("text").alias("was"), "embedding"
-        )
+        stored = self.vectors.read().select(KEY, "pos", F.col("text").alias("was"), "embedding")
+        old = EVENT_MERGE.lookup(stored, records)
         text, was = F.col("text"), F.col("was")
         change = F.when(was.isNull(), "added").when(text.isNull(), "removed").when(text != was, "changed")
         compared = materialize(
@@ -122,10 +121,11 @@ class Searcher:
         """Each question's `k` final hits: its hybrid candidates reranked, with their ``text`` and ``similarity``."""
         fused = self.hybrid(questions, candidates).select("question_id", *CHUNK_KEY, F.col("rank").alias("fused_rank"))
         asked = self.embedder.embed(questions.select("question_id", "question"), "question")
-        pairs = join_lookup(materialize(fused), self.vectors, CHUNK_KEY).join(
-            asked.withColumnRenamed("embedding", "meaning"), "question_id"
-        )
-        pairs = pairs.withColumn("similarity", cosine("meaning", "embedding")).drop("meaning", "embedding")
-        return rerank(pairs, pair_model, ["fused_rank"], k).select(
-            "question_id", "rank", *CHUNK_KEY, "chunk_id", "score", "similarity", "text"
+        pairs = (
+            join_lookup(materialize(fused), self.vectors, CHUNK_KEY)
+            .join(asked.withColumnRenamed("embedding", "meaning"), "question_id")
+            .withColumn("similarity", cosine("meaning", "embedding"))
+            .drop("meaning", "embedding")
         )
+        hits = rerank(pairs, pair_model, ["fused_rank"], k)
+        return hits.select("question_id", "rank", *CHUNK_KEY, "chunk_id", "score", "similarity", "text")

@@ -66,14 +66,12 @@ class KeywordIndex:
 
     def terms(self) -> DataFrame:
         """Per ``term``: the chunks that hold it (``chunk_count``) and its ``occurrences``."""
-        if self._terms.is_compact():
-            return self._terms.read()
-        sums = [F.sum(name).alias(name) for name in ("chunk_count", "occurrences")]
-        return self._terms.read().groupBy("term").agg(*sums).where(F.col("chunk_count") > 0)
+        summed = self._terms.read().groupBy("term").agg(*_sums("chunk_count", "occurrences"))
+        return summed.where(F.col("chunk_count") > 0)
 
     def totals(self) -> DataFrame:
         """The numbers of ``chunks`` and ``tokens``, in one row."""
-        return self._totals.read().agg(F.sum("chunks").alias("chunks"), F.sum("tokens").alias("tokens")).fillna(0)
+        return self._totals.read().agg(*_sums("chunks", "tokens"))
 
     def compact(self) -> None:
         self.chunks.compact()
@@ -81,7 +79,10 @@ class KeywordIndex:
         self._totals.overwrite(self.totals())
 
     def searcher(self, bm25: Bm25 = Bm25()) -> "KeywordSearcher":
-        return KeywordSearcher(self.chunks.read(), self.terms(), *self.totals().first(), self.token_pattern, bm25)
+        parts, chunk_total, token_total = self._totals.read().agg(F.count("*"), *_sums("chunks", "tokens")).first()
+        # Every change adds a row of totals. Without changes there are no term counts to add up.
+        terms = self._terms.read() if parts == 1 else self.terms()
+        return KeywordSearcher(self.chunks.read(), terms, chunk_total, token_total, self.token_pattern, bm25)
 
     def _counted(self, chunks: DataFrame) -> DataFrame:
         tokenised = chunks.withColumn("tokens", tokens("text", self.token_pattern))
@@ -154,16 +155,16 @@ class KeywordSearcher:
         return partial(self.bm25.saturation, mean_length=mean_length)
 
 
+def _sums(*names: str) -> list[Column]:
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
+
+
 def _scores(questions: pa.Array, saturation: Callable) -> Callable[[pa.Array], np.ndarray]:
+    """Each batch of chunks is inverted for the terms asked, so a question touches only chunks that hold its terms."""
     entries = questions.flatten()
     asked = entries.field("term").dictionary_encode()
-    wanted = list(
-        zip(
-            pc.list_parent_indices(questions).to_pylist(),
-            asked.indices.to_pylist(),
-            entries.field("weight").to_pylist(),
-        )
-    )
+    askers = pc.list_parent_indices(questions)
+    wanted = list(zip(askers.to_pylist(), asked.indices.to_pylist(), entries.field("weight").to_pylist()))
 
     def score(chunks: pa.Array) -> np.ndarray:
         counts = chunks.field("counts")

@@ -20,7 +20,7 @@ def mentioned_ids(text: Column | str) -> Column:
 def answer_by_id(questions: DataFrame, records: DataFrame) -> DataFrame:
     """Per question and id that it mentions: whether the request was ``found``, and its document's ``text``."""
     mentions = materialize(questions.select("question_id", F.explode(mentioned_ids("question")).alias(KEY)).distinct())
-    documents = event_documents(records.join(mentions.select(KEY).distinct(), KEY, "left_semi"))
+    documents = event_documents(join_lookup(records, mentions.select(KEY).distinct(), [KEY], "left_semi"))
     return join_lookup(mentions, documents, [KEY], "left").select(
         "question_id", KEY, F.col("text").isNotNull().alias("found"), "text"
     )

@@ -10,9 +10,11 @@ A subfolder counts once Spark has put its ``_SUCCESS`` marker there. The table i
 writes after it. Nothing is ever deleted, and a table has one writer at a time.
 """
 
+import operator
 import re
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -192,8 +194,10 @@ class Table:
         self._require_key()
         folder = F.substring_index(F.col("_metadata.file_path"), "/", -2)
         number = F.substring_index(folder, "-", 1).cast("long").alias("_write_no")
-        old, new = rows.select("*", number).alias("old"), upserted.select(*self.key, number).alias("new")
+        # Rows without a key bypass the join: nothing replaces them, and they would all land in one task.
+        keyless = reduce(operator.or_, [F.col(name).isNull() for name in self.key])
+        old = rows.where(~keyless).select("*", number).alias("old")
+        new = upserted.select(*self.key, number).alias("new")
         same_key = [F.col(f"old.{name}") == F.col(f"new.{name}") for name in self.key]
-        return old.join(
-            new, [*same_key, F.col("old._write_no") < F.col("new._write_no")], "left_anti"
-        ).drop("_write_no")
+        is_later = F.col("new._write_no") > F.col("old._write_no")
+        return old.join(new, [*same_key, is_later], "left_anti").drop("_write_no").unionByName(rows.where(keyless))

@@ -50,6 +50,15 @@ def test_a_daily_run_on_the_same_files_is_the_same_run(run, odd_dir):
     assert run(command) == report
 
 
+def test_search_with_models_learned_from_the_data(run, odd_dir):
+    records = f"--records {odd_dir}/event_records.parquet"
+    labels = f"--question-log {odd_dir}/question_log.parquet --judgments {odd_dir}/judgments.parquet"
+    assert run(f"train-word-vectors {records} --out @words")["tokens"] > 20
+    assert run(f"train-reranker {records} {labels} --word-vectors @words --out @pairs")["labelled_pairs"] > 20
+    models = "--word-vectors @words --learned-pair-model @pairs"
+    assert run(f"search {records} --questions @questions.txt {models} --out @search")["questions"] == 2
+
+
 def test_streams_follow_the_topic(spark, run, tmp_path):
     run("ingest --records @good.csv --topic @topic --out @in")
     assert run("stream-ingest --topic @topic --out @checked")["total"] == 4

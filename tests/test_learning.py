@@ -1,25 +1,22 @@
 """The learned models, measured on labels that they haven't seen."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from civiclake.functions.vectors import cosine
-from civiclake.learning import event_type, reranker
+from civiclake.learning import event_type, reranker, word_vectors
 from civiclake.queries import models, search
-from civiclake.queries.search_sql import DOCUMENTS, JUDGED_PAIRS, WORD, tokens
+from civiclake.queries.models_sql import GIVEN_TYPES, PAIR_LABELS, REPEATED_WORDS
+from civiclake.queries.search_sql import JUDGED_PAIRS
 from civiclake.runtime import small_frame
+from civiclake.search.arrays import to_matrix, unit_rows
 from civiclake.search.embedding import HashedWords, WordVectors
 from civiclake.sources.tables import Table
 from tests.support import area_under_curve, assert_matches_sql, event, events, rows_of, run_sql
 
-REPEATED_WORDS = f"""
-SELECT token, count(*) AS document_count
-FROM (SELECT unnest(list_distinct({tokens("text", WORD)})) AS token FROM ({DOCUMENTS}))
-GROUP BY token HAVING count(*) >= 2
-"""
-LABELS = f"SELECT question_id AS log_id, request_id, label FROM ({JUDGED_PAIRS})"
-
 
 def test_learned_word_vectors_tell_relevant_from_irrelevant(spark, sample_dir):
     model = WordVectors(models.train_word_vectors(spark, sample_dir))
@@ -48,15 +45,38 @@ def test_models_cover_every_row_of_odd_tables(spark, request, tables):
     assert all(len(row.weights) == 64 and np.isfinite(row.weights).all() for row in vectors.collect())
 
     scored = models.train_reranker(spark, data_dir)
-    assert_matches_sql(scored.where(F.col("score").between(0, 1)).drop("score"), LABELS, data_dir)
+    assert_matches_sql(scored.where(F.col("score").between(0, 1)).drop("score"), PAIR_LABELS, data_dir)
 
     suggested = models.predict_event_type(spark, data_dir).where(F.col("confidence").between(0, 1))
-    assert_matches_sql(
-        suggested.select("row_no", "request_id"), f"SELECT row_no, request_id FROM ({DOCUMENTS})", data_dir
-    )
-    assert set(rows_of(suggested, "predicted_type")) <= set(
-        rows_of(suggested.dropna(subset="given_type"), "given_type")
-    )
+    assert_matches_sql(suggested.drop("predicted_type", "confidence"), GIVEN_TYPES, data_dir)
+    rows = suggested.collect()
+    assert {row.predicted_type for row in rows} <= {row.given_type for row in rows} - {None}
+
+
+def titles_on_two_subjects(count):
+    """Made-up titles, each with its subject: three of that subject's twelve words, and one that all share."""
+    draw = random.Random(2)
+    subjects = draw.choices(["art", "sport"], [2, 1], k=count)
+    return [(subject, " ".join(["the", *(f"{subject}{draw.randrange(12)}" for _ in range(3))])) for subject in subjects]
+
+
+def test_words_of_one_subject_end_up_close_together(spark):
+    texts = [None, "", *(title for _, title in titles_on_two_subjects(300))]
+    model = word_vectors.train(small_frame(spark, [(text,) for text in texts], "text string"), dimensions=2)
+    table = model.where("token != 'the'").toArrow()
+    vectors, is_art = unit_rows(to_matrix(table["weights"])), np.char.startswith(table["token"].to_pylist(), "art")
+    same_subject = is_art[:, None] == is_art
+    assert (vectors @ vectors.T)[same_subject].min() > (vectors @ vectors.T)[~same_subject].max()
+
+
+def test_missing_types_are_filled_in_from_the_title(spark):
+    titles = titles_on_two_subjects(330)
+    odd = [("art", None), ("art", "unheard of"), ("sport", "SPORT1, sport2! sport3 " * 2_000)]
+    labelled = [event(event_type=subject, title=title) for subject, title in titles[30:]]
+    unlabelled = [event(event_type=" ", title=title) for _, title in [*titles[:30], *odd]]
+    suggested = event_type.suggest_types(events(spark, *unlabelled, *labelled)).where("given_type IS NULL")
+    predicted = [subject for _, subject in rows_of(suggested, "row_no", "predicted_type")]
+    assert predicted == [subject for subject, _ in [*titles[:30], *odd]]
 
 
 def test_a_questions_scores_dont_depend_on_its_own_labels(spark, tmp_path):
