@@ -253,7 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     shared = _shared_options()
 
     def add(name: str, run: Callable, *groups: str, summary: str | None = None) -> argparse.ArgumentParser:
-        summary = (summary or run.__doc__).splitlines()[0]
+        summary = (summary or run.__doc__).splitlines()[0].replace("``", "")
         job = jobs.add_parser(name, parents=[shared[group] for group in groups], help=summary, description=summary)
         job.add_argument("--out", required=True, help="the job's output folder")
         job.set_defaults(run=run)

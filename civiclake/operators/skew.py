@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A key is hot above this many rows. The hottest keys are salted; any others are left to adaptive execution.
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 10_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MAX_HOT_KEYS = 1_000
 _MAX_SALTS = 1 << 16

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.functions.text import HYPHENATED_WORD, SPACED_TOKEN, snippet
+from civiclake.functions.text import HYPHENATED_WORD, snippet
 from civiclake.plans.search import SearchJob
 from civiclake.runtime import materialize, run_together, scratch_dir
 from civiclake.schema import KEY
@@ -14,7 +14,7 @@ from civiclake.search.cells import fit_cells
 from civiclake.search.documents import CHUNK_KEY
 from civiclake.search.embedding import VECTOR_FILE_OPTIONS, WordVectors
 from civiclake.search.index import Searcher, SearchIndex
-from civiclake.search.keyword import KeywordIndex, KeywordSearcher
+from civiclake.search.keyword import keyword_searcher
 from civiclake.search.lookup import answer_by_id
 from civiclake.search.rerank import WordShare, rerank
 from civiclake.search.vector import nearest_chunks
@@ -44,16 +44,8 @@ def _logged(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.logged_questions(read_table(spark, data_dir, "question_log"))
 
 
-def _keywords(chunks: DataFrame, token_pattern: str = SPACED_TOKEN) -> KeywordSearcher:
-    index = KeywordIndex(chunks.sparkSession, scratch_dir(chunks.sparkSession, "keywords"), token_pattern)
-    index.rebuild(chunks)
-    return index.searcher()
-
-
 def event_searcher(spark: SparkSession, data_dir: str) -> Searcher:
-    index = SearchIndex(spark, scratch_dir(spark, "index"), word_vectors(spark, data_dir))
-    index.rebuild(_records(spark, data_dir))
-    return index.searcher()
+    return Searcher.for_one_use(_records(spark, data_dir), word_vectors(spark, data_dir))
 
 
 def search_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,17 +82,17 @@ def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bm25_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of the stored keyword index, with their counts and weights."""
-    return _keywords(chunk_documents(spark, data_dir)).weighted_terms
+    return keyword_searcher(chunk_documents(spark, data_dir)).weighted_terms
 
 
 def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six best chunks for each question by keyword. Punctuation stays attached to tokens."""
-    return _keywords(chunk_documents(spark, data_dir)).search(_questions(spark, data_dir)).select(*_HIT)
+    return keyword_searcher(chunk_documents(spark, data_dir)).search(_questions(spark, data_dir)).select(*_HIT)
 
 
 def bm25_search_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyword search on tokens without punctuation, so that a word or id before a question mark still matches."""
-    keywords = _keywords(chunk_documents(spark, data_dir), HYPHENATED_WORD)
+    keywords = keyword_searcher(chunk_documents(spark, data_dir), HYPHENATED_WORD)
     return keywords.search(_questions(spark, data_dir)).select(*_HIT)
 
 
@@ -108,7 +100,7 @@ def search_long_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six best passages of the ``documents`` table for each text of the ``benchmark`` table, by keyword."""
     corpus = read_table(spark, data_dir, "documents", spread=True).select(F.col("doc_id").alias("row_no"), "text")
     asked = read_table(spark, data_dir, "benchmark").select("item_id", "text").toDF("question_id", "question")
-    hits = _keywords(documents.chunk(corpus)).search(asked)
+    hits = keyword_searcher(documents.chunk(corpus)).search(asked)
     return hits.select(F.col("question_id").alias("item_id"), "rank", F.col("row_no").alias("doc_id"), "pos", "score")
 
 
@@ -142,7 +134,7 @@ def ranking_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs, keywords, model = run_together(
         spark,
         lambda: materialize(judged_pairs(spark, data_dir, rendered)),
-        lambda: _keywords(documents.chunk(rendered.drop(KEY))),
+        lambda: keyword_searcher(documents.chunk(rendered.drop(KEY))),
         lambda: word_vectors(spark, data_dir),
     )
     return evaluation.ranking_quality(evaluation.method_scores(pairs, keywords, model))

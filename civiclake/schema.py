@@ -1,4 +1,4 @@
-"""The event record: nine text fields that describe one request to hold an event."""
+"""The event record, whose nine text fields describe one request to hold an event, and the tables around it."""
 
 # The fields in record order, each with the header it has in Arabic exports.
 ARABIC_HEADERS = {
@@ -29,3 +29,26 @@ UPDATABLE_FIELDS = ("venue", "city")
 
 # A request id such as GOV-2026-0040. The flags admit digits of any script and one final line feed.
 REQUEST_ID_PATTERN = r"(?Ud)^GOV-\d{4}-\d{4}$"
+
+MESSAGE_SCHEMA = "msg_offset bigint, sent_at timestamp, payload string"
+
+RUN_LOG_SCHEMA = (
+    "event_time timestamp, event_type string, run struct<run_id: string>, "
+    "job struct<namespace: string, name: string>, producer string"
+)
+
+# The input tables of the ready-made queries.
+TABLE_SCHEMAS = {
+    "event_records": f"row_no bigint, delivery_id bigint, {EVENT_SCHEMA}",
+    "reviewed_records": f"row_no bigint, {EVENT_SCHEMA}",
+    "event_updates": f"update_no bigint, batch_id bigint, {EVENT_SCHEMA}",
+    "export_files": "file_id bigint, file_name string, content string",
+    "event_messages": MESSAGE_SCHEMA,
+    "questions": "question_id bigint, question string",
+    "question_log": "log_id bigint, question string",
+    "judgments": "log_id bigint, request_id string, relevant int",
+    "token_vectors": "token string, weights array<float>",
+    "run_log": RUN_LOG_SCHEMA,
+    "documents": "doc_id bigint, text string",
+    "benchmark": "item_id bigint, text string",
+}

@@ -11,10 +11,10 @@ from civiclake.operators.merge import EVENT_MERGE
 from civiclake.operators.skew import join_lookup
 from civiclake.runtime import materialize, run_together
 from civiclake.schema import FIELDS, KEY
-from civiclake.search.documents import CHUNK_KEY, first_records, labelled_chunks, render
+from civiclake.search.documents import CHUNK_KEY, event_documents, first_records, labelled_chunks, render
 from civiclake.search.embedding import VECTOR_FILE_OPTIONS, Embedder
 from civiclake.search.fusion import fuse
-from civiclake.search.keyword import KeywordIndex, KeywordSearcher
+from civiclake.search.keyword import KeywordIndex, KeywordSearcher, keyword_searcher
 from civiclake.search.rerank import PairModel, WordShare, rerank
 from civiclake.search.vector import nearest_chunks
 from civiclake.sources.tables import Table
@@ -105,6 +105,12 @@ class Searcher:
     keywords: KeywordSearcher
     embedder: Embedder
 
+    @classmethod
+    def for_one_use(cls, records: DataFrame, embedder: Embedder) -> "Searcher":
+        """Search `records` without keeping an index. Chunks are embedded as they are searched and never stored."""
+        chunks = materialize(labelled_chunks(event_documents(records)))
+        return cls(embedder.embed(chunks, "text"), keyword_searcher(chunks), embedder)
+
     def hybrid(self, questions: DataFrame, k: int = 6) -> DataFrame:
         """Each question's `k` best chunks by meaning and by keyword, fused into `k`."""
         vectors = self.vectors.select(*CHUNK_KEY, "chunk_id", "embedding")
@@ -121,8 +127,10 @@ class Searcher:
         """Each question's `k` final hits: its hybrid candidates reranked, with their ``text`` and ``similarity``."""
         fused = self.hybrid(questions, candidates).select("question_id", *CHUNK_KEY, F.col("rank").alias("fused_rank"))
         asked = self.embedder.embed(questions.select("question_id", "question"), "question")
+        # Embedding the few candidates again is cheaper than a second pass over all vectors.
+        texts = join_lookup(materialize(fused), self.vectors.drop("embedding"), CHUNK_KEY)
         pairs = (
-            join_lookup(materialize(fused), self.vectors, CHUNK_KEY)
+            self.embedder.embed(texts, "text")
             .join(asked.withColumnRenamed("embedding", "meaning"), "question_id")
             .withColumn("similarity", cosine("meaning", "embedding"))
             .drop("meaning", "embedding")

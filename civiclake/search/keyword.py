@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from civiclake.functions.text import SPACED_TOKEN, token_counts, tokens
 from civiclake.operators.skew import join_lookup
-from civiclake.runtime import materialize, run_together
+from civiclake.runtime import materialize, run_together, scratch_dir
 from civiclake.schema import KEY
 from civiclake.search.scan import best_chunks
 from civiclake.sources.tables import Table
@@ -155,6 +155,13 @@ class KeywordSearcher:
         return partial(self.bm25.saturation, mean_length=mean_length)
 
 
+def keyword_searcher(chunks: DataFrame, token_pattern: str = SPACED_TOKEN) -> KeywordSearcher:
+    """Index `chunks` in scratch space, for searches that needn't keep the index."""
+    index = KeywordIndex(chunks.sparkSession, scratch_dir(chunks.sparkSession, "keywords"), token_pattern)
+    index.rebuild(chunks)
+    return index.searcher()
+
+
 def _sums(*names: str) -> list[Column]:
     return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names]
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.runtime import materialize
+from civiclake.schema import TABLE_SCHEMAS
 from civiclake.sources import csv_files, storage
 
 # A scan smaller than this per core has too few row groups to keep the cores busy.
@@ -20,23 +21,25 @@ _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
+    """Read ``<data_dir>/<name>.parquet``, one of `TABLE_SCHEMAS`."""
     path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.parquet(path)
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
     return _spread_if_small(rows, path) if spread else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` as a stream."""
+    """As `read_table`, as a stream."""
     path = f"{data_dir}/{name}.parquet"
-    rows = stream_parquet(spark, path)
+    rows = stream_parquet(spark, path, TABLE_SCHEMAS[name])
     return _spread_if_small(rows, path) if spread else rows
 
 
-def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """Stream a Parquet file, or a folder that gains files."""
+    if not storage.exists(spark, path):
+        raise FileNotFoundError(path)
     folder, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(spark.read.parquet(path).schema).options(**file_stream_options(spark))
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema).options(**file_stream_options(spark))
     # The file source takes a single file only when it is written as a glob.
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 

@@ -6,12 +6,9 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.schema import RUN_LOG_SCHEMA
 from civiclake.sources.tables import Table
 
-RUN_LOG_SCHEMA = (
-    "event_time timestamp, event_type string, run struct<run_id: string>, "
-    "job struct<namespace: string, name: string>, producer string"
-)
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 

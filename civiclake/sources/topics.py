@@ -6,12 +6,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclake.schema import MESSAGE_SCHEMA
 from civiclake.sources import storage
 from civiclake.sources.inputs import file_stream_options
 from civiclake.sources.tables import checked_tag
 
-MESSAGE_SCHEMA = "msg_offset bigint, sent_at timestamp, payload string"
-
 
 class Topic(Protocol):
     def publish(self, messages: DataFrame, tag: str | None = None) -> None:
