@@ -93,18 +93,22 @@ def seen_before() -> Column:
     return F.min("batch_time") != F.max("batch_time")
 
 
-def first_per_key_changes(stream: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    """In each batch, the rows that have just become their key's first in `order`.
+def first_per_key_state(stream: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """In each batch, the first row so far in `order` of every key that the batch touched.
 
-    ``replaces`` is true for a late row that displaces an earlier winner. Otherwise the key is new, which the state
-    store knows without the stored tables being read.
+    ``changed`` tells whether that row came in this batch, and ``replaces`` whether it thereby displaced an earlier
+    winner. The state store knows both without the stored tables being read.
     """
     row = F.struct(*[name for name in stream.columns if name not in key], "batch_time")
-    state = (
-        with_batch_time(stream).groupBy(*key).agg(F.min_by(row, order).alias("first"), seen_before().alias("replaces"))
-    )
-    changed = state.where(F.col("first.batch_time") == F.current_timestamp())
-    return changed.select(*key, "first.*", "replaces").drop("batch_time")
+    state = with_batch_time(stream).groupBy(*key).agg(F.min_by(row, order).alias("first"), seen_before().alias("known"))
+    changed = F.col("first.batch_time") == F.current_timestamp()
+    flags = [changed.alias("changed"), (changed & F.col("known")).alias("replaces")]
+    return state.select(*key, "first.*", *flags).drop("batch_time")
+
+
+def first_per_key_changes(stream: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    """The rows of `first_per_key_state` that have just become their key's first."""
+    return first_per_key_state(stream, key, order).where("changed").drop("changed")
 
 
 def any_replaces(changes: DataFrame) -> bool:

@@ -11,7 +11,9 @@ from civiclake.operators.ranking import top_per_group
 from civiclake.runtime import materialize
 from civiclake.schema import FIELDS, KEY
 from civiclake.sources.tables import Table
-from civiclake.streaming.consumer import consume, seen_before, with_batch_time
+from civiclake.streaming.consumer import any_replaces, consume, first_per_key_state, seen_before, with_batch_time
+
+_SIGHTING = (KEY, "city", "msg_offset")
 
 
 class QualityStream:
@@ -26,7 +28,7 @@ class QualityStream:
         self.rules = rules
         self._counters = ("rows_checked", *CHECKS)
         self._report = Table(spark, f"{out}/report", schema=", ".join(f"{name} bigint" for name in self._counters))
-        self._inconsistent = Table(spark, f"{out}/inconsistent_requests", schema=f"{KEY} string")
+        self._inconsistent = Table(spark, f"{out}/inconsistent_requests", key=[KEY], schema=f"{KEY} string")
 
     def run(self, messages: DataFrame, interval: str | None = None) -> None:
         rows = self.rules.with_row_violations(decode(messages).where("well_formed"))
@@ -60,15 +62,21 @@ class QualityStream:
         counters = self._report.read().unionByName(additions, allowMissingColumns=True)
         counters = counters.unionByName(newly.select(F.lit(1).alias("consistency")), allowMissingColumns=True)
         self._report.overwrite(self._summed(counters), tag)
-        self._inconsistent.append(newly, tag)
+        self._inconsistent.upsert(newly, tag)
 
 
 class ConsistencyAlertStream:
-    """Stores an alert as soon as accepted messages give one request two cities, and keeps it up to date."""
+    """Stores an alert as soon as accepted messages give one request two cities, and keeps it up to date.
+
+    The state holds the first message of each request, and of each of its cities. That is all there is to know about
+    a request with one city, so a batch looks up only the few contested ones in a table.
+    """
 
     def __init__(self, spark: SparkSession, out: str):
         self.checkpoint = f"{out}/checkpoint"
-        self._sightings = Table(spark, f"{out}/sightings", schema=f"{KEY} string, city string, msg_offset bigint")
+        sighting = f"{KEY} string, city string, msg_offset bigint"
+        self._contested = Table(spark, f"{out}/contested", key=[KEY], schema=sighting)
+        self._firsts = Table(spark, f"{out}/firsts", schema=sighting)
         self.alerts = Table(
             spark,
             f"{out}/alerts",
@@ -78,29 +86,30 @@ class ConsistencyAlertStream:
         )
 
     def run(self, messages: DataFrame, interval: str | None = None) -> None:
-        consume(accepted_events(messages).select(KEY, "city", "msg_offset"), self.checkpoint, self._store, interval)
-
-    def _store(self, batch: DataFrame, tag: str) -> None:
-        fresh = materialize(_first_sightings(batch))
-        known = EVENT_MERGE.lookup(self._sightings.read(), fresh)
-        self.alerts.upsert(_alerts(_first_sightings(known.unionByName(fresh))), tag)
-        self._sightings.append(fresh, tag)
-
-
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(KEY, "city").agg(F.min("msg_offset").alias("msg_offset"))
-
+        events = accepted_events(messages).select(*_SIGHTING).withColumn("per_city", F.explode(F.lit([True, False])))
+        scoped = events.withColumn("scope", F.when(F.col("per_city"), F.col("city")))
+        state = first_per_key_state(scoped, [KEY, "scope"], "msg_offset")
+        consume(state, self.checkpoint, self._store, interval, stateful=True)
 
-def _alerts(sightings: DataFrame) -> DataFrame:
-    contested = sightings.groupBy(KEY).agg(F.count("msg_offset").alias("cities")).where("cities > 1")
-    earliest_two = (
-        top_per_group(sightings, [KEY], ["msg_offset"], 2)
-        .groupBy(KEY)
-        .agg(
-            F.min("msg_offset").alias("first_offset"),
-            F.min_by("city", "rank").alias("first_city"),
-            F.max("msg_offset").alias("conflict_offset"),
-            F.max_by("city", "rank").alias("conflict_city"),
-        )
+    def _store(self, touched: DataFrame, tag: str) -> None:
+        requests = touched.where("NOT per_city")
+        known = touched.select(*_SIGHTING).unionByName(EVENT_MERGE.lookup(self._contested.read(), requests))
+        if any_replaces(requests):
+            # A late message has pushed a request's former first out of the state.
+            known = known.unionByName(EVENT_MERGE.lookup(self._firsts.read(), requests.where("replaces")))
+        sightings = known.groupBy(KEY, "city").agg(F.min("msg_offset").alias("msg_offset"))
+        city_counts = sightings.groupBy(KEY).agg(F.count("msg_offset").alias("cities")).where("cities > 1")
+        contested = materialize(sightings.join(city_counts, KEY))
+        self.alerts.upsert(_alerts(contested), tag)
+        self._contested.upsert(contested.select(*_SIGHTING), tag)
+        self._firsts.append(requests.where("changed").select(*_SIGHTING), tag)
+
+
+def _alerts(contested: DataFrame) -> DataFrame:
+    earliest_two = top_per_group(contested, [KEY], ["msg_offset"], 2)
+    return earliest_two.groupBy(KEY, "cities").agg(
+        F.min("msg_offset").alias("first_offset"),
+        F.min_by("city", "rank").alias("first_city"),
+        F.max("msg_offset").alias("conflict_offset"),
+        F.max_by("city", "rank").alias("conflict_city"),
     )
-    return earliest_two.join(contested, KEY)

@@ -116,6 +116,15 @@ def test_an_alert_is_stored_by_the_batch_that_reveals_it(spark, tmp_path):
     assert seen == [[], [], [("A", "B")]]
 
 
+def test_a_late_message_with_another_city_becomes_the_first(spark, tmp_path):
+    job, inbox = ConsistencyAlertStream(spark, str(tmp_path / "out")), str(tmp_path / "inbox")
+    for offset, city in [(9, "A"), (5, "A"), (1, "B")]:
+        message = small_frame(spark, [(offset, json.dumps(event(city=city)))], "msg_offset bigint, payload string")
+        message.write.mode("append").parquet(inbox)
+        job.run(stream_parquet(spark, inbox))
+    assert rows_of(job.alerts.read()) == [("GOV-2026-0001", 1, "B", 5, "A", 2)]
+
+
 def test_an_empty_topic_leaves_empty_tables_and_the_session_as_it_was(spark, tmp_path):
     job = SilverStream(spark, str(tmp_path / "out"))
     job.run(FileTopic(spark, str(tmp_path / "topic")).stream())
