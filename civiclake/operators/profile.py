@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from civiclake.runtime import small_frame
 from civiclake.schema import FIELDS, KEY
 
 _MERGE_GROUPS = 1_024
@@ -55,8 +56,11 @@ def distinct_estimates(records: DataFrame, fields: Sequence[str] = FIELDS, preci
         return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), precision_bits)
 
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate")
-    per_field = _sketch_fields(records, fields, sketch).groupBy("column_name")
-    return per_field.agg(F.sum("non_null").alias("non_null"), estimate)
+    zeros = small_frame(records.sparkSession, [(name, 0) for name in fields], "column_name string, non_null bigint")
+    partials = _sketch_fields(records, fields, sketch).unionByName(zeros, allowMissingColumns=True)
+    per_field = partials.groupBy("column_name")
+    in_field_order = F.array_position(F.lit(list(fields)), F.col("column_name"))
+    return per_field.agg(F.sum("non_null").alias("non_null"), estimate).orderBy(in_field_order)
 
 
 def frequent_values(records: DataFrame, fields: Sequence[str] = FIELDS, share: float = 0.01) -> DataFrame:

@@ -31,7 +31,8 @@ def join_lookup(
     scan. Their rows are salted in proportion to their number, and only their lookup rows are replicated. The
     sample affects the balance, never the result. `how` is "inner" or any "left" join.
     """
-    key_hash = F.xxhash64(*key)
+    # Equal keys must hash alike on both sides, even where one has them as int and the other as bigint.
+    key_hash = F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in facts.select(*key).schema])
     salts = _salts_of_hot_keys((facts if keys_from is None else keys_from).select(key_hash.alias("hash")))
     if not salts:
         return facts.join(lookup, list(key), how)

@@ -30,6 +30,7 @@ class IngestJob:
         self.topic = topic or FileTopic(spark, f"{out}/topic")
         self.validated_path = f"{out}/validated"
         self.consumer = IngestStream(spark, f"{out}/runs/{self.run_id}", checkpoint=f"{out}/checkpoint")
+        self._published = f"{out}/runs/{self.run_id}/published"
 
     def run(self, records: DataFrame, order: Sequence[str], canaries: bool = True) -> dict[str, int]:
         """Ingest the nine fields of `records` and return the message counts. Offsets follow the DataFrame's order.
@@ -37,9 +38,10 @@ class IngestJob:
         Canaries are spoiled copies of the first records in `order`. If one is accepted, the run fails before it
         replaces the validated output.
         """
-        if canaries:
-            records = messages.with_canaries(records, order)
-        self.topic.publish(messages.encode(records), self.run_id)
+        if not storage.is_finished(self.spark, self._published):
+            sent = messages.with_canaries(records, order) if canaries else records
+            self.topic.publish(messages.encode(sent), self.run_id)
+            storage.mark_finished(self.spark, self._published)
         counts = self.consumer.run(self.topic.stream())
         accepted = self.consumer.accepted.read()
         if canaries and not accepted.where(messages.has_canary_fault()).isEmpty():
@@ -55,10 +57,6 @@ class IngestJob:
         return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def has_validated(spark: SparkSession, path: str) -> bool:
-    return storage.exists(spark, path)
-
-
 def read_validated(spark: SparkSession, path: str) -> DataFrame:
     """The validated records. ``row_no`` is each one's offset on the topic."""
     if not storage.is_finished(spark, path):

@@ -10,10 +10,10 @@ from civiclake.functions import csv_text
 from civiclake.operators import gold, silver
 from civiclake.operators.merge import EVENT_MERGE
 from civiclake.operators.ranking import preview
-from civiclake.plans.ingest import has_validated, read_validated
+from civiclake.plans.ingest import read_validated
 from civiclake.runtime import run_together
 from civiclake.schema import ARABIC_HEADERS, FIELDS, KEY, SILVER_COLUMNS
-from civiclake.sources import csv_files
+from civiclake.sources import csv_files, storage
 from civiclake.sources.tables import SchemaMismatch, Table
 
 logger = logging.getLogger(__name__)
@@ -42,7 +42,7 @@ class Lakehouse:
 
     def load_validated_or_raw(self, validated_path: str, export_files: DataFrame) -> None:
         """`load` what ingestion validated or, only if it has left nothing, the raw files by column position."""
-        if has_validated(self.spark, validated_path):
+        if storage.exists(self.spark, validated_path):
             self.load(read_validated(self.spark, validated_path))
             return
         run_together(

@@ -22,6 +22,11 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def mark_finished(spark: SparkSession, folder: str) -> None:
+    file_system, marker = _resolve(spark, f"{folder}/_SUCCESS")
+    file_system.createNewFile(marker)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's entries, sorted. A missing folder has none."""
     file_system, location = _resolve(spark, folder)

@@ -3,7 +3,8 @@
 import io
 import itertools
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -109,6 +110,15 @@ def _close(got, wanted) -> bool:
     return got == wanted
 
 
+def run_ahead(tasks: Mapping[Hashable, Callable]) -> dict[Hashable, Future]:
+    """Run slow set-ups side by side, since on small tables one alone leaves most cores idle.
+
+    An error is kept in its future, for the test that asks for that result.
+    """
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(task) for name, task in tasks.items()}
+
+
 class Stop(Exception):
     """Stands for the application being killed."""
 

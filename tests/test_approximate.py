@@ -1,5 +1,8 @@
 """Clustering and approximate search, against exhaustive comparison in NumPy."""
 
+import itertools
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -11,6 +14,9 @@ from civiclake.search.arrays import to_lists, to_matrix, unit_rows
 from civiclake.search.cells import fit_cells
 from civiclake.search.evaluation import logged_questions
 from civiclake.sources.inputs import read_table
+from tests.support import run_ahead
+
+QUERIES = (search.ann_search, search.similar_events, search.cluster_chunks)
 
 
 @pytest.fixture(params=["sample_dir", "odd_dir"])
@@ -18,6 +24,16 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, sample_dir, odd_dir, empty_dir):
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow().to_pandas()
+
+    cases = itertools.product(QUERIES, [sample_dir, odd_dir, empty_dir])
+    results = run_ahead({case: partial(run, *case) for case in cases})
+    return lambda query, data_dir: results[query, data_dir].result()
+
+
 def vectors_of(embedded, *key):
     """The non-zero embeddings, indexed by `key`."""
     table = embedded.select(*key, "embedding").toArrow()
@@ -52,18 +68,18 @@ def assert_near_each_other(hits, vectors, k=6):
     )
 
 
-def test_logged_questions_find_near_chunks(spark, data_dir):
+def test_logged_questions_find_near_chunks(spark, result_of, data_dir):
     chunks = vectors_of(search.embed_chunks(spark, data_dir), "row_no", "pos")
     logged = logged_questions(read_table(spark, data_dir, "question_log"))
     questions = vectors_of(search.word_vectors(spark, data_dir).embed(logged, "question"), "question_id")
-    hits = search.ann_search(spark, data_dir).toPandas()
+    hits = result_of(search.ann_search, data_dir)
     found = chunks.index.get_indexer(list(zip(hits.row_no, hits.pos)))
     assert_near(hits, questions.values @ chunks.values.T, questions.index.get_indexer(hits.log_id), found)
 
 
-def test_events_find_similar_events(spark, data_dir):
+def test_events_find_similar_events(spark, result_of, data_dir):
     embedded = search.word_vectors(spark, data_dir).embed(search.render_documents(spark, data_dir), "text")
-    assert_near_each_other(search.similar_events(spark, data_dir).toPandas(), vectors_of(embedded, "row_no"))
+    assert_near_each_other(result_of(search.similar_events, data_dir), vectors_of(embedded, "row_no"))
 
 
 def test_crowded_and_popular_cells_are_split_without_losing_neighbours(spark, tmp_path, monkeypatch):
@@ -83,14 +99,14 @@ def test_in_a_tiny_corpus_all_others_are_neighbours(spark, tmp_path):
     )
 
 
-@pytest.mark.parametrize("query", [search.ann_search, search.similar_events, search.cluster_chunks])
-def test_an_empty_corpus_gives_no_rows(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("query", QUERIES)
+def test_an_empty_corpus_gives_no_rows(result_of, empty_dir, query):
+    assert result_of(query, empty_dir).empty
 
 
-def test_cells_are_settled(spark, data_dir):
+def test_cells_are_settled(spark, result_of, data_dir):
     vectors = vectors_of(search.embed_chunks(spark, data_dir), "row_no", "pos")
-    members = search.cluster_chunks(spark, data_dir).toPandas().set_index(["row_no", "pos"])
+    members = result_of(search.cluster_chunks, data_dir).set_index(["row_no", "pos"])
     assert sorted(members.index) == sorted(vectors.index)
     members = members.loc[vectors.index]
 

@@ -13,6 +13,7 @@ from civiclake.runtime import small_frame
 from civiclake.schema import EVENT_SCHEMA, FIELDS
 from civiclake.search.embedding import HashedWords
 from civiclake.sources.csv_files import read_csv, write_csv
+from civiclake.sources.topics import FileTopic
 from tests.support import Stop, event, events, rows_of, stopping_at_each_write
 
 
@@ -43,6 +44,16 @@ def test_ingestion_resumes_without_repeats_and_a_new_run_reads_only_new_messages
     assert job.topic.read().count() == 6
 
 
+def test_a_finished_publication_isnt_repeated_on_a_topic_that_ignores_tags(spark, out, tmp_path):
+    class Untagged(FileTopic):
+        def publish(self, messages, tag=None):
+            super().publish(messages)
+
+    topic = Untagged(spark, str(tmp_path / "topic"))
+    for _ in range(2):
+        assert IngestJob(spark, out, "monday", topic).run(events(spark, event()), ["row_no"])["total"] == 2
+
+
 def test_an_accepted_canary_fails_ingestion(spark, out):
     with patch.dict(EVENT_RULES, request_id=None), pytest.raises(RuntimeError, match="canary"):
         IngestJob(spark, out).run(events(spark, event()), ["row_no"])

@@ -1,6 +1,6 @@
 """Every query whose result SQL can state is compared with that SQL, run by DuckDB on the same tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -21,7 +21,7 @@ from civiclake.queries import (
     streams_sql,
 )
 from civiclake.runtime import scratch_scope
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_ahead, run_sql
 
 CASES = [
     (ingestion.ingest_job, ingestion_sql.INGESTED_MESSAGES),
@@ -94,22 +94,19 @@ TABLE_SETS = ("sample_dir", "odd_dir", "empty_dir")
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """Runs the selected queries a few at a time, since on tables this small one alone leaves most cores idle."""
+    """The results of just the selected cases."""
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    cases = [(case["query"], request.getfixturevalue(case["tables"])) for case in selected]
 
     def run(query, data_dir):
         with scratch_scope():
             return query(spark, data_dir).toArrow()
 
-    yield {
-        (case["query"], case["tables"]): pool.submit(run, case["query"], request.getfixturevalue(case["tables"]))
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    return run_ahead({case: partial(run, *case) for case in cases})
 
 
 @pytest.mark.parametrize("tables", TABLE_SETS)
 @pytest.mark.parametrize(("query", "sql"), CASES, ids=[query.__name__ for query, _ in CASES])
 def test_query_matches_sql(request, results, query, sql, tables):
-    assert_same_table(results[query, tables].result(), run_sql(sql, request.getfixturevalue(tables)))
+    data_dir = request.getfixturevalue(tables)
+    assert_same_table(results[query, data_dir].result(), run_sql(sql, data_dir))

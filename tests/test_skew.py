@@ -29,7 +29,7 @@ def largest_group(rows, group):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one_and_is_balanced(spark, lopsided, monkeypatch, how):
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
-    lookup = spark.range(0, 9_000, 2).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    lookup = spark.range(0, 9_000, 2).select(F.col("id").cast("int").alias("key"), (-F.col("id")).alias("value"))
     joined = skew.join_lookup(lopsided, lookup, ["key"], how)
     assert_same_rows(joined, lopsided.join(lookup, "key", how))
     assert largest_group(joined, F.spark_partition_id()) < 2_000

@@ -1,6 +1,7 @@
 """The streaming jobs on rows out of order, in several batches, with a stop before every write."""
 
 import json
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,11 +25,12 @@ from tests.support import (
     assert_same_rows,
     event,
     rows_of,
+    run_ahead,
     stopping_at_each_write,
 )
 
 
-@pytest.fixture(autouse=True)
+@pytest.fixture(scope="module", autouse=True)
 def few_state_stores(spark):
     usual = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "2")
@@ -36,74 +38,81 @@ def few_state_stores(spark):
     spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
-@pytest.fixture
-def deliver(spark, odd_dir, tmp_path):
-    """Feed a table, whose rows are stored in no order, to a job in thirds. Every start is by a new job object."""
+@pytest.fixture(scope="module")
+def finished(spark, odd_dir, tmp_path_factory):
+    """Gives each kind of job after it was fed a table, whose rows are stored in no order, in thirds."""
+    root, model = tmp_path_factory.mktemp("streams"), word_vectors(spark, odd_dir)
+    index = SearchIndex(spark, str(root / "index"), model)
+    index.rebuild(read_table(spark, odd_dir, "reviewed_records"))
+    UpsertStream(spark, str(root / "UpsertStream")).start_from(silver_rows(spark, odd_dir))
 
-    def deliver_table(name, make_job, thirds=(0, 1, 2)):
-        table, inbox, out = pq.read_table(f"{odd_dir}/{name}.parquet"), tmp_path / "inbox", str(tmp_path / "out")
+    def deliver(kind, name, *arguments, thirds=(0, 1, 2)):
+        table, inbox = pq.read_table(f"{odd_dir}/{name}.parquet"), root / f"{kind.__name__}-inbox"
+        new_job = partial(kind, spark, str(root / kind.__name__), *arguments)
         inbox.mkdir()
-        with stopping_at_each_write() as run_to_end:
-            for number, third in enumerate(thirds):
-                pq.write_table(table.take(list(range(third, len(table), 3))), inbox / f"{number}.parquet")
-                assert run_to_end(lambda: make_job(spark, out).run(stream_parquet(spark, str(inbox)))) > 0
-        return make_job(spark, out)
-
-    return deliver_table
-
-
-def test_every_message_lands_in_one_output(spark, deliver, odd_dir):
-    job = deliver("event_messages", IngestStream)
+        for number, third in enumerate(thirds):
+            pq.write_table(table.take(list(range(third, len(table), 3))), inbox / f"{number}.parquet")
+            assert run_to_end(lambda: new_job().run(stream_parquet(spark, str(inbox)))) > 0
+        return new_job()
+
+    on_the_topic = (SilverStream, GoldStream, QualityStream, ConsistencyAlertStream, IngestStream, HourlyCountStream)
+    deliveries = {
+        IndexStream: partial(deliver, IndexStream, "event_messages", model),
+        AnswerStream: partial(deliver, AnswerStream, "questions", index),
+        UpsertStream: partial(deliver, UpsertStream, "event_updates", thirds=(0, 1, 2, 0)),
+        **{kind: partial(deliver, kind, "event_messages") for kind in on_the_topic},
+    }
+    with stopping_at_each_write() as run_to_end:
+        jobs = run_ahead(deliveries)
+    return lambda kind: jobs[kind].result()
+
+
+def test_every_message_lands_in_one_output(spark, finished, odd_dir):
+    job = finished(IngestStream)
     assert_matches_sql(job.verdicts(), streams_sql.MESSAGE_VERDICTS, odd_dir)
     rejected = job.rejected.read().select("msg_offset", "payload")
     assert rejected.exceptAll(read_table(spark, odd_dir, "event_messages").select(rejected.columns)).isEmpty()
 
 
-def test_late_messages_count_in_their_hour(deliver, odd_dir):
-    assert_matches_sql(deliver("event_messages", HourlyCountStream).counts.read(), streams_sql.HOURLY_COUNTS, odd_dir)
+def test_late_messages_count_in_their_hour(finished, odd_dir):
+    assert_matches_sql(finished(HourlyCountStream).counts.read(), streams_sql.HOURLY_COUNTS, odd_dir)
 
 
-def test_silver_keeps_the_lowest_offset_and_bronze_everything(spark, deliver, odd_dir):
-    job = deliver("event_messages", SilverStream)
+def test_silver_keeps_the_lowest_offset_and_bronze_everything(spark, finished, odd_dir):
+    job = finished(SilverStream)
     assert_matches_sql(job.silver.read(), streams_sql.SILVER_FROM_MESSAGES, odd_dir)
     assert_same_rows(job.bronze.read(), accepted_events(read_table(spark, odd_dir, "event_messages")))
 
 
-def test_gold_counts_each_request_once(deliver, odd_dir):
-    assert_matches_sql(deliver("event_messages", GoldStream).gold.read(), streams_sql.GOLD_FROM_MESSAGES, odd_dir)
+def test_gold_counts_each_request_once(finished, odd_dir):
+    assert_matches_sql(finished(GoldStream).gold.read(), streams_sql.GOLD_FROM_MESSAGES, odd_dir)
 
 
-def test_late_and_resent_changes_end_as_if_in_order(spark, deliver, odd_dir, tmp_path):
-    UpsertStream(spark, str(tmp_path / "out")).start_from(silver_rows(spark, odd_dir))
-    job = deliver("event_updates", UpsertStream, thirds=(0, 1, 2, 0))
+def test_late_and_resent_changes_end_as_if_in_order(spark, finished, odd_dir):
+    job = finished(UpsertStream)
     job.start_from(silver_rows(spark, odd_dir))
-    assert_matches_sql(job.silver.read().drop("first_update_no"), lakehouse_sql.MERGED_SILVER_WITH_LAST_CHANGE, odd_dir)
+    merged = job.silver.read().drop("first_update_no")
+    assert_matches_sql(merged, lakehouse_sql.MERGED_SILVER_WITH_LAST_CHANGE, odd_dir)
 
 
-def test_the_quality_report_spans_batches(deliver, odd_dir):
-    assert_matches_sql(deliver("event_messages", QualityStream).report(), streams_sql.MESSAGE_CHECK_REPORT, odd_dir)
+def test_the_quality_report_spans_batches(finished, odd_dir):
+    assert_matches_sql(finished(QualityStream).report(), streams_sql.MESSAGE_CHECK_REPORT, odd_dir)
 
 
-def test_alerts_span_batches(deliver, odd_dir):
-    alerts = deliver("event_messages", ConsistencyAlertStream).alerts.read()
-    assert_matches_sql(alerts, streams_sql.CONSISTENCY_ALERTS, odd_dir)
+def test_alerts_span_batches(finished, odd_dir):
+    assert_matches_sql(finished(ConsistencyAlertStream).alerts.read(), streams_sql.CONSISTENCY_ALERTS, odd_dir)
 
 
-def test_a_streamed_index_equals_one_built_at_once(spark, deliver, odd_dir, tmp_path):
-    model = word_vectors(spark, odd_dir)
-    job = deliver("event_messages", lambda spark, out: IndexStream(spark, out, model))
-    fresh = SearchIndex(spark, str(tmp_path / "fresh"), model)
-    fresh.rebuild(
-        accepted_events(read_table(spark, odd_dir, "event_messages")).withColumn("row_no", F.col("msg_offset"))
-    )
-    assert_same_index(job.index, fresh)
+def test_a_streamed_index_equals_one_built_at_once(spark, finished, odd_dir, tmp_path):
+    streamed = finished(IndexStream).index
+    fresh = SearchIndex(spark, str(tmp_path), streamed.embedder)
+    accepted = accepted_events(read_table(spark, odd_dir, "event_messages"))
+    fresh.rebuild(accepted.withColumn("row_no", F.col("msg_offset")))
+    assert_same_index(streamed, fresh)
 
 
-def test_each_question_is_answered_once(spark, deliver, odd_dir, tmp_path):
-    index = SearchIndex(spark, str(tmp_path / "index"), word_vectors(spark, odd_dir))
-    index.rebuild(read_table(spark, odd_dir, "reviewed_records"))
-    job = deliver("questions", lambda spark, out: AnswerStream(spark, out, index))
-    assert_matches_sql(job.answers.read(), streams_sql.ANSWERS, odd_dir)
+def test_each_question_is_answered_once(finished, odd_dir):
+    assert_matches_sql(finished(AnswerStream).answers.read(), streams_sql.ANSWERS, odd_dir)
 
 
 def test_an_alert_is_stored_by_the_batch_that_reveals_it(spark, tmp_path):
