@@ -80,6 +80,11 @@ def sentences(text: Column | str) -> Column:
     return F.regexp_extract_all(strip_to_null(text), F.lit(_SENTENCE), 1)
 
 
+def digest(text: Column | str) -> Column:
+    """32 bytes that stand for a text of any length as the key of a shuffle (SHA-256)."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def snippet(text: Column | str, length: int = 100) -> Column:
     return F.substring(text, 1, length)
 

@@ -16,8 +16,11 @@ _BATCHES_AT_ONCE = 20
 
 
 def links_by_shared_key(memberships: DataFrame, node: str, key: Sequence[str]) -> DataFrame:
-    """Edges (``a``, ``b``) that connect all nodes sharing a key: a star around one of them, rather than all pairs."""
-    memberships = materialize(memberships.select(F.col(node).alias("b"), *key))
+    """Edges (``a``, ``b``) that connect all nodes sharing a key: a star around one of them, rather than all pairs.
+
+    `memberships` is read several times, so it should be stored.
+    """
+    memberships = memberships.select(F.col(node).alias("b"), *key)
     hubs = memberships.groupBy(*key).agg(F.min("b").alias("a"), F.max("b").alias("last"))
     shared = hubs.where(F.col("a") != F.col("last")).drop("last")
     return join_lookup(memberships, shared, key).select("a", "b")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.dates import parse_date
-from civiclake.functions.text import collapse_ascii_space
+from civiclake.functions.text import collapse_ascii_space, digest
 from civiclake.operators.components import links_by_shared_key, with_component
 from civiclake.operators.skew import join_lookup
 from civiclake.runtime import materialize
@@ -13,11 +13,9 @@ from civiclake.schema import KEY
 
 def resubmission_groups(valid: DataFrame) -> DataFrame:
     """Group the request ids that are linked, directly or in a chain, by the same organiser, title and start day."""
-    signed = valid.select(
-        KEY, "entity", collapse_ascii_space("title").alias("title"), parse_date("start_date").alias("day")
-    )
-    links = links_by_shared_key(signed, KEY, ["entity", "title", "day"])
-    members = with_component(valid.select(KEY).distinct(), KEY, links)
+    parts = F.struct("entity", collapse_ascii_space("title"), F.unix_date(parse_date("start_date")))
+    signed = materialize(valid.select(KEY, digest(F.to_json(parts)).alias("signature")))
+    members = with_component(signed.select(KEY).distinct(), KEY, links_by_shared_key(signed, KEY, ["signature"]))
     return _with_group_facts(members, F.min(KEY).alias("group_id"), F.count("*").alias("group_size"))
 
 
@@ -30,12 +28,13 @@ def spelling_groups(valid: DataFrame, column: str = "entity") -> DataFrame:
     name, cut, gap = F.col(column), F.col("cut"), F.col("gap")
     counted = valid.groupBy(column).agg(F.count("*").alias("row_count"))
     # Only digests and hashes are filed, which keeps the shuffle linear in the length of a name.
-    spellings = materialize(counted.withColumn("digest", F.unhex(F.sha2(name, 256))))
-    filed = (
+    spellings = materialize(counted.withColumn("digest", digest(name)))
+    filed = materialize(
         spellings.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name))))
         .withColumn("gap", F.explode(F.lit([0, 1])))
         .where(cut + gap <= F.length(name))
         .withColumns({"before": F.xxhash64(F.left(name, cut)), "after": F.xxhash64(F.substr(name, cut + gap + 1))})
+        .select("digest", "before", "after")
     )
     members = with_component(spellings, "digest", links_by_shared_key(filed, "digest", ["before", "after"]))
     commonest = F.min(F.struct(-F.col("row_count"), column))[column]

@@ -28,7 +28,7 @@ def decode(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     return parsed.withColumns({"well_formed": members.isNotNull(), **values}).drop("_object")
 
 
-def judge(messages: DataFrame, rules: Rules = EVENT_RULES) -> DataFrame:
+def with_verdicts(messages: DataFrame, rules: Rules = EVENT_RULES) -> DataFrame:
     """Decode and validate messages. A payload that isn't one JSON object is rejected as ``malformed``."""
     well_formed = F.col("well_formed")
     return validate(decode(messages, list(rules)), rules).withColumns(

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.runtime import small_frame
+from civiclake.operators.skew import join_lookup
+from civiclake.runtime import materialize, small_frame
 from civiclake.schema import FIELDS, KEY
 
 _MERGE_GROUPS = 1_024
@@ -79,22 +80,29 @@ def frequent_values(records: DataFrame, fields: Sequence[str] = FIELDS, share: f
 
 
 def conflicting_versions(records: DataFrame, key: str = KEY, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """The keys that were filed in differing versions, with the fields on which the versions disagree."""
-    keyed = records.where(F.col(key).isNotNull())
-    versions = keyed.groupBy(*fields).agg(F.count("*").alias("copies"), F.min("row_no").alias("row_no"))
+    """The keys that were filed in differing versions, with the fields on which the versions disagree.
+
+    Few keys repeat at all, so those are found first, without the other fields, and only their rows are compared.
+    """
+    per_key = records.where(F.col(key).isNotNull()).groupBy(key)
+    repeated = materialize(
+        per_key.agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("delivery_id").alias("deliveries"),
+            F.min("row_no").alias("first_row_no"),
+        ).where(F.col("row_count") > 1)
+    )
+    versions = join_lookup(records, repeated.select(key), [key], "left_semi").select(*fields).distinct()
 
     def differs(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
-    conflicts = versions.groupBy(key).agg(
-        F.sum("copies").alias("row_count"),
+    compared = versions.groupBy(key).agg(
         F.count("*").alias("versions"),
-        F.min("row_no").alias("first_row_no"),
         F.concat_ws(",", *[F.when(differs(name), name) for name in fields if name != key]).alias("differing_fields"),
     )
-    deliveries = keyed.groupBy(key).agg(F.count_distinct("delivery_id").alias("deliveries"))
     return (
-        conflicts.where(F.col("versions") > 1)
-        .join(deliveries, key)
+        compared.where(F.col("versions") > 1)
+        .join(repeated, key)
         .select(key, "row_count", "versions", "deliveries", "first_row_no", "differing_fields")
     )

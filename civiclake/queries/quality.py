@@ -72,7 +72,7 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_run_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each delivery, add its start and end to a copy of the run log, and return the new events from there."""
+    """Check each delivery, add its start and end to a copy of the run log, and return the new events from there."""
     gate = QualityGate(spark, scratch_dir(spark, "gate"))
     gate.run_log.append(read_table(spark, data_dir, "run_log"))
     by = ["delivery_id"]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
-from civiclake.functions.text import or_empty, words
+from civiclake.functions.text import digest, or_empty, words
 from civiclake.operators.skew import join_lookup
 from civiclake.runtime import materialize
 from civiclake.search.arrays import add_rows, contiguous, sum_vectors, to_lists, to_matrix, unit_rows
@@ -71,7 +71,7 @@ class WordVectors:
         return rows.withColumn("embedding", add_word_vectors(word_list))
 
     def _embed_by_join(self, rows: DataFrame, word_list: str) -> DataFrame:
-        rows = materialize(rows.withColumn("_digest", F.unhex(F.sha2(F.array_join(word_list, " "), 256))))
+        rows = materialize(rows.withColumn("_digest", digest(F.array_join(word_list, " "))))
         occurrences = materialize(
             rows.dropDuplicates(["_digest"]).select("_digest", F.explode(word_list).alias("token"))
         )

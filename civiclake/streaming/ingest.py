@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.operators.messages import judge
+from civiclake.operators.messages import with_verdicts
 from civiclake.operators.validation import verdict_counts
 from civiclake.runtime import cached
 from civiclake.schema import EVENT_SCHEMA, FIELDS
@@ -25,7 +25,7 @@ class IngestStream:
 
     def run(self, messages: DataFrame, interval: str | None = None) -> dict[str, int]:
         """Consume the messages. Returns the ``total``, ``accepted`` and ``rejected`` counts of all that is stored."""
-        judged = judge(messages.select("msg_offset", "payload"))
+        judged = with_verdicts(messages.select("msg_offset", "payload"))
         kept = judged.withColumn("payload", F.when(~F.col("accepted"), F.col("payload")))
         consume(kept, self.checkpoint, self._store, interval)
         return self.verdicts().agg(*verdict_counts()).first().asDict()
@@ -59,7 +59,7 @@ class HourlyCountStream:
     def run(self, messages: DataFrame, interval: str | None = None) -> None:
         """There is no watermark: a message counts however late it is, and the state is just one row per hour."""
         hourly = (
-            judge(messages)
+            with_verdicts(messages)
             .groupBy(F.window("sent_at", "1 hour"))
             .agg(*verdict_counts(), F.count_if(~F.col("well_formed")).alias("malformed"))
         )
