@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key is hot above this many rows. The hottest keys are salted; any others are left to adaptive execution.
+from civiclake.runtime import small_frame
+
+# A key is hot above this many rows.
 HOT_KEY_ROWS = 10_000
-_SAMPLED_ROWS_PER_HOT_KEY = 100
-_MAX_HOT_KEYS = 1_000
-_MAX_SALTS = 1 << 16
+
+# Keys are split until no part is larger than a task's fair share of the rows divided by this.
+_PARTS_PER_TASK = 16
 
 
 def one_of(parts: Column | int, *key: str) -> Column:
@@ -27,27 +29,41 @@ def join_lookup(
 ) -> DataFrame:
     """Join `facts` with a table that has few rows per key, spreading hot keys over many tasks.
 
-    The hot keys are found in a sample of `facts`, or of `keys_from` where that has the same keys and is cheaper to
-    scan. Their rows are salted in proportion to their number, and only their lookup rows are replicated. The
-    sample affects the balance, never the result. `how` is "inner" or any "left" join.
+    A lookup known to be under Spark's broadcast threshold is broadcast. Otherwise the hot keys are found in a sample
+    of `facts`, or of `keys_from` where that has the same keys and is cheaper to scan. Their rows are salted in
+    proportion to their number, and only their lookup rows are replicated. The sample affects the balance, never the
+    result. `how` is "inner" or any "left" join.
     """
+    if _fits_a_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(key), how)
     # Equal keys must hash alike on both sides, even where one has them as int and the other as bigint.
     key_hash = F.xxhash64(*[F.col(field.name).try_cast(field.dataType) for field in facts.select(*key).schema])
     salts = _salts_of_hot_keys((facts if keys_from is None else keys_from).select(key_hash.alias("hash")))
     if not salts:
         return facts.join(lookup, list(key), how)
-    salts_by_hash = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
-    salt_count = F.when(key_hash.isin(list(salts)), salts_by_hash[key_hash]).otherwise(1)
-    salted = facts.withColumn("_salt", one_of(salt_count, *facts.columns))
+    hot = F.broadcast(small_frame(facts.sparkSession, salts, "_hot_hash bigint, _salts int"))
+    facts, lookup = (side.join(hot, key_hash == F.col("_hot_hash"), "left") for side in (facts, lookup))
+    salt_count = F.coalesce("_salts", F.lit(1))
+    # The partition tells identical rows apart and, unlike a row counter, is the same when a task runs again.
+    salted = facts.withColumn("_salt", (one_of(salt_count, *facts.columns) + F.spark_partition_id()) % salt_count)
     replicated = lookup.withColumn("_salt", each_of(salt_count))
-    return salted.join(replicated, [*key, "_salt"], how).drop("_salt")
+    return salted.join(replicated, [*key, "_salt"], how).drop("_salt", "_salts", "_hot_hash")
+
 
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
-def _salts_of_hot_keys(hashes: DataFrame) -> dict[int, int]:
-    """Into how many parts each hot key must be split."""
+
+def _salts_of_hot_keys(hashes: DataFrame) -> list[tuple[int, int]]:
+    """Into how many parts each hot key must be split.
+
+    At most n keys can hold an n-th of the rows or more, so the n most frequent include all that could unbalance a task.
+    """
+    parts = _PARTS_PER_TASK * int(hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sampled = hashes.sample(_SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS, seed=0).groupBy("hash").count()
-    hot = sampled.where(F.col("count") > _SAMPLED_ROWS_PER_HOT_KEY).orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-    return {key_hash: min(count // _SAMPLED_ROWS_PER_HOT_KEY + 1, _MAX_SALTS) for key_hash, count in hot}
+    hot = sampled.where(F.col("count") > _SAMPLED_ROWS_PER_HOT_KEY).orderBy(F.desc("count")).take(parts)
+    return [(key_hash, min(count // _SAMPLED_ROWS_PER_HOT_KEY + 1, parts)) for key_hash, count in hot]
 
 
 def in_ordered_blocks(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

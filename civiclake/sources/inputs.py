@@ -24,14 +24,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Fal
     """Read ``<data_dir>/<name>.parquet``, one of `TABLE_SCHEMAS`."""
     path = f"{data_dir}/{name}.parquet"
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    return _spread_if_small(rows, path) if spread else rows
+    return spread_if_small(rows, path) if spread else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """As `read_table`, as a stream."""
     path = f"{data_dir}/{name}.parquet"
     rows = stream_parquet(spark, path, TABLE_SCHEMAS[name])
-    return _spread_if_small(rows, path) if spread else rows
+    return spread_if_small(rows, path) if spread else rows
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -92,7 +92,8 @@ def _is_parquet(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows read from `path` out over all cores, if the scan is too small to keep them busy."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     small = storage.size_in_bytes(rows.sparkSession, path) < cores * _SMALL_SCAN_BYTES_PER_CORE
     return rows.repartition(cores) if small else rows

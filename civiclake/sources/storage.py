@@ -35,6 +35,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder, unless it is there and empty, and return its full URI."""
+    if names_in(spark, folder):
+        raise FileExistsError(f"{folder} is not empty")
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    return full_uri(spark, folder)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and host, so that it means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _resolve(spark, path)
     return file_system.getContentSummary(location).getLength()
