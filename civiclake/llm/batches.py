@@ -9,12 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 CHUNK_BYTES = 2 << 20
 VECTOR_SLICES = "first bigint, length bigint, packed binary"
 
 _BYTES_PER_ROW = 64
 _SLICE_LENGTH = 1 << 15
+_TASKS_PER_PARTIAL_SUM = 1024
 
 
 def in_chunks(
@@ -115,7 +117,7 @@ def vector_slices(vector: np.ndarray) -> pa.RecordBatch:
 
 
 def sum_vectors(slices: DataFrame, length: int) -> np.ndarray:
-    """Add up the tasks' vectors slice by slice on the executors, so that only one vector is collected."""
+    """Add up the tasks' vectors slice by slice, in two levels, so that only one vector is collected."""
 
     def add(batches):
         sums = {}
@@ -125,8 +127,10 @@ def sum_vectors(slices: DataFrame, length: int) -> np.ndarray:
         for first, values in sums.items():
             yield vector_slices(values).set_column(0, "first", pa.array([first]))
 
+    grouped = slices.repartition("first", F.floor(F.spark_partition_id() / _TASKS_PER_PARTIAL_SUM))
+    partial_sums = grouped.mapInArrow(add, VECTOR_SLICES)
     total = np.zeros(length, np.float32)
-    for first, size, packed in slices.repartition("first").mapInArrow(add, VECTOR_SLICES).collect():
+    for first, size, packed in partial_sums.repartition("first").mapInArrow(add, VECTOR_SLICES).collect():
         total[first : first + size] = _unpack(size, packed)
     return total
 

@@ -59,18 +59,18 @@ def with_global_start(stored: DataFrame) -> DataFrame:
 
 
 def sample_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most `max_rows` rows, shared evenly among the non-null values of ``label`` and drawn by the hash of the id.
+    """A sample that is shared evenly among the non-null values of ``label``, drawn by the hash of the id.
 
-    ``weight`` says how many rows of its label each sampled row stands for.
+    It aims a tenth below `max_rows`, so the hash decides, and not the limit that a caller applies once the rows are
+    cut down to size. ``weight`` says how many rows of its label each sampled row stands for.
     """
     rows = rows.where(F.col("label").isNotNull())
     counts = rows.groupBy("label").count().take(_MAX_LABELS + 1)
     if len(counts) > _MAX_LABELS:
         raise ValueError(f"a classifier can tell at most {_MAX_LABELS} labels apart")
-    # Aiming a tenth lower leaves room for chance, so that the hash decides and not the final limit.
     quota = 0.9 * max_rows / max(len(counts), 1)
     weights = [(label, max(count / quota, 1.0)) for label, count in counts]
     schema = f"label {rows.schema['label'].dataType.simpleString()}, weight double"
     weighted = rows.join(F.broadcast(small_frame(rows.sparkSession, weights, schema)), "label")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 52)) / (1 << 52)
-    return weighted.where(draw * F.col("weight") < 1).limit(max_rows)
+    return weighted.where(draw * F.col("weight") < 1)

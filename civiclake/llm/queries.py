@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclake.llm import decontamination, exact_dedup, packing, token_shards, warc
+from civiclake.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    language_id,
+    language_model,
+    packing,
+    token_shards,
+    toxicity,
+    warc,
+)
+from civiclake.llm.corpus import in_fold
 from civiclake.llm.tokens import tokenizer_file
 from civiclake.runtime import scratch_dir
 from civiclake.sources.inputs import spread_if_small
@@ -30,6 +41,21 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.find_copies(read(spark, data_dir, "documents"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model that has learned from six sevenths of them."""
+    docs, held_out = read(spark, data_dir, "documents", spread=True), in_fold(2, 7)
+    model = language_model.train(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link if they share three quarters of their five-word shingles."""
+    return jaccard_join.find_groups(read(spark, data_dir, "documents"))
+
+
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """Pack documents into sequences of 2,048 ids, and list where each piece lies, with the checksum of its ids."""
     sequences = packing.pack(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, length=2048)
@@ -43,6 +69,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_pieces(read(spark, data_dir, "documents", spread=True))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a network that has not seen a third of them."""
+    docs, held_out = read(spark, data_dir, "documents", spread=True), in_fold(1, 3)
+    identified = language_id.identify(docs, language_id.train(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how much of it comes from benchmark items, and a digest of which ones."""
     docs, benchmark = read(spark, data_dir, "documents", spread=True), read(spark, data_dir, "benchmark")
@@ -62,3 +95,12 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(read(spark, data_dir, "pages"), folder)
     records = warc.read_archives(spark, folder)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and number of offending sentences, by a model that has not seen a third of the labels."""
+    docs, held_out = read(spark, data_dir, "documents", spread=True), in_fold(1, 3)
+    model = toxicity.train(docs, read(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score(docs, model, threshold=0.7).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted", F.size("sentences").alias("n_offending")
+    )
