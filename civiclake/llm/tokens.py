@@ -1,11 +1,13 @@
 """Token ids of whole texts, from a file of the ``tokenizers`` library."""
 
 import os
-from itertools import chain
+from itertools import batched, chain
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from civiclake.llm.batches import Lexicon, binary_column, bounds_of, flat_bytes, ranges
@@ -16,6 +18,9 @@ ENCODING_CHUNK_BYTES = 4 << 20
 _REMEMBERED_BYTES = 14 << 20
 _PIECES_PER_CALL = 256
 
+# The Latin and Cyrillic letters that are normalised alike wherever they stand, and stay letters in lower case.
+_PLAIN_LETTERS = "".join(letter for letter in map(chr, (*range(0x250), *range(0x400, 0x460))) if letter.lower().isalpha())
+
 # Made-up text with the surroundings in which a cut could change a tokenizer's result.
 _PROBE = "It's a.m., we'll  go.\n\nNo,no...\n  x\n\ty  z \n 12 345,6 e.g.'s (ΟΔΟΣ. é́ 中文 文) a,\n"
 
@@ -29,8 +34,8 @@ class TokenEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, several times faster.
 
     Tokenizers that work word by word never merge across the end of a word. So texts are cut there, and a task encodes
-    each distinct piece once. A tokenizer that fails a trial of this, or `by_piece` set to false, gets whole texts.
-    The tokenizer travels with the tasks; executors do not need its file.
+    each distinct piece once; one that is a plain word goes straight to the tokenizer's model. A tokenizer that fails a
+    trial of this, or `by_piece` set to false, gets whole texts. It travels with the tasks, which need not see its file.
     """
 
     def __init__(self, path: str, end_id: int | None = None, by_piece: bool = True):
@@ -38,14 +43,15 @@ class TokenEncoder:
         self._end_id = end_id
         tokenizer = self._load()
         self.vocabulary_size = max(*tokenizer.get_vocab().values(), end_id or 0) + 1
-        self._by_piece = by_piece and _encodes_alike_in_pieces(tokenizer)
+        self._spelling = _model_spelling(tokenizer)
+        self._by_piece = by_piece and _encodes_alike_in_pieces(tokenizer, self._spelling)
         self._memory = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id if there is one, and their bounds."""
         if self._memory is None or self._memory.is_full():
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._memory = _EncodedPieces(self._load())
+            self._memory = _EncodedPieces(self._load(), self._spelling if self._by_piece else None)
         data, text_bounds = flat_bytes(texts)
         cuts = _word_ends(data, text_bounds) if self._by_piece else np.unique(text_bounds)
         ids, piece_bounds = self._memory.ids_of(binary_column(data, cuts))
@@ -62,30 +68,51 @@ class TokenEncoder:
 
 
 class _EncodedPieces:
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer = tokenizer
+    """Remembers the ids of every piece that it has been asked for."""
+
+    def __init__(self, tokenizer: Tokenizer, spelling: dict[int, str] | None):
+        self._tokenizer, self._spelling = tokenizer, spelling
         self._pieces = Lexicon()
-        self._ids = np.empty(0, "<u4")
-        self._sizes = np.empty(0, np.int32)
+        self._ids, self._starts, self._sizes = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int32)
 
     def is_full(self) -> bool:
         return self._pieces.entries.nbytes > _REMEMBERED_BYTES
 
     def ids_of(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         numbers = self._pieces.number(pieces)
-        ids, sizes = [self._ids], [self._sizes]
-        for first in range(len(self._sizes), len(self._pieces.entries), _PIECES_PER_CALL):
-            encoded = _encode_each(self._tokenizer, self._pieces.entries.slice(first, _PIECES_PER_CALL))
-            ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-            sizes.append(np.fromiter(map(len, encoded), np.int32))
-        self._ids, self._sizes = np.concatenate(ids), np.concatenate(sizes)
-        wanted = self._sizes.take(numbers)
-        return self._ids.take(ranges(bounds_of(self._sizes).take(numbers), wanted)), bounds_of(wanted)
-
-
-def _encode_each(tokenizer: Tokenizer, pieces: pa.Array) -> list[list[int]]:
-    texts = [piece.decode(errors="replace") for piece in pieces.to_numpy(zero_copy_only=False)]
-    return [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self._remember(self._pieces.entries[len(self._sizes) :])
+        sizes = self._sizes.take(numbers)
+        return self._ids.take(ranges(self._starts.take(numbers), sizes)), bounds_of(sizes)
+
+    def _remember(self, new: pa.Array) -> None:
+        plain = np.array(pc.match_substring_regex(new.view(pa.string()), f"^ ?[{_PLAIN_LETTERS}]+$"))
+        plain &= self._spelling is not None
+        ids, sizes = [], []
+        if plain.any():
+            words = b"\0".join(new.filter(plain).to_numpy(zero_copy_only=False)).decode().translate(self._spelling)
+            for tokens in batched(map(self._tokenizer.model.tokenize, words.split("\0")), _PIECES_PER_CALL):
+                sizes += map(len, tokens)
+                ids += map(attrgetter("id"), chain.from_iterable(tokens))
+        for others in batched(new.filter(~plain).to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
+            texts = [piece.decode(errors="replace") for piece in others]
+            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                sizes.append(len(encoding))
+                ids += encoding.ids
+        encoded_as = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        self._starts = np.append(self._starts, len(self._ids) + bounds_of(sizes)[encoded_as])
+        self._sizes = np.append(self._sizes, np.array(sizes, np.int32)[encoded_as])
+        self._ids = np.append(self._ids, np.array(ids, "<u4"))
+
+
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the tokenizer makes of each plain letter, and of a space before a word, on the way to its model."""
+
+    def prepared(text: str) -> str:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        splitter = tokenizer.pre_tokenizer
+        return "".join(word for word, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    return {0: "\0", ord(" "): prepared(" a")[:-1]} | {ord(letter): prepared(letter) for letter in _PLAIN_LETTERS}
 
 
 def _word_ends(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -103,7 +130,9 @@ def _word_ends(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
-def _encodes_alike_in_pieces(tokenizer: Tokenizer) -> bool:
-    data, bounds = flat_bytes(pa.array([_PROBE]))
-    in_pieces = _encode_each(tokenizer, binary_column(data, _word_ends(data, bounds)))
-    return list(chain.from_iterable(in_pieces)) == tokenizer.encode(_PROBE, add_special_tokens=False).ids
+def _encodes_alike_in_pieces(tokenizer: Tokenizer, spelling: dict[int, str]) -> bool:
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    trial = " ".join([_PROBE, _PLAIN_LETTERS, *added])
+    data, bounds = flat_bytes(pa.array([trial]))
+    in_pieces, _ = _EncodedPieces(tokenizer, spelling).ids_of(binary_column(data, _word_ends(data, bounds)))
+    return in_pieces.tolist() == tokenizer.encode(trial, add_special_tokens=False).ids
