@@ -2,7 +2,7 @@
 
 import hashlib
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched, chain, groupby, islice
 
@@ -156,11 +156,11 @@ def _format(encoder: TokenEncoder, budget: Budget, batches: Iterator[pa.RecordBa
         is_answer = np.zeros(len(pieces), bool)
         is_answer[2::3] = [turn["role"] == "assistant" for turn in turns]
 
-        windows, base = [], 0
+        windows, base, for_turns = [], 0, replace(budget, tokens=budget.tokens - piece_tokens[0])
         for segment in segments:
             n_turns, n_context = len(segment["entries"]), segment["n_context"]
             has_system = n_context > budget.history_turns if segment["segment"] else turns[base]["role"] == "system"
-            for repeated, new in choose_spans(turn_tokens[base : base + n_turns], n_context, has_system, budget):
+            for repeated, new in choose_spans(turn_tokens[base : base + n_turns], n_context, has_system, for_turns):
                 chosen = np.array([0, *(3 * (base + turn) + part for turn in (*repeated, *new) for part in (1, 2, 3))])
                 is_target = is_answer[chosen] & (chosen > 3 * (base + new.start))
                 texts = [pieces[piece] for piece in chosen]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from civiclake.llm import noisy_or
-from civiclake.llm.batches import bounds_of, find_sorted, in_chunks, list_column, opens_run, owners_of
+from civiclake.llm.batches import bounds_of, find_sorted, in_chunks, list_column, owners_of
 from civiclake.llm.corpus import identified, sample_per_label, texts_of, whole_text
 from civiclake.llm.words import NOT_ALPHANUMERIC, Words
 from civiclake.runtime import materialize, scratch_scope
@@ -120,7 +120,7 @@ def fit(bags: pa.Table, features: np.ndarray, evidence: np.ndarray, updates: int
     _, firsts, instances = np.unique(sentence, return_index=True, return_inverse=True)
     labels, weights, used = bags["label"].to_numpy(), bags["weight"].to_numpy(), pc.list_flatten(bags["features"])
     data = noisy_or.Bags(labels, weights, sizes, bag[firsts], instances, used.to_numpy())
-    model = noisy_or.fit(data, np.minimum(evidence / 4, 4), 1 / evidence, updates)
+    model = noisy_or.fit(data, np.minimum(evidence / 4, 4), 1 / evidence, updates if len(features) else 0)
     useful = model["weights"] > 0
     return ToxicityModel(features[useful], model["weights"][useful], model["bias"].item(), model["leak"].item())
 

@@ -84,7 +84,8 @@ def read_archives(spark: SparkSession, path: str, split_bytes: int = 32 << 20) -
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(path)
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("length") - 1, F.lit(split_bytes))
-    splits = files.where(F.col("length") > 0).select("path", F.explode(starts).alias("start"))
+    uri = F.col("_metadata.file_path").alias("path")
+    splits = files.where(F.col("length") > 0).select(uri, F.explode(starts).alias("start"))
     total_bytes = files.agg(F.sum("length")).first()[0] or 0
     dealt = splits.repartition(max(spark.sparkContext.defaultParallelism, total_bytes // max(split_bytes, 1 << 20)))
     return dealt.mapInArrow(partial(_read_splits, split_bytes), from_arrow_schema(_RECORDS))
