@@ -5,7 +5,7 @@
    from it. A family of any size is thus spread over many tasks.
 3. The index lists units: a lone set, a block, or all the sets that link with one pivot. The latter are already known
    to be connected, so a large group of copies is one entry per list and is never compared with itself.
-4. Units that survive block skipping in some list are verified, each set's answers being derived from its pivot's.
+4. Units that survive block skipping in enough lists are verified, each set's answers being derived from its pivot's.
 
 The choice of families affects only the work. Shingles are compared by 59-bit hashes; nothing else is approximate.
 """
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from civiclake.llm import set_relations
 from civiclake.llm.batches import bounds_of, flat_bytes, in_chunks, opens_run
 from civiclake.llm.corpus import broadcast_if_few, identified, texts_of
-from civiclake.llm.set_relations import ENTRY, Relatives, index_entries, prefix_length
+from civiclake.llm.set_relations import ENTRY, Relatives, index_entries, matches_needed, prefix_length
 from civiclake.llm.shingles import HASH_BITS, ShingleOrder
 from civiclake.operators.components import connected_components
 from civiclake.operators.skew import join_lookup, one_of
@@ -37,6 +37,7 @@ _SENT_AT_ONCE_BYTES = 4 << 20
 
 _HEADS = "doc_id bigint, n_shingles bigint, prefix binary, rarer bigint, anchors array<bigint>"
 _BLOCKS = "pivot_id bigint, linked boolean, doc_ids array<bigint>, sets array<binary>, entries binary"
+_MEETINGS = "a bigint, b bigint, lists bigint, needed bigint"
 
 
 @dataclass(frozen=True)
@@ -108,16 +109,16 @@ class _Join:
         connected = F.col("linked") & F.lit(skip_connected)
         blocks = self._blocks.withColumn("unit", F.when(connected, F.col("pivot_id")).otherwise(F.col("block_id")))
         between = materialize(self._candidates(blocks))
-        within = blocks.where(~connected & (F.size("doc_ids") > 1)).select("unit", "unit")
+        wanted = broadcast_if_few(between.select(F.explode(F.array("a", "b")).alias("unit")))
 
-        wanted = between.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        wanted = materialize(wanted.join(self._loners, "doc_id", "left_semi"))
-        lone_texts = self._texts.join(broadcast_if_few(wanted), "doc_id", "left_semi")
-        lone = materialize(lone_texts.mapInArrow(partial(_lone_blocks, self._order), "unit bigint, sets array<binary>"))
+        lone_ids = self._loners.select("doc_id").join(wanted, F.col("doc_id") == F.col("unit"), "left_semi")
+        lone_texts = self._texts.join(broadcast_if_few(materialize(lone_ids)), "doc_id", "left_semi")
+        lone = lone_texts.mapInArrow(partial(_lone_blocks, self._order), "unit bigint, sets array<binary>")
+        sets = materialize(blocks.join(wanted, "unit", "left_semi").select("unit", "sets").union(lone))
 
-        sets = blocks.select("unit", "sets").union(lone)
-        pairs = between.union(within).join(sets.toDF("a", "a_sets"), "a").join(sets.toDF("b", "b_sets"), "b")
-        return pairs.select("a_sets", "b_sets", (F.col("a") == F.col("b")).alias("same"))
+        pairs = between.join(sets.toDF("a", "a_sets"), "a").join(sets.toDF("b", "b_sets"), "b")
+        within = blocks.where(~connected & (F.size("doc_ids") > 1)).select("sets", "sets", F.lit(True))
+        return pairs.select("a_sets", "b_sets", F.lit(False).alias("same")).union(within)
 
     def _family_blocks(self, members: DataFrame) -> DataFrame:
         pivots = members.select(F.col("pivot_id").alias("doc_id"), "pivot_id", "part").distinct()
@@ -137,7 +138,9 @@ class _Join:
             blocks.select("unit", "entries").mapInArrow(partial(_send_entries, owners), message)
         )
         by_owner = sent.repartition("owner").sortWithinPartitions("owner")
-        return by_owner.mapInArrow(_probe_lists, "a bigint, b bigint").distinct()
+        met = by_owner.mapInArrow(partial(_probe_lists, self._percent), _MEETINGS)
+        judged = met.groupBy("a", "b").agg((F.sum("lists") >= F.min("needed")).alias("enough"))
+        return judged.where("enough").drop("enough")
 
 
 def _heads(order: ShingleOrder, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,13 +202,19 @@ def _blocks(order: ShingleOrder, percent: int, batches: Iterator[pa.RecordBatch]
 
 
 def _blocks_around(pivot: np.ndarray, members: Iterable[tuple[int, np.ndarray]], percent: int) -> Iterator[dict]:
-    """Blocks of bounded size, each of sets that all link with the pivot or of sets that all don't."""
+    """Blocks of bounded size, each of sets that all link with the pivot or of sets that all don't.
+
+    A set that is smaller than its difference from the pivot gains nothing from it, and is a block of its own.
+    """
     held, held_tokens = {True: [], False: []}, {True: 0, False: 0}
     for doc_id, tokens in members:
         changes = np.setxor1d(pivot, tokens, assume_unique=True)
         overlap = (len(pivot) + len(tokens) - len(changes)) // 2
         linked = set_relations.are_linked(overlap, len(pivot), len(tokens), percent)
         prefix = tokens[: prefix_length(len(tokens), percent)]
+        if len(changes) > len(tokens) and not linked:
+            yield _block(tokens, False, [(doc_id, len(tokens), tokens[:0], prefix)], percent)
+            continue
         held[linked].append((doc_id, len(tokens), changes, prefix))
         held_tokens[linked] += len(changes) + len(prefix)
         if held_tokens[linked] >= _TOKENS_PER_BLOCK or len(held[linked]) >= 2 * _SETS_PER_BLOCK:
@@ -265,12 +274,13 @@ def _messages(entries: np.ndarray, owners: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"owner": owner[order[firsts]], "entries": [share.T.tobytes() for share in shares]})
 
 
-def _probe_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _probe_lists(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     messages = chain.from_iterable(zip(batch["owner"].to_pylist(), batch["entries"]) for batch in batches)
     for _, own in groupby(messages, lambda message: message[0]):
-        for a, b in set_relations.candidate_pairs(_received(entries.as_py() for _, entries in own)):
-            pairs = pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-            yield from pairs.group_by(["a", "b"], use_threads=False).aggregate([]).to_batches()
+        for a, b, size in set_relations.candidate_pairs(_received(entries.as_py() for _, entries in own)):
+            pairs = pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b), "needed": matches_needed(size, percent)})
+            met = pairs.group_by(["a", "b"], use_threads=False).aggregate([("needed", "count"), ("needed", "min")])
+            yield from met.rename_columns(["a", "b", "lists", "needed"]).to_batches()
 
 
 def _received(messages: Iterable[bytes]) -> np.ndarray:

@@ -24,20 +24,28 @@ def are_linked(overlap, size, other_size, percent: int):
     return 100 * overlap >= percent * (size + other_size - overlap)
 
 
+def matches_needed(size, percent: int):
+    """In how many index lists a set of this size must meet one at least as large, to be worth verifying.
+
+    One would do. Slightly longer prefixes allow asking for more, which rules out long texts that only share a passage.
+    """
+    return size * percent // 2500 + 1
+
+
 def prefix_length(size: int, percent: int) -> int:
-    """Two linked sets share a token among this many first tokens of each."""
-    return min(size, size * (100 - percent) // 100 + 1)
+    """Two linked sets have their `matches_needed` among this many first tokens of each."""
+    return min(size, size * (100 - percent) // 100 + matches_needed(size, percent))
 
 
 def index_entries(prefixes: np.ndarray, bounds: np.ndarray, units, sizes, percent: int) -> np.ndarray:
     """The entries for the concatenated prefixes of some sets.
 
-    If the first token that two sets share is at position p, they share at most ``size - p``. That limits the size of
-    the other set, so for sets of one size a later position is a shorter reach.
+    If two sets share a token at position p and m tokens before it, they share at most ``size - p + m``. That limits the
+    size of the other set, so for sets of one size a later position is a shorter reach.
     """
     lengths = np.diff(bounds)
     size = np.repeat(sizes, lengths)
-    remaining = size - ranges(0, lengths)
+    remaining = size - np.maximum(ranges(1, lengths) - matches_needed(size, percent), 0)
     entries = np.empty(len(prefixes), ENTRY)
     entries["token"], entries["unit"], entries["size"] = prefixes, np.repeat(units, lengths), size
     entries["reach"] = remaining * (100 + percent) // percent - size
@@ -54,8 +62,8 @@ def one_entry_per_unit(entries: np.ndarray) -> np.ndarray:
     return merged
 
 
-def candidate_pairs(entries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of different units that share a token and are within each other's reach there, in bounded portions."""
+def candidate_pairs(entries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Two units and their smaller size, for each token at which they are within each other's reach, in portions."""
     tokens = np.sort(entries["token"])
     entries = one_entry_per_unit(entries.compress(find_sorted(tokens[~opens_run(tokens)], entries["token"])[0]))
     size_class = _size_class(entries["size"])
@@ -79,8 +87,8 @@ def candidate_pairs(entries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarra
     portion_starts = np.flatnonzero(opens_run(bounds_of(visited)[:-1] // _PAIRS_AT_ONCE))
     for portion in np.split(np.arange(len(probe)), portion_starts[1:]):
         a, b = np.repeat(probe[portion], visited[portion]), ranges(first[portion], visited[portion])
-        mutual = size[b] <= reach[a]
-        yield unit[a[mutual]], unit[b[mutual]]
+        a, b = np.compress(size[b] <= reach[a], [a, b], axis=1)
+        yield unit[a], unit[b], np.minimum(size[a], size[b]).astype(np.int64)
 
 
 def _size_class(sizes: np.ndarray) -> np.ndarray:
