@@ -1,6 +1,7 @@
 """The command line: ``python -m civiclake <job> ...``. Each job prints its report as JSON."""
 
 import argparse
+import hashlib
 import importlib
 import json
 import logging
@@ -15,6 +16,7 @@ from civiclake.operators.merge import EVENT_MERGE
 from civiclake.plans.daily import DailyRun
 from civiclake.plans.ingest import IngestJob, read_validated
 from civiclake.plans.lakehouse import Lakehouse
+from civiclake.plans.publish import OpenTables
 from civiclake.plans.quality_gate import QualityGate
 from civiclake.plans.search import SearchJob
 from civiclake.search import onnx_models
@@ -37,6 +39,8 @@ Options = argparse.Namespace
 
 GATE_FAILED = 3
 
+_RUN_INPUTS = ("records", "changes", "questions", "word_vectors", "sentence_model", "pair_model", "learned_pair_model")
+
 _TOPIC_STREAMS = {
     "stream-ingest": IngestStream,
     "stream-counts": HourlyCountStream,
@@ -61,9 +65,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _ingest(spark: SparkSession, options: Options) -> dict:
     """Take exports through the topic and validation to <out>/validated."""
     run_id = options.run_id or inputs.fingerprint(spark, options.records)
-    records, order = inputs.scan_records(spark, options.records, options.uniform)
+    records, order = inputs.scan_records(spark, options.records, **_csv_layout(options))
     job = IngestJob(spark, options.out, run_id, _topic(spark, options))
-    return job.run(records.orderBy(*order), order, canaries=not options.no_canaries)
+    return job.run(records.orderBy(*order) if len(order) > 1 else records, order, canaries=not options.no_canaries)
 
 
 def _lakehouse(spark: SparkSession, options: Options) -> dict:
@@ -73,7 +77,27 @@ def _lakehouse(spark: SparkSession, options: Options) -> dict:
         lakehouse.load_validated_or_raw(options.validated, read_export_files(spark, options.raw_exports))
     else:
         lakehouse.load(read_validated(spark, options.validated))
-    return lakehouse.finish(_changes(spark, options))
+    report = lakehouse.finish(_changes(spark, options))
+    return report | {"folders": {name: table.folder() for name, table in lakehouse.open_tables().items()}}
+
+
+def _merge_batches(spark: SparkSession, options: Options) -> dict:
+    """Merge batches of change requests into silver in order; <out>/merged_batches says why any were refused."""
+    lakehouse = Lakehouse(spark, options.out)
+    outcomes = lakehouse.merge_batches(spark.read.parquet(options.changes), inputs.fingerprint(spark, options.changes))
+    lakehouse.gold.rebuild(lakehouse.silver.read())
+    counts = dict(outcomes.groupBy("accepted").agg(F.count_distinct("batch_id")).collect())
+    return {"accepted": counts.get(True, 0), "refused": counts.get(False, 0)}
+
+
+def _publish(spark: SparkSession, options: Options) -> dict:
+    """Publish silver, gold and production as plain Parquet folders, which <out>/catalogue describes."""
+    tables = Lakehouse(spark, options.lakehouse).open_tables()
+    if options.gate and (production := QualityGate(spark, options.gate).production).exists():
+        tables["production"] = production
+    destination = OpenTables(spark, options.out)
+    destination.publish({name: table.read() for name, table in tables.items()})
+    return {"folders": destination.folders()}
 
 
 def _append(spark: SparkSession, options: Options) -> dict:
@@ -95,8 +119,16 @@ def _quality_gate(spark: SparkSession, options: Options) -> dict:
     run_log = RunLog(spark, options.run_log or f"{options.out}/run_log", options.namespace, options.producer)
     gate = QualityGate(spark, options.out, options.run_id, run_log=run_log)
     if options.each:
-        return dict(gate.run_each(_records(spark, options), options.each).groupBy("destination").count().collect())
-    return asdict(gate.run(_records(spark, options)))
+        report = dict(gate.run_each(_records(spark, options), options.each).groupBy("destination").count().collect())
+    else:
+        report = asdict(gate.run(_records(spark, options)))
+    return report | {"folders": {"production": gate.production.folder()} if report.get("passed", True) else {}}
+
+
+def _release(spark: SparkSession, options: Options) -> dict:
+    """After quality-gate --each, move the sound rows of <out>/quarantine to <out>/production."""
+    verdicts = QualityGate(spark, options.out).release(options.each)
+    return dict(verdicts.groupBy(F.coalesce("held_for", F.lit("released"))).count().collect())
 
 
 def _search(spark: SparkSession, options: Options) -> dict:
@@ -115,13 +147,12 @@ def _refresh_index(spark: SparkSession, options: Options) -> dict:
 
 def _daily_run(spark: SparkSession, options: Options) -> dict:
     """Run ingestion, lakehouse, quality gate and search in order; a failed gate stops the search."""
-    given = filter(None, [options.records, options.changes, options.questions])
     run = DailyRun(
         spark,
         options.out,
         _embedder(spark, options),
         _pair_model(spark, options),
-        options.run_id or inputs.fingerprint(spark, *given),
+        options.run_id or _run_id(spark, options),
         _topic(spark, options),
         options.retry_seconds,
     )
@@ -189,7 +220,19 @@ def _query(spark: SparkSession, options: Options) -> dict:
 
 
 def _records(spark: SparkSession, options: Options) -> DataFrame:
-    return inputs.read_records(spark, options.records, uniform=options.uniform)
+    if (stored := Table(spark, options.records)).exists():
+        return inputs.with_order(stored.read())[0]
+    return inputs.read_records(spark, options.records, **_csv_layout(options))
+
+
+def _csv_layout(options: Options) -> dict[str, bool]:
+    return {"uniform": options.uniform or options.splittable, "multi_line": not options.splittable}
+
+
+def _run_id(spark: SparkSession, options: Options) -> str:
+    """The same for the same data and the same models."""
+    given = [f"{name}={inputs.fingerprint(spark, path)}" for name in _RUN_INPUTS if (path := getattr(options, name))]
+    return hashlib.sha256(",".join(given).encode()).hexdigest()[:16]
 
 
 def _changes(spark: SparkSession, options: Options) -> DataFrame | None:
@@ -226,10 +269,10 @@ def _shared_options() -> dict[str, argparse.ArgumentParser]:
     shared = {name: argparse.ArgumentParser(add_help=False) for name in names}
     topic_help = "a topic folder, or kafka://<servers>/<topic>"
 
-    shared["records"].add_argument("--records", required=True, help="CSV exports, or a path ending in .parquet")
-    shared["records"].add_argument(
-        "--uniform", action="store_true", help="the CSV files share one header and may be huge"
-    )
+    records = shared["records"]
+    records.add_argument("--records", required=True, help="CSV exports, a .parquet path, or a gate's production table")
+    records.add_argument("--uniform", action="store_true", help="the CSV files share one header and may be huge")
+    records.add_argument("--splittable", action="store_true", help="as --uniform, and no cell holds a line break")
     shared["resuming"].add_argument("--run-id", help="repeating an id resumes that run")
     shared["publishing"].add_argument("--topic", help=f"{topic_help}; by default a folder under <out>")
     source = shared["consuming"].add_mutually_exclusive_group(required=True)
@@ -269,12 +312,21 @@ def _parser() -> argparse.ArgumentParser:
 
     add("append", _append).add_argument("--exports", required=True)
 
+    job = add("merge-batches", _merge_batches)
+    job.add_argument("--changes", required=True, help="Parquet with update_no, batch_id and the nine fields")
+
+    job = add("publish", _publish)
+    job.add_argument("--lakehouse", required=True, help="the output folder of a lakehouse job")
+    job.add_argument("--gate", help="the output folder of a quality-gate job")
+
     job = add("quality-gate", _quality_gate, "records", "resuming")
     job.add_argument("--each", metavar="COLUMN", help="gate each delivery_id or file_id on its own")
     job.add_argument("--run-log", help="by default <out>/run_log")
     job.add_argument("--namespace", default=RunLog.namespace)
     job.add_argument("--producer", default=RunLog.producer)
 
+    add("release", _release).add_argument("--each", metavar="COLUMN", required=True, help="as given to quality-gate")
+
     add("search", _search, "records", "questions", "embedder")
     add("refresh-index", _refresh_index, "embedder").add_argument("--changes", required=True, help=changes_help)
 

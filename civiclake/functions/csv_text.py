@@ -12,6 +12,11 @@ def records(content: Column | str) -> Column:
     return F.regexp_extract_all(content, F.lit(_RECORD), 0)
 
 
+def has_record(content: Column | str) -> Column:
+    """Whether anything but empty lines follows a file's header."""
+    return F.rlike(content, F.lit(rf"(?s)\A\uFEFF?+(?:\r?\n)*+(?>{_RECORD})(?:\r?\n)++."))
+
+
 def cells(record: Column | str) -> Column:
     """A record's cells, still quoted."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1)

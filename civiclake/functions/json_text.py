@@ -22,6 +22,13 @@ _REWRITES = ((r"\\", r"\u005c"), (r"\"", r"\u0022"), ('"', f'"{_PREFIX}'))
 # A capital I outside all strings can only belong to an Infinity.
 _BARE_INFINITY = r'(?s)\A(?:[^"I]++|"(?:[^"\\]++|\\.)*+")*+I'
 
+# By default the parser gives up on long numbers, long strings and deep nesting, all of which are well formed.
+_PARSER_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "columnNameOfCorruptRecord": "error",
+    **dict.fromkeys(("maxNumLen", "maxStringLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+
 
 def encode_object(names: Sequence[str]) -> Column:
     """One JSON object with a member for each named column, nulls included."""
@@ -37,7 +44,7 @@ def _parse(payload: Column, shape: DataType) -> Column:
     wrapped = F.concat(F.lit('{"values":['), prefixed, F.lit(f',{{"{_END}":0}}]}}'))
     # Spark may read on after an error, and tells of that only in the column for corrupt records.
     schema = StructType().add("values", ArrayType(shape)).add("error", StringType())
-    parsed = F.from_json(wrapped, schema, {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"})
+    parsed = F.from_json(wrapped, schema, _PARSER_OPTIONS)
 
     def if_complete(result: Column) -> Column:
         reached_end = F.get(result["values"], 1)[_END].isNotNull()

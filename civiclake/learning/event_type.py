@@ -8,7 +8,7 @@ pairs are stored and joined.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.text import strip_to_null, words
@@ -16,9 +16,6 @@ from civiclake.operators.skew import join_lookup, one_of
 from civiclake.runtime import materialize
 from civiclake.schema import KEY
 
-# Keeps odds within a double. Only titles of hundreds of words reach it, and only their confidence is affected.
-_LARGEST_LOG_ODDS = 600.0
-
 
 def suggest_types(records: DataFrame, folds: int = 5, smoothing: float = 30) -> DataFrame:
     """Per record: its ``given_type``, the ``predicted_type`` and the model's ``confidence`` in that.
@@ -48,15 +45,20 @@ def suggest_types(records: DataFrame, folds: int = 5, smoothing: float = 30) ->
         join_lookup(uses.drop("type"), evidence, ["fold", "word"], "left")
         .groupBy("row_no", "type", "rows")
         .agg((F.log("rows") + F.sum("evidence")).alias("score"))
+        .withColumn("behind", F.col("score") - F.max("score").over(Window.partitionBy("row_no")))
         .groupBy("row_no")
         .agg(
             F.max(F.struct("score", "type")).alias("best"),
-            F.sum(_odds(F.col("score")) - F.col("rows")).alias("odds_gained"),
+            F.sum(F.exp("behind")).alias("odds"),
+            F.sum("rows").alias("rows_with_evidence"),
         )
     )
     # A type without evidence keeps its count as its odds, so of those only the commonest can win.
     winner = F.greatest("best", "commonest")
-    share = _odds(winner["score"]) / (F.col("all_rows") + F.coalesce("odds_gained", F.lit(0.0)))
+    # Odds are taken relative to the winner's, so they stay within a double however long the title.
+    with_evidence = F.coalesce(F.col("odds") * F.exp(F.col("best.score") - winner["score"]), F.lit(0.0))
+    without = (F.col("all_rows") - F.coalesce("rows_with_evidence", F.lit(0))) * F.exp(-winner["score"])
+    share = 1 / (with_evidence + without)
     return (
         rows.join(verdicts, "row_no", "left")
         .join(overall, "fold", "left")
@@ -70,10 +72,6 @@ def suggest_types(records: DataFrame, folds: int = 5, smoothing: float = 30) ->
     )
 
 
-def _odds(score: Column) -> Column:
-    return F.exp(F.least(score, F.lit(_LARGEST_LOG_ODDS)))
-
-
 def _count_in_other_folds(rows: DataFrame, key: Sequence[str], folds: int, name: str) -> DataFrame:
     """For each ``fold`` and key, the number of labelled rows outside that fold."""
     counts = [

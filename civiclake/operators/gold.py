@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.operators.ranking import top_per_group
-from civiclake.runtime import run_together
+from civiclake.runtime import materialize, run_together
 from civiclake.sources.tables import Table
 
 # The gold tables and the silver column that each counts by.
@@ -98,7 +98,13 @@ class GoldTables:
         return reduce(DataFrame.unionByName, parts)
 
     def rebuild(self, silver: DataFrame) -> None:
-        self._overwrite({name: count_by(silver, column) for name, column in SUMMARIES.items()}, None)
+        """Count all summaries in one pass over silver."""
+        counts = materialize(summary_counts(silver))
+        tables = {
+            name: counts.where(F.col("summary") == name).select(F.col("label").alias(column), "count")
+            for name, column in SUMMARIES.items()
+        }
+        self._overwrite(tables, None)
 
     def adjust(self, added: DataFrame, removed: DataFrame | None, tag: str) -> None:
         """Count in the silver rows that were added, and count out those removed."""

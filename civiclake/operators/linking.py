@@ -14,7 +14,7 @@ from civiclake.schema import KEY
 def resubmission_groups(valid: DataFrame) -> DataFrame:
     """Group the request ids that are linked, directly or in a chain, by the same organiser, title and start day."""
     parts = F.struct("entity", collapse_ascii_space("title"), F.unix_date(parse_date("start_date")))
-    signed = materialize(valid.select(KEY, digest(F.to_json(parts)).alias("signature")))
+    signed = materialize(valid.select(KEY, digest(F.to_json(parts)).alias("signature")).distinct())
     members = with_component(signed.select(KEY).distinct(), KEY, links_by_shared_key(signed, KEY, ["signature"]))
     return _with_group_facts(members, F.min(KEY).alias("group_id"), F.count("*").alias("group_size"))
 

@@ -53,8 +53,8 @@ class Merge:
         return target.join(wanted.select(self.key).distinct(), self.key, "left_semi").select(target.columns)
 
     def changes_into(self, table: Table, changes: DataFrame, tag: str | None = None) -> None:
-        """Merge a history of changes into a stored table, writing only the rows that they touch."""
-        table.upsert(self.written_rows(table.read(), materialize(self.net(changes))), tag)
+        """Merge a history of changes into a stored table. It is written anew, so that reading it takes no join."""
+        table.overwrite(self.apply(table.read(), changes), tag)
 
     def batch_into(self, table: Table, batch: DataFrame, tag: str | None = None) -> None:
         """Merge changes that have no order. Raises `AmbiguousMerge`, and writes nothing, if two match one row."""

@@ -15,8 +15,10 @@ from civiclake.schema import FIELDS
 CANARY_FAULTS = ({"request_id": "WRONG-ID"}, {"start_date": "not a date"})
 
 
-def encode(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    return records.select(json_text.encode_object(fields).alias("payload"))
+def encode(records: DataFrame, fields: Sequence[str] = FIELDS, position: str | None = None) -> DataFrame:
+    """Each record's ``payload`` and, if a column of distinct numbers is named, its ``position``."""
+    numbers = [F.col(position).cast("bigint").alias("position")] if position else []
+    return records.select(json_text.encode_object(fields).alias("payload"), *numbers)
 
 
 def decode(messages: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -44,19 +46,17 @@ def accepted_events(messages: DataFrame) -> DataFrame:
     return valid_records(decode(messages)).select("msg_offset", *FIELDS)
 
 
-def with_canaries(
-    records: DataFrame, order: Sequence[str], faults: Sequence[Mapping[str, str]] = CANARY_FAULTS
-) -> DataFrame:
-    """Add a spoiled copy of each of the first records, one per fault, which validation must then reject."""
+def canaries(records: DataFrame, order: Sequence[str], faults: Sequence[Mapping[str, str]] = CANARY_FAULTS) -> DataFrame:
+    """A spoiled copy of each of the first records, one per fault, which validation must then reject."""
     others = [name for name in records.columns if name not in order]
     first = records.orderBy(*order).limit(len(faults))
     numbered = first.select(F.posexplode(F.sort_array(F.collect_list(F.struct(*order, *others)))))
-    canaries = numbered.select(F.col("pos").alias("_canary"), "col.*")
+    spoiled = numbered.select(F.col("pos").alias("_canary"), "col.*")
     for number, fault in enumerate(faults):
-        canaries = canaries.withColumns(
+        spoiled = spoiled.withColumns(
             {field: F.when(F.col("_canary") == number, text).otherwise(F.col(field)) for field, text in fault.items()}
         )
-    return records.unionByName(canaries.drop("_canary"))
+    return spoiled.drop("_canary")
 
 
 def has_canary_fault(faults: Sequence[Mapping[str, str]] = CANARY_FAULTS) -> Column:

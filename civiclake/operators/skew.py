@@ -14,6 +14,8 @@ _SAMPLED_ROWS_PER_HOT_KEY = 100
 # Keys are split until no part is larger than a task's fair share of the rows divided by this.
 _PARTS_PER_TASK = 16
 
+_VALUES_IN_A_FILTER = 10_000
+
 
 def one_of(parts: Column | int, *key: str) -> Column:
     """One of so many parts, numbered from 0 and chosen by the hash of `key`."""
@@ -51,6 +53,18 @@ def join_lookup(
     return salted.join(replicated, [*key, "_salt"], how).drop("_salt", "_salts", "_hot_hash")
 
 
+def fetch(wanted: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Join `wanted` with a large stored table whose files are sorted by ``key[0]``, an integer.
+
+    If few values of that are wanted, they become a filter on the scan, which then skips the pages without them.
+    """
+    values = wanted.select(key[0]).distinct().take(_VALUES_IN_A_FILTER + 1)
+    if len(values) > _VALUES_IN_A_FILTER:
+        return join_lookup(wanted, stored, key)
+    found = stored.where(f"{key[0]} IN ({', '.join(f'{value}L' for (value,) in values) or 'NULL'})")
+    return wanted.join(found, list(key)) if _fits_a_broadcast(wanted) else join_lookup(wanted, found, key)
+
+
 def _fits_a_broadcast(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

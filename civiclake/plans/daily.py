@@ -48,17 +48,18 @@ class DailyRun:
         self.ingest = IngestJob(spark, f"{out}/ingest", self.run_id, topic)
         self.lakehouse = Lakehouse(spark, f"{out}/lakehouse")
         self.gate = QualityGate(spark, f"{out}/quality", self.run_id)
-        self.search = SearchJob(spark, f"{out}/search", embedder, pair_model)
+        self.search = SearchJob(spark, f"{out}/search/{self.run_id}", embedder, pair_model)
         self._ledger = Table(spark, f"{out}/tasks", schema=_LEDGER_SCHEMA)
 
     def run(self, export: DataFrame, changes: DataFrame | None, questions: DataFrame) -> bool:
         """Run the tasks in order and return whether all succeeded. A failed gate skips the search.
 
-        The gate and the search work on the raw export, not on the validated records.
+        The gate and the search work on the raw export, not on the validated records. Each run has a search folder of
+        its own, so one that fails has no answers, rather than those of an earlier run.
         """
 
         def ingest() -> Outcome:
-            counts = self.ingest.run(export.select("row_no", *FIELDS).orderBy("row_no"), ["row_no"])
+            counts = self.ingest.run(export.select("row_no", *FIELDS), ["row_no"])
             return Outcome("success", counts["accepted"])
 
         def lakehouse() -> Outcome:

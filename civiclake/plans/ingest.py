@@ -32,15 +32,20 @@ class IngestJob:
         self.consumer = IngestStream(spark, f"{out}/runs/{self.run_id}", checkpoint=f"{out}/checkpoint")
         self._published = f"{out}/runs/{self.run_id}/published"
 
-    def run(self, records: DataFrame, order: Sequence[str], canaries: bool = True) -> dict[str, int]:
-        """Ingest the nine fields of `records` and return the message counts. Offsets follow the DataFrame's order.
+    def run(
+        self, records: DataFrame, order: Sequence[str], canaries: bool = True, leading: DataFrame | None = None
+    ) -> dict[str, int]:
+        """Ingest the nine fields of `records` and return the message counts.
 
-        Canaries are spoiled copies of the first records in `order`. If one is accepted, the run fails before it
-        replaces the validated output.
+        Offsets follow `order` if that is one column of distinct numbers, and otherwise the DataFrame's own order.
+        Canaries are spoiled copies of the first records, looked for in `leading` if a few are known to include them.
+        If one is accepted, the run fails before it replaces the validated output.
         """
         if not storage.is_finished(self.spark, self._published):
-            sent = messages.with_canaries(records, order) if canaries else records
-            self.topic.publish(messages.encode(sent), self.run_id)
+            self.topic.publish(messages.encode(records, position=order[0] if len(order) == 1 else None), self.run_id)
+            if canaries:
+                spoiled = messages.canaries(records if leading is None else leading, order)
+                self.topic.publish(messages.encode(spoiled), f"{self.run_id}.canaries")
             storage.mark_finished(self.spark, self._published)
         counts = self.consumer.run(self.topic.stream())
         accepted = self.consumer.accepted.read()

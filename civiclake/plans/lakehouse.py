@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from civiclake.functions import csv_text
 from civiclake.operators import gold, silver
+from civiclake.operators.batch_merge import merge_batches
 from civiclake.operators.merge import EVENT_MERGE
 from civiclake.operators.ranking import preview
 from civiclake.plans.ingest import read_validated
-from civiclake.runtime import run_together
+from civiclake.runtime import cached, run_together
 from civiclake.schema import ARABIC_HEADERS, FIELDS, KEY, SILVER_COLUMNS
 from civiclake.sources import csv_files, storage
 from civiclake.sources.tables import SchemaMismatch, Table
@@ -27,6 +28,7 @@ class Lakehouse:
         self.bronze = Table(spark, f"{out}/bronze")
         self.silver = Table(spark, f"{out}/silver", key=[KEY])
         self.gold = gold.GoldTables(spark, f"{out}/gold")
+        self.merged_batches = Table(spark, f"{out}/merged_batches")
         self.appended_files = Table(spark, f"{out}/appended_files")
         self.skipped_files = Table(spark, f"{out}/skipped_files")
 
@@ -42,7 +44,7 @@ class Lakehouse:
 
     def load_validated_or_raw(self, validated_path: str, export_files: DataFrame) -> None:
         """`load` what ingestion validated or, only if it has left nothing, the raw files by column position."""
-        if storage.exists(self.spark, validated_path):
+        if any(storage.exists(self.spark, path) for path in (validated_path, csv_files.history_of(validated_path))):
             self.load(read_validated(self.spark, validated_path))
             return
         run_together(
@@ -69,26 +71,47 @@ class Lakehouse:
 
     def merge(self, changes: DataFrame, tag: str | None = None) -> None:
         """Merge change requests into silver. They are given dates, but are neither validated nor tidied."""
-        EVENT_MERGE.changes_into(self.silver, silver.with_dates(changes), tag)
+        merged = EVENT_MERGE.apply(self.silver.read().select(*SILVER_COLUMNS), silver.with_dates(changes))
+        self.silver.overwrite(merged, tag)
+
+    def merge_batches(self, changes: DataFrame, tag: str) -> DataFrame:
+        """Merge the change requests batch by batch, refusing ambiguous batches whole. Returns the stored outcomes.
+
+        Silver takes all accepted batches in one write, and notes on each row which change and batch it comes from.
+        Until the next load, repeating a `tag` changes nothing.
+        """
+        tag = f"{self.bronze.generation()}.{tag}"
+        if not self.silver.has(tag):
+            merged = merge_batches(self.silver.read(), silver.with_dates(changes))
+            self.merged_batches.overwrite(merged.outcomes)
+            self.silver.overwrite(merged.rows, tag)
+        return self.merged_batches.read()
 
     def append_files(self, files: DataFrame, tag: str | None = None) -> DataFrame:
         """Append export files to bronze, refusing whole any file with a column that stored bronze lacks.
 
         Stores and returns, per ``file_id``: ``accepted``, the ``unknown_names`` in its header and ``rows_appended``.
+        With a `tag`, a call that was stopped adds nothing twice when repeated. After one that ended, the same files are
+        resent files, and are appended again.
         """
         headers = {name: ARABIC_HEADERS[name] for name in self.bronze.read().columns if name in ARABIC_HEADERS}
         unknown = F.filter(csv_text.header("content"), lambda name: ~name.isin(*headers, *headers.values()))
         judged = files.withColumn("unknown_names", unknown).withColumn("accepted", F.size("unknown_names") == 0)
-        self.bronze.append(csv_files.records_by_name(judged.where("accepted"), headers).select(*headers), tag)
-        appended = F.greatest(F.when(F.col("accepted"), F.size(csv_text.records("content")) - 1), F.lit(0))
-        self.appended_files.overwrite(
-            judged.select("file_id", "accepted", "unknown_names", appended.cast("long").alias("rows_appended"))
-        )
+        tag = tag and f"{self.bronze.generation()}.{self.appended_files.generation()}.{tag}"
+        with cached(csv_files.records_by_name(judged.where("accepted"), headers)) as records:
+            self.bronze.append(records.select(*headers), tag)
+            appended = records.groupBy("file_id").agg(F.count("*").alias("rows_appended"))
+            outcomes = judged.select("file_id", "accepted", "unknown_names").join(appended, "file_id", "left")
+            self.appended_files.overwrite(outcomes.fillna(0, ["rows_appended"]))
         return self.appended_files.read()
 
+    def open_tables(self) -> dict[str, Table]:
+        """The tables that are meant for readers outside the lakehouse."""
+        return {"silver": self.silver, **self.gold.tables}
+
     def report(self) -> dict:
         """Each table's row count, and five rows of silver."""
-        tables = {"bronze": self.bronze, "silver": self.silver, **self.gold.tables}
+        tables = {"bronze": self.bronze, **self.open_tables()}
         sample = preview(
             self.silver.read().select(KEY, "entity", "city", "start_date", "duration_days"), [F.asc_nulls_last(KEY)]
         )

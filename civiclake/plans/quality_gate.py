@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from civiclake.operators import quality
 from civiclake.operators.profile import count_copies, profile
 from civiclake.operators.quality import CHECKS, EVENT_QUALITY, QualityRules
+from civiclake.operators.release import triage
 from civiclake.operators.skew import join_lookup
 from civiclake.runtime import materialize, run_together, small_frame
 from civiclake.schema import EVENT_SCHEMA, FIELDS
@@ -55,6 +56,7 @@ class QualityGate:
         self.rules = rules
         self.production = Table(spark, f"{out}/production")
         self.quarantine_path = f"{out}/quarantine"
+        self.releases = Table(spark, f"{out}/releases")
         self.run_log = run_log or RunLog(spark, f"{out}/run_log")
 
     def run(self, records: DataFrame) -> Verdict:
@@ -88,8 +90,15 @@ class QualityGate:
         return self.production.read() if verdict.passed else read_csv(self.spark, self.quarantine_path, EVENT_SCHEMA)
 
     def run_each(self, records: DataFrame, by: str = "delivery_id") -> DataFrame:
-        """Gate every delivery as if it were the whole export, replacing both outputs. Returns each one's measures."""
-        rows = materialize(quality.distinct_rows(records, [by]))
+        """Gate every delivery as if it were the whole export, replacing both outputs. Returns each one's measures.
+
+        If the records have a ``row_no``, each stored row keeps the lowest of its copies in its delivery.
+        """
+        if "row_no" in records.columns:
+            rows = records.groupBy(by, *FIELDS).agg(F.min("row_no").alias("row_no"))
+        else:
+            rows = quality.distinct_rows(records, [by])
+        rows = materialize(rows)
         measures = materialize(quality.measure(rows, [by], self.rules))
 
         def rows_where(condition: str) -> DataFrame:
@@ -106,6 +115,20 @@ class QualityGate:
             by, F.col("rows_checked").alias("distinct_rows"), *CHECKS, "failed_expectations", destination
         )
 
+    def release(self, by: str = "delivery_id") -> DataFrame:
+        """After `run_each`, move the sound rows from quarantine to production, and leave the others with a reason.
+
+        Returns all those rows with their verdicts. These are stored first and both outputs follow from them, so a stop
+        or a rerun loses no row and publishes none twice.
+        """
+        tag, layout = f"release.{self.production.generation()}", self.production.read().schema
+        if not self.releases.has(tag):
+            self.releases.overwrite(triage(read_csv(self.spark, self.quarantine_path, layout), by, self.rules), tag)
+        verdicts = self.releases.read()
+        self.production.append(verdicts.where("released").select(layout.names), tag)
+        write_csv(verdicts.where("NOT released").select(*layout.names, "held_for"), self.quarantine_path)
+        return verdicts
+
     def record_runs(self, verdicts: DataFrame, *by: str) -> DataFrame:
         """Log one run for each row of `verdicts`, which the columns `by` tell apart. Returns them with ``run_id``."""
         runs = verdicts.withColumn("run_id", run_uuid(F.lit(self.run_id), *map(F.col, by)))

@@ -43,7 +43,8 @@ class SearchJob:
     def report(self) -> dict[str, int]:
         """The numbers of chunks and of questions, and of questions whose retrieval looks weak."""
         questions, weak = self.metrics.read().agg(F.count("*"), F.count_if(~F.col("good"))).first()
-        report = {"chunks": self.index.vectors.read().count(), "questions": questions, "weak_questions": weak}
+        chunks = self.index.snapshot().read("chunks").count()
+        report = {"chunks": chunks, "questions": questions, "weak_questions": weak}
         logger.info(
             "answered %(questions)d questions from %(chunks)d chunks, %(weak_questions)d of them weakly", report
         )

@@ -19,8 +19,9 @@ def _records(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFr
 def ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the export files and two canaries through the topic and validation; one row per message with its verdict."""
     records = csv_files.records_by_name(read_table(spark, data_dir, "export_files", spread=True))
+    first_files = csv_files.first_files(read_table(spark, data_dir, "export_files"), len(messages.CANARY_FAULTS))
     job = IngestJob(spark, scratch_dir(spark, "ingest"))
-    job.run(records, csv_files.RECORD_ORDER)
+    job.run(records, csv_files.RECORD_ORDER, leading=csv_files.records_by_name(first_files))
     return job.verdicts()
 
 

@@ -7,6 +7,8 @@ from civiclake.operators import gold, silver
 from civiclake.operators.merge import EVENT_MERGE
 from civiclake.operators.reconciliation import reconcile
 from civiclake.plans.lakehouse import Lakehouse
+from civiclake.plans.publish import OpenTables
+from civiclake.plans.quality_gate import QualityGate
 from civiclake.queries.ingestion import validate_records
 from civiclake.runtime import materialize, scratch_dir
 from civiclake.schema import FIELDS, KEY, SILVER_COLUMNS, UPDATABLE_FIELDS
@@ -65,6 +67,29 @@ def merge_batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return EVENT_MERGE.check_batches(silver_rows(spark, data_dir), _changes(spark, data_dir))
 
 
+def merge_batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored silver after each batch of change requests was merged or refused in turn, with each row's provenance."""
+    lakehouse = _with_silver(spark, data_dir)
+    lakehouse.merge_batches(_changes(spark, data_dir), tag="event_updates")
+    return lakehouse.silver.read()
+
+
+def publish_open_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish production, silver and gold as plain Parquet, before and after the merge, and return the catalogue."""
+    lakehouse, out = _with_silver(spark, data_dir), scratch_dir(spark, "publish")
+    gate, destination = QualityGate(spark, f"{out}/quality"), OpenTables(spark, f"{out}/open")
+
+    def publish(**more: DataFrame) -> None:
+        lakehouse.gold.rebuild(lakehouse.silver.read())
+        destination.publish({name: table.read() for name, table in lakehouse.open_tables().items()} | more)
+
+    passed = gate.run(read_table(spark, data_dir, "reviewed_records")).passed
+    publish(**{"production": gate.production.read()} if passed else {})
+    lakehouse.merge(_changes(spark, data_dir))
+    publish()
+    return destination.catalogue.read()
+
+
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each change request does to silver, and the venue and city that it replaces."""
     return EVENT_MERGE.change_feed(silver_rows(spark, data_dir), _changes(spark, data_dir))

@@ -1,7 +1,5 @@
 """Queries that learn models, or run pretrained ones."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,13 +10,10 @@ from civiclake.runtime import scratch_dir
 from civiclake.schema import KEY
 from civiclake.search import onnx_models
 from civiclake.search.documents import first_records
-from civiclake.search.embedding import VECTOR_FILE_OPTIONS, HashedWords
-from civiclake.search.rerank import WordShare
+from civiclake.search.embedding import VECTOR_FILE_OPTIONS
 from civiclake.sources.inputs import read_table
 from civiclake.sources.tables import Table
 
-logger = logging.getLogger(__name__)
-
 # Session settings that name the folders of pretrained models; see `onnx_models`.
 SENTENCE_MODEL_SETTING = "spark.civiclake.sentenceModel"
 PAIR_MODEL_SETTING = "spark.civiclake.pairModel"
@@ -33,12 +28,20 @@ def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a pair model learned from the judgments, and return every judged pair with a held-out score."""
-    pairs = judged_pairs(spark, data_dir, render_documents(spark, data_dir))
-    model, scored = reranker.train(pairs, word_vectors(spark, data_dir))
-    model.save(Table(spark, scratch_dir(spark, "reranker")))
+    scored = _train_reranker_into(Table(spark, scratch_dir(spark, "reranker")), data_dir)
     return scored.select(F.col("question_id").alias("log_id"), KEY, "label", "score")
 
 
+def rerank_with_learned_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each question's six fused candidates, ranked by the learned pair model as loaded from storage. Three are kept."""
+    stored = Table(spark, scratch_dir(spark, "reranker"))
+    _train_reranker_into(stored, data_dir)
+    searcher = event_searcher(spark, data_dir)
+    model = reranker.LearnedPairModel.load(stored, searcher.embedder)
+    ranked = searcher.answer(read_table(spark, data_dir, "questions"), model, candidates=6, k=6)
+    return ranked.select("question_id", "fused_rank", "chunk_id", "score", "rank", (F.col("rank") <= 3).alias("kept"))
+
+
 def predict_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A type suggested from each request's title, to fill in missing types and to spot wrong ones."""
     return event_type.suggest_types(first_records(read_table(spark, data_dir, "event_records")))
@@ -47,33 +50,37 @@ def predict_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def embed_with_pretrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored embeddings of all chunks and questions by the sentence model that `SENTENCE_MODEL_SETTING` names.
 
-    No weights ship with this package. Without the setting, 384 hashed word counts stand in, and ``model`` says so.
+    No weights ship with this package. Without the setting, this is an error.
     """
     folder = _model_folder(spark, SENTENCE_MODEL_SETTING)
-    embedder = onnx_models.sentence_model(folder) if folder else HashedWords(384)
+    embedder = onnx_models.sentence_model(folder)
     chunks = chunk_documents(spark, data_dir).select(F.lit("chunk"), "row_no", "pos", "text")
     questions = read_table(spark, data_dir, "questions").select(F.lit("question"), "question_id", F.lit(0), "question")
     texts = chunks.union(questions).toDF("kind", "id", "pos", "text")
     vectors = Table(spark, scratch_dir(spark, "vectors"), options=VECTOR_FILE_OPTIONS)
-    vectors.overwrite(embedder.embed(texts.withColumn("model", F.lit(folder or "stand-in: hashed words")), "text"))
+    vectors.overwrite(embedder.embed(texts.withColumn("model", F.lit(folder)), "text"))
     return vectors.read().drop("text")
 
 
 def rerank_with_pretrained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's six fused candidates cut to three by the pair model that `PAIR_MODEL_SETTING` names.
 
-    No weights ship with this package. Without the setting, the word share stands in, and ``model`` says so.
+    No weights ship with this package. Without the setting, this is an error.
     """
     folder = _model_folder(spark, PAIR_MODEL_SETTING)
-    pair_model = onnx_models.pair_model(folder) if folder else WordShare()
+    pair_model = onnx_models.pair_model(folder)
     hits = event_searcher(spark, data_dir).answer(read_table(spark, data_dir, "questions"), pair_model)
-    return hits.select(
-        "question_id", "rank", "chunk_id", "score", F.lit(folder or "stand-in: word share").alias("model")
-    )
+    return hits.select("question_id", "rank", "chunk_id", "score", F.lit(folder).alias("model"))
+
+
+def _train_reranker_into(table: Table, data_dir: str) -> DataFrame:
+    pairs = judged_pairs(table.spark, data_dir, render_documents(table.spark, data_dir))
+    model, scored = reranker.train(pairs, word_vectors(table.spark, data_dir))
+    model.save(table)
+    return scored
 
 
-def _model_folder(spark: SparkSession, setting: str) -> str | None:
-    folder = spark.conf.get(setting, None)
-    if not folder:
-        logger.warning("%s is not set, so a lexical model stands in for the pretrained one", setting)
-    return folder
+def _model_folder(spark: SparkSession, setting: str) -> str:
+    if folder := spark.conf.get(setting, None):
+        return folder
+    raise ValueError(f"set {setting} to a folder with model.onnx and tokenizer.json")

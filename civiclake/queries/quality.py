@@ -35,6 +35,13 @@ def gate_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return QualityGate(spark, scratch_dir(spark, "gate")).run_each(_records(spark, data_dir))
 
 
+def release_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate the deliveries, then release the sound rows of the failed ones; every quarantined row with its verdict."""
+    gate = QualityGate(spark, scratch_dir(spark, "gate"))
+    gate.run_each(_records(spark, data_dir))
+    return gate.release()
+
+
 def profile_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export's size, nulls per field, repeated rows and repeated ids."""
     return profile.profile(profile.count_copies(_records(spark, data_dir)))

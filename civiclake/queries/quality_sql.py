@@ -1,6 +1,6 @@
 """DuckDB SQL for the quality and run log queries."""
 
-from civiclake.queries.ingestion_sql import EMPTY_AS_NULL, NINE, day, is_id
+from civiclake.queries.ingestion_sql import EMPTY_AS_NULL, NINE, day, is_id, judged
 from civiclake.schema import FIELDS
 
 SIX = "completeness, accuracy, consistency, timeliness, uniqueness, validity"
@@ -58,6 +58,31 @@ DELIVERY_VERDICTS = f"""
 SELECT part AS delivery_id, {_MEASURES} FROM ({_flagged("event_records", "delivery_id")}) GROUP BY part
 """
 
+
+def delivered_to(destination: str) -> str:
+    return f"""
+        SELECT min(row_no) AS row_no, delivery_id, {NINE} FROM event_records
+        WHERE delivery_id IN (SELECT delivery_id FROM ({DELIVERY_VERDICTS}) WHERE destination = '{destination}')
+        GROUP BY ALL"""
+
+
+RELEASE_VERDICTS = f"""
+WITH quarantined AS (SELECT row_no, delivery_id, {EMPTY_AS_NULL} FROM ({delivered_to("quarantine")})),
+alone AS (
+    SELECT *, CASE WHEN NOT accepted THEN 'schema'
+                   WHEN ({day("end_date")}) - ({day("start_date")}) NOT BETWEEN 0 AND 90 THEN 'accuracy'
+                   WHEN year({day("start_date")}) NOT IN (2026, 2027) THEN 'timeliness' END AS fault
+    FROM ({judged("quarantined")})
+),
+verdicts AS (
+    SELECT *, CASE WHEN fault IS NOT NULL THEN fault WHEN count(DISTINCT city) OVER request > 1 THEN 'consistency'
+                   WHEN row_no > min(row_no) OVER request THEN 'uniqueness' END AS held_for
+    FROM alone WINDOW request AS (PARTITION BY delivery_id, request_id, fault)
+)
+SELECT row_no, delivery_id, {NINE}, true AS released, held_for FROM verdicts WHERE held_for IS NULL
+UNION ALL SELECT quarantined.*, false, held_for FROM quarantined JOIN verdicts USING (row_no) WHERE held_for IS NOT NULL
+"""
+
 VIOLATION_ROWS = f"""
 SELECT row_no, check_name, request_id
 FROM (

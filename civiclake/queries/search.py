@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.functions.text import HYPHENATED_WORD, snippet
+from civiclake.operators.skew import fetch
+from civiclake.plans.quality_gate import QualityGate
 from civiclake.plans.search import SearchJob
+from civiclake.queries.lakehouse import silver_rows
 from civiclake.runtime import materialize, run_together, scratch_dir
 from civiclake.schema import KEY
 from civiclake.search import answers, documents, evaluation
@@ -13,8 +16,9 @@ from civiclake.search.arrays import packed
 from civiclake.search.cells import fit_cells
 from civiclake.search.documents import CHUNK_KEY
 from civiclake.search.embedding import VECTOR_FILE_OPTIONS, WordVectors
+from civiclake.search.fields import answer_by_fields
 from civiclake.search.index import Searcher, SearchIndex
-from civiclake.search.keyword import keyword_searcher
+from civiclake.search.keyword import indexed_searcher, keyword_searcher
 from civiclake.search.lookup import answer_by_id
 from civiclake.search.rerank import WordShare, rerank
 from civiclake.search.vector import nearest_chunks
@@ -55,6 +59,16 @@ def search_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.hits.read().select(*_HIT, snippet("text").alias("snippet"))
 
 
+def search_published_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate the deliveries, search what reached production, and say which delivery and row each hit comes from."""
+    out = scratch_dir(spark, "search")
+    gate, job = QualityGate(spark, f"{out}/quality"), SearchJob(spark, f"{out}/search", word_vectors(spark, data_dir))
+    gate.run_each(_records(spark, data_dir))
+    job.run(gate.production.read(), _questions(spark, data_dir))
+    sourced = fetch(job.hits.read(), gate.production.read().select("row_no", "delivery_id"), ["row_no"])
+    return sourced.select(*_HIT, "text", "delivery_id", "row_no")
+
+
 def render_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's first record as an Arabic document."""
     return documents.event_documents(_records(spark, data_dir))
@@ -100,7 +114,7 @@ def search_long_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six best passages of the ``documents`` table for each text of the ``benchmark`` table, by keyword."""
     corpus = read_table(spark, data_dir, "documents", spread=True).select(F.col("doc_id").alias("row_no"), "text")
     asked = read_table(spark, data_dir, "benchmark").select("item_id", "text").toDF("question_id", "question")
-    hits = keyword_searcher(documents.chunk(corpus)).search(asked)
+    hits = indexed_searcher(documents.chunk(corpus)).search(asked)
     return hits.select(F.col("question_id").alias("item_id"), "rank", F.col("row_no").alias("doc_id"), "pos", "score")
 
 
@@ -152,11 +166,17 @@ def answer_id_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("question_id", "log_id")
 
 
+def answer_field_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For logged questions that name an organiser, type or city: how many events match, and from when to when."""
+    answered = answer_by_fields(_logged(spark, data_dir), silver_rows(spark, data_dir))
+    return answered.withColumnRenamed("question_id", "log_id")
+
+
 def search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index the events, apply the change requests to the index, and return the chunks that differ."""
     index = SearchIndex(spark, scratch_dir(spark, "index"), word_vectors(spark, data_dir))
     index.rebuild(_records(spark, data_dir))
-    return index.refresh(read_table(spark, data_dir, "event_updates"))
+    return index.refresh(read_table(spark, data_dir, "event_updates"), tag="event_updates")
 
 
 def ann_search(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """DuckDB SQL for the search queries. It ranks every chunk for every question, and so suits small tables only."""
 
 from civiclake.queries.ingestion_sql import NINE, SPACE, strip
-from civiclake.queries.lakehouse_sql import LAST_CHANGES
+from civiclake.queries.lakehouse_sql import LAST_CHANGES, SILVER
+from civiclake.queries.quality_sql import delivered_to
 
 SPACED = f"[^{SPACE}]+"
 WORD = r"[\pL\p{Nd}]+"
@@ -157,6 +158,13 @@ SELECT question_id, rank, chunk_id, score, vector_rank, bm25_rank FROM fused JOI
 
 FINAL_HITS = f"{_SEARCHING} SELECT question_id, rank, chunk_id, score, left(text, 100) AS snippet FROM hits"
 
+_PUBLISHED = f"({delivered_to('production')})"
+
+PUBLISHED_HITS = f"""
+{searching(chunks(documents(_PUBLISHED)))}
+SELECT question_id, rank, chunk_id, score, text, delivery_id, row_no FROM hits JOIN event_records USING (row_no)
+"""
+
 PROMPTS = f"""
 {_SEARCHING}
 SELECT question_id,
@@ -234,6 +242,27 @@ WITH mentions AS (
 SELECT log_id, request_id, text IS NOT NULL AS found, text FROM mentions LEFT JOIN ({DOCUMENTS}) USING (request_id)
 """
 
+_NAMED = ("entity", "event_type", "city")
+_NAMES = ", ".join(f"nullif(array_to_string({tokens(field, WORD)}, ' '), '') AS {field}" for field in _NAMED)
+_LONGEST_MENTIONS = ", ".join(
+    f"first(name ORDER BY len(string_split(name, ' ')) DESC, place) FILTER (field = '{field}') AS {field}"
+    for field in _NAMED
+)
+
+FIELD_ANSWERS = f"""
+WITH named AS (SELECT {_NAMES}, start_date, end_date FROM ({SILVER})),
+names AS (SELECT DISTINCT field, name FROM named UNPIVOT (name FOR field IN ({", ".join(_NAMED)}))),
+said AS (SELECT DISTINCT log_id, ' ' || array_to_string({tokens("question", WORD)}, ' ') || ' ' AS line FROM question_log),
+asked AS (
+    SELECT log_id, {_LONGEST_MENTIONS}
+    FROM (SELECT *, strpos(line, ' ' || name || ' ') AS place FROM said, names) WHERE place > 0 GROUP BY log_id
+)
+SELECT asked.*, count(start_date) AS event_count, min(start_date) AS first_start, max(end_date) AS last_end
+FROM asked LEFT JOIN named
+  ON {" AND ".join(f"(asked.{field} IS NULL OR asked.{field} = named.{field})" for field in _NAMED)}
+GROUP BY ALL
+"""
+
 _UPDATED_RECORDS = f"""(
     SELECT r.* REPLACE (
         if(l.update_no IS NULL, r.venue, l.venue) AS venue, if(l.update_no IS NULL, r.city, l.city) AS city

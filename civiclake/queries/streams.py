@@ -78,10 +78,9 @@ def stream_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks indexed from the topic, with their length from the keyword index and their embedding."""
     job = IndexStream(spark, scratch_dir(spark, "stream"), word_vectors(spark, data_dir))
     job.run(_topic(spark, data_dir))
-    lengths = job.index.keywords.chunks.read().select(*CHUNK_KEY, F.col("length").alias("token_count"))
-    return (
-        job.index.vectors.read().join(lengths, list(CHUNK_KEY)).select(KEY, "pos", "text", "token_count", "embedding")
-    )
+    index = job.index.snapshot()
+    indexed = index.read("chunks").join(index.read("vectors"), list(CHUNK_KEY))
+    return indexed.select(KEY, "pos", "text", F.col("length").alias("token_count"), "embedding")
 
 
 def stream_answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,93 +8,117 @@ from pyspark.sql import functions as F
 from civiclake.functions.text import SPACED_TOKEN
 from civiclake.functions.vectors import cosine
 from civiclake.operators.merge import EVENT_MERGE
-from civiclake.operators.skew import join_lookup
+from civiclake.operators.skew import fetch
 from civiclake.runtime import materialize, run_together
 from civiclake.schema import FIELDS, KEY
+from civiclake.search import keyword
 from civiclake.search.documents import CHUNK_KEY, event_documents, first_records, labelled_chunks, render
 from civiclake.search.embedding import VECTOR_FILE_OPTIONS, Embedder
 from civiclake.search.fusion import fuse
-from civiclake.search.keyword import KeywordIndex, KeywordSearcher, keyword_searcher
+from civiclake.search.keyword import KeywordSearcher, keyword_searcher
 from civiclake.search.rerank import PairModel, WordShare, rerank
+from civiclake.search.segments import ADDING, FULL, REPLACING, Segment, Segments, Snapshot
 from civiclake.search.vector import nearest_chunks
-from civiclake.sources.tables import Table
+
+_VECTOR = (*CHUNK_KEY, "chunk_id", "embedding")
 
 
 class SearchIndex:
-    """The indexed ``records``, their chunks' ``vectors`` (with the text) and the ``keywords``, under one folder.
+    """The indexed ``records``, their ``chunks`` with text and term counts, the ``vectors``, and the keyword tables.
 
-    Open an index with the embedder and token pattern that it was built with.
+    Every change is one segment, so a reader sees all of it or none, and a change that was stopped can simply be made
+    again. One with a `tag` that the index already has is skipped. Open an index with the embedder and token pattern
+    that it was built with.
     """
 
     def __init__(self, spark: SparkSession, path: str, embedder: Embedder, token_pattern: str = SPACED_TOKEN):
         self.spark = spark
         self.embedder = embedder
-        self.records = Table(spark, f"{path}/records", key=[KEY])
-        self.vectors = Table(spark, f"{path}/vectors", key=[KEY], options=VECTOR_FILE_OPTIONS)
-        self.keywords = KeywordIndex(spark, f"{path}/keywords", token_pattern)
+        self.token_pattern = token_pattern
+        self._segments = Segments(spark, path)
+
+    def snapshot(self) -> Snapshot:
+        return self._segments.snapshot()
 
     def rebuild(self, records: DataFrame) -> None:
         """Replace the index by one with a document for each request in `records`."""
-        self.records.overwrite(first_records(records))
-        chunks = labelled_chunks(render(self.records.read()))
-        run_together(
-            self.spark,
-            lambda: self.vectors.overwrite(self.embedder.embed(chunks, "text")),
-            lambda: self.keywords.rebuild(chunks),
-        )
+        with self._segments.new(FULL) as segment:
+            self._index_all(segment, first_records(records))
 
     def add(self, records: DataFrame, tag: str | None = None) -> None:
         """Index one record each of requests that are known to be new. The stored index isn't read."""
-        chunks = labelled_chunks(render(records))
-        run_together(
-            self.spark,
-            lambda: self.vectors.append(self.embedder.embed(chunks, "text"), tag),
-            lambda: self.keywords.put(chunks, tag, replace=False),
-            lambda: self.records.append(records.select("row_no", *FIELDS), tag),
-        )
+        if not self._segments.tagged(tag):
+            with self._segments.new(ADDING, tag) as segment:
+                self._index_all(segment, records)
 
     def replace(self, records: DataFrame, tag: str | None = None) -> DataFrame:
         """Index one record each of requests that may be indexed already, embedding only chunks with new text.
 
         Returns the differences: ``request_id``, ``pos``, ``change`` (added, changed or removed) and the new ``text``.
         """
-        chunks = labelled_chunks(render(records))
-        stored = self.vectors.read().select(KEY, "pos", F.col("text").alias("was"), "embedding")
-        old = EVENT_MERGE.lookup(stored, records)
-        text, was = F.col("text"), F.col("was")
-        change = F.when(was.isNull(), "added").when(text.isNull(), "removed").when(text != was, "changed")
-        compared = materialize(
-            chunks.join(old, [KEY, "pos"], "full")
-            .withColumns({"change": change, "embedding": F.when(text == was, F.col("embedding"))})
-            .drop("was")
-        )
-        kept = compared.where(F.col("change").isNull()).drop("change")
-        fresh = compared.where(F.col("change").isin("added", "changed")).select(chunks.columns)
-        run_together(
-            self.spark,
-            lambda: self.vectors.upsert(self.embedder.embed(fresh, "text").unionByName(kept), tag),
-            lambda: self.keywords.put(chunks, tag, replace=True),
-        )
-        self.records.upsert(records.select("row_no", *FIELDS), tag)
-        return compared.where(F.col("change").isNotNull()).select(KEY, "pos", "change", "text")
+        if done := self._segments.tagged(tag):
+            return done.read("differences")
+        before = self.snapshot()
+        with self._segments.new(REPLACING, tag) as segment:
+            chunks = self._store_chunks(segment, records)
+            old = materialize(EVENT_MERGE.lookup(before.read("chunks"), records))
+            earlier = old.select(KEY, "pos", F.col("row_no").alias("old_row_no"), F.col("text").alias("was"))
+            text, was = F.col("text"), F.col("was")
+            change = F.when(was.isNull(), "added").when(text.isNull(), "removed").when(text != was, "changed")
+            compared = chunks.drop("length", "counts").join(earlier, [KEY, "pos"], "full").withColumn("change", change)
+            compared = materialize(compared.drop("was"))
+
+            old_vectors = before.read("vectors").select(F.col("row_no").alias("old_row_no"), "pos", "embedding")
+            kept = compared.where(F.col("change").isNull()).join(old_vectors, ["old_row_no", "pos"]).select(*_VECTOR)
+            fresh = self.embedder.embed(compared.where(F.col("change").isin("added", "changed")), "text")
+            self._store_search_tables(segment, chunks, fresh.select(*_VECTOR).union(kept), old)
+            segment.write("replaced", old.select("row_no").distinct())
+            differences = compared.where(F.col("change").isNotNull()).select(KEY, "pos", "change", "text")
+            return segment.write("differences", differences)
 
     def refresh(self, changes: DataFrame, tag: str | None = None) -> DataFrame:
         """Apply change requests to the indexed records as they apply to silver, and `replace` those they touch.
 
-        New requests follow the old ones in corpus order. Changes without a request id are ignored.
+        New requests follow the old ones in corpus order. Changes without a request id are ignored. A `tag` holds until
+        the index is rebuilt.
         """
-        records = self.records.read()
+        snapshot = self.snapshot()
+        records = snapshot.read("records")
         last_row_no = records.agg(F.max("row_no")).first()[0] or 0
         first_change = changes.agg(F.min(EVENT_MERGE.order)).first()[0] or 0
         row_no = F.col(EVENT_MERGE.order) - first_change + last_row_no + 1
         source = materialize(EVENT_MERGE.net(changes.where(F.col(KEY).isNotNull())).withColumn("row_no", row_no))
-        return self.replace(materialize(EVENT_MERGE.written_rows(records, source)), tag)
+        touched = materialize(EVENT_MERGE.written_rows(records, source))
+        return self.replace(touched, tag and f"{snapshot.segments[0].number}.{tag}")
 
     def compact(self) -> None:
-        run_together(self.spark, self.records.compact, self.vectors.compact, self.keywords.compact)
+        """Rewrite the index as one segment, without embedding anything again."""
+        before = self.snapshot()
+        with self._segments.new(FULL) as segment:
+            chunks = self._store_chunks(segment, before.read("records"))
+            self._store_search_tables(segment, chunks, before.read("vectors"))
 
     def searcher(self) -> "Searcher":
-        return Searcher(self.vectors.read(), self.keywords.searcher(), self.embedder)
+        snapshot = self.snapshot()
+        return Searcher(snapshot.read("vectors"), KeywordSearcher.open(snapshot, self.token_pattern), self.embedder)
+
+    def _index_all(self, segment: Segment, records: DataFrame) -> None:
+        chunks = self._store_chunks(segment, records)
+        self._store_search_tables(segment, chunks, self.embedder.embed(chunks, "text"))
+
+    def _store_chunks(self, segment: Segment, records: DataFrame) -> DataFrame:
+        """Each file is in the order of ``row_no``, so that fetching a few chunks skips most of its pages."""
+        stored = segment.write("records", records.select("row_no", *FIELDS).sortWithinPartitions("row_no"))
+        return segment.write("chunks", keyword.with_counts(labelled_chunks(render(stored)), self.token_pattern))
+
+    def _store_search_tables(
+        self, segment: Segment, chunks: DataFrame, vectors: DataFrame, removed: DataFrame | None = None
+    ) -> None:
+        run_together(
+            self.spark,
+            lambda: segment.write("vectors", vectors.select(*_VECTOR), VECTOR_FILE_OPTIONS),
+            lambda: keyword.write_tables(segment, chunks, removed),
+        )
 
 
 @dataclass(frozen=True, eq=False)
@@ -108,15 +132,14 @@ class Searcher:
     @classmethod
     def for_one_use(cls, records: DataFrame, embedder: Embedder) -> "Searcher":
         """Search `records` without keeping an index. Chunks are embedded as they are searched and never stored."""
-        chunks = materialize(labelled_chunks(event_documents(records)))
-        return cls(embedder.embed(chunks, "text"), keyword_searcher(chunks), embedder)
+        keywords = keyword_searcher(labelled_chunks(event_documents(records)), keep_text=True)
+        return cls(embedder.embed(keywords.chunks, "text"), keywords, embedder)
 
     def hybrid(self, questions: DataFrame, k: int = 6) -> DataFrame:
         """Each question's `k` best chunks by meaning and by keyword, fused into `k`."""
-        vectors = self.vectors.select(*CHUNK_KEY, "chunk_id", "embedding")
         by_meaning, by_keyword = run_together(
             questions.sparkSession,
-            lambda: nearest_chunks(self.embedder.embed(questions, "question"), vectors, k),
+            lambda: nearest_chunks(self.embedder.embed(questions, "question"), self.vectors.select(*_VECTOR), k),
             lambda: self.keywords.search(questions, k),
         )
         return fuse({"vector_rank": by_meaning, "bm25_rank": by_keyword}, k)
@@ -128,7 +151,7 @@ class Searcher:
         fused = self.hybrid(questions, candidates).select("question_id", *CHUNK_KEY, F.col("rank").alias("fused_rank"))
         asked = self.embedder.embed(questions.select("question_id", "question"), "question")
         # Embedding the few candidates again is cheaper than a second pass over all vectors.
-        texts = join_lookup(materialize(fused), self.vectors.drop("embedding"), CHUNK_KEY)
+        texts = fetch(materialize(fused), self.keywords.chunks.select(*CHUNK_KEY, "chunk_id", "text"), CHUNK_KEY)
         pairs = (
             self.embedder.embed(texts, "text")
             .join(asked.withColumnRenamed("embedding", "meaning"), "question_id")
@@ -136,4 +159,4 @@ class Searcher:
             .drop("meaning", "embedding")
         )
         hits = rerank(pairs, pair_model, ["fused_rank"], k)
-        return hits.select("question_id", "rank", *CHUNK_KEY, "chunk_id", "score", "similarity", "text")
+        return hits.select("question_id", "rank", *CHUNK_KEY, "chunk_id", "score", "similarity", "fused_rank", "text")

@@ -1,7 +1,11 @@
-"""Keyword search with Okapi BM25 (Robertson and Zaragoza, 2009).
+"""Exact keyword search with Okapi BM25 (Robertson and Zaragoza, 2009).
 
-Term counts are stored with their chunk rather than under their term. Template words occur in most chunks, so a
-shuffle by term would be badly skewed; this way neither indexing nor searching shuffles the counts at all.
+A question's rare terms are looked up in the postings, and its common ones added only for the chunks found that way.
+That settles it if no other chunk could catch up on the common terms alone (MaxScore; Turtle and Flood, 1995). The
+remaining questions share one pass over the chunks' term counts.
+
+Each task sorts the postings of its own chunks by term. So indexing shuffles no postings, however common a word, and a
+filter on terms skips the other pages of every file.
 """
 
 from collections.abc import Callable
@@ -11,15 +15,23 @@ from functools import cached_property, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civiclake.functions.text import SPACED_TOKEN, token_counts, tokens
-from civiclake.operators.skew import join_lookup
-from civiclake.runtime import materialize, run_together, scratch_dir
+from civiclake.operators.ranking import top_per_group
+from civiclake.operators.skew import fetch, join_lookup
+from civiclake.runtime import materialize, run_together, scratch_dir, small_frame
 from civiclake.schema import KEY
+from civiclake.search.documents import CHUNK_KEY
 from civiclake.search.scan import best_chunks
-from civiclake.sources.tables import Table
+from civiclake.search.segments import FULL, Segment, Segments, Snapshot
+
+# A term is rare if at most this share of the chunks hold it, or at most this many.
+RARE_SHARE, RARE_CHUNKS = 1e-4, 100
+
+_DECIMALS = 9
+_TOTALS = "chunks bigint, tokens bigint, mean_idf double"
 
 
 @dataclass(frozen=True)
@@ -35,95 +47,68 @@ class Bm25:
         return tf * (self.k1 + 1) / (tf + self.k1 * (1 - self.b + self.b * length / mean_length))
 
 
-class KeywordIndex:
-    """Three stored tables: ``chunks`` (length and term counts), ``terms`` (corpus counts) and ``totals``.
+def with_counts(chunks: DataFrame, token_pattern: str) -> DataFrame:
+    """Add each chunk's ``length`` in tokens and its term ``counts``."""
+    tokenised = chunks.withColumn("tokens", tokens("text", token_pattern))
+    return tokenised.withColumns({"length": F.size("tokens"), "counts": token_counts(F.col("tokens"))}).drop("tokens")
 
-    Changes append signed counts to the latter two, so their cost doesn't grow with the vocabulary.
+
+def write_tables(segment: Segment, chunks: DataFrame, removed: DataFrame | None = None) -> None:
+    """Store ``postings``, ``terms`` and ``totals`` for counted chunks.
+
+    The counts of `removed` chunks are stored as negative, so the cost of a change doesn't grow with the vocabulary.
     """
+    signed = chunks.withColumn("sign", F.lit(1))
+    if removed is not None:
+        signed = signed.unionByName(removed.withColumn("sign", F.lit(-1)))
+    postings = chunks.select(F.inline("counts"), *CHUNK_KEY)
 
-    def __init__(self, spark: SparkSession, path: str, token_pattern: str = SPACED_TOKEN):
-        self.spark = spark
-        self.token_pattern = token_pattern
-        self.chunks = Table(spark, f"{path}/chunks", key=[KEY])
-        self._terms = Table(spark, f"{path}/terms")
-        self._totals = Table(spark, f"{path}/totals")
-
-    def rebuild(self, chunks: DataFrame) -> None:
-        """Replace the index by one over the ``text`` of `chunks`."""
-        self.chunks.overwrite(self._counted(chunks))
-        self._store_counts(Table.overwrite, self.chunks.read().withColumn("sign", F.lit(1)), None)
-
-    def put(self, chunks: DataFrame, tag: str | None, replace: bool) -> None:
-        """Add the chunks of whole documents. With `replace`, they take the place of their requests' old chunks."""
-        new = materialize(self._counted(chunks))
-        signed = new.withColumn("sign", F.lit(1))
-        if replace:
-            old = self.chunks.read().join(new.select(KEY), KEY, "left_semi")
-            signed = signed.unionByName(old.withColumn("sign", F.lit(-1)))
-        # The counts go first: a retry needs the old chunks to work them out.
-        self._store_counts(Table.append, signed, tag)
-        (self.chunks.upsert if replace else self.chunks.append)(new, tag)
-
-    def terms(self) -> DataFrame:
-        """Per ``term``: the chunks that hold it (``chunk_count``) and its ``occurrences``."""
-        summed = self._terms.read().groupBy("term").agg(*_sums("chunk_count", "occurrences"))
-        return summed.where(F.col("chunk_count") > 0)
-
-    def totals(self) -> DataFrame:
-        """The numbers of ``chunks`` and ``tokens``, in one row."""
-        return self._totals.read().agg(*_sums("chunks", "tokens"))
-
-    def compact(self) -> None:
-        self.chunks.compact()
-        self._terms.overwrite(self.terms())
-        self._totals.overwrite(self.totals())
-
-    def searcher(self, bm25: Bm25 = Bm25()) -> "KeywordSearcher":
-        parts, chunk_total, token_total = self._totals.read().agg(F.count("*"), *_sums("chunks", "tokens")).first()
-        # Every change adds a row of totals. Without changes there are no term counts to add up.
-        terms = self._terms.read() if parts == 1 else self.terms()
-        return KeywordSearcher(self.chunks.read(), terms, chunk_total, token_total, self.token_pattern, bm25)
-
-    def _counted(self, chunks: DataFrame) -> DataFrame:
-        tokenised = chunks.withColumn("tokens", tokens("text", self.token_pattern))
-        counted = tokenised.withColumns({"length": F.size("tokens"), "counts": token_counts(F.col("tokens"))})
-        return counted.drop("text", "tokens")
-
-    def _store_counts(self, write: Callable, signed: DataFrame, tag: str | None) -> None:
-        sign = F.col("sign")
-        terms = (
-            signed.select("sign", F.inline("counts"))
-            .groupBy("term")
-            .agg(F.sum(sign).alias("chunk_count"), F.sum(sign * F.col("tf")).alias("occurrences"))
-        )
-        totals = signed.agg(F.sum(sign).alias("chunks"), F.sum(sign * F.col("length")).alias("tokens"))
-        run_together(self.spark, lambda: write(self._terms, terms, tag), lambda: write(self._totals, totals, tag))
+    def write_counts() -> None:
+        terms, totals = segment.write("terms", _term_counts(signed)), _totals(signed)
+        mean_idf = _mean_idf(terms, totals[0]) if segment.kind == FULL else None
+        segment.write("totals", small_frame(segment.spark, [(*totals, mean_idf)], _TOTALS))
+
+    run_together(
+        segment.spark,
+        write_counts,
+        lambda: segment.write("postings", postings.select(_term_key(), *CHUNK_KEY).sortWithinPartitions("term_key")),
+    )
 
 
 @dataclass(frozen=True, eq=False)
 class KeywordSearcher:
-    """A keyword index as it stood at one moment."""
+    """A keyword index as it stood at one moment. `terms` has each term's ``chunk_count`` and ``occurrences``."""
 
     chunks: DataFrame
     terms: DataFrame
     chunk_total: int
     token_total: int
     token_pattern: str
-    bm25: Bm25
+    postings: DataFrame | None = None
+    mean_idf: float | None = None
+    bm25: Bm25 = Bm25()
+
+    @classmethod
+    def open(cls, index: Snapshot, token_pattern: str, bm25: Bm25 = Bm25()) -> "KeywordSearcher":
+        terms = index.read("terms")
+        *totals, mean_idf = index.read("totals").agg(*_sums("chunks", "tokens"), F.max("mean_idf")).first()
+        if len(index.segments) > 1:
+            summed = terms.groupBy("term").agg(*_sums("chunk_count", "occurrences"))
+            terms, mean_idf = summed.where(F.col("chunk_count") > 0), None
+        return cls(index.read("chunks"), terms, *totals, token_pattern, index.read("postings"), mean_idf, bm25)
 
     @cached_property
     def weighted_terms(self) -> DataFrame:
         """The terms with their ``idf``."""
-        holders = F.col("chunk_count")
-        raw = F.log(self.chunk_total - holders + 0.5) - F.log(holders + 0.5)
-        mean = self.terms.agg(F.coalesce(F.avg(raw), F.lit(0.0))).first()[0]
+        raw = _raw_idf(self.chunk_total)
+        mean = _mean_idf(self.terms, self.chunk_total) if self.mean_idf is None else self.mean_idf
         return self.terms.withColumn("idf", F.when(raw >= 0, raw).otherwise(self.bm25.floor * mean))
 
     def question_weights(self, questions: DataFrame) -> DataFrame:
-        """``question_id`` and ``weights``: each known term of the question with its idf times its repeats."""
+        """``question_id`` and ``weights``: each known term with its idf times its repeats, and its ``chunk_count``."""
         counts = token_counts(tokens("question", self.token_pattern))
         asked = questions.select("question_id", F.inline(counts))
-        weight = F.struct("term", (F.col("tf") * F.col("idf")).alias("weight"))
+        weight = F.struct("term", (F.col("tf") * F.col("idf")).alias("weight"), "chunk_count")
         known = join_lookup(asked, self.weighted_terms, ["term"]).select("question_id", weight.alias("weight"))
         # Each list is no longer than its question. Questions without a known term keep an empty one.
         everyone = known.unionByName(questions.select("question_id"), allowMissingColumns=True)
@@ -131,15 +116,65 @@ class KeywordSearcher:
 
     def search(self, questions: DataFrame, k: int = 6) -> DataFrame:
         """The `k` best chunks per question. All chunks compete, so some may be there with a score of 0."""
+        asked = self.question_weights(questions)
+        if self.postings is None:
+            return self._search_all_chunks(asked, k)
+        asked = materialize(asked)
+        promising = self._promising(asked, k)
+        if promising.isEmpty():
+            return self._search_all_chunks(asked, k)
+        settled = materialize(self._search_candidates(promising, k))
+        rest = materialize(asked.join(settled, "question_id", "left_anti"))
+        return settled if rest.isEmpty() else settled.unionByName(self._search_all_chunks(rest, k))
+
+    def _promising(self, asked: DataFrame, k: int) -> DataFrame:
+        """The questions that postings may settle, with their ``rare`` terms and the ``bound`` on all their others."""
+        limit = max(RARE_SHARE * self.chunk_total, RARE_CHUNKS)
+        rare = F.filter("weights", lambda term: (term["chunk_count"] <= limit) & (term["weight"] > 0))
+        common = F.array_except("weights", "rare")
+
+        def total(terms: Column | str, name: str) -> Column:
+            return F.aggregate(terms, F.lit(0.0), lambda so_far, term: so_far + F.greatest(term[name], F.lit(0)))
+
+        split = asked.withColumn("rare", rare).withColumns(
+            {"only_rare": F.size(common) == 0, "bound": total(common, "weight") * (self.bm25.k1 + 1)}
+        )
+        can_win = (total("rare", "chunk_count") >= k) & (total("rare", "weight") > total(common, "weight"))
+        return split.where(F.col("only_rare") | can_win)
+
+    def _candidates(self, promising: DataFrame, k: int) -> DataFrame:
+        """Per question, the chunks with one of its rare terms, and the corpus's first `k`, which win ties at 0."""
+        terms = promising.select("question_id", F.explode("rare.term").alias("term")).select("question_id", _term_key())
+        holders = fetch(terms, self.postings, ["term_key"]).select("question_id", *CHUNK_KEY)
+        first = self.chunks.select(*CHUNK_KEY).orderBy(*CHUNK_KEY).take(k)
+        places = [F.struct(F.lit(row_no).cast("bigint"), F.lit(pos)) for row_no, pos in first]
+        return holders.union(promising.select("question_id", F.inline(F.array(places)))).distinct() if first else holders
+
+    def _search_candidates(self, promising: DataFrame, k: int) -> DataFrame:
+        """The hits of those questions whose k-th best candidate is out of every other chunk's reach."""
+        candidates = fetch(materialize(self._candidates(promising, k)), self._counted, CHUNK_KEY)
+        scored = candidates.join(promising.select("question_id", "weights"), "question_id")
+        scored = scored.withColumn("score", self.pair_score()).drop("weights", "length", "counts")
+        level = F.rint(F.col("score") * 10**_DECIMALS)
+        hits = materialize(top_per_group(scored, ["question_id"], [level.desc(), *CHUNK_KEY], k))
+        unbeatable = (F.col("rank") == k) & (level > F.col("bound") * 10**_DECIMALS + 1)
+        settled = hits.join(promising, "question_id").where(F.col("only_rare") | unbeatable).select("question_id")
+        return hits.join(settled, "question_id", "left_semi")
+
+    def _search_all_chunks(self, asked: DataFrame, k: int) -> DataFrame:
         return best_chunks(
-            self.question_weights(questions).withColumnRenamed("weights", "features"),
-            self.chunks.withColumn("features", F.struct("length", "counts")).drop("length", "counts", KEY),
+            asked.withColumnRenamed("weights", "features"),
+            self._counted.withColumn("features", F.struct("length", "counts")).drop("length", "counts"),
             partial(_scores, saturation=self._saturation),
-            question_bytes=F.octet_length(F.array_join("features.term", "")) + 12 * F.size("features"),
+            question_bytes=F.octet_length(F.array_join("features.term", "")) + 20 * F.size("features"),
             k=k,
-            decimals=9,
+            decimals=_DECIMALS,
         )
 
+    @property
+    def _counted(self) -> DataFrame:
+        return self.chunks.drop("text", KEY)
+
     def pair_score(self) -> Column:
         """The score of a row that holds one question's ``weights`` and one chunk's ``length`` and ``counts``."""
 
@@ -155,11 +190,45 @@ class KeywordSearcher:
         return partial(self.bm25.saturation, mean_length=mean_length)
 
 
-def keyword_searcher(chunks: DataFrame, token_pattern: str = SPACED_TOKEN) -> KeywordSearcher:
-    """Index `chunks` in scratch space, for searches that needn't keep the index."""
-    index = KeywordIndex(chunks.sparkSession, scratch_dir(chunks.sparkSession, "keywords"), token_pattern)
-    index.rebuild(chunks)
-    return index.searcher()
+def keyword_searcher(chunks: DataFrame, token_pattern: str = SPACED_TOKEN, keep_text: bool = False) -> KeywordSearcher:
+    """Count `chunks` in scratch space for one search with few questions, which is cheaper than building postings."""
+    counted = with_counts(chunks, token_pattern)
+    counted = materialize(counted if keep_text else counted.drop("text"))
+    signed = counted.withColumn("sign", F.lit(1))
+    terms, totals = run_together(chunks.sparkSession, lambda: materialize(_term_counts(signed)), lambda: _totals(signed))
+    return KeywordSearcher(counted, terms, *totals, token_pattern)
+
+
+def indexed_searcher(chunks: DataFrame, token_pattern: str = SPACED_TOKEN) -> KeywordSearcher:
+    """Index `chunks` in scratch space, with postings, for a table of questions that may be large."""
+    segments = Segments(chunks.sparkSession, scratch_dir(chunks.sparkSession, "keywords"))
+    with segments.new(FULL) as segment:
+        write_tables(segment, segment.write("chunks", with_counts(chunks, token_pattern).drop("text")))
+    return KeywordSearcher.open(segments.snapshot(), token_pattern)
+
+
+def _term_key() -> Column:
+    """Postings only propose candidates, so a hash will do: a collision adds one that then scores nothing."""
+    return F.xxhash64("term").alias("term_key")
+
+
+def _term_counts(signed: DataFrame) -> DataFrame:
+    uses = signed.select("sign", F.inline("counts")).groupBy("term")
+    return uses.agg(F.sum("sign").alias("chunk_count"), F.sum(F.col("sign") * F.col("tf")).alias("occurrences"))
+
+
+def _totals(signed: DataFrame) -> tuple[int, int]:
+    """The numbers of chunks and of tokens."""
+    return tuple(signed.withColumn("tokens", F.col("sign") * F.col("length")).agg(*_sums("sign", "tokens")).first())
+
+
+def _raw_idf(chunk_total: int) -> Column:
+    holders = F.col("chunk_count")
+    return F.log(chunk_total - holders + 0.5) - F.log(holders + 0.5)
+
+
+def _mean_idf(terms: DataFrame, chunk_total: int) -> float:
+    return terms.agg(F.coalesce(F.avg(_raw_idf(chunk_total)), F.lit(0.0))).first()[0]
 
 
 def _sums(*names: str) -> list[Column]:

@@ -5,6 +5,7 @@ Exports from many senders differ in their headers, so they are handled as a tabl
 written here, go through Spark's CSV reader.
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,31 +24,39 @@ MISSING_MARKS = (
 
 RECORD_ORDER = ("file_id", "record_no")
 
-# The records of a file above this size are dealt out over the cluster, so that it doesn't hold up one task.
-LARGE_FILE_BYTES = 4 * 1024 * 1024
+# Records are dealt out in runs of this many, so that a large file doesn't hold up one task.
+RECORDS_PER_RUN = 1_000
 
 # A file with line breaks in its cells is read by one task, so written files are kept to a moderate size.
 _RECORDS_PER_FILE = 1_000_000
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite a folder of headered UTF-8 CSV that `read_csv` reads back intact, but for empty text becoming null.
+    """Replace a folder of headered UTF-8 CSV that `read_csv` reads back intact, but for empty text becoming null.
 
-    Only earlier output is overwritten; a path that holds anything else is refused.
+    The new files are written aside, and the old folder moves to `history_of` only when they are complete. Nothing is
+    deleted, and a path that holds anything but earlier output is refused.
     """
-    spark = rows.sparkSession
+    spark, aside = rows.sparkSession, f"{history_of(path)}/{uuid.uuid4().hex}"
     if not storage.is_finished(spark, path):
         if foreign := [name for name in storage.names_in(spark, path) if not name.startswith(("part-", "_"))]:
             raise FileExistsError(f"{path} holds files that Spark didn't write, such as {foreign[0]}")
     rows.write.options(maxRecordsPerFile=_RECORDS_PER_FILE, **storage.MARK_WHEN_FINISHED).csv(
-        path,
-        mode="overwrite",
+        f"{aside}-pending",
         header=True,
         escape='"',
         lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
+    if storage.exists(spark, path):
+        storage.rename(spark, path, f"{aside}-replaced")
+    storage.rename(spark, f"{aside}-pending", path)
+
+
+def history_of(path: str) -> str:
+    """Where `write_csv` keeps the outputs that it has replaced at `path`, until someone expires them."""
+    return f"{path.rstrip('/')}.history"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -112,6 +121,11 @@ def records_by_position(files: DataFrame, names: Sequence[str] = FIELDS) -> Data
     return _records(wide_enough.withColumn("positions", F.lit(list(range(1, len(names) + 1)))), names, [""])
 
 
+def first_files(files: DataFrame, count: int) -> DataFrame:
+    """The first files that hold a record. Telling so takes their first two lines, not a full parse."""
+    return files.where(csv_text.has_record("content")).orderBy("file_id").limit(count)
+
+
 def narrow_files(files: DataFrame, names: Sequence[str] = FIELDS) -> DataFrame:
     widths = file_headers(files).select("file_id", "file_name", F.size("header").alias("columns"))
     return widths.where(F.col("columns") < len(names))
@@ -130,13 +144,10 @@ def header_drift(files: DataFrame, headers: Mapping[str, str] = ARABIC_HEADERS)
 
 
 def _records(files: DataFrame, names: Sequence[str], missing: Sequence[str]) -> DataFrame:
-    def records_of(some: DataFrame) -> DataFrame:
-        lines = some.select("file_id", "positions", F.posexplode(csv_text.records("content")).alias("line", "record"))
-        return lines.where(F.col("line") > 0)
-
-    large = F.octet_length("content") > LARGE_FILE_BYTES
-    dealt_out = records_of(files.where(large)).repartition("file_id", "line")
-    records = records_of(files.where(~large)).unionByName(dealt_out)
+    lines = files.select("file_id", "positions", F.posexplode(csv_text.records("content")).alias("line", "record"))
+    spark = files.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    records = lines.where(F.col("line") > 0).repartition(tasks, "file_id", F.floor(F.col("line") / RECORDS_PER_RUN))
     cells = F.transform(csv_text.cells("record"), csv_text.unquote)
     split = records.withColumn("cells", F.transform(cells, lambda cell: F.when(~cell.isin(*missing), cell)))
     fields = [F.try_element_at("cells", F.get("positions", index)).alias(name) for index, name in enumerate(names)]

@@ -44,22 +44,33 @@ def stream_parquet(spark: SparkSession, path: str, schema: str | None = None) ->
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 
-def scan_records(spark: SparkSession, path: str, uniform: bool = False) -> tuple[DataFrame, Sequence[str]]:
+def scan_records(
+    spark: SparkSession, path: str, uniform: bool = False, multi_line: bool = True
+) -> tuple[DataFrame, Sequence[str]]:
     """Event records from a ``.parquet`` path or else from CSV exports, and the columns that give their input order.
 
-    With `uniform`, the CSV files are taken to share one header, and may then be of any size.
+    With `uniform`, the CSV files are taken to share one header, and may then be of any size. If no cell holds a line
+    break, turning `multi_line` off also splits each of them among tasks.
     """
-    if not _is_parquet(path) and not uniform:
-        return csv_files.records_by_name(csv_files.read_export_files(spark, path)), csv_files.RECORD_ORDER
-    records = spark.read.parquet(path) if _is_parquet(path) else csv_files.read_uniform_export(spark, path)
+    if _is_parquet(path):
+        return with_order(spark.read.parquet(path))
+    if uniform:
+        return with_order(csv_files.read_uniform_export(spark, path, multi_line))
+    return csv_files.records_by_name(csv_files.read_export_files(spark, path)), csv_files.RECORD_ORDER
+
+
+def with_order(records: DataFrame) -> tuple[DataFrame, Sequence[str]]:
+    """The records and the column that numbers them. If they have none, they are numbered as they are read."""
     if order := [name for name in ("row_no", "update_no") if name in records.columns]:
-        return records, order
+        return records.withColumn(order[0], F.col(order[0]).cast("bigint")), order[:1]
     return materialize(records.withColumn("row_no", F.monotonically_increasing_id())), ["row_no"]
 
 
-def read_records(spark: SparkSession, path: str, number: str = "row_no", uniform: bool = False) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, number: str = "row_no", uniform: bool = False, multi_line: bool = True
+) -> DataFrame:
     """As `scan_records`, with the input order in the one column `number`."""
-    records, order = scan_records(spark, path, uniform)
+    records, order = scan_records(spark, path, uniform, multi_line)
     if len(order) == 1:
         return records.withColumnRenamed(order[0], number)
     return materialize(records.orderBy(*order).withColumn(number, F.monotonically_increasing_id()))

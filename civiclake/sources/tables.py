@@ -106,6 +106,16 @@ class Table:
     def is_compact(self) -> bool:
         return len(self._current_writes()) <= 1
 
+    def generation(self) -> int:
+        """A number that changes whenever the table is overwritten."""
+        return next((write.number for write in self._current_writes() if write.mode == "overwrite"), 0)
+
+    def folder(self) -> str:
+        """The one plain folder that holds the table, for other tools to read. Appends must be compacted first."""
+        if len(writes := self._current_writes()) != 1:
+            raise ValueError(f"the table at {self.path} lies in {len(writes)} folders")
+        return writes[0].folder
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes don't affect the returned DataFrame."""
         writes = self._current_writes()
@@ -119,7 +129,7 @@ class Table:
         return self._without_replaced(rows, reader.load(upserts)) if upserts else rows
 
     def stream_appends(self) -> DataFrame:
-        """The appended rows as a stream, at least once each. Needs a declared schema."""
+        """The rows of finished appends as a stream. Needs a declared schema."""
         reader = self.spark.readStream.format(self._format).options(**self._options, **file_stream_options(self.spark))
         return reader.schema(self._declared_schema).load(f"{self.path}/*-append-*")
 
@@ -159,7 +169,13 @@ class Table:
             rows = conform(rows, self._schema_of(latest))
         number = writes[-1].number + 1 if writes else 1
         writer = rows.write.format(self._format).options(**self._options, **storage.MARK_WHEN_FINISHED)
-        writer.save(f"{self.path}/{number:08d}-{mode}-{tag}")
+        folder = f"{self.path}/{number:08d}-{mode}-{tag}"
+        if mode == "append":
+            # Streams find appends by name, so one gets its name only when it is complete.
+            writer.save(pending := f"{self.path}/_pending-{uuid.uuid4().hex}")
+            storage.rename(self.spark, pending, folder)
+        else:
+            writer.save(folder)
         self._schemas[number] = rows.schema
 
     def _writes(self) -> list[_Write]:

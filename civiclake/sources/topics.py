@@ -14,7 +14,7 @@ from civiclake.sources.tables import checked_tag
 
 class Topic(Protocol):
     def publish(self, messages: DataFrame, tag: str | None = None) -> None:
-        """Append the ``payload`` column as unkeyed messages."""
+        """Append the ``payload`` column as unkeyed messages. A ``position`` column may number them in their order."""
 
     def read(self) -> DataFrame:
         """All messages on the topic now."""
@@ -27,7 +27,8 @@ class FileTopic:
     """A topic in a shared folder, for Spark's file stream source. Each publication is a subfolder of Parquet files.
 
     A publication appears whole or not at all, and is skipped if its tag is there already. Its offsets lie above
-    all earlier ones, with gaps. There is one publisher at a time.
+    all earlier ones, with gaps, and follow the positions without the messages being sorted.
+    There is one publisher at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -39,7 +40,10 @@ class FileTopic:
         if tag in self._publications():
             return
         first = self._next_offset()
-        offset = (F.monotonically_increasing_id() + first).alias("msg_offset")
+        place = F.monotonically_increasing_id()
+        if "position" in messages.columns:
+            place = F.col("position") - (messages.agg(F.min("position")).first()[0] or 0)
+        offset = (place + first).alias("msg_offset")
         pending = f"{self.path}/pending-{uuid.uuid4().hex}"
         messages.select(offset, F.current_timestamp().alias("sent_at"), "payload").write.parquet(pending)
         storage.rename(self.spark, pending, f"{self.path}/sent-{first:019d}-{tag}")

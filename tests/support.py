@@ -3,6 +3,7 @@
 import io
 import itertools
 import math
+import re
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -20,6 +21,7 @@ from civiclake.functions.text import WHITE_SPACE
 from civiclake.runtime import small_frame
 from civiclake.schema import EVENT_SCHEMA, FIELDS
 from civiclake.search.index import SearchIndex
+from civiclake.search.segments import Segment
 from civiclake.sources.tables import Table
 
 
@@ -71,8 +73,9 @@ def assert_same_index(actual: SearchIndex, expected: SearchIndex) -> None:
     """Same chunks, vectors, terms and totals, though the documents may be numbered differently."""
 
     def parts(index: SearchIndex) -> list[DataFrame]:
-        keywords = index.keywords
-        return [index.records.read(), index.vectors.read(), keywords.chunks.read(), keywords.terms(), keywords.totals()]
+        keywords, stored = index.searcher().keywords, index.snapshot()
+        totals = small_frame(index.spark, [(keywords.chunk_total, keywords.token_total)], "chunks int, tokens int")
+        return [*map(stored.read, ("records", "chunks", "vectors", "postings")), keywords.weighted_terms, totals]
 
     for got, wanted in zip(parts(actual), parts(expected)):
         assert_same_rows(got.drop("row_no"), wanted.drop("row_no"))
@@ -129,13 +132,21 @@ def stopping_at_each_write() -> Iterator[Callable[[Callable[[], object]], int]]:
 
     That function returns the number of restarts.
     """
-    write, attempted = Table._write, set()
+    attempted = set()
 
-    def write_or_stop(table: Table, rows: DataFrame, mode: str, tag: str | None) -> None:
-        if (table.path, mode, tag) not in attempted:
-            attempted.add((table.path, mode, tag))
-            raise Stop("stopped on purpose")
-        write(table, rows, mode, tag)
+    def stopping(write: Callable, describe: Callable[..., str]) -> Callable:
+        def write_or_stop(*arguments):
+            # A retry gets new folder numbers and made-up tags, and is still the same write.
+            step = re.sub("[0-9a-f]{32}|[0-9]{8}-", "", describe(*arguments))
+            if step not in attempted:
+                attempted.add(step)
+                raise Stop("stopped on purpose")
+            return write(*arguments)
+
+        return write_or_stop
+
+    table_write = stopping(Table._write, lambda table, rows, mode, tag: f"{table.path}/{mode}/{tag}")
+    segment_write = stopping(Segment.write, lambda segment, name, *_: f"{segment.folder}/{name}")
 
     def run_to_end(job: Callable[[], object]) -> int:
         for restarts in itertools.count():
@@ -146,7 +157,7 @@ def stopping_at_each_write() -> Iterator[Callable[[Callable[[], object]], int]]:
                 if "stopped on purpose" not in str(error):
                     raise
 
-    with patch.object(Table, "_write", write_or_stop):
+    with patch.object(Table, "_write", table_write), patch.object(Segment, "write", segment_write):
         yield run_to_end
 
 

@@ -7,14 +7,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from civiclake.queries import search
 from civiclake.search import approximate
-from civiclake.search.arrays import to_lists, to_matrix, unit_rows
+from civiclake.search.arrays import packed, to_lists, to_matrix, unit_rows
 from civiclake.search.cells import fit_cells
 from civiclake.search.evaluation import logged_questions
 from civiclake.sources.inputs import read_table
-from tests.support import run_ahead
+from tests.support import rows_of, run_ahead
 
 QUERIES = (search.ann_search, search.similar_events, search.cluster_chunks)
 
@@ -92,6 +93,22 @@ def test_crowded_and_popular_cells_are_split_without_losing_neighbours(spark, tm
     assert_near_each_other(approximate.similar_documents(table, str(tmp_path)).toPandas(), vectors_of(table, "row_no"))
 
 
+def test_a_large_index_serves_any_k_and_no_question_affects_another(spark, tmp_path):
+    random = np.random.default_rng(1)
+    matrix = unit_rows(random.normal(size=(50, 16))[random.integers(50, size=45_000)] + random.normal(size=(45_000, 16)))
+    matrix[:12] = matrix[0]
+    approximate.ApproximateIndex(spark, str(tmp_path)).rebuild(packed(as_table(spark, matrix).withColumn("pos", F.lit(0))))
+
+    index = approximate.ApproximateIndex(spark, str(tmp_path))
+    assert index.segments.snapshot().read("chunks").count() == len(matrix)
+    questions = packed(as_table(spark, matrix[:300]).withColumnRenamed("row_no", "question_id"))
+    hits = index.search(questions, k=12).toPandas()
+    assert_near(hits, matrix[:300] @ matrix.T, hits.question_id, hits.row_no, k=12)
+    assert set(hits[hits.question_id == 0].row_no) == set(range(12))
+    alone = index.search(questions.where("question_id = 99"), k=12)
+    assert [row_no for (row_no,) in rows_of(alone, "row_no")] == sorted(hits[hits.question_id == 99].row_no)
+
+
 def test_in_a_tiny_corpus_all_others_are_neighbours(spark, tmp_path):
     table = as_table(spark, np.array([[1.0, 0], [1, 0], [0, 0], [0, -1]]))
     assert_near_each_other(

@@ -7,7 +7,7 @@ import pytest
 
 from civiclake.cli import GATE_FAILED, main
 from civiclake.schema import ARABIC_HEADERS
-from civiclake.sources.tables import Table
+from civiclake.search.segments import Segments
 from tests.support import event
 
 
@@ -33,11 +33,13 @@ def test_the_stages_one_by_one(run):
     built = run("lakehouse --validated @in/validated --changes @changes.csv --out @lake")
     assert built["rows"]["silver"] == 3 and built["preview"][0]["city"] == "B"
     assert run("append --exports @bad.csv --out @lake") == {"files": 1, "refused": 0, "rows": 1}
-    assert len(run("compact --out @lake/silver --key request_id")["superseded"]) == 2
+    assert len(run("compact --out @lake/silver --key request_id")["superseded"]) == 1
     assert run("lakehouse --validated @missing --raw-exports @*.csv --out @lake")["rows"]["bronze"] == 6
     assert run("quality-gate --records @good.csv --out @gate")["rows"] == 2
     assert run("quality-gate --records @bad.csv --out @gate", GATE_FAILED)["profile"]["nulls_city"] == 1
-    assert run("quality-gate --records @*.csv --each file_id --out @gate") == {"production": 1, "quarantine": 2}
+    gated = run("quality-gate --records @*.csv --each file_id --out @gate")
+    assert (gated["production"], gated["quarantine"]) == (1, 2)
+    assert run("release --each file_id --out @gate") == {"released": 1, "schema": 1, "consistency": 2}
     assert run("search --records @good.csv --questions @questions.txt --hashed-words --out @search")["chunks"] == 6
     assert run("refresh-index --changes @changes.csv --hashed-words --out @search") == {"added": 3, "changed": 2}
 
@@ -48,6 +50,21 @@ def test_a_daily_run_on_the_same_files_is_the_same_run(run, odd_dir):
     report = run(command)
     assert [task["rows_out"] for task in report["tasks"]] == [2, 2, 2, 6]
     assert run(command) == report
+    assert run(command.replace(f"--word-vectors {model}", "--hashed-words"))["run_id"] != report["run_id"]
+
+
+def test_other_tools_read_the_reported_folders_and_search_reads_production(spark, run, odd_dir):
+    production = run("quality-gate --records @good.csv --out @gate")["folders"]["production"]
+    assert spark.read.parquet(production).count() == 2
+    assert run("search --records @gate/production --questions @questions.txt --hashed-words --out @s")["chunks"] == 6
+
+    assert run("ingest --records @changes.csv --splittable --out @in")["accepted"] == 3
+    silver = run("lakehouse --validated @in/validated --out @lake")["folders"]["silver"]
+    assert sorted(row.city for row in spark.read.parquet(silver).collect()) == ["A", "أبها"]
+    assert run(f"merge-batches --changes {odd_dir}/event_updates.parquet --out @lake")["accepted"] > 0
+    folders = run("publish --lakehouse @lake --gate @gate --out @open")["folders"]
+    rows = {name: spark.read.parquet(folder).collect() for name, folder in folders.items()}
+    assert len(rows["production"]) == 2 < len(rows["silver"]) == sum(row["count"] for row in rows["events_by_city"])
 
 
 def test_search_with_models_learned_from_the_data(run, odd_dir):
@@ -63,7 +80,7 @@ def test_streams_follow_the_topic(spark, run, tmp_path):
     run("ingest --records @good.csv --topic @topic --out @in")
     assert run("stream-ingest --topic @topic --out @checked")["total"] == 4
     run("stream-index --topic @topic --hashed-words --out @live")
-    assert Table(spark, f"{tmp_path}/live/index/vectors").read().count() == 6
+    assert Segments(spark, f"{tmp_path}/live/index").snapshot().read("vectors").count() == 6
 
 
 def test_a_query_is_written_to_a_folder(run, odd_dir):

@@ -159,6 +159,12 @@ def test_json_decoding_is_strict(spark):
     assert_decodes_like_python(spark, [None, ' \t{"city":" x "}\r\n', '{"city":"\n"}', "{}\x0c", escaped_name, *listed])
 
 
+def test_long_numbers_and_deep_nesting_are_well_formed(spark):
+    assert_decodes_like_python(spark, [f'{{"extra": {"9" * 1_200}, "city": "x"}}'])
+    nested = small_frame(spark, [(f'{{"extra": {"[" * 1_100}{"]" * 1_100}, "city": "x"}}',)], "payload string")
+    assert messages.decode(nested).select("well_formed", "city").collect() == [(True, "x")]
+
+
 def test_corrupted_json_is_judged_like_python(spark):
     whole = '{"a": [1, NaN, "q\\""], "city": "x\\n\\\\", "b": {"c": null}}'
     edits = itertools.product(range(len(whole) + 1), range(4), ["", "\n", "Infinity", *'{}[]",:\\ 1u'])

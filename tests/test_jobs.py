@@ -8,13 +8,16 @@ from civiclake.operators.validation import EVENT_RULES
 from civiclake.plans.daily import DailyRun
 from civiclake.plans.ingest import IngestJob, read_validated
 from civiclake.plans.lakehouse import Lakehouse
+from civiclake.plans.publish import OpenTables
 from civiclake.plans.quality_gate import QualityGate
+from civiclake.queries import lakehouse_sql
+from civiclake.queries.lakehouse import publish_open_tables
 from civiclake.runtime import small_frame
 from civiclake.schema import EVENT_SCHEMA, FIELDS
 from civiclake.search.embedding import HashedWords
 from civiclake.sources.csv_files import read_csv, write_csv
 from civiclake.sources.topics import FileTopic
-from tests.support import Stop, event, events, rows_of, stopping_at_each_write
+from tests.support import Stop, assert_matches_sql, event, events, physical_plan, rows_of, stopping_at_each_write
 
 
 @pytest.fixture
@@ -64,6 +67,7 @@ def test_a_second_lakehouse_run_leaves_the_same_tables(spark, out):
     changes = events(spark, event(2, city="B"), event(request_id=None, city="B"), number="update_no")
     first, second = (Lakehouse(spark, out).run(records, changes) for _ in range(2))
     assert first == second
+    assert "Join" not in physical_plan(Lakehouse(spark, out).silver.read())
     assert first["rows"] == {"bronze": 3, "silver": 3, "events_by_city": 2, "events_by_type": 1}
     assert [row["city"] for row in first["preview"]] == ["أبها", "B", "B"]
 
@@ -92,6 +96,60 @@ def test_a_refused_file_leaves_no_row_in_bronze(spark, out):
     assert lakehouse.bronze.read().columns == list(FIELDS)
 
 
+def test_bronze_grows_by_what_each_append_reports(spark, out):
+    lakehouse, files = Lakehouse(spark, out), export_files(spark, "city\nnew")
+    for _ in range(2):
+        lakehouse.load(events(spark, event()))
+        with stopping_at_each_write() as run_to_end:
+            run_to_end(lambda: lakehouse.append_files(files, "same"))
+        assert lakehouse.bronze.read().count() == 2
+    assert rows_of(lakehouse.append_files(files, "same"), "rows_appended") == [(1,)]
+    assert lakehouse.bronze.read().count() == 3
+
+
+def test_a_restarted_merge_applies_no_batch_twice(spark, out):
+    lakehouse = Lakehouse(spark, out)
+    lakehouse.load(events(spark, event(1)))
+    changes = events(spark, event(request_id=None), event(1), event(1), number="update_no")
+    changes = changes.selectExpr("*", "update_no div 2 AS batch_id")
+    with stopping_at_each_write() as run_to_end:
+        run_to_end(lambda: lakehouse.merge_batches(changes, "monday"))
+    assert rows_of(lakehouse.merge_batches(changes, "monday")) == [(0, True, None), (1, False, "GOV-2026-0001")]
+    assert rows_of(lakehouse.silver.read(), "inserted_by", "last_batch_id") == [(None, None), (1, 0)]
+
+
+def test_a_stopped_release_loses_no_row_and_publishes_none_twice(spark, out):
+    records = events(spark, event(1), event(2, city=" A "), event(2, city="A"), event(3, venue=""))
+    gate = QualityGate(spark, out)
+    gate.run_each(records.selectExpr("*", "least(row_no, 2) AS delivery_id"))
+    with stopping_at_each_write() as run_to_end:
+        assert run_to_end(gate.release) == 2
+    assert rows_of(gate.release(), "row_no", "held_for") == [(2, None), (3, "uniqueness"), (4, "schema")]
+    assert rows_of(gate.production.read(), "row_no", "city") == [(1, "أبها"), (2, "A")]
+    assert rows_of(spark.read.csv(gate.quarantine_path, header=True), "held_for") == [("schema",), ("uniqueness",)]
+
+
+def test_a_stopped_publication_leaves_the_last_one_in_the_catalogue(spark, out):
+    destination = OpenTables(spark, out)
+    destination.publish({"a": spark.range(1), "b": spark.range(0)})
+
+    def publish_again():
+        assert spark.read.parquet(destination.folders()["a"]).count() == 1
+        destination.publish({"a": spark.range(3).selectExpr("nullif(id, 0) AS id")})
+
+    with stopping_at_each_write() as run_to_end:
+        assert run_to_end(publish_again) == 2
+    described = rows_of(destination.catalogue.read().drop("folder"))
+    assert described == [("a", "id", "bigint", 3, 1), ("b", "id", "bigint", 0, 0)]
+
+
+def test_published_folders_hold_the_merged_tables_and_nothing_older(spark, odd_dir):
+    folders = dict(publish_open_tables(spark, odd_dir).select("table_name", "folder").collect())
+    assert set(folders) == {"production", "silver", "events_by_city", "events_by_type"}
+    silver = spark.read.parquet(folders["silver"], recursiveFileLookup=True)
+    assert_matches_sql(silver, lakehouse_sql.MERGED_SILVER, odd_dir)
+
+
 def test_a_failed_gate_leaves_production_untouched(spark, out):
     good = QualityGate(spark, out).run(events(spark, event(1), event(1)))
     gate = QualityGate(spark, out)
@@ -136,6 +194,10 @@ def test_a_daily_run_survives_a_stop_before_every_write(spark, out, questions):
     stored = [run.ingest.topic, run.lakehouse.bronze, run.gate.production, run.gate.run_log, run.search.hits]
     assert [table.read().count() for table in stored] == [5, 3, 2, 2, 3]
 
+    failing = DailyRun(spark, out, HashedWords(8), run_id="tuesday")
+    assert not failing.run(events(spark, event(city=None)), None, questions)
+    assert not failing.search.hits.exists()
+
 
 def test_a_broken_task_is_retried_once_and_a_failed_gate_stops_the_search(spark, out, questions, tmp_path):
     export = events(spark, event(1, city="A"), event(1, city="B"))

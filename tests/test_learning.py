@@ -10,10 +10,11 @@ from civiclake.functions.vectors import cosine
 from civiclake.learning import event_type, reranker, word_vectors
 from civiclake.queries import models, search
 from civiclake.queries.models_sql import GIVEN_TYPES, PAIR_LABELS, REPEATED_WORDS
-from civiclake.queries.search_sql import JUDGED_PAIRS
-from civiclake.runtime import small_frame
+from civiclake.queries.search_sql import FUSED_HITS, JUDGED_PAIRS
+from civiclake.runtime import materialize, small_frame
 from civiclake.search.arrays import to_matrix, unit_rows
 from civiclake.search.embedding import HashedWords, WordVectors
+from civiclake.search.rerank import WordShare, rerank
 from civiclake.sources.tables import Table
 from tests.support import area_under_curve, assert_matches_sql, event, events, rows_of, run_sql
 
@@ -96,6 +97,39 @@ def test_a_questions_scores_dont_depend_on_its_own_labels(spark, tmp_path):
     assert all((row.score > 0.5) == (row.text == "a b") for row in rescored.collect())
 
 
+def test_the_stored_pair_model_ranks_the_named_request_above_more_shared_words(spark, tmp_path):
+    rows = [
+        (number, f"when is GOV-2026-{number:04d}", text, label)
+        for number in range(20)
+        for text, label in [(f"GOV-2026-{number:04d}", 1), ("when is GOV-2026-9999", 0)]
+    ]
+    pairs = small_frame(spark, rows, "question_id bigint, question string, text string, label int")
+    stored = Table(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        reranker.LearnedPairModel.load(stored, HashedWords(8))
+    reranker.train(pairs.where("question_id > 0"), HashedWords(8))[0].save(stored)
+    for model, label_of_best in [(WordShare(), 0), (reranker.LearnedPairModel.load(stored, HashedWords(8)), 1)]:
+        assert rows_of(rerank(pairs.where("question_id = 0"), model, [], k=1), "label") == [(label_of_best,)]
+
+
+def test_every_fused_candidate_is_reranked_by_the_learned_model(spark, odd_dir):
+    ranked = materialize(models.rerank_with_learned_model(spark, odd_dir))
+    fused = f"SELECT question_id, rank AS fused_rank, chunk_id FROM ({FUSED_HITS})"
+    assert_matches_sql(ranked.select("question_id", "fused_rank", "chunk_id"), fused, odd_dir)
+    rows = sorted(ranked.collect(), key=lambda row: (row.question_id, -row.score, row.fused_rank))
+    assert [(row["rank"], row.kept) for row in rows] == [(rank, rank <= 3) for rank in range(1, 7)] * (len(rows) // 6)
+
+
+def test_confidence_holds_for_a_title_of_thousands_of_words(spark):
+    def title(subject, count):
+        return " ".join(f"{subject}{number}" for number in range(count))
+
+    labelled = [event(event_type=subject, title=title(subject, 3_000)) for subject in ("art", "sport") * 12]
+    mixed = event(event_type=None, title=f"{title('art', 3_000)} {title('sport', 2_000)}")
+    suggested = event_type.suggest_types(events(spark, mixed, *labelled)).where("given_type IS NULL")
+    assert rows_of(suggested, "predicted_type", "confidence") == [("art", 1.0)]
+
+
 def test_a_row_never_teaches_its_own_type(spark):
     alone = event_type.suggest_types(events(spark, event(event_type=" only ")))
     assert rows_of(alone, "given_type", "predicted_type", "confidence") == [("only", None, None)]

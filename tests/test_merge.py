@@ -1,9 +1,12 @@
 """Merges against the plain way of doing them: one change at a time."""
 
 import random
+from collections import Counter
+from itertools import groupby
 
 import pytest
 
+from civiclake.operators import batch_merge
 from civiclake.operators.gold import GoldTables
 from civiclake.operators.merge import EVENT_MERGE, AmbiguousMerge, Merge
 from civiclake.runtime import small_frame
@@ -68,6 +71,37 @@ def test_a_batch_that_matches_one_row_twice_is_refused(spark, stored):
     assert_same_rows(stored.read(), small_frame(spark, TARGET, SCHEMA))
 
 
+def one_batch_at_a_time(changes):
+    rows, outcomes = [[*row, None, None] for row in TARGET], []
+    for batch, own in groupby(sorted(changes), lambda change: change[0]):
+        own, known = list(own), {row[0] for row in rows} - {None}
+        ambiguous = [key for key, count in Counter(change[2] for change in own).items() if count > 1 and key in known]
+        outcomes += [(batch, False, key) for key in ambiguous] or [(batch, True, None)]
+        for _, number, key, name, place in [] if ambiguous else own:
+            if key not in known:
+                rows.append([key, name, place, number, batch])
+            for row in rows:
+                if key in known and row[0] == key:
+                    row[2], row[4] = place, batch
+    return rows, outcomes
+
+
+@pytest.mark.parametrize("sweep_limit", [0, 1_000], ids=["in steps", "in one sweep"])
+def test_batches_merge_as_if_one_at_a_time(spark, like_a_cluster, monkeypatch, sweep_limit):
+    monkeypatch.setattr(batch_merge, "CLAIMS_IN_ONE_SWEEP", sweep_limit)
+    draw = random.Random(4)
+    keys = [(draw.randrange(-9, 30), draw.choice([*"abcdefghijklmnopqrstuvwxyz", None])) for _ in range(200)]
+    # Each of these batches repeats the key that the one before it would insert.
+    keys += [(100 + link, f"k{link + step}") for link in range(6) for step in (0, 0, 1)]
+    changes = [(batch, -n, key, f"name {n}", draw.choice(["hall", "roof", None])) for n, (batch, key) in enumerate(keys)]
+    rows, outcomes = one_batch_at_a_time(changes)
+
+    changes = small_frame(spark, changes, f"batch_id bigint, n bigint, {SCHEMA}")
+    merged = batch_merge.merge_batches(small_frame(spark, TARGET, SCHEMA), changes, MERGE)
+    assert_same_rows(merged.rows, small_frame(spark, rows, f"{SCHEMA}, inserted_by bigint, last_batch_id bigint"))
+    assert rows_of(merged.outcomes) == sorted(outcomes)
+
+
 def test_a_gold_refresh_drops_emptied_cities_and_counts_once(spark, tmp_path):
     silver = events(spark, event(1, city="A"), event(2, city="B"))
     changes = events(spark, event(1, city="C"), event(1, city="B"), event(3, city=None), number="update_no")

@@ -76,13 +76,13 @@ def test_the_pair_model_scores_the_best_window(spark, tmp_path):
         (models.rerank_with_pretrained_model, models.PAIR_MODEL_SETTING, True),
     ],
 )
-def test_queries_say_which_model_they_used(spark, odd_dir, tmp_path, query, setting, summed):
-    without = query(spark, odd_dir).collect()
+def test_queries_need_their_model_and_say_which_they_used(spark, odd_dir, tmp_path, query, setting, summed):
+    with pytest.raises(ValueError, match=setting):
+        query(spark, odd_dir)
     folder = write_model(tmp_path / "model", summed)
     spark.conf.set(setting, folder)
     try:
         configured = query(spark, odd_dir).collect()
     finally:
         spark.conf.unset(setting)
-    assert all(row.model.startswith("stand-in") for row in without)
-    assert [row.model for row in configured] == [folder] * len(without)
+    assert {row.model for row in configured} == {folder}

@@ -31,6 +31,10 @@ def test_no_python_no_cross_join_and_no_single_task(spark, sample_dir, like_a_cl
     )
 
 
+def test_export_files_are_scanned_once(spark, sample_dir):
+    assert physical_plan(ingestion.csv_scan(spark, sample_dir)).count("FileScan") == 1
+
+
 def test_validation_needs_no_shuffle(spark, sample_dir):
     assert "Exchange" not in physical_plan(ingestion.validate_records(spark, sample_dir))
 

@@ -48,6 +48,7 @@ CASES = [
     (lakehouse.layer_reconciliation, lakehouse_sql.DELIVERY_RECONCILIATION),
     (quality.quality_gate_job, quality_sql.ROUTED_ROWS),
     (quality.gate_by_delivery, quality_sql.DELIVERY_VERDICTS),
+    (quality.release_quarantined_rows, quality_sql.RELEASE_VERDICTS),
     (quality.profile_records, quality_sql.PROFILE),
     (quality.quality_report, quality_sql.CHECK_REPORT),
     (quality.expectation_suite, quality_sql.EXPECTATION_RESULTS),
@@ -61,6 +62,7 @@ CASES = [
     (reports.link_resubmissions, reports_sql.RESUBMISSION_GROUPS),
     (reports.group_organiser_spellings, reports_sql.SPELLING_GROUPS),
     (search.search_job, search_sql.FINAL_HITS),
+    (search.search_published_events, search_sql.PUBLISHED_HITS),
     (search.render_documents, search_sql.DOCUMENTS),
     (search.chunk_documents, search_sql.CHUNKS),
     (search.embed_chunks, search_sql.CHUNK_EMBEDDINGS),
@@ -76,6 +78,7 @@ CASES = [
     (search.ranking_evaluation, search_sql.RANKING_QUALITY),
     (search.unknown_question_words, search_sql.UNKNOWN_WORDS),
     (search.answer_id_questions, search_sql.ID_ANSWERS),
+    (search.answer_field_questions, search_sql.FIELD_ANSWERS),
     (search.search_index_refresh, search_sql.CHUNK_CHANGES),
     (streams.stream_ingest_job, streams_sql.MESSAGE_VERDICTS),
     (streams.stream_ingest_counts, streams_sql.HOURLY_COUNTS),

@@ -1,5 +1,9 @@
 import math
+import random
 from collections import Counter
+from dataclasses import replace
+from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -7,28 +11,37 @@ import pytest
 from civiclake.plans.search import SearchJob
 from civiclake.queries import search, search_sql
 from civiclake.runtime import small_frame
-from civiclake.search import answers, documents, scan
+from civiclake.search import answers, documents, keyword, scan
 from civiclake.search.embedding import BatchEmbedder, HashedWords, WordVectors
 from civiclake.search.fusion import fuse
 from civiclake.search.index import SearchIndex
-from civiclake.search.keyword import KeywordIndex
+from civiclake.search.keyword import indexed_searcher
 from civiclake.search.rerank import BatchPairModel
 from civiclake.sources.inputs import read_table
-from tests.support import assert_matches_sql, assert_same_index, assert_same_rows, event, events, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_index,
+    assert_same_rows,
+    event,
+    events,
+    physical_plan,
+    rows_of,
+    stopping_at_each_write,
+)
 
 
 def asking(spark, *questions):
     return small_frame(spark, list(enumerate(questions)), "question_id bigint, question string")
 
 
-def keyword_hits(spark, path, texts, questions, k):
-    index = KeywordIndex(spark, str(path))
-    index.rebuild(
-        small_frame(
-            spark, [(row_no, 0, text) for row_no, text in enumerate(texts)], "row_no bigint, pos int, text string"
-        )
-    )
-    hits = rows_of(index.searcher().search(asking(spark, *questions), k), "question_id", "rank", "row_no", "score")
+def chunks_of(spark, texts):
+    rows = [(row_no, 0, text) for row_no, text in enumerate(texts)]
+    return small_frame(spark, rows, "row_no bigint, pos int, text string")
+
+
+def keyword_hits(spark, texts, questions, k):
+    found = indexed_searcher(chunks_of(spark, texts)).search(asking(spark, *questions), k)
+    hits = rows_of(found, "question_id", "rank", "row_no", "score")
     return [
         [(row_no, score) for asked, _, row_no, score in hits if asked == number] for number in range(len(questions))
     ]
@@ -39,9 +52,9 @@ def test_chunks_overlap_by_one_sentence(spark):
     assert rows_of(documents.chunk(texts)) == [(1, 0, "A. B!"), (1, 1, "B! C?"), (1, 2, "C? D؟ E.F"), (1, 3, "D؟ E.F")]
 
 
-def test_keyword_scores_of_a_worked_example(spark, tmp_path):
+def test_keyword_scores_of_a_worked_example(spark):
     texts = ["the data workshop", "the data data forum", "the health forum", "the expo", "city workshop."]
-    hits = keyword_hits(spark, tmp_path, texts, ["data", "DATA data", "the", "workshop"], k=3)
+    hits = keyword_hits(spark, texts, ["data", "DATA data", "the", "workshop"], k=3)
     expected = [
         [(1, 0.422476), (0, 0.325994), (2, 0)],
         [(1, 0.844953), (0, 0.651988), (2, 0)],
@@ -51,11 +64,53 @@ def test_keyword_scores_of_a_worked_example(spark, tmp_path):
     np.testing.assert_allclose(hits, expected, atol=1e-6)
 
 
-def test_chunks_without_the_term_win_when_its_weight_is_negative(spark, tmp_path):
-    [hits] = keyword_hits(spark, tmp_path, ["a b"] * 7 + ["b"], ["a"], k=2)
+def test_chunks_without_the_term_win_when_its_weight_is_negative(spark):
+    [hits] = keyword_hits(spark, ["a b"] * 7 + ["b"], ["a"], k=2)
     assert hits[0] == (7, 0) and hits[1][0] == 0 and hits[1][1] < 0
 
 
+def test_postings_and_the_bound_give_the_hits_of_a_full_pass(spark, monkeypatch):
+    monkeypatch.setattr(keyword, "RARE_CHUNKS", 25)
+    draw = random.Random(5)
+
+    def text(length):
+        return " ".join(f"w{int(300 ** draw.random())}" for _ in range(length))
+
+    searcher = indexed_searcher(chunks_of(spark, [text(draw.randrange(12)) for _ in range(600)]))
+    questions = asking(spark, None, "unknown", *[text(draw.randint(1, 5)) for _ in range(300)])
+    with patch.object(keyword, "best_chunks", wraps=keyword.best_chunks) as full_pass:
+        hits = searcher.search(questions)
+    assert 0 < full_pass.call_args.args[0].count() < 250
+    assert_same_rows(hits, replace(searcher, postings=None).search(questions))
+
+
+def test_thousands_of_questions_for_rare_terms_need_no_pass_over_the_chunks(spark):
+    searcher = indexed_searcher(chunks_of(spark, [f"the request id{number}" for number in range(5_000)]))
+    with patch.object(keyword, "best_chunks", side_effect=AssertionError("a full pass")):
+        hits = searcher.search(asking(spark, *[f"id{number}" for number in range(5_000)]), k=2)
+    assert hits.where("rank = 1 AND row_no = question_id OR rank = 2 AND row_no <= 1 AND score = 0").count() == 10_000
+
+    one_question = searcher._promising(searcher.question_weights(asking(spark, "id7")), 2)
+    assert "EqualTo(term_key," in physical_plan(searcher._candidates(one_question, 2))
+
+
+def test_a_stopped_change_leaves_the_old_index_whole_and_its_retry_is_complete(spark, tmp_path):
+    index, fresh = (SearchIndex(spark, str(tmp_path / name), HashedWords(8)) for name in ("stopped", "fresh"))
+    index.rebuild(events(spark, event(9)))
+    changes = events(spark, event(2), number="update_no")
+
+    def attempt(change, before):
+        assert index.snapshot() == before
+        change()
+
+    with stopping_at_each_write() as run_to_end:
+        for change in (lambda: index.rebuild(events(spark, event(1))), lambda: index.refresh(changes, "monday")):
+            assert run_to_end(partial(attempt, change, index.snapshot())) >= 4
+    assert rows_of(index.refresh(changes, "monday"), "change") == [("added",)] * 3
+    fresh.rebuild(events(spark, event(1), event(2)))
+    assert_same_index(index, fresh)
+
+
 @pytest.mark.parametrize("limit", ["QUESTIONS_PER_TASK", "BYTES_PER_QUESTION"])
 def test_questions_too_many_or_too_large_to_broadcast_get_the_same_hits(spark, odd_dir, monkeypatch, limit):
     monkeypatch.setattr(scan, limit, 3)

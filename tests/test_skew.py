@@ -35,6 +35,26 @@ def test_a_salted_join_equals_the_plain_one_and_is_balanced(spark, lopsided, mon
     assert largest_group(joined, F.spark_partition_id()) < 2_000
 
 
+def test_a_hot_key_made_of_one_repeated_row_is_spread_too(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 100)
+    facts = spark.range(0, 16_000, numPartitions=32).select(F.expr("id % 2 * id AS key"))
+    joined = skew.join_lookup(facts, spark.range(16_000).toDF("key"), ["key"])
+    assert largest_group(joined, F.spark_partition_id()) < 3_200
+
+
+def test_a_small_lookup_is_broadcast_without_sampling(spark, lopsided, monkeypatch):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    monkeypatch.delattr(skew, "_salts_of_hot_keys")
+    assert "Broadcast" in physical_plan(skew.join_lookup(lopsided, spark.range(5).toDF("key"), ["key"]))
+
+
+@pytest.mark.parametrize("limit", [1, 10], ids=["joined", "filtered"])
+def test_fetching_finds_the_wanted_rows(spark, monkeypatch, limit):
+    monkeypatch.setattr(skew, "_VALUES_IN_A_FILTER", limit)
+    wanted = small_frame(spark, [(-(2**63),), (3,), (3,), (7,)], "id bigint")
+    assert rows_of(skew.fetch(wanted, spark.range(5).withColumn("twice", F.col("id") * 2), ["id"])) == [(3, 6)] * 2
+
+
 def test_a_hot_key_is_scanned_in_blocks(lopsided):
     assert largest_group(skew.in_ordered_blocks(lopsided, ["key"], ["id"]), "block") < 2_000
     steps = skew.with_previous(lopsided, ["key"], ["id"], ["id"]).where("previous IS NOT NULL")
@@ -49,7 +69,7 @@ def test_top_rows_are_cut_before_the_shuffle(lopsided):
 
 
 def test_the_records_of_a_large_file_are_dealt_out(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
+    monkeypatch.setattr(csv_files, "RECORDS_PER_RUN", 3)
     contents = [(1, "city\n" + "\n".join(map(str, range(1, 901)))), (2, "city\n1")]
     records = csv_files.records_by_name(small_frame(spark, contents, "file_id bigint, content string"))
     assert records.where("city = record_no").count() == 901

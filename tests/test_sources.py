@@ -99,6 +99,33 @@ def test_csv_reads_back_intact_and_is_replaced_on_export(spark, tmp_path):
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "out"), rows.schema), rows.replace("", None))
 
 
+def test_a_failed_export_leaves_the_last_good_one(spark, tmp_path, pairs):
+    good = pairs(("a", 1))
+    csv_files.write_csv(good, str(tmp_path / "out"))
+    with pytest.raises(Exception, match="lost"):
+        csv_files.write_csv(spark.range(1).select(F.raise_error("lost").cast("string")), str(tmp_path / "out"))
+    assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "out"), good.schema), good)
+
+
+def test_a_failed_append_is_hidden_from_streams(table):
+    with pytest.raises(Exception, match="lost"):
+        table.append(table.read().withColumn("v", F.raise_error("lost").cast("int")))
+    assert not [name for name in os.listdir(table.path) if "-append-" in name]
+
+
+def test_the_first_files_with_records_are_found_without_parsing_them(spark):
+    contents = ["", "\ufeff", "a,b\r\n\r\n", '"a\nb"\n', '\ufeff\n"a\nb",c\n\n1', "a\n,", "a\n1"]
+    files = small_frame(spark, list(enumerate(contents)), "file_id bigint, content string")
+    assert rows_of(csv_files.first_files(files, 2), "file_id") == [(4,), (5,)]
+
+
+def test_offsets_follow_positions_in_any_row_order(spark, tmp_path):
+    topic = FileTopic(spark, str(tmp_path))
+    for _ in range(2):
+        topic.publish(small_frame(spark, [("c", 9), ("a", -5), ("b", 0)], "payload string, position bigint"))
+    assert "".join(payload for _, payload in rows_of(topic.read(), "msg_offset", "payload")) == "abcabc"
+
+
 def test_an_export_never_replaces_other_files(tmp_path, pairs):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError, match="notes.txt"):

@@ -1,6 +1,6 @@
 import pytest
 
-from civiclake.operators.messages import has_canary_fault, with_canaries
+from civiclake.operators.messages import canaries, has_canary_fault
 from civiclake.operators.validation import NOT_BLANK, invalid_records, matches, valid_records, validate
 from civiclake.runtime import small_frame
 from civiclake.sources.inputs import read_table
@@ -47,6 +47,7 @@ def test_rules_are_parameters(spark):
 
 @pytest.mark.parametrize("count", [0, 1, 3])
 def test_canaries_copy_the_first_records_and_are_rejected(spark, count):
-    sent = with_canaries(events(spark, *map(event, range(count))), ["row_no"])
+    records = events(spark, *map(event, range(count)))
+    sent = records.unionByName(canaries(records, ["row_no"]))
     assert rows_of(invalid_records(sent), "row_no", "error_field") == [(1, "request_id"), (2, "start_date")][:count]
     assert sent.where(~has_canary_fault()).count() == count
