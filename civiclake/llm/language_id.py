@@ -21,7 +21,8 @@ UNDETERMINED = "und"
 
 # The symbol that fills up a text's last window.
 _PADDING = 256
-_LANES = 1024
+_MAX_LANES = 1024
+_PROBABILITIES_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -84,19 +85,19 @@ class ByteNetwork:
         """(text, language). An empty text has zeros."""
         windows, bounds = self.windows_of(texts)
         sums, text = np.zeros((len(texts), len(self.languages))), owners_of(bounds)
-        for first in range(0, len(windows), _LANES):
-            some = np.ascontiguousarray(windows[first : first + _LANES].T)
+        for lanes in self._portions(len(windows)):
+            some = np.ascontiguousarray(windows[lanes].T)
             probabilities = self.byte_probabilities(some)
             probabilities *= (some != _PADDING).astype(np.float32)[:, None, :]
-            np.add.at(sums, text[first : first + _LANES], probabilities.sum(axis=0).T)
+            np.add.at(sums, text[lanes], probabilities.sum(axis=0).T)
         return sums / np.maximum(sums.sum(axis=1, keepdims=True), 0.5)
 
     def byte_labels(self, texts: pa.Array) -> np.ndarray:
         """The number of the likeliest language for every byte of the concatenated texts."""
         windows, _ = self.windows_of(texts)
         labels = np.empty(windows.shape, np.int16)
-        for first in range(0, len(windows), _LANES):
-            labels[first : first + _LANES] = self.byte_probabilities(windows[first : first + _LANES].T).argmax(axis=1).T
+        for lanes in self._portions(len(windows)):
+            labels[lanes] = self.byte_probabilities(windows[lanes].T).argmax(axis=1).T
         return labels[windows != _PADDING]
 
     def windows_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +109,10 @@ class ByteNetwork:
             padded[place : place + stop - start] = data[start:stop]
         return padded.reshape(-1, self.window), bounds
 
+    def _portions(self, n_windows: int) -> Iterator[slice]:
+        lanes = min(_MAX_LANES, _PROBABILITIES_AT_ONCE // (self.window * len(self.languages)) + 1)
+        return (slice(first, first + lanes) for first in range(0, n_windows, lanes))
+
     def _run(self, windows: np.ndarray, forward: Gru, backward: Gru) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         inputs = self.weights["embedding"].take(windows, axis=0)
         ahead, behind = forward.forward(inputs), backward.forward(inputs[::-1])[::-1]

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +10,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civiclake.llm.batches import binary_column, flat_bytes, in_chunks, list_column
+from civiclake.llm.batches import binary_column, bounds_of, in_chunks, list_column, opens_run
 from civiclake.llm.corpus import texts_of, with_global_start
 from civiclake.llm.tokens import ENCODING_CHUNK_BYTES, TokenEncoder
 from civiclake.runtime import materialize
 
 _ID_BYTES = 4
-_ENCODED = "part bigint, doc_id bigint, start bigint, n_tokens bigint, ids binary"
+_TOKENS_PER_RUN = 1 << 17
+_RUNS = "part bigint, start bigint, n_tokens bigint, doc_ids array<bigint>, doc_tokens array<bigint>, ids binary"
 _SEQUENCES = (
     "sequence_id bigint, n_tokens bigint, ids binary, "
     "boundaries array<struct<doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
@@ -31,12 +33,12 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, pad_i
 
     The first pass encodes each partition and stores it with offsets of its own. Prefix sums over the partitions'
     totals make those global, and the second pass cuts. Documents keep the order in which they were read. Only the
-    sequences that straddle two batches are shuffled. Every document ends with `end_id`, which is all that an empty or
-    null text has, and a long one runs through many sequences. See `corpus` for other odd rows.
+    sequences that straddle two stored runs are shuffled. Every document ends with `end_id`, which is all that an empty
+    or null text has, and a long one runs through many sequences. See `corpus` for other odd rows.
     """
     encoder = TokenEncoder(tokenizer, end_id)
     stored_as = "<u2" if encoder.vocabulary_size <= 1 << 16 else "<u4"
-    encoded = texts_of(docs).mapInArrow(partial(_encode, encoder, stored_as), _ENCODED)
+    encoded = texts_of(docs).mapInArrow(partial(_encode, encoder, stored_as), _RUNS)
     placed = with_global_start(materialize(encoded))
     whole = placed.mapInArrow(partial(_cut, length, stored_as, True), _SEQUENCES)
     fragments = placed.mapInArrow(partial(_cut, length, stored_as, False), _SEQUENCES)
@@ -50,47 +52,47 @@ def pieces(sequences: DataFrame) -> DataFrame:
 
 
 def _encode(encoder: TokenEncoder, stored_as: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per run of documents. Runs are cut on their own, so it doesn't matter which task reads them back."""
     start = 0
     for chunk in in_chunks(batches, limit=ENCODING_CHUNK_BYTES):
         ids, bounds = encoder.encode(chunk["text"])
+        runs = np.append(np.flatnonzero(opens_run(bounds[:-1] // _TOKENS_PER_RUN)), len(chunk))
         yield pa.record_batch(
             {
-                "part": np.full(len(chunk), TaskContext.get().partitionId()),
-                "doc_id": chunk["doc_id"],
-                "start": start + bounds[:-1],
-                "n_tokens": np.diff(bounds),
-                "ids": binary_column(ids.astype(stored_as), bounds),
+                "part": np.full(len(runs) - 1, TaskContext.get().partitionId()),
+                "start": start + bounds[runs[:-1]],
+                "n_tokens": np.diff(bounds[runs]),
+                "doc_ids": list_column(chunk["doc_id"], runs),
+                "doc_tokens": list_column(np.diff(bounds), runs),
+                "ids": binary_column(ids.astype(stored_as), bounds[runs]),
             }
         )
         start += len(ids)
 
 
 def _cut(length: int, stored_as: str, whole: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From each gapless stretch of documents, either its whole sequences or the fragments at its two ends."""
-    for chunk in in_chunks(batches, "ids"):
-        starts = chunk["start"].to_numpy()
-        ends = starts + chunk["n_tokens"].to_numpy()
-        gaps = np.flatnonzero(starts[1:] != ends[:-1]) + 1
-        for first, stop in zip([0, *gaps], [*gaps, len(chunk)]):
-            begin, end = starts[first], ends[stop - 1]
-            inner_begin = min(begin + -begin % length, end)
-            inner_end = max(end - end % length, inner_begin)
-            for low, high in [(inner_begin, inner_end)] if whole else [(begin, inner_begin), (inner_end, end)]:
-                if low < high:
-                    yield _windows(chunk.slice(first, stop - first), stored_as, low, high, length)
-
-
-def _windows(stretch: pa.RecordBatch, stored_as: str, low: int, high: int, length: int) -> pa.RecordBatch:
-    starts = stretch["start"].to_numpy()
-    ids = flat_bytes(stretch["ids"])[0].view(stored_as)[low - starts[0] : high - starts[0]]
+    """From each run, either its whole sequences or the fragments at its two ends."""
+    for run in chain.from_iterable(batch.to_struct_array() for batch in batches):
+        begin = run["start"].as_py()
+        end = begin + run["n_tokens"].as_py()
+        inner_begin = min(begin + -begin % length, end)
+        inner_end = max(end - end % length, inner_begin)
+        for low, high in [(inner_begin, inner_end)] if whole else [(begin, inner_begin), (inner_end, end)]:
+            if low < high:
+                yield _windows(run, stored_as, low, high, length)
+
+
+def _windows(run: pa.StructScalar, stored_as: str, low: int, high: int, length: int) -> pa.RecordBatch:
+    starts = run["start"].as_py() + bounds_of(run["doc_tokens"].values.to_numpy())[:-1]
+    ids = np.frombuffer(run["ids"].as_buffer(), stored_as)[low - starts[0] : high - starts[0]]
     edges = np.append(np.arange(low, high, length), high)
     cuts = np.union1d(edges, starts[(starts > low) & (starts < high)])
     doc = np.searchsorted(starts, cuts[:-1], "right") - 1
     boundaries = {
-        "doc_id": stretch["doc_id"].take(doc),
+        "doc_id": run["doc_ids"].values.take(doc),
         "start": cuts[:-1] - starts[doc],
         "length": np.diff(cuts),
-        "doc_tokens": stretch["n_tokens"].take(doc),
+        "doc_tokens": run["doc_tokens"].values.take(doc),
         "offset": cuts[:-1] % length,
     }
     return pa.record_batch(

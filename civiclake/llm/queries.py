@@ -57,16 +57,16 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """Pack documents into sequences of 2,048 ids, and list where each piece lies, with the checksum of its ids."""
+    """Pack documents into sequences of 2,048 ids, and list where each piece lies, with its ids and their checksum."""
     sequences = packing.pack(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, length=2048)
     return packing.pieces(sequences).select(
-        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "ids"
     )
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`packed_pieces` of all documents."""
-    return packed_pieces(read(spark, data_dir, "documents", spread=True))
+    """Where the pieces of all documents lie in the packed sequences, with the checksums of their ids."""
+    return packed_pieces(read(spark, data_dir, "documents", spread=True)).drop("ids")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,15 @@ import random
 
 import pytest
 
+from civiclake.llm import packing
 from civiclake.llm.packing import pack, pieces
 from civiclake.llm.tokens import tokenizer_file
 from tests.llm.support import WORD_BPE, documents, library_ids, odd_rows, prose, readable, unpacked
 
 
 @pytest.mark.parametrize(("length", "extra_rows"), [(100, odd_rows()), (2048, [])], ids=["odd", "tiny partitions"])
-def test_documents_can_be_rebuilt_from_gapless_sequences(spark, length, extra_rows):
+def test_documents_can_be_rebuilt_from_gapless_sequences(spark, monkeypatch, length, extra_rows):
+    monkeypatch.setattr(packing, "_TOKENS_PER_RUN", 300)
     draw = random.Random(2)
     rows = [*extra_rows, *((doc_id, prose(draw, draw.randrange(90))) for doc_id in range(40))]
     sequences = pack(documents(spark, rows, partitions=5), tokenizer_file(WORD_BPE), end_id=1, length=length)
