@@ -7,6 +7,8 @@ Rows without a ``doc_id`` are left out. A null text counts as empty: it is not t
 deduplication, and it is packed as an end id alone. Of a repeated row one stays. No documents give no sequences.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from civiclake.llm import decontamination, exact_dedup, jaccard_join, toxicity
@@ -36,7 +38,7 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack into sequences of 2,048 ids, and return the pieces of the documents in them."""
+    """Pack into sequences of 2,048 ids, and return each piece of a document with its place and its ids."""
     return packed_pieces(docs)
 
 
@@ -57,3 +59,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="a folder with documents, labels and benchmark as .parquet")
+    parser.add_argument("--out", required=True, help="a new folder for the packed pieces")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), options.data).write.parquet(options.out)
+
+
+if __name__ == "__main__":
+    main()
