@@ -132,9 +132,10 @@ def _in_segments(rows: DataFrame, budget: Budget) -> DataFrame:
     before, total = F.sum("rows").over(conversation.orderBy("block")) - F.col("rows"), F.sum("rows").over(conversation)
     blocks = materialize(blocks.withColumns({"before": before, "total": total}))
 
-    shifts = blocks.select(F.struct("conv_id", "block").alias("key"), (F.col("before") - F.col("first_row")).alias("by"))
-    positioned = numbered.withColumn("key", F.struct("conv_id", "block")).join(shifts, "key")
-    position, size = F.col("row") + F.col("by"), budget.segment_turns
+    # Inside a struct, a null id equals itself.
+    key = F.struct("conv_id", "block").alias("key")
+    positioned = numbered.select("*", key).join(blocks.select(key, "before", "first_row"), "key")
+    position, size = F.col("before") + F.col("row") - F.col("first_row"), budget.segment_turns
     segments = F.sequence(F.floor(position / size), F.floor((position + budget.history_turns) / size))
     copies = positioned.select("conv_id", "entry", F.posexplode(segments).alias("copy", "segment"))
 

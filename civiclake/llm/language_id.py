@@ -10,12 +10,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.llm.batches import bounds_of, flat_bytes, in_chunks, list_column, opens_run, owners_of
 from civiclake.llm.corpus import sample_per_label, texts_of
 from civiclake.llm.gru import Adam, Gru, Weights, embedding_gradient, random_matrix, softmax
+from civiclake.llm.model_files import load_arrays, save_arrays
 
 UNDETERMINED = "und"
 
@@ -59,6 +60,14 @@ class ByteNetwork:
             weights[f"{direction}.output"] = random_matrix(random, len(languages), settings.units)
         return cls(languages, settings.window, weights)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(spark, path, {"languages": self.languages, "window": self.window, **self.weights})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ByteNetwork":
+        stored = load_arrays(spark, path)
+        return cls(stored.pop("languages").tolist(), int(stored.pop("window")), stored)
+
     def byte_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """(position, language, window) for windows given as (position, window)."""
         return self._run(windows, Gru(self.weights, "forward"), Gru(self.weights, "backward"))[0]

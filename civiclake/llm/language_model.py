@@ -7,18 +7,19 @@ share per bucket. Every training word is counted exactly and every training toke
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclake.llm import batches as flat
 from civiclake.llm.corpus import texts_of
+from civiclake.llm.model_files import load_arrays, save_arrays
 from civiclake.llm.word_network import WordNetwork
 from civiclake.llm.words import WHITE_SPACE, Words
 from civiclake.operators.skew import join_lookup
@@ -30,9 +31,7 @@ _END = b""
 _CHUNK_BYTES = 5 << 20
 _COUNTED_AT_ONCE_BYTES = 12 << 20
 _LONGEST_BROADCAST_WORD = 64
-_SCORED = (
-    "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double, other_words array<binary>"
-)
+_SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double, other_words array<binary>"
 
 
 @dataclass(frozen=True)
@@ -68,7 +67,7 @@ class Vocabulary:
     bucket_shares: np.ndarray
 
     def symbols(self, words: Words, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Given each word's rank or -1: the documents' symbols with their ends, the bucketed words, and their buckets."""
+        """Given each word's rank or -1: the documents' symbols and ends, the bucketed words, and their buckets."""
         bucketed = np.flatnonzero((ranks < 0) | (ranks >= len(self.word_symbols)))
         buckets = _buckets(words, len(self.bucket_symbols), bucketed)
         symbols = np.append(self.word_symbols, np.int32(0)).take(ranks, mode="clip")
@@ -86,6 +85,22 @@ class LanguageModel:
     tokens: int
     distinct_tokens: int
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
+        self.other_counts.write.parquet(f"{path}/other_counts")
+        words, word_bounds = flat.flat_bytes(self.vocabulary.words)
+        rest = {"words": words, "word_bounds": word_bounds, "totals": [self.tokens, self.distinct_tokens]}
+        save_arrays(spark, f"{path}/arrays", vars(self.vocabulary) | self.network.weights | rest)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        stored = load_arrays(spark, f"{path}/arrays")
+        stored |= {name: int(stored[name]) for name in ("documents", "end")}
+        stored["words"] = flat.binary_column(stored["words"], stored.pop("word_bounds"))
+        vocabulary, totals = Vocabulary(*(stored.pop(field.name) for field in fields(Vocabulary))), stored.pop("totals")
+        other_counts = spark.read.parquet(f"{path}/other_counts")
+        return cls(WordNetwork(stored, vocabulary.end), vocabulary, other_counts, *totals.tolist())
+
 
 def train(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
     """Count and learn from all of `docs`. Without any, the model spreads its probability evenly over the buckets."""

@@ -1,7 +1,8 @@
 """Multiple-instance learning with a noisy-or (Maron and Lozano-Pérez, 1998; Viola, Platt and Zhang, 2006).
 
 An instance is positive with probability ``sigmoid(bias + the weights of its features)``. A bag is negative only if all
-its instances are and no unseen cause, the leak, applies. So ``-log P(negative)``, the hazard, is a sum of softplus terms.
+its instances are and no unseen cause, the leak, applies. So ``-log P(negative)``, the hazard, is a sum of
+softplus terms.
 """
 
 from dataclasses import dataclass

@@ -98,7 +98,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and number of offending sentences, by a model that has not seen a third of the labels."""
+    """Each document's toxicity and number of offending sentences, learned from two thirds of the labels."""
     docs, held_out = read(spark, data_dir, "documents", spread=True), in_fold(1, 3)
     model = toxicity.train(docs, read(spark, data_dir, "labels").where(~held_out))
     return toxicity.score(docs, model, threshold=0.7).select(

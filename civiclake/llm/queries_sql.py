@@ -42,7 +42,8 @@ reached AS (
     SELECT doc_id, doc_id AS origin FROM sets
     UNION SELECT target, origin FROM reached JOIN links ON doc_id = source WHERE origin < target
 )
-SELECT doc_id, len(shingles) AS n_shingles, min(origin) AS component_id FROM sets JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, len(shingles) AS n_shingles, min(origin) AS component_id
+FROM sets JOIN reached USING (doc_id) GROUP BY ALL
 """
 
 BENCHMARK_HITS = f"""

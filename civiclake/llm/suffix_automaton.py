@@ -32,7 +32,9 @@ class ItemAutomaton:
                 state = self._extend(state, symbol)
         self._mark_windows(item_ids, items)
         self._pairs = np.unique(symbols[:-1] << 32 | symbols[1:])
-        self._shortest = min([window, *(len(item) for item in items if item)])
+        self._shortest_ending_in = np.full(len(self._vocabulary), window)
+        for item in filter(None, items):
+            self._shortest_ending_in[item[-1]] = min(self._shortest_ending_in[item[-1]], len(item))
 
     def matches(self, words: Words) -> Iterator[tuple[int, list[tuple[int, int]], set[str], int]]:
         """For stretches of the texts in which windows occur: the text's number, the word ranges of the occurrences
@@ -51,15 +53,18 @@ class ItemAutomaton:
                 yield text, spans, set().union(*(self._items[state] for state in found)), longest
 
     def _stretches(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
-        """No match continues over two words that follow each other in no item, so only what lies between is walked."""
+        """No match continues over two words that follow each other in no item, so only what lies between is walked,
+        and only if it has a word far enough in to end a window."""
         known = symbols >= 0
         both = np.flatnonzero(known[:-1] & known[1:])
         joined = np.zeros(len(symbols) + 1, bool)
         joined[both + 1] = find_sorted(self._pairs, symbols[both].astype(np.int64) << 32 | symbols[both + 1])[0]
         joined[bounds] = False
         firsts, stops = np.flatnonzero(known > joined[:-1]), np.flatnonzero(known > joined[1:]) + 1
-        long_enough = stops - firsts >= self._shortest
-        return zip(firsts[long_enough], stops[long_enough])
+        stretch, places = np.repeat(np.arange(len(firsts)), stops - firsts), np.flatnonzero(known)
+        can_end = places - firsts.take(stretch) + 1 >= self._shortest_ending_in.take(symbols.take(places))
+        worthwhile = np.unique(stretch.compress(can_end))
+        return zip(firsts[worthwhile], stops[worthwhile])
 
     def _walk(self, symbols: list[int]) -> Iterator[tuple[int, int]]:
         """After each word of the vocabulary, the state and length of the longest match that ends there."""

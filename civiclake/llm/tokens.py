@@ -19,7 +19,7 @@ _REMEMBERED_BYTES = 14 << 20
 _PIECES_PER_CALL = 256
 
 # The Latin and Cyrillic letters that are normalised alike wherever they stand, and stay letters in lower case.
-_PLAIN_LETTERS = "".join(letter for letter in map(chr, (*range(0x250), *range(0x400, 0x460))) if letter.lower().isalpha())
+_PLAIN_LETTERS = "".join(chr(code) for code in (*range(0x250), *range(0x400, 0x460)) if chr(code).lower().isalpha())
 
 # Made-up text with the surroundings in which a cut could change a tokenizer's result.
 _PROBE = "It's a.m., we'll  go.\n\nNo,no...\n  x\n\ty  z \n 12 345,6 e.g.'s (ΟΔΟΣ. é́ 中文 文) a,\n"

@@ -6,19 +6,20 @@ the model is fitted on what remains of the training documents when only those ar
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from civiclake.llm import noisy_or
 from civiclake.llm.batches import bounds_of, find_sorted, in_chunks, list_column, owners_of
 from civiclake.llm.corpus import identified, sample_per_label, texts_of, whole_text
+from civiclake.llm.model_files import load_arrays, save_arrays
 from civiclake.llm.words import NOT_ALPHANUMERIC, Words
 from civiclake.runtime import materialize, scratch_scope
 
@@ -53,6 +54,14 @@ class ToxicityModel:
     bias: float
     leak: float
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        save_arrays(spark, path, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        stored = load_arrays(spark, path)
+        return cls(stored["features"], stored["weights"], float(stored["bias"]), float(stored["leak"]))
+
 
 class Sentences:
     """The sentences of some texts. One ends at a full stop, exclamation or question mark, or line feed, and has words.

@@ -58,12 +58,15 @@ class WordNetwork:
             inputs = np.resize(np.roll(stream, 1), targets.T.shape).T
             state = None
             for first in range(0, len(targets), window):
-                gradients, state = self.gradients(inputs[first : first + window], targets[first : first + window], state)
+                times = slice(first, first + window)
+                gradients, state = self.gradients(inputs[times], targets[times], state)
                 optimizer.step(gradients, rate)
             seen += len(stream)
         return seen
 
-    def gradients(self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray | None) -> tuple[Weights, np.ndarray]:
+    def gradients(
+        self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray | None
+    ) -> tuple[Weights, np.ndarray]:
         """The gradients of the mean negative log-likelihood of one window (time, lane), and its last state."""
         gru = Gru(self.weights, "gru", training=True)
         states = gru.forward(self.weights["embedding"].take(inputs, axis=0), state, inputs != self.end)

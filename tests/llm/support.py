@@ -21,7 +21,7 @@ SYLLABLES = {
 }
 
 # Names that the operators also use for columns of their own.
-CLASHING = "row found score label count digest part start ids version earlier keep_id component_id entry content".split()
+CLASHING = "row found score label count digest part start ids version keep_id component_id entry content".split()
 
 
 def prose(draw: random.Random, n_words: int, lang: str = "aa") -> str:

@@ -76,7 +76,8 @@ def test_covered_documents_go_and_other_hits_are_cut_out(spark):
     benchmark = benchmark_of(spark, [(1, "secret answer")])
     kept = decontaminate(docs, benchmark)
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept, "doc_id", "text", "n_chars") == [(2, "Ü " * 38 + "\n; end", 82), (3, "secret", -1), (4, None, -1)]
+    expected = [(2, "Ü " * 38 + "\n; end", 82), (3, "secret", -1), (4, None, -1)]
+    assert rows_of(kept, "doc_id", "text", "n_chars") == expected
     assert physical_plan(kept).count("ArrowEvalPython") == physical_plan(kept).count("Generate")
     assert rows_of(find_contamination(docs, benchmark), "doc_id", "spans", "longest_match")[0] == (1, [(38, 40)], 2)
 

@@ -13,11 +13,14 @@ from tests.support import rows_of
 
 
 @pytest.fixture(scope="module")
-def network(spark):
+def network(spark, tmp_path_factory):
+    """A network that has been through storage."""
     draw = random.Random(11)
     rows = [(doc_id, prose(draw, 60, lang), lang) for doc_id, lang in enumerate(["aa"] * 80 + ["bb", "cc"] * 15)]
     rows += [(*row, None) for row in odd_rows()] + [(500, None, "zz"), (501, "123", "zz")]
-    return language_id.train(documents(spark, rows, ", lang string"), Settings(updates=100))
+    path = str(tmp_path_factory.mktemp("languages"))
+    language_id.train(documents(spark, rows, ", lang string"), Settings(updates=100)).save(spark, path)
+    return ByteNetwork.load(spark, path)
 
 
 def test_backpropagation_matches_finite_differences():

@@ -9,7 +9,7 @@ import pytest
 
 from civiclake.llm import language_model, word_network
 from civiclake.llm.batches import bounds_of
-from civiclake.llm.language_model import Settings
+from civiclake.llm.language_model import LanguageModel, Settings
 from civiclake.llm.word_network import WordNetwork
 from tests.llm.support import SYLLABLES, assert_gradients, documents, odd_rows, prose, readable
 from tests.support import rows_of
@@ -58,10 +58,12 @@ def test_a_likelihood_depends_on_neither_the_windows_nor_the_other_documents(net
 
 
 @pytest.mark.parametrize("broadcast_words", [400_000, 20], ids=["broadcast", "mostly joined"])
-def test_counts_and_base_scores_are_exact(spark, broadcast_words):
+def test_counts_and_base_scores_are_exact(spark, tmp_path, broadcast_words):
     training = [*odd_rows(), *three_languages(1, range(20))]
     rows = [*training, *three_languages(2, range(20, 30)), (99, "NEVER seen\vTH")]
     model = language_model.train(documents(spark, training), Settings(stages=1, broadcast_words=broadcast_words))
+    model.save(spark, str(tmp_path))
+    model = LanguageModel.load(spark, str(tmp_path))
 
     counts = Counter(token for _, text in readable(training) for token in tokens_of(text))
     assert (model.tokens, model.distinct_tokens) == (counts.total(), len(counts))

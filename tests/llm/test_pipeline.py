@@ -26,7 +26,8 @@ def data_dir(spark, tmp_path):
     draw = random.Random(19)
     clean = {doc_id: prose(draw, 120) for doc_id in range(60)}
     toxic = {doc_id: f"{prose(draw, 60)} grobnak {prose(draw, 60)}" for doc_id in range(100, 115)}
-    planted = {200: clean[0], 201: f"{clean[1]} er on", 202: f"{prose(draw, 50)} {ITEM}", 203: f"{ITEM} {prose(draw, 900)}"}
+    planted = {200: clean[0], 201: f"{clean[1]} er on"}
+    planted |= {202: f"{prose(draw, 50)} {ITEM}", 203: f"{ITEM} {prose(draw, 900)}"}
     labels = [(doc_id, 0) for doc_id in range(40)] + [(doc_id, 1) for doc_id in range(100, 110)]
     return write_tables(spark, tmp_path, [*odd_rows(), *(clean | toxic | planted).items()], labels)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from civiclake.llm import noisy_or, toxicity
-from civiclake.llm.toxicity import Settings
+from civiclake.llm.toxicity import Settings, ToxicityModel
 from civiclake.runtime import small_frame
 from tests.llm.support import assert_gradients, documents, odd_rows, prose, readable
 from tests.support import rows_of
@@ -30,10 +30,13 @@ def labelled_corpus(seed, size):
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def model(spark, tmp_path_factory):
+    """A model that has been through storage."""
     rows, labels = labelled_corpus(14, 300)
     odd_labels = [(0, 0), (1, None), (None, 1), (10**6, 1), (-5, 1), (-3, 0), (-2, 0)]
-    return toxicity.train(documents(spark, rows + odd_rows()), labels_of(spark, labels + odd_labels))
+    path = str(tmp_path_factory.mktemp("toxicity"))
+    toxicity.train(documents(spark, rows + odd_rows()), labels_of(spark, labels + odd_labels)).save(spark, path)
+    return ToxicityModel.load(spark, path)
 
 
 def test_gradients_match_the_product_form_of_the_noisy_or():
@@ -79,5 +82,6 @@ def test_without_both_labels_nothing_is_toxic(spark, labels):
 def test_the_training_sample_keeps_both_bounds(spark):
     rows, labels = labelled_corpus(17, 300)
     settings = Settings(max_documents=100, max_text_bytes=30_000)
-    texts = [row.text for row in toxicity._examples(documents(spark, rows), labels_of(spark, labels), settings).collect()]
+    examples = toxicity._examples(documents(spark, rows), labels_of(spark, labels), settings)
+    texts = [row.text for row in examples.collect()]
     assert 20 < len(texts) <= 100 and len("".join(texts).encode()) <= 30_000
