@@ -32,7 +32,7 @@ class MergedBatches(NamedTuple):
 
 
 def merge_batches(target: DataFrame, changes: DataFrame, merge: Merge = EVENT_MERGE) -> MergedBatches:
-    """Try the batches by rising ``batch_id``. All unmatched rows of a batch are inserted, even with the same new key."""
+    """Try the batches by rising ``batch_id``. A batch inserts all its unmatched rows, even with one new key."""
     key, has_key = merge.key, F.col(merge.key).isNotNull()
     uses = materialize(changes.where(has_key).groupBy(BATCH, key).agg((F.count("*") > 1).alias("repeated")))
     present = target.select(key, F.lit(True).alias("present")).distinct()

@@ -46,7 +46,9 @@ def accepted_events(messages: DataFrame) -> DataFrame:
     return valid_records(decode(messages)).select("msg_offset", *FIELDS)
 
 
-def canaries(records: DataFrame, order: Sequence[str], faults: Sequence[Mapping[str, str]] = CANARY_FAULTS) -> DataFrame:
+def canaries(
+    records: DataFrame, order: Sequence[str], faults: Sequence[Mapping[str, str]] = CANARY_FAULTS
+) -> DataFrame:
     """A spoiled copy of each of the first records, one per fault, which validation must then reject."""
     others = [name for name in records.columns if name not in order]
     first = records.orderBy(*order).limit(len(faults))

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from civiclake.runtime import run_together
 from civiclake.sources.tables import Table
 
-_CATALOGUE = "table_name string, column_name string, data_type string, row_count bigint, null_count bigint, folder string"
+_CATALOGUE = (
+    "table_name string, column_name string, data_type string, row_count bigint, null_count bigint, folder string"
+)
 
 
 class OpenTables:

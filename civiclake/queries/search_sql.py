@@ -252,7 +252,9 @@ _LONGEST_MENTIONS = ", ".join(
 FIELD_ANSWERS = f"""
 WITH named AS (SELECT {_NAMES}, start_date, end_date FROM ({SILVER})),
 names AS (SELECT DISTINCT field, name FROM named UNPIVOT (name FOR field IN ({", ".join(_NAMED)}))),
-said AS (SELECT DISTINCT log_id, ' ' || array_to_string({tokens("question", WORD)}, ' ') || ' ' AS line FROM question_log),
+said AS (
+    SELECT DISTINCT log_id, ' ' || array_to_string({tokens("question", WORD)}, ' ') || ' ' AS line FROM question_log
+),
 asked AS (
     SELECT log_id, {_LONGEST_MENTIONS}
     FROM (SELECT *, strpos(line, ' ' || name || ' ') AS place FROM said, names) WHERE place > 0 GROUP BY log_id

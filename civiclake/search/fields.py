@@ -30,8 +30,8 @@ def answer_by_fields(questions: DataFrame, events: DataFrame, fields: Sequence[s
         )
         for subset in product([True, False], repeat=len(fields))
     ]
-    combinations = named.select("*", F.inline(F.array(subsets))).where(F.size(F.array_compact("names")) == F.col("size"))
-    totals = combinations.groupBy("names").agg(*_totals())
+    combinations = named.select("*", F.inline(F.array(subsets)))
+    totals = combinations.where(F.size(F.array_compact("names")) == F.col("size")).groupBy("names").agg(*_totals())
 
     asked = materialize(_mentions(questions, named, fields).withColumn("names", F.array(*fields)))
     return join_lookup(asked, totals, ["names"], "left").drop("names").fillna(0, ["event_count"])

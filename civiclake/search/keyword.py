@@ -148,7 +148,8 @@ class KeywordSearcher:
         holders = fetch(terms, self.postings, ["term_key"]).select("question_id", *CHUNK_KEY)
         first = self.chunks.select(*CHUNK_KEY).orderBy(*CHUNK_KEY).take(k)
         places = [F.struct(F.lit(row_no).cast("bigint"), F.lit(pos)) for row_no, pos in first]
-        return holders.union(promising.select("question_id", F.inline(F.array(places)))).distinct() if first else holders
+        leading = F.array(places).cast("array<struct<row_no: bigint, pos: int>>")
+        return holders.union(promising.select("question_id", F.inline(leading))).distinct()
 
     def _search_candidates(self, promising: DataFrame, k: int) -> DataFrame:
         """The hits of those questions whose k-th best candidate is out of every other chunk's reach."""
@@ -194,8 +195,8 @@ def keyword_searcher(chunks: DataFrame, token_pattern: str = SPACED_TOKEN, keep_
     """Count `chunks` in scratch space for one search with few questions, which is cheaper than building postings."""
     counted = with_counts(chunks, token_pattern)
     counted = materialize(counted if keep_text else counted.drop("text"))
-    signed = counted.withColumn("sign", F.lit(1))
-    terms, totals = run_together(chunks.sparkSession, lambda: materialize(_term_counts(signed)), lambda: _totals(signed))
+    spark, signed = chunks.sparkSession, counted.withColumn("sign", F.lit(1))
+    terms, totals = run_together(spark, lambda: materialize(_term_counts(signed)), lambda: _totals(signed))
     return KeywordSearcher(counted, terms, *totals, token_pattern)
 
 

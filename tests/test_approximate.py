@@ -95,9 +95,11 @@ def test_crowded_and_popular_cells_are_split_without_losing_neighbours(spark, tm
 
 def test_a_large_index_serves_any_k_and_no_question_affects_another(spark, tmp_path):
     random = np.random.default_rng(1)
-    matrix = unit_rows(random.normal(size=(50, 16))[random.integers(50, size=45_000)] + random.normal(size=(45_000, 16)))
+    topics = random.normal(size=(50, 16))
+    matrix = unit_rows(topics[random.integers(50, size=45_000)] + random.normal(size=(45_000, 16)))
     matrix[:12] = matrix[0]
-    approximate.ApproximateIndex(spark, str(tmp_path)).rebuild(packed(as_table(spark, matrix).withColumn("pos", F.lit(0))))
+    vectors = packed(as_table(spark, matrix).withColumn("pos", F.lit(0)))
+    approximate.ApproximateIndex(spark, str(tmp_path)).rebuild(vectors)
 
     index = approximate.ApproximateIndex(spark, str(tmp_path))
     assert index.segments.snapshot().read("chunks").count() == len(matrix)

@@ -93,7 +93,7 @@ def test_batches_merge_as_if_one_at_a_time(spark, like_a_cluster, monkeypatch, s
     keys = [(draw.randrange(-9, 30), draw.choice([*"abcdefghijklmnopqrstuvwxyz", None])) for _ in range(200)]
     # Each of these batches repeats the key that the one before it would insert.
     keys += [(100 + link, f"k{link + step}") for link in range(6) for step in (0, 0, 1)]
-    changes = [(batch, -n, key, f"name {n}", draw.choice(["hall", "roof", None])) for n, (batch, key) in enumerate(keys)]
+    changes = [(batch, -n, key, f"name {n}", draw.choice([f"hall {n}", None])) for n, (batch, key) in enumerate(keys)]
     rows, outcomes = one_batch_at_a_time(changes)
 
     changes = small_frame(spark, changes, f"batch_id bigint, n bigint, {SCHEMA}")

@@ -103,8 +103,8 @@ def test_violations_and_what_can_be_released(spark):
         (4, "accuracy"),
         (6, "timeliness"),
     ]
-    verdicts = rows_of(triage(records.selectExpr("*", "1 AS delivery_id")), "row_no", "held_for")
-    assert [reason for _, reason in verdicts] == ["consistency", "consistency", "schema", "accuracy", None, "timeliness"]
+    _, reasons = zip(*rows_of(triage(records.selectExpr("*", "1 AS delivery_id")), "row_no", "held_for"))
+    assert reasons == ("consistency", "consistency", "schema", "accuracy", None, "timeliness")
 
 
 def test_failures_by_rule_and_by_organiser(spark):
