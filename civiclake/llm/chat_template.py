@@ -18,7 +18,9 @@ _ROLE_OF_MARK = {opening: role for role, (opening, _) in _MARKS.items()}
 
 _CONTROL = "|".join(map(re.escape, CONTROL_STRINGS))
 _ENTITY = "|".join(_CHARACTERS)
-_UNSAFE = re.compile(f"{_CONTROL}|{_ENTITY}")
+
+# The special tokens of most tokenizers begin with "<|", and no text may smuggle one in either.
+_UNSAFE = re.compile(rf"{_CONTROL}|{_ENTITY}|<\|")
 
 
 def escape(text: str) -> str:

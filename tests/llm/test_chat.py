@@ -16,7 +16,7 @@ from civiclake.runtime import materialize, small_frame
 from tests.llm.support import BYTE_BPE, library_tokenizer, prose, with_clashing_columns
 from tests.support import rows_of
 
-FRAGMENTS = [*chat_template.CONTROL_STRINGS, *"<>[]&/s \n😀", "&lt;", "lt;", "&amp;", "SYS>>", "INST]"]
+FRAGMENTS = [*chat_template.CONTROL_STRINGS, *"<>[]&/s \n😀", "&lt;", "lt;", "&amp;", "SYS>>", "INST]", "<|endoftext|>"]
 HOSTILE = st.lists(st.sampled_from(FRAGMENTS), max_size=8).map("".join)
 BUDGET = Budget(tokens=160, history_tokens=60, history_turns=2, segment_turns=10)
 
@@ -41,7 +41,7 @@ def conversations():
 def test_any_turns_parse_back_and_no_text_keeps_a_control_string(turns):
     rendered = [chat_template.render_turn(*turn) for turn in turns]
     assert list(chat_template.parse_turns(chat_template.BEGIN + "".join(map("".join, rendered)))) == turns
-    assert not any(control in text for _, text, _ in rendered for control in chat_template.CONTROL_STRINGS)
+    assert not any(control in text for _, text, _ in rendered for control in (*chat_template.CONTROL_STRINGS, "<|"))
 
 
 def test_spans_of_a_worked_example():
