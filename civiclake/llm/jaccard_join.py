@@ -261,7 +261,7 @@ def _send_entries(owners: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         data, bounds = flat_bytes(chunk["entries"])
         entries = data.view(ENTRY).copy()
         entries["unit"] = np.repeat(chunk["unit"].to_numpy(), np.diff(bounds) // ENTRY.itemsize)
-        yield from _messages(entries, owners)
+        yield from _messages(set_relations.one_entry_per_unit(entries), owners)
 
 
 def _messages(entries: np.ndarray, owners: int) -> Iterator[pa.RecordBatch]:
@@ -284,7 +284,7 @@ def _probe_lists(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _received(messages: Iterable[bytes]) -> np.ndarray:
-    """An owner's entries. Every block of a large family sends the same ones, so they are merged as they pile up."""
+    """An owner's entries. Every task with part of a large family sends the same ones, so they are merged."""
     held, room = [], 2 * _ENTRIES_PER_OWNER
     for message in messages:
         held.append(np.frombuffer(message, np.uint8).reshape(ENTRY.itemsize, -1).T.flatten().view(ENTRY))

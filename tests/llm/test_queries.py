@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from civiclake.llm import queries, queries_sql
+from civiclake.llm.__main__ import main
 from tests.llm.support import BYTE_BPE, library_ids
 from tests.support import area_under_curve, assert_matches_sql, assert_same_table, rows_of
 
@@ -37,6 +38,13 @@ def test_query_matches_sql(spark, sample_dir, query, sql):
     assert_matches_sql(query(spark, sample_dir), sql, sample_dir)
 
 
+def test_a_query_runs_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["packed_sequences", "--data", sample_dir, "--out", str(tmp_path / "out")])
+    pieces = pq.read_table(tmp_path / "out").to_pandas()
+    assert set(pieces.doc_id) == set(pq.read_table(f"{sample_dir}/documents.parquet")["doc_id"].to_pylist())
+    assert set(pieces.groupby("sequence_id").length.sum().iloc[:-1]) == {2048}
+
+
 def test_stored_tokens_are_those_of_the_library(spark, sample_dir):
     expected, start = [], 0
     for doc in pq.read_table(f"{sample_dir}/documents.parquet").sort_by("doc_id").to_pylist():
