@@ -21,7 +21,7 @@ _TOKENS_AT_ONCE = 4096
 
 
 def are_linked(overlap, size, other_size, percent: int):
-    return 100 * overlap >= percent * (size + other_size - overlap)
+    return (overlap > 0) & (100 * overlap >= percent * (size + other_size - overlap))
 
 
 def matches_needed(size, percent: int):

@@ -44,7 +44,7 @@ def corpus():
     texts += [f"{prose(draw, draw.randrange(40))} {boilerplate}" for _ in range(60)]
     texts += [edited(draw, text, draw.randrange(4)) for text in [prose(draw, 80) for _ in range(25)] for _ in range(3)]
     texts += [" ".join(counted), " ".join(counted[:79]), " ".join(counted[26:]), "A b", "a\tB", "a b c", "É", "é"]
-    return [*odd_rows(), *enumerate(draw.sample(texts, len(texts))), (0, "a b c")]
+    return [*odd_rows(), *enumerate(draw.sample(texts, len(texts))), (0, "a b c"), *((n, "") for n in range(9))]
 
 
 @pytest.fixture(scope="module")
