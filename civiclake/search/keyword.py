@@ -30,6 +30,9 @@ from civiclake.search.segments import FULL, Segment, Segments, Snapshot
 # A term is rare if at most this share of the chunks hold it, or at most this many.
 RARE_SHARE, RARE_CHUNKS = 1e-4, 100
 
+# If some question needs a pass over all chunks anyway, so few others cost less in it than in the postings.
+_ALONG_FOR_THE_PASS = 64
+
 _DECIMALS = 9
 _TOTALS = "chunks bigint, tokens bigint, mean_idf double"
 
@@ -121,7 +124,8 @@ class KeywordSearcher:
             return self._search_all_chunks(asked, k)
         asked = materialize(asked)
         promising = self._promising(asked, k)
-        if promising.isEmpty():
+        n_asked, n_promising = run_together(asked.sparkSession, asked.count, promising.count)
+        if n_promising < min(n_asked, _ALONG_FOR_THE_PASS):
             return self._search_all_chunks(asked, k)
         settled = materialize(self._search_candidates(promising, k))
         rest = materialize(asked.join(settled, "question_id", "left_anti"))
