@@ -38,7 +38,9 @@ def find_copies(docs: DataFrame, spare_bits: int = 10) -> DataFrame:
     suspects = _suspects(digests, spare_bits)
     texts = materialize(texts_of(docs).join(suspects, "doc_id", "left_semi"))
     groups = texts.groupBy("text").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    verified = join_lookup(texts, groups, ["text"]).select("doc_id", "keep_id", "group_size", F.sha2("text", 256))
+    # Stored, the groups reach the join by a shuffle of their own, so Spark can split those that are large in bytes.
+    verified = join_lookup(texts, materialize(groups), ["text"])
+    verified = verified.select("doc_id", "keep_id", "group_size", F.sha2("text", 256))
     cleared = digests.join(suspects, "doc_id", "left_anti")
     unique = cleared.select("doc_id", F.col("doc_id").alias("keep_id"), F.lit(1), F.lower(F.hex("digest")))
     verdicts = verified.union(unique).toDF("doc_id", "keep_id", "group_size", "text_sha256")
