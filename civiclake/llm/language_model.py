@@ -9,7 +9,7 @@ share per bucket. Every training word is counted exactly and every training toke
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +29,10 @@ from civiclake.runtime import materialize
 _END = b""
 
 _CHUNK_BYTES = 5 << 20
+_CHUNKS_SCORED_AT_ONCE = 6
 _COUNTED_AT_ONCE_BYTES = 12 << 20
 _LONGEST_BROADCAST_WORD = 64
-_SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, score double, other_words array<binary>"
+_SCORED = "doc_id bigint, n_tokens bigint, n_known bigint, log_counts double, other_words array<binary>, score double"
 
 
 @dataclass(frozen=True)
@@ -219,24 +220,30 @@ def _train_copy(
 
 
 def _score(network: WordNetwork, vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Scores as if the words outside the vocabulary had never been seen, along with those words."""
-    log_counts = np.append(np.log10(vocabulary.counts + 1), 0)
-    for chunk in flat.in_chunks(batches, limit=_CHUNK_BYTES):
-        words = Words(chunk["text"], WHITE_SPACE)
-        spellings, doc = words.spellings(), flat.owners_of(words.bounds)
-        ranks = _ranks(spellings, vocabulary.words)
-        symbols, bucketed, buckets = vocabulary.symbols(words, ranks)
-        within_buckets = log_counts[ranks[bucketed]] - np.log10(vocabulary.bucket_shares)[buckets]
-        others = np.flatnonzero(ranks < 0)
-        other_bounds, n_words = np.searchsorted(others, words.bounds), np.diff(words.bounds)
-        of_symbols = network.log10_likelihoods(symbols, flat.bounds_of(n_words + 1))
-        yield pa.record_batch(
-            {
-                "doc_id": chunk["doc_id"],
-                "n_tokens": n_words + 1,
-                "n_known": n_words - np.diff(other_bounds) + (vocabulary.documents > 0),
-                "log_counts": np.bincount(doc, log_counts[ranks], len(chunk)) + np.log10(vocabulary.documents + 1),
-                "score": of_symbols + np.bincount(doc[bucketed], within_buckets, len(chunk)),
-                "other_words": flat.list_column(spellings.take(others), other_bounds),
-            }
-        )
+    """The network takes several chunks at once, so that their long documents share its steps."""
+    looked_up = (_look_up(vocabulary, chunk) for chunk in flat.in_chunks(batches, limit=_CHUNK_BYTES))
+    for some in batched(looked_up, _CHUNKS_SCORED_AT_ONCE):
+        rows, symbols = pa.concat_batches([rows for rows, _ in some]), np.concatenate([own for _, own in some])
+        of_symbols = network.log10_likelihoods(symbols, flat.bounds_of(rows["n_tokens"].to_numpy()))
+        yield rows.drop_columns("in_buckets").append_column("score", pc.add(rows["in_buckets"], of_symbols))
+
+
+def _look_up(vocabulary: Vocabulary, chunk: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The documents' symbols, and what the counts say of them, as if their ``other_words`` had never been seen."""
+    words = Words(chunk["text"], WHITE_SPACE)
+    spellings, doc, n_words = words.spellings(), flat.owners_of(words.bounds), np.diff(words.bounds)
+    ranks = _ranks(spellings, vocabulary.words)
+    symbols, bucketed, buckets = vocabulary.symbols(words, ranks)
+    log_counts = np.append(np.log10(vocabulary.counts + 1), 0).take(ranks)
+    in_buckets = log_counts[bucketed] - np.log10(vocabulary.bucket_shares)[buckets]
+    others = np.flatnonzero(ranks < 0)
+    other_bounds = np.searchsorted(others, words.bounds)
+    columns = {
+        "doc_id": chunk["doc_id"].to_numpy().copy(),
+        "n_tokens": n_words + 1,
+        "n_known": n_words - np.diff(other_bounds) + (vocabulary.documents > 0),
+        "log_counts": np.bincount(doc, log_counts, len(chunk)) + np.log10(vocabulary.documents + 1),
+        "other_words": flat.list_column(spellings.take(others), other_bounds),
+        "in_buckets": np.bincount(doc[bucketed], in_buckets, len(chunk)),
+    }
+    return pa.record_batch(columns), symbols

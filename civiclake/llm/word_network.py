@@ -6,15 +6,17 @@ class times its own within the class, so a prediction costs about twice the squa
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 from civiclake.llm.batches import bounds_of
-from civiclake.llm.gru import Adam, Gru, Weights, embedding_gradient, random_matrix, softmax
+from civiclake.llm.gru import Adam, Gru, Weights, embedding_gradient, random_matrix
 
 _MAX_LANES = 384
 _MIN_UPDATES_PER_STREAM = 48
-_SYMBOLS_PER_WINDOW = 1 << 14
+_SYMBOLS_PER_WINDOW = 1 << 12
+_SAFE_LOGIT = 60
 _SMALLEST_PROBABILITY = float(np.finfo(np.float32).tiny)
 
 
@@ -101,37 +103,56 @@ def _as_rows(states: np.ndarray) -> np.ndarray:
     return rows.reshape(-1, rows.shape[2])
 
 
+class _Softmax:
+    """Probabilities over each row of `logits`, left unnormalised: dividing the much smaller products is cheaper."""
+
+    def __init__(self, logits: np.ndarray, targets: np.ndarray, weights: np.ndarray):
+        # States lie between -1 and 1, so the weights tell whether a logit can overflow at all.
+        if np.abs(weights).sum(axis=-1).max() > _SAFE_LOGIT:
+            logits -= logits.max(axis=1, keepdims=True)
+        self._odds = np.exp(logits, out=logits)
+        self._target_places = np.arange(0, logits.size, logits.shape[1]) + targets
+        self.totals = self._odds @ np.ones(logits.shape[1], logits.dtype)
+
+    def of_targets(self) -> np.ndarray:
+        return self._odds.take(self._target_places) / self.totals
+
+    def errors(self) -> np.ndarray:
+        """The gradient of the logits, times `totals`. It takes the place of the probabilities."""
+        self._odds.ravel()[self._target_places] -= self.totals
+        return self._odds
+
+
 class _Prediction:
     """Both softmaxes for given targets. Rows are sorted by the target's class, so each class is one multiplication."""
 
     def __init__(self, weights: Weights, hidden: np.ndarray, targets: np.ndarray):
-        self._weights = weights
-        classes, members = np.divmod(targets, weights["member"].shape[1])
-        self._order = np.argsort(classes.astype(np.uint16), kind="stable")
+        self._weights, class_size = weights, weights["member"].shape[1]
+        self._order = np.argsort((targets // class_size).astype(np.uint16), kind="stable")
         self._hidden = hidden.take(self._order, axis=0)
+        classes, members = np.divmod(targets.take(self._order), class_size)
         bounds = bounds_of(np.bincount(classes)).tolist()
-        self._groups = [(kind, slice(*rows)) for kind, rows in enumerate(zip(bounds, bounds[1:])) if rows[0] < rows[1]]
-        logits = np.empty((weights["member"].shape[1], len(targets)), hidden.dtype)
+        self._groups = [(kind, slice(*rows)) for kind, rows in enumerate(pairwise(bounds)) if rows[0] < rows[1]]
+        self._of_class = _Softmax(self._hidden @ weights["class"].T.copy(), classes, weights["class"])
+        logits, by_class = np.empty((len(targets), class_size), hidden.dtype), weights["member"].swapaxes(1, 2).copy()
         for kind, rows in self._groups:
-            np.matmul(weights["member"][kind], self._hidden[rows].T, out=logits[:, rows])
-        self._of_class, self._of_member = softmax(weights["class"] @ self._hidden.T, axis=0), softmax(logits, axis=0)
-        columns = np.arange(len(targets))
-        self._true_class = classes.take(self._order).astype(np.intp) * len(targets) + columns
-        self._true_member = members.take(self._order).astype(np.intp) * len(targets) + columns
+            np.dot(self._hidden[rows], by_class[kind], out=logits[rows])
+        self._of_member = _Softmax(logits, members, weights["member"])
 
     def log10_probabilities(self) -> np.ndarray:
         probabilities = np.empty(len(self._order))
-        probabilities[self._order] = self._of_class.take(self._true_class) * self._of_member.take(self._true_member)
+        probabilities[self._order] = self._of_class.of_targets() * self._of_member.of_targets()
         return np.log10(np.maximum(probabilities, _SMALLEST_PROBABILITY))
 
     def backward(self) -> tuple[np.ndarray, Weights]:
-        d_class, d_member, share = self._of_class, self._of_member, 1 / len(self._order)
-        d_class.ravel()[self._true_class] -= 1
-        d_member.ravel()[self._true_member] -= 1
-        d_sorted, of_members = d_class.T @ self._weights["class"], np.zeros_like(self._weights["member"])
+        """The gradients of the hidden rows, without their final 1, and of both output layers."""
+        share = 1 / len(self._order)
+        per_class, per_member = share / self._of_class.totals[:, None], share / self._of_member.totals[:, None]
+        errors, scaled = self._of_member.errors(), self._hidden * per_member
+        d_sorted, of_members = np.empty_like(self._hidden[:, :-1]), np.zeros_like(self._weights["member"])
         for kind, rows in self._groups:
-            of_members[kind] = d_member[:, rows] @ self._hidden[rows]
-            d_sorted[rows] += d_member[:, rows].T @ self._weights["member"][kind]
-        d_hidden = np.empty_like(d_sorted)
-        d_hidden[self._order] = d_sorted
-        return d_hidden[:, :-1] * share, {"class": d_class @ self._hidden * share, "member": of_members * share}
+            np.dot(errors[rows].T, scaled[rows], out=of_members[kind])
+            np.matmul(errors[rows], self._weights["member"][kind, :, :-1], out=d_sorted[rows])
+        errors, d_hidden = self._of_class.errors(), np.empty_like(d_sorted)
+        d_hidden[self._order] = d_sorted * per_member + errors @ self._weights["class"][:, :-1] * per_class
+        return d_hidden, {"class": errors.T @ (self._hidden * per_class), "member": of_members}
