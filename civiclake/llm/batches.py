@@ -34,12 +34,18 @@ def in_chunks(
             room -= bounds[stop] - bounds[start]
             start = stop
             if room <= 0:
+                release_arrow_memory()
                 yield pa.concat_batches(held)
                 held, room = [], limit
     if held:
         yield pa.concat_batches(held)
 
 
+def release_arrow_memory() -> None:
+    """Arrow holds on to the memory that it has freed, where NumPy can't reuse it. This gives it back."""
+    pa.default_memory_pool().release_unused()
+
+
 def bounds_of(sizes) -> np.ndarray:
     """The bounds of consecutive lists with these sizes."""
     bounds = np.zeros(len(sizes) + 1, np.int64)
@@ -102,10 +108,16 @@ class Lexicon:
         self.entries = pa.array([], pa.binary())
 
     def number(self, strings: pa.Array) -> np.ndarray:
-        known = len(self.entries)
-        encoded = pa.concat_arrays([self.entries, strings]).dictionary_encode()
-        self.entries = encoded.dictionary
-        return encoded.indices.to_numpy()[known:]
+        """The entries are looked up among `strings`, not the reverse, so no hash table grows with the lexicon."""
+        encoded = strings.dictionary_encode()
+        places = pc.index_in(self.entries, encoded.dictionary)
+        numbers = np.full(len(encoded.dictionary), -1, np.int32)
+        numbers[places.drop_null().to_numpy()] = np.flatnonzero(places.is_valid())
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self.entries) + np.arange(len(new))
+        self.entries = pa.concat_arrays([self.entries, encoded.dictionary.take(new)])
+        release_arrow_memory()
+        return numbers.take(encoded.indices.to_numpy())
 
 
 def vector_slices(vector: np.ndarray) -> pa.RecordBatch:

@@ -1,7 +1,7 @@
 """Token ids of whole texts, from a file of the ``tokenizers`` library."""
 
 import os
-from itertools import batched, chain
+from itertools import chain
 from operator import attrgetter
 from pathlib import Path
 
@@ -10,13 +10,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from civiclake.llm.batches import Lexicon, binary_column, bounds_of, flat_bytes, ranges
+from civiclake.llm.batches import Lexicon, binary_column, bounds_of, flat_bytes, release_arrow_memory
 
 # Text to encode at once. Known pieces are looked up afresh for each chunk, so chunks should not be much smaller.
 ENCODING_CHUNK_BYTES = 4 << 20
 
-_REMEMBERED_BYTES = 14 << 20
-_PIECES_PER_CALL = 256
+_REMEMBERED_BYTES = 10 << 20
+_PIECES_PER_CALL = 2048
 
 # The Latin and Cyrillic letters that are normalised alike wherever they stand, and stay letters in lower case.
 _PLAIN_LETTERS = "".join(chr(code) for code in (*range(0x250), *range(0x400, 0x460)) if chr(code).lower().isalpha())
@@ -49,7 +49,7 @@ class TokenEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id if there is one, and their bounds."""
-        if self._memory is None or self._memory.is_full():
+        if self._memory is None:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             self._memory = _EncodedPieces(self._load(), self._spelling if self._by_piece else None)
         data, text_bounds = flat_bytes(texts)
@@ -68,40 +68,42 @@ class TokenEncoder:
 
 
 class _EncodedPieces:
-    """Remembers the ids of every piece that it has been asked for."""
+    """Remembers the ids of the pieces that it has been asked for, and starts afresh when they take too much room."""
 
     def __init__(self, tokenizer: Tokenizer, spelling: dict[int, str] | None):
         self._tokenizer, self._spelling = tokenizer, spelling
-        self._pieces = Lexicon()
-        self._ids, self._starts, self._sizes = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int32)
-
-    def is_full(self) -> bool:
-        return self._pieces.entries.nbytes > _REMEMBERED_BYTES
+        self._forget()
 
     def ids_of(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self._pieces.entries.nbytes > _REMEMBERED_BYTES:
+            self._forget()
         numbers = self._pieces.number(pieces)
-        self._remember(self._pieces.entries[len(self._sizes) :])
-        sizes = self._sizes.take(numbers)
-        return self._ids.take(ranges(self._starts.take(numbers), sizes)), bounds_of(sizes)
-
-    def _remember(self, new: pa.Array) -> None:
-        plain = np.array(pc.match_substring_regex(new.view(pa.string()), f"^ ?[{_PLAIN_LETTERS}]+$"))
+        firsts = range(len(self._ids), len(self._pieces.entries), _PIECES_PER_CALL)
+        new = (self._encode(self._pieces.entries.slice(first, _PIECES_PER_CALL)) for first in firsts)
+        self._ids = pa.concat_arrays([self._ids, *new])
+        ids, bounds = flat_bytes(self._ids.take(numbers))
+        release_arrow_memory()
+        return ids.view("<u4"), bounds // 4
+
+    def _forget(self) -> None:
+        self._pieces, self._ids = Lexicon(), pa.array([], pa.binary())
+
+    def _encode(self, pieces: pa.Array) -> pa.Array:
+        """Each piece's ids, as bytes."""
+        plain = np.array(pc.match_substring_regex(pieces.view(pa.string()), f"^ ?[{_PLAIN_LETTERS}]+$"))
         plain &= self._spelling is not None
         ids, sizes = [], []
         if plain.any():
-            words = b"\0".join(new.filter(plain).to_numpy(zero_copy_only=False)).decode().translate(self._spelling)
-            for tokens in batched(map(self._tokenizer.model.tokenize, words.split("\0")), _PIECES_PER_CALL):
-                sizes += map(len, tokens)
-                ids += map(attrgetter("id"), chain.from_iterable(tokens))
-        for others in batched(new.filter(~plain).to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
-            texts = [piece.decode(errors="replace") for piece in others]
-            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-                sizes.append(len(encoding))
-                ids += encoding.ids
+            words = b"\0".join(pieces.filter(plain).to_numpy(zero_copy_only=False)).decode().translate(self._spelling)
+            tokens = list(map(self._tokenizer.model.tokenize, words.split("\0")))
+            sizes += map(len, tokens)
+            ids += map(attrgetter("id"), chain.from_iterable(tokens))
+        others = [piece.decode(errors="replace") for piece in pieces.filter(~plain).to_numpy(zero_copy_only=False)]
+        for encoding in self._tokenizer.encode_batch_fast(others, add_special_tokens=False):
+            sizes.append(len(encoding))
+            ids += encoding.ids
         encoded_as = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
-        self._starts = np.append(self._starts, len(self._ids) + bounds_of(sizes)[encoded_as])
-        self._sizes = np.append(self._sizes, np.array(sizes, np.int32)[encoded_as])
-        self._ids = np.append(self._ids, np.array(ids, "<u4"))
+        return binary_column(np.array(ids, "<u4"), bounds_of(sizes)).take(encoded_as)
 
 
 def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
