@@ -1,6 +1,6 @@
 """Repeats that deduplication by id misses: events filed again under a new id, and misspelt organisers."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclake.functions.dates import parse_date
@@ -25,22 +25,35 @@ def spelling_groups(valid: DataFrame, column: str = "entity") -> DataFrame:
     Two names are a step apart exactly if they read the same before and after a gap of at most one character. Each
     name is therefore filed under its 2n + 1 ways of leaving such a gap, and no two names are ever compared.
     """
-    name, cut, gap = F.col(column), F.col("cut"), F.col("gap")
     counted = valid.groupBy(column).agg(F.count("*").alias("row_count"))
-    # Only digests and hashes are filed, which keeps the shuffle linear in the length of a name.
-    spellings = materialize(counted.withColumn("digest", digest(name)))
-    filed = materialize(
-        spellings.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(name))))
-        .withColumn("gap", F.explode(F.lit([0, 1])))
-        .where(cut + gap <= F.length(name))
-        .withColumns({"before": F.xxhash64(F.left(name, cut)), "after": F.xxhash64(F.substr(name, cut + gap + 1))})
-        .select("digest", "before", "after")
-    )
+    spellings = materialize(counted.withColumn("digest", digest(column)))
+    filed = materialize(_around_each_gap(spellings, column))
     members = with_component(spellings, "digest", links_by_shared_key(filed, "digest", ["before", "after"]))
     commonest = F.min(F.struct(-F.col("row_count"), column))[column]
     return _with_group_facts(members.drop("digest"), commonest.alias("canonical"), F.count("*").alias("spellings"))
 
 
+def _around_each_gap(spellings: DataFrame, column: str) -> DataFrame:
+    """Each name's ``digest``, with hashes of what stands ``before`` and ``after`` each gap of no or one character.
+
+    A part's hash is the exclusive or of its characters' hashes, each taken with its distance from the name's start or
+    end (Zobrist, 1970). Running totals give all of them at once, so the work is linear in the length of a name.
+    """
+    characters = F.array_append(F.regexp_extract_all(column, F.lit("(?s)."), 0), "")
+    names = spellings.repartition("digest").select("digest", characters.alias("characters"))
+    names = names.withColumn("size", F.size("characters"))
+    placed = names.select("digest", "size", F.posexplode("characters").alias("at", "character"))
+    from_start, from_end = F.xxhash64("character", "at"), F.xxhash64("character", F.col("size") - F.col("at"))
+
+    earlier = Window.partitionBy("digest").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.bit_xor(from_start).over(earlier.orderBy("at")), F.lit(0))
+    behind = F.coalesce(F.bit_xor(from_end).over(earlier.orderBy(F.desc("at"))), F.lit(0))
+    totals = placed.withColumns({"before": before, "behind": behind})
+    # The empty character that ends each name can't be left out.
+    afters = F.array(F.col("behind").bitwiseXOR(from_end), F.when(F.col("character") != "", F.col("behind")))
+    return totals.select("digest", "before", F.explode(afters).alias("after")).where(F.col("after").isNotNull())
+
+
 def _with_group_facts(members: DataFrame, *facts: Column) -> DataFrame:
     members = materialize(members)
     return join_lookup(members, members.groupBy("component").agg(*facts), ["component"]).drop("component")

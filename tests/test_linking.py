@@ -35,6 +35,14 @@ def test_spellings_are_grouped_by_chains_of_single_edits(spark):
     )
 
 
+def test_names_of_a_hundred_thousand_characters_are_linked(spark):
+    long = "".join(random.Random(1).choices("abج\n", k=100_000))
+    names = [long, long[:70_000] + long[70_001:], "xy" + long, "", "x"]
+    found = spelling_groups(small_frame(spark, [(name,) for name in names], "entity string"))
+    sizes = dict(rows_of(found, "entity", "spellings"))
+    assert [sizes[name] for name in names] == [2, 2, 1, 2, 2]
+
+
 def test_a_revised_request_links_the_resubmissions_of_both_its_versions(spark):
     records = [
         event(3, title="a  b"),
