@@ -133,7 +133,7 @@ def _release(spark: SparkSession, options: Options) -> dict:
 
 def _search(spark: SparkSession, options: Options) -> dict:
     """Index the events, answer the questions, and store hits, prompts and metrics."""
-    job = SearchJob(spark, options.out, _embedder(spark, options), _pair_model(spark, options))
+    job = SearchJob(spark, options.out, _embedder(spark, options), _pair_model(spark, options), options.postings)
     job.run(_records(spark, options), inputs.read_questions(spark, options.questions))
     return job.report()
 
@@ -327,7 +327,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("release", _release).add_argument("--each", metavar="COLUMN", required=True, help="as given to quality-gate")
 
-    add("search", _search, "records", "questions", "embedder")
+    job = add("search", _search, "records", "questions", "embedder")
+    job.add_argument("--postings", action="store_true", help="also store postings, which speed up stream-answers")
+
     add("refresh-index", _refresh_index, "embedder").add_argument("--changes", required=True, help=changes_help)
 
     job = add("daily-run", _daily_run, "records", "resuming", "publishing", "questions", "embedder")

@@ -16,12 +16,22 @@ logger = logging.getLogger(__name__)
 
 
 class SearchJob:
-    """Keeps the ``index`` and the tables ``hits``, ``prompts`` and ``metrics``. A rerun replaces them."""
-
-    def __init__(self, spark: SparkSession, out: str, embedder: Embedder, pair_model: PairModel = WordShare()):
+    """Keeps the ``index`` and the tables ``hits``, ``prompts`` and ``metrics``. A rerun replaces them.
+
+    A run answers all its questions in one pass. Ask for `postings` if the index is to serve many later searches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        out: str,
+        embedder: Embedder,
+        pair_model: PairModel = WordShare(),
+        postings: bool = False,
+    ):
         self.spark = spark
         self.pair_model = pair_model
-        self.index = SearchIndex(spark, f"{out}/index", embedder)
+        self.index = SearchIndex(spark, f"{out}/index", embedder, postings=postings)
         self.hits = Table(spark, f"{out}/hits")
         self.prompts = Table(spark, f"{out}/prompts")
         self.metrics = Table(spark, f"{out}/metrics")

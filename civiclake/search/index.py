@@ -29,12 +29,23 @@ class SearchIndex:
     Every change is one segment, so a reader sees all of it or none, and a change that was stopped can simply be made
     again. One with a `tag` that the index already has is skipped. Open an index with the embedder and token pattern
     that it was built with.
+
+    Writing `postings` costs about as much as a few passes over the chunks. They repay that in an index that is searched
+    often or with many questions. They are used if every segment has them, and the hits are the same either way.
     """
 
-    def __init__(self, spark: SparkSession, path: str, embedder: Embedder, token_pattern: str = SPACED_TOKEN):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        embedder: Embedder,
+        token_pattern: str = SPACED_TOKEN,
+        postings: bool = True,
+    ):
         self.spark = spark
         self.embedder = embedder
         self.token_pattern = token_pattern
+        self._postings = postings
         self._segments = Segments(spark, path)
 
     def snapshot(self) -> Snapshot:
@@ -114,11 +125,13 @@ class SearchIndex:
     def _store_search_tables(
         self, segment: Segment, chunks: DataFrame, vectors: DataFrame, removed: DataFrame | None = None
     ) -> None:
-        run_together(
-            self.spark,
+        writes = [
             lambda: segment.write("vectors", vectors.select(*_VECTOR), VECTOR_FILE_OPTIONS),
-            lambda: keyword.write_tables(segment, chunks, removed),
-        )
+            lambda: keyword.write_counts(segment, chunks, removed),
+        ]
+        if self._postings:
+            writes.append(lambda: keyword.write_postings(segment, chunks))
+        run_together(self.spark, *writes)
 
 
 @dataclass(frozen=True, eq=False)

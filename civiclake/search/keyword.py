@@ -56,26 +56,24 @@ def with_counts(chunks: DataFrame, token_pattern: str) -> DataFrame:
     return tokenised.withColumns({"length": F.size("tokens"), "counts": token_counts(F.col("tokens"))}).drop("tokens")
 
 
-def write_tables(segment: Segment, chunks: DataFrame, removed: DataFrame | None = None) -> None:
-    """Store ``postings``, ``terms`` and ``totals`` for counted chunks.
+def write_counts(segment: Segment, chunks: DataFrame, removed: DataFrame | None = None) -> None:
+    """Store ``terms`` and ``totals`` for counted chunks.
 
     The counts of `removed` chunks are stored as negative, so the cost of a change doesn't grow with the vocabulary.
     """
     signed = chunks.withColumn("sign", F.lit(1))
     if removed is not None:
         signed = signed.unionByName(removed.withColumn("sign", F.lit(-1)))
-    postings = chunks.select(F.inline("counts"), *CHUNK_KEY)
+    spark = segment.spark
+    terms, totals = run_together(spark, lambda: segment.write("terms", _term_counts(signed)), lambda: _totals(signed))
+    mean_idf = _mean_idf(terms, totals[0]) if segment.kind == FULL else None
+    segment.write("totals", small_frame(spark, [(*totals, mean_idf)], _TOTALS))
 
-    def write_counts() -> None:
-        terms, totals = segment.write("terms", _term_counts(signed)), _totals(signed)
-        mean_idf = _mean_idf(terms, totals[0]) if segment.kind == FULL else None
-        segment.write("totals", small_frame(segment.spark, [(*totals, mean_idf)], _TOTALS))
 
-    run_together(
-        segment.spark,
-        write_counts,
-        lambda: segment.write("postings", postings.select(_term_key(), *CHUNK_KEY).sortWithinPartitions("term_key")),
-    )
+def write_postings(segment: Segment, chunks: DataFrame) -> None:
+    """Store the ``postings`` of counted chunks."""
+    postings = chunks.select(F.explode("counts.term").alias("term"), *CHUNK_KEY).select(_term_key(), *CHUNK_KEY)
+    segment.write("postings", postings.sortWithinPartitions("term_key"))
 
 
 @dataclass(frozen=True, eq=False)
@@ -98,7 +96,8 @@ class KeywordSearcher:
         if len(index.segments) > 1:
             summed = terms.groupBy("term").agg(*_sums("chunk_count", "occurrences"))
             terms, mean_idf = summed.where(F.col("chunk_count") > 0), None
-        return cls(index.read("chunks"), terms, *totals, token_pattern, index.read("postings"), mean_idf, bm25)
+        postings = index.read("postings") if index.has("postings") else None
+        return cls(index.read("chunks"), terms, *totals, token_pattern, postings, mean_idf, bm25)
 
     @cached_property
     def weighted_terms(self) -> DataFrame:
@@ -208,7 +207,8 @@ def indexed_searcher(chunks: DataFrame, token_pattern: str = SPACED_TOKEN) -> Ke
     """Index `chunks` in scratch space, with postings, for a table of questions that may be large."""
     segments = Segments(chunks.sparkSession, scratch_dir(chunks.sparkSession, "keywords"))
     with segments.new(FULL) as segment:
-        write_tables(segment, segment.write("chunks", with_counts(chunks, token_pattern).drop("text")))
+        counted = segment.write("chunks", with_counts(chunks, token_pattern).drop("text"))
+        run_together(segment.spark, partial(write_counts, segment, counted), partial(write_postings, segment, counted))
     return KeywordSearcher.open(segments.snapshot(), token_pattern)
 
 

@@ -23,10 +23,15 @@ from civiclake.search.documents import CHUNK_KEY
 # Given the questions' features, returns a function from chunks' features to a questions x chunks score matrix.
 Scorer = Callable[[pa.Array], Callable[[pa.Array], np.ndarray]]
 
-# The most that one task takes on. Up to so many questions, each up to so large, are broadcast.
-QUESTIONS_PER_TASK = 4_096
-BYTES_PER_QUESTION = 32 * 1024
+# The most that one task takes on, and so the most that is broadcast. A question counts with the hits kept for it.
+QUESTION_BYTES_PER_TASK = 64 << 20
 CHUNKS_PER_TILE = 50_000
+_BYTES_OF_HITS = 1024
+
+# So many questions are scored together, and need not be stored to be measured.
+QUESTIONS_PER_GROUP = 1024
+
+_TILE = 50_000
 
 _TILE = ["_lane", "_shard"]
 _SCORES_AT_ONCE = 1 << 22
@@ -41,32 +46,33 @@ def best_chunks(
     Both tables have a ``features`` column for `scorer`. Scores compare at `decimals` places, so that the order of
     floating-point additions can't decide a rank, and ties go by corpus order.
 
-    Questions are broadcast if they are few and small enough. Otherwise both sides are hashed into tiles of
-    bounded size; the work is then still questions x chunks, which only approximate search avoids.
+    Questions are broadcast if together they fit one task, and the corpus then stays where it is. Otherwise both sides
+    are hashed into tiles of bounded size. The work is questions x chunks, which only approximate search avoids.
     """
     carried = [field for field in corpus.schema if field.name != "features"]
     schema = StructType([*carried, questions.schema["question_id"]]).add("score", "double").add("level", "double")
     schema = schema.toNullable()
 
     def search(asked: pa.Table, batches: Iterable[pa.RecordBatch]) -> pa.Table:
-        best = _best_in_batches(asked, batches, scorer, k, decimals)
-        return to_arrow_schema(schema).empty_table() if best is None else best
-
-    questions = questions.select("question_id", "features")
-    within_bounds = F.when(question_bytes <= BYTES_PER_QUESTION, F.col("features"))
-    # One row more than fits is enough to tell that the questions must not be broadcast.
-    few = questions.withColumn("features", within_bounds).limit(QUESTIONS_PER_TASK + 1).toArrow()
-    if len(few) <= QUESTIONS_PER_TASK and not few["features"].null_count:
-        shared = corpus.sparkSession.sparkContext.broadcast(few)
-        hits = corpus.mapInArrow(lambda batches: iter(search(shared.value, batches).to_batches()), schema)
+        starts = range(0, len(asked), QUESTIONS_PER_GROUP)
+        groups = [_BestHits(asked.slice(start, QUESTIONS_PER_GROUP), scorer, k, decimals) for start in starts]
+        for batch in batches:
+            ordered = batch.sort_by([(name, "ascending") for name in CHUNK_KEY])
+            for group in groups:
+                group.offer(ordered)
+        found = [group.hits() for group in groups if group.best is not None]
+        return pa.concat_tables(found) if found else to_arrow_schema(schema).empty_table()
+
+    questions = questions.select("question_id", "features", (question_bytes + _BYTES_OF_HITS).alias("bytes"))
+    if (asked := _one_group(questions)) is None:
+        questions = materialize(questions)
+        lanes = math.ceil(questions.agg(F.sum("bytes")).first()[0] / QUESTION_BYTES_PER_TASK)
+        asked = questions.toArrow() if lanes == 1 else None
+    if asked is None:
+        hits = _in_tiles(questions, materialize(corpus), lanes, search, schema)
     else:
-        questions, corpus = materialize(questions), materialize(corpus)
-        places = questions.agg(F.sum(F.floor(question_bytes / BYTES_PER_QUESTION) + 1)).first()[0]
-        lanes, shards = math.ceil(places / QUESTIONS_PER_TASK), corpus.count() // CHUNKS_PER_TILE + 1
-        asked = questions.withColumns({"_lane": one_of(lanes, "question_id"), "_shard": each_of(shards)})
-        chunks = corpus.withColumns({"_lane": each_of(lanes), "_shard": one_of(shards, *CHUNK_KEY)})
-        tiles = asked.groupBy(_TILE).cogroup(chunks.groupBy(_TILE))
-        hits = tiles.applyInArrow(lambda left, right: search(left, right.drop_columns(_TILE).to_batches()), schema)
+        shared = corpus.sparkSession.sparkContext.broadcast(asked)
+        hits = corpus.mapInArrow(lambda batches: iter(search(shared.value, batches).to_batches()), schema)
     return top_per_group(hits, ["question_id"], [F.desc("level"), *CHUNK_KEY], k).drop("level")
 
 
@@ -81,37 +87,56 @@ def best_per_row(scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np
     return np.tile(rows, len(columns)), np.concatenate(columns), np.concatenate(values)
 
 
-def _best_in_batches(
-    asked: pa.Table, batches: Iterable[pa.RecordBatch], scorer: Scorer, k: int, decimals: int
-) -> pa.Table | None:
-    """One task's best hits. A question's k-th best so far is a bar that spares it the sorting of most batches."""
-    if not len(asked):
-        return None
-    score = scorer(contiguous(asked["features"]))
-    best, bars = None, np.full(len(asked), -np.inf)
-    for chunks in _in_corpus_order(batches, max(1, _SCORES_AT_ONCE // len(asked))):
-        scores = score(chunks["features"])
-        hopeful = np.flatnonzero(scores.max(axis=1).round(decimals) >= bars)
-        rows, columns, levels = best_per_row(scores[hopeful].round(decimals), k)
-        found = (
+def _one_group(questions: DataFrame) -> pa.Table | None:
+    """The questions, if they are few and each is small. Telling so never fetches more than fits a task."""
+    is_small = F.col("bytes") <= QUESTION_BYTES_PER_TASK // (QUESTIONS_PER_GROUP + 1)
+    few = questions.withColumn("features", F.when(is_small, F.col("features"))).limit(QUESTIONS_PER_GROUP + 1).toArrow()
+    return few if len(few) <= QUESTIONS_PER_GROUP and not few["features"].null_count else None
+
+
+def _in_tiles(questions: DataFrame, corpus: DataFrame, lanes: int, search: Callable, schema: StructType) -> DataFrame:
+    """Search each shard of the stored corpus with each lane of the stored questions."""
+    shards = corpus.count() // CHUNKS_PER_TILE + 1
+    asked = questions.withColumns({"_lane": one_of(lanes, "question_id"), "_shard": each_of(shards)})
+    chunks = corpus.withColumns({"_lane": each_of(lanes), "_shard": one_of(shards, *CHUNK_KEY)})
+    tiles = asked.groupBy(_TILE).cogroup(chunks.groupBy(_TILE))
+    return tiles.applyInArrow(lambda left, right: search(left, right.drop_columns(_TILE).to_batches()), schema)
+
+
+class _BestHits:
+    """A task's best hits for some questions. The k-th best so far is a bar that spares the sorting of most batches."""
+
+    def __init__(self, asked: pa.Table, scorer: Scorer, k: int, decimals: int):
+        self._ids, self._score = asked["question_id"], scorer(contiguous(asked["features"]))
+        self._k, self._decimals = k, decimals
+        self._bars = np.full(len(asked), -np.inf)
+        self.best: pa.Table | None = None
+
+    def offer(self, chunks: pa.RecordBatch) -> None:
+        """Let chunks compete. They must be in corpus order."""
+        step = max(1, _SCORES_AT_ONCE // len(self._ids))
+        for start in range(0, len(chunks), step):
+            self._keep_best(self._contenders(chunks.slice(start, step)))
+
+    def hits(self) -> pa.Table:
+        """The best under their questions' ids. Until now, a question was known by its place in the group."""
+        ids = self._ids.take(self.best["question_id"])
+        return self.best.set_column(self.best.schema.get_field_index("question_id"), "question_id", ids)
+
+    def _contenders(self, chunks: pa.RecordBatch) -> pa.Table:
+        scores = self._score(chunks["features"])
+        hopeful = np.flatnonzero(scores.max(axis=1).round(self._decimals) >= self._bars)
+        rows, columns, levels = best_per_row(scores[hopeful].round(self._decimals), self._k)
+        return (
             pa.table(chunks.drop_columns("features").take(columns))
             .append_column("question_id", pa.array(hopeful[rows]))
             .append_column("score", pa.array(scores[hopeful[rows], columns]))
             .append_column("level", pa.array(levels))
         )
-        ranked = (found if best is None else pa.concat_tables([best, found])).sort_by(_BEST_FIRST)
+
+    def _keep_best(self, found: pa.Table) -> None:
+        ranked = (found if self.best is None else pa.concat_tables([self.best, found])).sort_by(_BEST_FIRST)
         owners = ranked["question_id"].to_numpy()
         ranks = np.arange(1, len(ranked) + 1) - np.searchsorted(owners, owners)
-        bars[owners[ranks == k]] = ranked["level"].to_numpy()[ranks == k]
-        best = ranked.filter(ranks <= k)
-    if best is None:
-        return None
-    # So far a question was known by its row in `asked`.
-    ids = asked["question_id"].take(best["question_id"])
-    return best.set_column(best.schema.get_field_index("question_id"), "question_id", ids)
-
-
-def _in_corpus_order(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ordered = batch.sort_by([(name, "ascending") for name in CHUNK_KEY])
-        yield from (ordered.slice(start, size) for start in range(0, len(ordered), size))
+        self._bars[owners[ranks == self._k]] = ranked["level"].to_numpy()[ranks == self._k]
+        self.best = ranked.filter(ranks <= self._k)

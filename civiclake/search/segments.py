@@ -49,6 +49,10 @@ class Snapshot:
 
     segments: Sequence[Segment]
 
+    def has(self, name: str) -> bool:
+        """Whether every segment has this table."""
+        return all(storage.exists(segment.spark, f"{segment.folder}/{name}") for segment in self.segments)
+
     def read(self, name: str) -> DataFrame:
         """A table's rows from all segments, less those of documents that a later segment has replaced."""
         if not self.segments:

@@ -94,6 +94,19 @@ def test_thousands_of_questions_for_rare_terms_need_no_pass_over_the_chunks(spar
     assert "EqualTo(term_key," in physical_plan(searcher._candidates(one_question, 2))
 
 
+def test_postings_are_used_only_when_every_segment_has_them(spark, tmp_path):
+    SearchIndex(spark, str(tmp_path), HashedWords(8), postings=False).rebuild(events(spark, event(1, venue="quay")))
+    index = SearchIndex(spark, str(tmp_path), HashedWords(8))
+    index.add(events(spark, event(1), event(2), event(3)).where("request_id != 'GOV-2026-0001'"))
+    mixed = index.searcher().keywords
+    index.compact()
+    whole = index.searcher().keywords
+    assert mixed.postings is None and whole.postings is not None
+    hits = mixed.search(asking(spark, "quay"))
+    assert hits.where("score > 0").count() == 2
+    assert_same_rows(hits, whole.search(asking(spark, "quay")))
+
+
 def test_a_stopped_change_leaves_the_old_index_whole_and_its_retry_is_complete(spark, tmp_path):
     index, fresh = (SearchIndex(spark, str(tmp_path / name), HashedWords(8)) for name in ("stopped", "fresh"))
     index.rebuild(events(spark, event(9)))
@@ -111,11 +124,22 @@ def test_a_stopped_change_leaves_the_old_index_whole_and_its_retry_is_complete(s
     assert_same_index(index, fresh)
 
 
-@pytest.mark.parametrize("limit", ["QUESTIONS_PER_TASK", "BYTES_PER_QUESTION"])
-def test_questions_too_many_or_too_large_to_broadcast_get_the_same_hits(spark, odd_dir, monkeypatch, limit):
-    monkeypatch.setattr(scan, limit, 3)
+@pytest.mark.parametrize("group, task_bytes", [(3, 8_000), (1024, 1_000)], ids=["many", "large"])
+def test_questions_too_many_or_too_large_to_broadcast_get_the_same_hits(spark, odd_dir, monkeypatch, group, task_bytes):
+    monkeypatch.setattr(scan, "QUESTIONS_PER_GROUP", group)
+    monkeypatch.setattr(scan, "QUESTION_BYTES_PER_TASK", task_bytes)
     monkeypatch.setattr(scan, "CHUNKS_PER_TILE", 100)
-    assert_matches_sql(search.hybrid_search(spark, odd_dir), search_sql.FUSED_HITS, odd_dir)
+    hits = search.hybrid_search(spark, odd_dir)
+    assert "FlatMapCoGroupsInArrow" in physical_plan(hits)
+    assert_matches_sql(hits, search_sql.FUSED_HITS, odd_dir)
+
+
+def test_thousands_of_questions_and_a_huge_one_share_a_pass_that_copies_no_chunk(spark):
+    ids = [f"id{number}" for number in range(5_000)]
+    searcher = keyword.keyword_searcher(chunks_of(spark, [f"the request {name}" for name in ids]))
+    hits = searcher.search(asking(spark, *[f"the {name}" for name in ids], " ".join(ids[9:])), k=1)
+    assert "CoGroups" not in physical_plan(hits)
+    assert rows_of(hits, "question_id", "row_no") == [*zip(range(5_000), range(5_000)), (5_000, 9)]
 
 
 def test_hits_dont_depend_on_how_many_chunks_are_scored_at_once(spark, odd_dir, monkeypatch):
