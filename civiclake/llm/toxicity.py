@@ -1,8 +1,9 @@
 """Learns which sentences are toxic from labels on whole documents, then scores documents and points at the sentences.
 
 A document is a bag of sentences, combined by a noisy-or, so one offending sentence counts fully however long the text.
-A sentence's features are its words and their stems. Spark counts them by label to find the few that could matter, and
-the model is fitted on what remains of the training documents when only those are kept.
+A sentence's features are its words and their stems. Spark counts them by label to find those that could matter, and
+the model is fitted on what remains of the training documents when only those are kept. Copies of a text say nothing
+new about its words, so a group of exact or near copies is one example for each label that it has.
 """
 
 from collections.abc import Iterator
@@ -16,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from civiclake.llm import noisy_or
+from civiclake.llm import jaccard_join, noisy_or
 from civiclake.llm.batches import bounds_of, find_sorted, in_chunks, list_column, owners_of
-from civiclake.llm.corpus import identified, sample_per_label, texts_of, whole_text
+from civiclake.llm.corpus import broadcast_if_few, identified, sample_per_label, texts_of, whole_text
 from civiclake.llm.model_files import load_arrays, save_arrays
 from civiclake.llm.words import NOT_ALPHANUMERIC, Words
 from civiclake.runtime import materialize, scratch_scope
@@ -37,11 +38,10 @@ _VERDICT = pa.struct(
 @dataclass(frozen=True)
 class Settings:
     """The model is fitted on at most `max_documents` labelled documents, half of them for either label, with at most
-    `max_text_bytes` of text in all. It considers the `max_features` features that go most clearly with toxicity."""
+    `max_text_bytes` of text in all. It considers every feature that goes with toxicity in them."""
 
     max_documents: int = 20_000
     max_text_bytes: int = 128 << 20
-    max_features: int = 2_000
     updates: int = 200
 
 
@@ -110,12 +110,12 @@ class Sentences:
 def train(docs: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> ToxicityModel:
     """Learn from the documents that have a row in `labels` (``doc_id``, ``toxic``).
 
-    Null labels are ignored, and a document with several is toxic if any says so. Unless both labels occur, the model
-    finds nothing toxic.
+    Null labels are ignored, and a document with several is toxic if any says so. Exact and near copies with the same
+    label count once. Unless both labels occur, the model finds nothing toxic.
     """
     with scratch_scope():
         examples = _examples(docs, labels, settings)
-        features, evidence = _promising_features(examples, settings.max_features)
+        features, evidence = _promising_features(examples)
         schema = "draw bigint, label boolean, weight double, size bigint, sentences array<int>, features array<int>"
         bags = examples.mapInArrow(partial(_bags, features), schema).toArrow().sort_by("draw")
     return fit(bags, features, evidence, settings.updates)
@@ -178,16 +178,28 @@ def _examples(docs: DataFrame, labels: DataFrame, settings: Settings) -> DataFra
     """The stored sample: ``text``, ``label``, ``weight``, and the random ``draw`` in whose order it was admitted."""
     toxic = F.max(F.col("toxic").cast("int") != 0).alias("label")
     labelled = identified(labels).groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(toxic)
-    labelled = materialize(labelled.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    labelled = materialize(_one_per_group(docs, materialize(labelled.where(F.col("label").isNotNull()))))
     sample = F.broadcast(sample_per_label(labelled, settings.max_documents).limit(settings.max_documents))
-    examples = texts_of(docs).join(sample, "doc_id").withColumn("draw", F.xxhash64(F.lit("draw"), "doc_id"))
+    examples = texts_of(docs).join(sample, "doc_id").distinct().withColumn("draw", F.xxhash64(F.lit("draw"), "doc_id"))
     examples = materialize(examples.withColumn("bytes", F.octet_length("text") + 64))
     sizes = examples.groupBy("draw").agg(F.sum("bytes").alias("bytes")).toArrow().sort_by("draw")
     beyond = sizes["draw"].filter(np.cumsum(sizes["bytes"].to_numpy()) > settings.max_text_bytes)
     return examples.where(F.col("draw") < beyond[0].as_py()) if len(beyond) else examples
 
 
-def _promising_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+def _one_per_group(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``doc_id`` and ``label`` of the first document with each label in each group of exact or near copies.
+
+    Labels are kept apart, because one added insult is all that may set a toxic text off from a clean one. Texts without
+    words are one group.
+    """
+    texts = materialize(texts_of(docs).join(broadcast_if_few(labelled.select("doc_id")), "doc_id", "left_semi"))
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id")).alias("group")
+    grouped = jaccard_join.find_groups(texts).join(labelled, "doc_id").groupBy(group, "label")
+    return grouped.agg(F.min("doc_id").alias("doc_id")).select("doc_id", "label").distinct()
+
+
+def _promising_features(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Features whose odds of being in a toxic text are at least four times those of any word, sorted by hash.
 
     The evidence for each is the log-likelihood ratio of its documents' labels against chance.
@@ -204,9 +216,8 @@ def _promising_features(examples: DataFrame, limit: int) -> tuple[np.ndarray, np
         for count, share in ((toxic, chance), (clean, 1 - chance))
     )
     leaning = counts.where((toxic > 1) & (toxic * (1 - chance) >= 4 * clean * chance))
-    best = leaning.select("feature", evidence.alias("evidence")).orderBy(F.desc("evidence"), "feature").limit(limit)
-    best = best.toArrow().sort_by("feature")
-    return best["feature"].to_numpy(), best["evidence"].to_numpy()
+    found = leaning.select("feature", evidence.alias("evidence")).toArrow().sort_by("feature")
+    return found["feature"].to_numpy(), found["evidence"].to_numpy()
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Learning from document labels which sentences offend. The insults are made up for the tests."""
 
 import random
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -29,6 +30,10 @@ def labelled_corpus(seed, size):
     return rows, [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(size)]
 
 
+def rare_words(draw, count):
+    return ["".join(draw.choices(ascii_lowercase, k=8)) for _ in range(count)]
+
+
 @pytest.fixture(scope="module")
 def model(spark, tmp_path_factory):
     """A model that has been through storage."""
@@ -79,6 +84,36 @@ def test_without_both_labels_nothing_is_toxic(spark, labels):
     assert rows_of(toxicity.score(docs, toxicity.train(docs, labels_of(spark, labels))), "predicted") == [(0,), (0,)]
 
 
+def test_a_long_toxic_text_in_a_third_of_the_rows_neither_hides_insults_nor_taints_its_words(spark):
+    rows, labels = labelled_corpus(14, 300)
+    harmless = ". ".join(rare_words(random.Random(18), 600))
+    copies = [(doc_id, f"{harmless}. grobnak" + f". reply{doc_id}" * (doc_id % 2)) for doc_id in range(1000, 1150)]
+    labels += [(doc_id, 1) for doc_id, _ in copies]
+    model = toxicity.train(documents(spark, rows + copies), labels_of(spark, labels))
+    rows, labels = labelled_corpus(15, 200)
+    scored = toxicity.score(documents(spark, [*rows, (200, harmless)]), model)
+    assert rows_of(scored, "doc_id", "predicted") == [*labels, (200, 0)]
+
+
+def test_every_one_of_many_insults_is_learned(spark):
+    draw = random.Random(19)
+    insults = rare_words(draw, 600)
+    rows = list(enumerate(f"{prose(draw, 6, 'bb')} {word}" for word in insults * 4 + [""] * 6000))
+    labels = [(doc_id, int(doc_id < 4 * len(insults))) for doc_id, _ in rows]
+    model = toxicity.train(documents(spark, rows), labels_of(spark, labels))
+    assert toxicity.drop_toxic(documents(spark, list(enumerate(insults))), model).count() == 0
+
+
+def test_copies_are_one_example_for_each_label_before_the_sample_is_drawn(spark):
+    draw = random.Random(20)
+    text, other = prose(draw, 200), prose(draw, 50)
+    rows = [(n, f"{text} reply{n % 7}") for n in range(300)]
+    rows += [(300, f"{text} zilth"), (301, other), (301, other), (302, ""), (303, None)]
+    labels = labels_of(spark, [(doc_id, int(doc_id == 300)) for doc_id, _ in rows])
+    examples = toxicity._examples(documents(spark, rows), labels, Settings(max_documents=20))
+    assert rows_of(examples, "doc_id", "weight") == [(0, 1), (300, 1), (301, 1), (302, 1)]
+
+
 def test_the_training_sample_keeps_both_bounds(spark):
     rows, labels = labelled_corpus(17, 300)
     settings = Settings(max_documents=100, max_text_bytes=30_000)
