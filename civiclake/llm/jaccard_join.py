@@ -4,7 +4,8 @@
 2. Sets that start alike form a family around a central one, the pivot, and are stored in small blocks as differences
    from it. A family of any size is thus spread over many tasks.
 3. The index lists units: a lone set, a block, or all the sets that link with one pivot. The latter are already known
-   to be connected, so a large group of copies is one entry per list and is never compared with itself.
+   to be connected, so a large group of copies is one entry per list and is never compared with itself. Where links
+   are counted, such a unit has only the sets so close to the pivot that they must all link with each other.
 4. Units that survive block skipping in enough lists are verified, each set's answers being derived from its pivot's.
 
 The choice of families affects only the work. Shingles are compared by 59-bit hashes; nothing else is approximate.
@@ -61,13 +62,20 @@ def find_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataF
     group, whichever of their texts links. See `corpus` for other odd rows.
     """
     join = _Join(docs, similarity)
-    grouped = join.heads.join(join.groups(), "doc_id", "left")
-    return grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return join.grouped_rows(join.block_pairs(skip_connected=True))
+
+
+def find_groups_and_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The columns of `find_groups` and the ``n_links`` of `count_links`, from one join."""
+    join = _Join(docs, similarity, cliques=True)
+    pairs = join.block_pairs(skip_connected=True)
+    return join.with_link_counts(join.grouped_rows(pairs), pairs)
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the smallest id of each group of `find_groups`, with all its columns."""
-    others = _Join(docs, similarity).groups().where(F.col("doc_id") != F.col("component_id"))
+    join = _Join(docs, similarity)
+    others = join.groups(join.block_pairs(skip_connected=True)).where(F.col("doc_id") != F.col("component_id"))
     kept = identified(docs).join(broadcast_if_few(materialize(others.select("doc_id"))), "doc_id", "left_anti")
     return kept.select(docs["*"])
 
@@ -75,30 +83,42 @@ def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
 def count_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``n_links``, the number of other rows that it links with.
 
-    Rows with the same id get the sum of their links. Unlike `find_groups`, this has to compare the blocks of a family
-    with each other, so its arithmetic grows with the square of the largest group of near copies.
+    Rows with the same id get the sum of their links. Copies close to their pivot are counted without being compared.
+    The rest of a family is compared with all of it, so that arithmetic grows with the product of the two numbers.
     """
-    join = _Join(docs, similarity)
-    counted = join.block_pairs(skip_connected=False).mapInArrow(
-        partial(_link_counts, similarity.percent), "doc_id bigint, n_links bigint"
-    )
-    totals = join.heads.join(counted.groupBy("doc_id").agg(F.sum("n_links").alias("n_links")), "doc_id", "left")
-    return totals.select("doc_id", "n_shingles", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    join = _Join(docs, similarity, cliques=True)
+    return join.with_link_counts(join.heads.select("doc_id", "n_shingles"), join.block_pairs(skip_connected=True))
 
 
 class _Join:
-    def __init__(self, docs: DataFrame, similarity: Similarity):
-        self._texts, self._percent = texts_of(docs), similarity.percent
+    """The sets of a family's ``linked`` blocks link with its pivot, and with `cliques` also with each other."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, cliques: bool = False):
+        self._texts, self._percent, self._cliques = texts_of(docs), similarity.percent, cliques
         self._order = ShingleOrder.learn(self._texts, similarity.width, similarity.count_cells)
         self.heads = materialize(self._texts.mapInArrow(partial(_heads, self._order, self._percent), _HEADS))
         members = materialize(_family_members(self.heads))
+        if cliques:
+            members = members.union(materialize(_repeated_loners(self.heads, members)))
         self._loners = self.heads.join(broadcast_if_few(members.select("doc_id")), "doc_id", "left_anti")
         self._blocks = materialize(self._family_blocks(members))
 
-    def groups(self) -> DataFrame:
+    def grouped_rows(self, pairs: DataFrame) -> DataFrame:
+        grouped = self.heads.join(self.groups(pairs), "doc_id", "left")
+        return grouped.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+    def with_link_counts(self, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Add ``n_links``: the other sets of a document's clique, and its links in the `pairs` of blocks."""
+        cliques = self._blocks.where("linked").select("pivot_id", "doc_ids")
+        sizes = materialize(cliques.groupBy("pivot_id").agg((F.sum(F.size("doc_ids")) - 1).alias("n_links")))
+        known = join_lookup(cliques, sizes, ["pivot_id"]).select(F.explode("doc_ids").alias("doc_id"), "n_links")
+        verified = pairs.mapInArrow(partial(_link_counts, self._percent), "doc_id bigint, n_links bigint")
+        totals = known.union(verified).groupBy("doc_id").agg(F.sum("n_links").alias("n_links"))
+        return rows.join(totals, "doc_id", "left").withColumn("n_links", F.coalesce("n_links", F.lit(0)))
+
+    def groups(self, pairs: DataFrame) -> DataFrame:
         """``doc_id`` and ``component_id`` of the documents that have links."""
         to_pivots = self._blocks.where("linked").select(F.col("pivot_id").alias("a"), F.explode("doc_ids").alias("b"))
-        pairs = self.block_pairs(skip_connected=True)
         verified = pairs.mapInArrow(partial(_spanning_links, self._percent), "a bigint, b bigint")
         labels = materialize(connected_components(to_pivots.union(verified)))
         smallest = materialize(labels.groupBy("component").agg(F.min("node").alias("component_id")))
@@ -124,8 +144,10 @@ class _Join:
         pivots = members.select(F.col("pivot_id").alias("doc_id"), "pivot_id", "part").distinct()
         wanted = members.withColumn("is_pivot", F.lit(False)).unionByName(pivots.withColumn("is_pivot", F.lit(True)))
         parts = self._texts.join(broadcast_if_few(materialize(wanted)), "doc_id").repartition("pivot_id", "part")
-        pivot_first = parts.sortWithinPartitions("pivot_id", "part", F.desc("is_pivot"))
-        blocks = pivot_first.mapInArrow(partial(_blocks, self._order, self._percent), _BLOCKS)
+        # Of several texts with the pivot's id, every part must take the same one.
+        version = F.when(F.col("is_pivot"), F.xxhash64("text"))
+        pivot_first = parts.sortWithinPartitions("pivot_id", "part", F.desc("is_pivot"), version)
+        blocks = pivot_first.mapInArrow(partial(_blocks, self._order, self._percent, self._cliques), _BLOCKS)
         return blocks.withColumn("block_id", F.xxhash64(F.lit("block"), F.monotonically_increasing_id()))
 
     def _candidates(self, blocks: DataFrame) -> DataFrame:
@@ -183,7 +205,15 @@ def _family_members(heads: DataFrame) -> DataFrame:
     return chosen.select("doc_id", "family.pivot_id", part.alias("part"))
 
 
-def _blocks(order: ShingleOrder, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _repeated_loners(heads: DataFrame, members: DataFrame) -> DataFrame:
+    """A family for each other id with several rows, which as one lone unit would not be compared with each other."""
+    repeated = heads.where(F.col("n_shingles") > 0).groupBy("doc_id").count().where(F.col("count") > 1)
+    return repeated.join(members, "doc_id", "left_anti").select("doc_id", F.col("doc_id").alias("pivot_id"), F.lit(0))
+
+
+def _blocks(
+    order: ShingleOrder, percent: int, cliques: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     rows = chain.from_iterable(
         zip(chunk.drop_columns("text").to_pylist(), order.sets(chunk["text"])) for chunk in in_chunks(batches)
     )
@@ -191,7 +221,7 @@ def _blocks(order: ShingleOrder, percent: int, batches: Iterator[pa.RecordBatch]
     for (pivot_id, _), part in groupby(rows, lambda row: (row[0]["pivot_id"], row[0]["part"])):
         _, pivot = next(part)
         members = ((row["doc_id"], tokens) for row, tokens in part if not row["is_pivot"])
-        for block in _blocks_around(pivot, members, percent):
+        for block in _blocks_around(pivot, members, percent, cliques):
             ready.append({"pivot_id": pivot_id, **block})
             ready_bytes += sum(map(len, block["sets"])) + len(block["entries"])
             if ready_bytes >= _SENT_AT_ONCE_BYTES:
@@ -201,16 +231,20 @@ def _blocks(order: ShingleOrder, percent: int, batches: Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_pylist(ready)
 
 
-def _blocks_around(pivot: np.ndarray, members: Iterable[tuple[int, np.ndarray]], percent: int) -> Iterator[dict]:
+def _blocks_around(
+    pivot: np.ndarray, members: Iterable[tuple[int, np.ndarray]], percent: int, cliques: bool
+) -> Iterator[dict]:
     """Blocks of bounded size, each of sets that all link with the pivot or of sets that all don't.
 
     A set that is smaller than its difference from the pivot gains nothing from it, and is a block of its own.
+    With `cliques`, only the sets that are close to the pivot count as linked with it.
     """
+    links_with_pivot = set_relations.is_close if cliques else set_relations.are_linked
     held, held_tokens = {True: [], False: []}, {True: 0, False: 0}
     for doc_id, tokens in members:
         changes = np.setxor1d(pivot, tokens, assume_unique=True)
         overlap = (len(pivot) + len(tokens) - len(changes)) // 2
-        linked = set_relations.are_linked(overlap, len(pivot), len(tokens), percent)
+        linked = links_with_pivot(overlap, len(pivot), len(tokens), percent)
         prefix = tokens[: prefix_length(len(tokens), percent)]
         if len(changes) > len(tokens) and not linked:
             yield _block(tokens, False, [(doc_id, len(tokens), tokens[:0], prefix)], percent)
@@ -325,6 +359,6 @@ def _link_counts(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         doc_ids, counts = [], []
         for a_ids, b_ids, links, same in _verified(percent, batch):
             doc_ids += [a_ids] if same else [a_ids, b_ids]
-            counts += [links.sum(axis=1) - 1] if same else [links.sum(axis=1), links.sum(axis=0)]
+            counts += [links.sum(axis=1) - links.diagonal()] if same else [links.sum(axis=1), links.sum(axis=0)]
         if doc_ids:
             yield pa.record_batch({"doc_id": np.concatenate(doc_ids), "n_links": np.concatenate(counts)})

@@ -52,8 +52,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group, where documents link if they share three quarters of their five-word shingles."""
-    return jaccard_join.find_groups(read(spark, data_dir, "documents"))
+    """Each document's group and number of links, where a link is sharing three quarters of the five-word shingles."""
+    return jaccard_join.find_groups_and_links(read(spark, data_dir, "documents"))
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:

@@ -41,9 +41,10 @@ links AS MATERIALIZED (
 reached AS (
     SELECT doc_id, doc_id AS origin FROM sets
     UNION SELECT target, origin FROM reached JOIN links ON doc_id = source WHERE origin < target
-)
-SELECT doc_id, len(shingles) AS n_shingles, min(origin) AS component_id
-FROM sets JOIN reached USING (doc_id) GROUP BY ALL
+),
+degrees AS (SELECT source AS doc_id, count(*) AS degree FROM links WHERE source <> target GROUP BY source)
+SELECT doc_id, len(shingles) AS n_shingles, min(origin) AS component_id, coalesce(degree, 0) AS n_links
+FROM sets JOIN reached USING (doc_id) LEFT JOIN degrees USING (doc_id) GROUP BY ALL
 """
 
 BENCHMARK_HITS = f"""

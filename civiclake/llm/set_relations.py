@@ -24,6 +24,15 @@ def are_linked(overlap, size, other_size, percent: int):
     return (overlap > 0) & (100 * overlap >= percent * (size + other_size - overlap))
 
 
+def is_close(overlap, pivot_size, size, percent: int):
+    """Whether a set uses at most half of the difference from the pivot that a link allows. Any two such sets link.
+
+    They share at least the pivot less what either lacks, and their union is at most the pivot plus what either adds.
+    """
+    lacking, added = pivot_size - overlap, size - overlap
+    return (overlap > lacking) & (2 * (100 * lacking + percent * added) <= (100 - percent) * pivot_size)
+
+
 def matches_needed(size, percent: int):
     """In how many index lists a set of this size must meet one at least as large, to be worth verifying.
 

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from civiclake.llm import jaccard_join, set_relations
+from civiclake.llm import jaccard_join, queries, set_relations
 from civiclake.llm.batches import bounds_of
 from civiclake.llm.jaccard_join import Similarity
 from tests.llm.support import documents, odd_rows, prose, readable
@@ -117,6 +117,24 @@ def test_a_large_group_of_near_copies_is_never_compared_with_itself(spark, tiny_
     assert join.block_pairs(skip_connected=True).isEmpty()
 
 
+@pytest.mark.parametrize("percent", [0, 50, 75, 100])
+def test_any_two_sets_close_to_one_pivot_link(percent):
+    pivot = set(range(8))
+    sets = [set(own) for size in range(11) for own in combinations(range(10), size)]
+    close = [own for own in sets if set_relations.is_close(len(own & pivot), len(pivot), len(own), percent)]
+    assert pivot in close
+    assert all(set_relations.are_linked(len(a & b), len(a), len(b), percent) for a, b in combinations(close, 2))
+
+
+def test_the_report_has_each_documents_group_and_links(spark, tiny_blocks, tmp_path):
+    text, words = prose(random.Random(8), 300), [f"w{number}" for number in range(124)]
+    rows = [(n, text + f" reply{n}" * (n % 2)) for n in range(100)]
+    rows += [(100 + n, " ".join(words[10 * n : 10 * n + 104])) for n in range(3)]
+    documents(spark, [*rows, (103, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = rows_of(queries.near_copy_groups(spark, str(tmp_path)), "doc_id", "component_id", "n_links")
+    assert found == [*((n, 0, 99) for n in range(100)), (100, 100, 1), (101, 100, 2), (102, 100, 1), (103, 103, 0)]
+
+
 def test_the_smallest_id_of_each_group_stays_with_its_columns(spark):
     text = prose(random.Random(6), 200)
     docs = documents(spark, [(3, text), (2, f"{text} more"), (7, None), (8, ""), (None, text)])
