@@ -1,10 +1,12 @@
 """Finds and removes passages of benchmark items in training texts.
 
 Tasks stream their documents' words through a suffix automaton of the items, so the corpus is not shuffled. A benchmark
-too large for one automaton is divided, and the corpus is read once per part.
+too large for one automaton is divided. Tasks build the parts' automata and store them in shared scratch space, and
+each batch of documents goes through them in turn, so the corpus is read once.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +17,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from civiclake.llm.batches import in_chunks
 from civiclake.llm.corpus import identified, whole_text
+from civiclake.llm.files import created_whole, opened
 from civiclake.llm.suffix_automaton import ItemAutomaton
 from civiclake.llm.words import NOT_ALPHANUMERIC, Words
-from civiclake.runtime import materialize
+from civiclake.runtime import scratch_dir
+from civiclake.sources import storage
 
 _MATCHES = {
     "spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
@@ -70,46 +74,72 @@ def _contaminated(limits: Limits) -> Column:
 
 
 def _examined(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> DataFrame:
-    """Each ``row`` with what was ``found`` in it. Every part of the benchmark adds to the matches of those before."""
-    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    items = benchmark.select(item_id.alias("item_id"), whole_text().alias("text"))
-    parts = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // limits.automaton_bytes + 1
+    """Each ``row`` with what was ``found`` in it."""
     rows = identified(docs).select(
-        F.col("doc_id").cast("bigint"),
-        whole_text().alias("text"),
-        F.xxhash64(whole_text()).alias("version"),
-        F.struct("*").alias("row"),
+        F.col("doc_id").cast("bigint"), whole_text().alias("text"), F.struct("*").alias("row")
     )
-    pending = rows.withColumn("earlier", F.lit(None).cast(from_arrow_type(pa.struct(_MATCHES))))
-    for part in range(parts):
-        some = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct().toArrow()
-        automaton = ItemAutomaton(some["item_id"].to_pylist(), some["text"].combine_chunks(), limits.window)
-        # Filters are not pushed through a generator, where they would run the automaton a second time.
-        examined = pending.withColumn("found", F.explode(F.array(_findings(automaton))))
-        if part < parts - 1:
-            earlier = F.struct(*(f"found.{name}" for name in _MATCHES)).alias("earlier")
-            hits = examined.where(F.col("found.n_hit") > 0).select("doc_id", "version", earlier)
-            pending = rows.join(materialize(hits.dropDuplicates(["doc_id", "version"])), ["doc_id", "version"], "left")
-    return examined
-
+    # Filters are not pushed through a generator, where they would run the automata a second time.
+    return rows.withColumn("found", F.explode(F.array(_findings(_stored_automata(benchmark, limits)))))
 
-def _findings(automaton: ItemAutomaton) -> Column:
-    def examine(texts: pa.Array, earlier: pa.Array) -> pa.Array:
-        chunks = in_chunks([pa.record_batch({"text": texts, "earlier": earlier})])
-        return pa.array([found for chunk in chunks for found in _examine(automaton, chunk)], _FINDINGS)
 
-    return F.arrow_udf(examine, from_arrow_type(_FINDINGS))("text", "earlier")
+def _stored_automata(benchmark: DataFrame, limits: Limits) -> list[str]:
+    """The files of the automata that tasks have built, one for each part of the benchmark."""
+    spark = benchmark.sparkSession
+    folder = storage.full_uri(spark, scratch_dir(spark, "automata"))
 
+    def store(some: pa.Table) -> pa.Table:
+        automaton = ItemAutomaton(some["item_id"].to_pylist(), some["text"].combine_chunks(), limits.window)
+        with created_whole(file := f"{folder}/{some['part'][0]}.automaton") as stream:
+            stream.write(automaton.to_bytes())
+        return pa.table({"file": [file]})
 
-def _examine(automaton: ItemAutomaton, chunk: pa.RecordBatch) -> list[dict]:
-    words = Words(chunk["text"], NOT_ALPHANUMERIC)
-    matches = defaultdict(list)
-    for row, *match in automaton.matches(words):
-        matches[row].append(match)
-    for row in np.flatnonzero(chunk["earlier"].is_valid()).tolist():
-        spans, item_ids, longest = chunk["earlier"][row].as_py().values()
-        matches[row].append(([(span["start"], span["end"]) for span in spans], item_ids, longest))
-
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
+    items = benchmark.select(item_id.alias("item_id"), whole_text().alias("text"))
+    parts = (items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0) // limits.automaton_bytes + 1
+    # An item without words matches nothing, and gives an empty benchmark an automaton too.
+    items = items.union(spark.range(1, numPartitions=1).select(F.lit(""), F.lit(""))).distinct()
+    by_part = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))).groupBy("part")
+    return sorted(row.file for row in by_part.applyInArrow(store, "file string").collect())
+
+
+def _findings(files: list[str]) -> Column:
+    def examine(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automata = _Automata(files)
+        for texts in batches:
+            yield pa.array(automata.examine(texts), _FINDINGS)
+
+    return F.arrow_udf(examine, from_arrow_type(_FINDINGS))("text")
+
+
+class _Automata:
+    """The stored automata, of which a task holds one at a time."""
+
+    def __init__(self, files: list[str]):
+        self._files, self._held = list(files), {}
+
+    def examine(self, texts: pa.Array) -> list[dict]:
+        """The findings for each text. The order of the parts alternates, so a batch starts with the one still held."""
+        chunks = [(chunk, defaultdict(list)) for chunk in in_chunks([pa.record_batch({"text": texts})])]
+        findings = []
+        self._files.reverse()
+        for file in self._files:
+            for chunk, matches in chunks:
+                words = Words(chunk["text"], NOT_ALPHANUMERIC)
+                for row, *match in self._loaded(file).matches(words):
+                    matches[row].append(match)
+                if file == self._files[-1]:
+                    findings += _summarised(chunk, words, matches)
+        return findings
+
+    def _loaded(self, file: str) -> ItemAutomaton:
+        if file not in self._held:
+            self._held.clear()
+            with opened(file) as stream:
+                self._held[file] = ItemAutomaton.from_bytes(stream.read())
+        return self._held[file]
+
+
+def _summarised(chunk: pa.RecordBatch, words: Words, matches: dict[int, list]) -> list[dict]:
     nothing = {"n_hit": 0, "spans": [], "item_ids": [], "longest_match": 0}
     findings = [{"n_words": count, **nothing} for count in np.diff(words.bounds).tolist()]
     for row, found in matches.items():

@@ -1,5 +1,6 @@
 """A generalised suffix automaton (Blumer et al., 1987) over the words of benchmark items."""
 
+import pickle
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -36,6 +37,16 @@ class ItemAutomaton:
         for item in filter(None, items):
             self._shortest_ending_in[item[-1]] = min(self._shortest_ending_in[item[-1]], len(item))
 
+    def to_bytes(self) -> bytes:
+        return pickle.dumps(vars(self))
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "ItemAutomaton":
+        """The inverse of `to_bytes`. It unpickles, so it is only for what the same job has stored."""
+        automaton = cls.__new__(cls)
+        vars(automaton).update(pickle.loads(stored))
+        return automaton
+
     def matches(self, words: Words) -> Iterator[tuple[int, list[tuple[int, int]], set[str], int]]:
         """For stretches of the texts in which windows occur: the text's number, the word ranges of the occurrences
         within the text, the items that they belong to, and the length of the longest match."""

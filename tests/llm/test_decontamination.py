@@ -1,5 +1,6 @@
 """The suffix automaton, against looking for every window at every place."""
 
+import os
 import random
 import re
 
@@ -70,6 +71,29 @@ def test_hits_and_items_of_odd_documents(spark, automaton_bytes):
     assert rows_of(report, "doc_id", "n_words", "n_hit", "item_ids", "contaminated") == expected
 
 
+def test_tasks_build_the_automata_and_the_corpus_is_read_once(spark, monkeypatch):
+    draw, reads = random.Random(8), spark.sparkContext.accumulator(0)
+    items = [(number, prose(draw, 30)) for number in range(12)]
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    def built_in_a_task(*arguments):
+        if os.getpid() == this_process:
+            raise AssertionError("an automaton was built outside a task")
+        build(*arguments)
+
+    this_process, build = os.getpid(), ItemAutomaton.__init__
+    monkeypatch.setattr(ItemAutomaton, "__init__", built_in_a_task)
+    docs = documents(spark, items)
+    docs = docs.mapInArrow(counted, docs.schema)
+    report = find_contamination(docs, benchmark_of(spark, items), Limits(automaton_bytes=300))
+    assert sorted((row.doc_id, row.item_ids) for row in report.collect()) == [(n, [str(n)]) for n in range(12)]
+    assert reads.value == len(items)
+
+
 def test_covered_documents_go_and_other_hits_are_cut_out(spark):
     rows = [(1, "Ü " * 38 + "secret, ANSWER"), (2, "Ü " * 38 + "Secret answer; end"), (3, "secret"), (4, None)]
     docs = documents(spark, [(*row, -1) for row in rows], ", n_chars bigint")
