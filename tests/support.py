@@ -4,6 +4,7 @@ import io
 import itertools
 import math
 import re
+import uuid
 from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
@@ -113,6 +114,24 @@ def _close(got, wanted) -> bool:
     return got == wanted
 
 
+@contextmanager
+def moved_bytes(spark: SparkSession) -> Iterator[dict[str, int]]:
+    """Once the block has ended, the bytes that its jobs have ``shuffled``, ``spilled`` and ``written``."""
+    context, tag, moved = spark.sparkContext, uuid.uuid4().hex, {}
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = [core.statusStore().lastStageAttempt(stage) for stage in {stage for job in jobs for stage in job.stageIds}]
+    moved["shuffled"] = sum(stage.shuffleWriteBytes() for stage in stages)
+    moved["spilled"] = sum(stage.diskBytesSpilled() for stage in stages)
+    moved["written"] = sum(stage.outputBytes() for stage in stages)
+
+
 def run_ahead(tasks: Mapping[Hashable, Callable]) -> dict[Hashable, Future]:
     """Run slow set-ups side by side, since on small tables one alone leaves most cores idle.
 

@@ -15,7 +15,7 @@ from civiclake.search.arrays import packed, to_lists, to_matrix, unit_rows
 from civiclake.search.cells import fit_cells
 from civiclake.search.evaluation import logged_questions
 from civiclake.sources.inputs import read_table
-from tests.support import rows_of, run_ahead
+from tests.support import moved_bytes, rows_of, run_ahead
 
 QUERIES = (search.ann_search, search.similar_events, search.cluster_chunks)
 
@@ -111,6 +111,23 @@ def test_a_large_index_serves_any_k_and_no_question_affects_another(spark, tmp_p
     assert [row_no for (row_no,) in rows_of(alone, "row_no")] == sorted(hits[hits.question_id == 99].row_no)
 
 
+def test_vectors_are_not_shuffled_again_for_every_cell_that_they_visit(spark, tmp_path):
+    matrix = unit_rows(np.random.default_rng(2).normal(size=(6_000, 64)))
+    table = as_table(spark, matrix)
+    with moved_bytes(spark) as moved:
+        hits = approximate.similar_documents(table, str(tmp_path / "with space")).toPandas()
+    assert moved["shuffled"] < 4 * matrix.astype(np.float32).nbytes
+    assert_near_each_other(hits, vectors_of(table, "row_no"))
+
+
+def test_cells_fitted_on_a_sample_hold_every_vector(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(approximate, "TRAINING_ROWS", 300)
+    monkeypatch.setattr(approximate, "TRAINING_ROWS_PER_CELL", 4)
+    table = as_table(spark, unit_rows(np.random.default_rng(3).normal(size=(3_000, 16))))
+    assert_near_each_other(approximate.similar_documents(table, str(tmp_path)).toPandas(), vectors_of(table, "row_no"))
+    assert approximate.ApproximateIndex(spark, str(tmp_path)).segments.snapshot().read("members").count() == 3_000
+
+
 def test_in_a_tiny_corpus_all_others_are_neighbours(spark, tmp_path):
     table = as_table(spark, np.array([[1.0, 0], [1, 0], [0, 0], [0, -1]]))
     assert_near_each_other(
