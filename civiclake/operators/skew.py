@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ _PARTS_PER_TASK = 16
 
 _VALUES_IN_A_FILTER = 10_000
 
+# A Bloom filter has at most 32 MB. Up to 16 million keys, about one in a hundred others passes it; beyond that, more.
+_KEYS_PER_FILTER_WORD = 4
+_MAX_FILTER_WORDS = 1 << 22
+
 
 def one_of(parts: Column | int, *key: str) -> Column:
     """One of so many parts, numbered from 0 and chosen by the hash of `key`."""
@@ -65,6 +71,22 @@ def fetch(wanted: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame
     return wanted.join(found, list(key)) if _fits_a_broadcast(wanted) else join_lookup(wanted, found, key)
 
 
+def may_match(rows: DataFrame, wanted: DataFrame, key: str) -> Column:
+    """A condition that holds for all `rows` whose `key` occurs in `wanted`, and for few others: a Bloom filter.
+
+    Ahead of a join, it keeps most of a large table out of the shuffle. It is never null. `wanted` is read twice.
+    """
+    keys = wanted.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key))
+    size = min(keys.count() // _KEYS_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+    word = F.pmod(F.xxhash64(key), F.lit(size)).cast("int")
+    mask = F.expr(" | ".join(f"shiftleft(1L, shiftright(hash(`{key}`), {shift}) & 63)" for shift in (0, 6, 12)))
+    used = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits")).toArrow()
+    words = np.zeros(size, np.int64)
+    words[used["word"].to_numpy()] = used["bits"].to_numpy()
+    stored = rows.sparkSession.createDataFrame(pa.table({"words": pa.ListArray.from_arrays([0, size], words)}))
+    return F.get(stored.scalar(), word).bitwiseAND(mask) == mask
+
+
 def _fits_a_broadcast(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

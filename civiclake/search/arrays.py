@@ -36,6 +36,11 @@ def map_blocks(rows: DataFrame, work: Callable, schema: StructType | str) -> Dat
     return rows.mapInArrow(in_blocks, schema)
 
 
+def sorted_in_blocks(rows: DataFrame, column: str) -> DataFrame:
+    """Sort each task's rows block by block. Unlike a sort of the whole task, this never spills to disk."""
+    return map_blocks(rows, lambda block: block.sort_by(column), rows.schema)
+
+
 def contiguous(column: pa.Array | pa.ChunkedArray) -> pa.Array:
     return column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from civiclake.functions.text import SPACED_TOKEN
 from civiclake.functions.vectors import cosine
 from civiclake.operators.merge import EVENT_MERGE
-from civiclake.operators.skew import fetch
+from civiclake.operators.skew import fetch, may_match
 from civiclake.runtime import materialize, run_together
 from civiclake.schema import FIELDS, KEY
 from civiclake.search import keyword
+from civiclake.search.arrays import sorted_in_blocks
 from civiclake.search.documents import CHUNK_KEY, event_documents, first_records, labelled_chunks, render
 from civiclake.search.embedding import VECTOR_FILE_OPTIONS, Embedder
 from civiclake.search.fusion import fuse
@@ -72,7 +73,8 @@ class SearchIndex:
         before = self.snapshot()
         with self._segments.new(REPLACING, tag) as segment:
             chunks = self._store_chunks(segment, records)
-            old = materialize(EVENT_MERGE.lookup(before.read("chunks"), records))
+            indexed, given = before.read("records"), segment.read("records")
+            old = materialize(self._chunks_of(EVENT_MERGE.lookup(indexed.where(may_match(indexed, given, KEY)), given)))
             earlier = old.select(KEY, "pos", F.col("row_no").alias("old_row_no"), F.col("text").alias("was"))
             text, was = F.col("text"), F.col("was")
             change = F.when(was.isNull(), "added").when(text.isNull(), "removed").when(text != was, "changed")
@@ -80,7 +82,9 @@ class SearchIndex:
             compared = materialize(compared.drop("was"))
 
             old_vectors = before.read("vectors").select(F.col("row_no").alias("old_row_no"), "pos", "embedding")
-            kept = compared.where(F.col("change").isNull()).join(old_vectors, ["old_row_no", "pos"]).select(*_VECTOR)
+            unchanged = compared.where(F.col("change").isNull())
+            old_vectors = old_vectors.where(may_match(old_vectors, unchanged, "old_row_no"))
+            kept = unchanged.join(old_vectors, ["old_row_no", "pos"]).select(*_VECTOR)
             fresh = self.embedder.embed(compared.where(F.col("change").isin("added", "changed")), "text")
             self._store_search_tables(segment, chunks, fresh.select(*_VECTOR).union(kept), old)
             segment.write("replaced", old.select("row_no").distinct())
@@ -99,7 +103,7 @@ class SearchIndex:
         first_change = changes.agg(F.min(EVENT_MERGE.order)).first()[0] or 0
         row_no = F.col(EVENT_MERGE.order) - first_change + last_row_no + 1
         source = materialize(EVENT_MERGE.net(changes.where(F.col(KEY).isNotNull())).withColumn("row_no", row_no))
-        touched = materialize(EVENT_MERGE.written_rows(records, source))
+        touched = materialize(EVENT_MERGE.written_rows(records.where(may_match(records, source, KEY)), source))
         return self.replace(touched, tag and f"{snapshot.segments[0].number}.{tag}")
 
     def compact(self) -> None:
@@ -120,13 +124,18 @@ class SearchIndex:
     def _store_chunks(self, segment: Segment, records: DataFrame) -> DataFrame:
         """Each file is in the order of ``row_no``, so that fetching a few chunks skips most of its pages."""
         stored = segment.write("records", records.select("row_no", *FIELDS).sortWithinPartitions("row_no"))
-        return segment.write("chunks", keyword.with_counts(labelled_chunks(render(stored)), self.token_pattern))
+        return segment.write("chunks", self._chunks_of(stored))
+
+    def _chunks_of(self, records: DataFrame) -> DataFrame:
+        return keyword.with_counts(labelled_chunks(render(records)), self.token_pattern)
 
     def _store_search_tables(
         self, segment: Segment, chunks: DataFrame, vectors: DataFrame, removed: DataFrame | None = None
     ) -> None:
+        # Equal vectors take next to no room once they lie side by side.
+        grouped = sorted_in_blocks(vectors.select(*_VECTOR, F.xxhash64("embedding").alias("hash")), "hash")
         writes = [
-            lambda: segment.write("vectors", vectors.select(*_VECTOR), VECTOR_FILE_OPTIONS),
+            lambda: segment.write("vectors", grouped.drop("hash"), VECTOR_FILE_OPTIONS),
             lambda: keyword.write_counts(segment, chunks, removed),
         ]
         if self._postings:

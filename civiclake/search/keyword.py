@@ -4,8 +4,8 @@ A question's rare terms are looked up in the postings, and its common ones added
 That settles it if no other chunk could catch up on the common terms alone (MaxScore; Turtle and Flood, 1995). The
 remaining questions share one pass over the chunks' term counts.
 
-Each task sorts the postings of its own chunks by term. So indexing shuffles no postings, however common a word, and a
-filter on terms skips the other pages of every file.
+Each task sorts the postings of its own chunks by term, a block at a time. So indexing neither shuffles nor spills
+postings, however common a word, and a filter on terms skips the other pages of every block.
 """
 
 from collections.abc import Callable
@@ -23,6 +23,7 @@ from civiclake.operators.ranking import top_per_group
 from civiclake.operators.skew import fetch, join_lookup
 from civiclake.runtime import materialize, run_together, scratch_dir, small_frame
 from civiclake.schema import KEY
+from civiclake.search.arrays import sorted_in_blocks
 from civiclake.search.documents import CHUNK_KEY
 from civiclake.search.scan import best_chunks
 from civiclake.search.segments import FULL, Segment, Segments, Snapshot
@@ -73,7 +74,7 @@ def write_counts(segment: Segment, chunks: DataFrame, removed: DataFrame | None
 def write_postings(segment: Segment, chunks: DataFrame) -> None:
     """Store the ``postings`` of counted chunks."""
     postings = chunks.select(F.explode("counts.term").alias("term"), *CHUNK_KEY).select(_term_key(), *CHUNK_KEY)
-    segment.write("postings", postings.sortWithinPartitions("term_key"))
+    segment.write("postings", sorted_in_blocks(postings, "term_key"))
 
 
 @dataclass(frozen=True, eq=False)

@@ -37,7 +37,8 @@ class Segment:
         self, name: str, rows: DataFrame, options: Mapping[str, str] | None = None, folders_by: Sequence[str] = ()
     ) -> DataFrame:
         """Store one of the segment's tables, and read it back."""
-        rows.write.options(**options or {}).partitionBy(*folders_by).parquet(f"{self.folder}/{name}")
+        writer = rows.write.options(**storage.COMPACT_PARQUET).options(**options or {})
+        writer.partitionBy(*folders_by).parquet(f"{self.folder}/{name}")
         self._tables[name] = self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
         return self._tables[name]
 

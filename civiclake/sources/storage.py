@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 # Writer options that make Spark mark a finished folder even where the cluster has turned that off.
 MARK_WHEN_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Writer options for Parquet that is kept. Zstandard leaves text much smaller than Spark's default does.
+COMPACT_PARQUET = {"compression": "zstd"}
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -24,6 +24,7 @@ from tests.support import (
     assert_same_rows,
     event,
     events,
+    moved_bytes,
     physical_plan,
     rows_of,
     stopping_at_each_write,
@@ -217,3 +218,20 @@ def test_a_refreshed_index_equals_a_fresh_one_and_embeds_only_new_text(spark, tm
     assert_same_index(index, fresh)
     index.compact()
     assert_same_index(index, fresh)
+
+
+def varied_events(spark, count):
+    """Events with made-up titles that hardly compress."""
+    draw = random.Random(count)
+    return events(spark, *[event(number, title=draw.randbytes(120).hex(" ", 6)) for number in range(count)])
+
+
+def test_a_small_refresh_shuffles_little_of_the_index(spark, tmp_path, like_a_cluster):
+    index = SearchIndex(spark, str(tmp_path), HashedWords(16))
+    with moved_bytes(spark) as built:
+        index.rebuild(varied_events(spark, 3_000))
+    with moved_bytes(spark) as refreshed:
+        differences = index.refresh(events(spark, event(7, venue="quay"), number="update_no"))
+    assert rows_of(differences, "pos", "change") == [(0, "changed"), (1, "changed")]
+    assert refreshed["shuffled"] < built["written"] / 20
+    assert index.snapshot().read("vectors").count() == 9_000

@@ -101,3 +101,13 @@ def test_results_are_the_same_when_every_repeated_key_is_hot(spark, odd_dir, mon
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 2)
     monkeypatch.setattr(skew, "_SAMPLED_ROWS_PER_HOT_KEY", 2)
     assert_matches_sql(query(spark, odd_dir), sql, odd_dir)
+
+
+def test_the_filter_ahead_of_a_join_keeps_every_match_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 1) AS key")
+    wanted = spark.range(0, 20_000, 10).selectExpr("int(id) AS key")
+    passes = skew.may_match(rows, wanted, "key")
+    passed = {row.key for row in rows.where(passes).collect()}
+    assert passed >= set(range(0, 20_000, 10)) and len(passed) < 2_400
+    assert rows.where(~passes).count() == 20_000 - len(passed)
+    assert rows.where(skew.may_match(rows, wanted.limit(0), "key")).isEmpty()
