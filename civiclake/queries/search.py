@@ -183,8 +183,10 @@ def ann_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six near chunks for every logged question, through the approximate index."""
     model = word_vectors(spark, data_dir)
     index = ApproximateIndex(spark, scratch_dir(spark, "cells"))
-    chunks = model.embed(chunk_documents(spark, data_dir), "text").select(*CHUNK_KEY, "embedding")
-    index.rebuild(packed(chunks))
+    # The records take a tenth of the room of their vectors, so they are what is stored between the index's passes.
+    rendered = documents.render(materialize(documents.first_records(_records(spark, data_dir))))
+    chunks = model.embed(documents.labelled_chunks(rendered), "text").select(*CHUNK_KEY, "embedding")
+    index.rebuild(packed(chunks, store=False))
     hits = index.search(packed(model.embed(_logged(spark, data_dir), "question").drop("question")))
     return hits.select(F.col("question_id").alias("log_id"), "rank", *CHUNK_KEY, "similarity")
 

@@ -58,8 +58,8 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray, dtype: type = np.float64) ->
     return values.astype(dtype, copy=False).reshape(len(vectors), -1)
 
 
-def packed(embedded: DataFrame) -> DataFrame:
-    """Store the rows with their ``embedding`` as bytes, for algorithms that pass over them several times.
+def packed(embedded: DataFrame, store: bool = True) -> DataFrame:
+    """The rows with their ``embedding`` as bytes. `store` them for algorithms that pass over them many times.
 
     Bytes cross files, shuffles and the Python boundary in one copy rather than number by number. Embeddings of
     zeros, from texts that the model could make nothing of, have no direction and are left out.
@@ -71,7 +71,9 @@ def packed(embedded: DataFrame) -> DataFrame:
         rows = pa.Array.from_buffers(pa.binary(matrix[0].nbytes), len(matrix), [None, pa.py_buffer(matrix.ravel())])
         return pc.if_else(matrix.any(axis=1), rows.cast(pa.binary()), None)
 
-    return materialize(embedded.withColumn("embedding", as_bytes("embedding"))).where(F.col("embedding").isNotNull())
+    # A filter for the nulls would make Spark embed every text a second time.
+    rows = embedded.withColumn("embedding", F.explode(F.array_compact(F.array(as_bytes("embedding")))))
+    return materialize(rows) if store else rows
 
 
 def to_lists(matrix: np.ndarray, dtype: type = np.float32) -> pa.ListArray:

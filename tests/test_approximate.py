@@ -128,6 +128,14 @@ def test_cells_fitted_on_a_sample_hold_every_vector(spark, tmp_path, monkeypatch
     assert approximate.ApproximateIndex(spark, str(tmp_path)).segments.snapshot().read("members").count() == 3_000
 
 
+def test_searching_the_chunks_stores_their_vectors_only_in_the_index(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(approximate, "TRAINING_ROWS", 1_000)
+    monkeypatch.setattr(approximate, "TRAINING_ROWS_PER_CELL", 4)
+    with moved_bytes(spark) as moved:
+        search.ann_search(spark, sample_dir)
+    assert moved["written"] < 1.5 * 4 * 64 * search.chunk_documents(spark, sample_dir).count()
+
+
 def test_in_a_tiny_corpus_all_others_are_neighbours(spark, tmp_path):
     table = as_table(spark, np.array([[1.0, 0], [1, 0], [0, 0], [0, -1]]))
     assert_near_each_other(
