@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from civiclake.functions.text import words
 from civiclake.functions.vectors import cosine
 from civiclake.operators.ranking import top_per_group
-from civiclake.operators.skew import join_lookup
+from civiclake.operators.skew import join_lookup, may_match
 from civiclake.runtime import materialize, small_frame
 from civiclake.schema import KEY
-from civiclake.search.documents import CHUNK_KEY, chunk
+from civiclake.search.documents import chunk
 from civiclake.search.embedding import Embedder
-from civiclake.search.keyword import KeywordSearcher
+from civiclake.search.keyword import KeywordSearcher, with_counts
 from civiclake.search.rerank import word_share
 
 METHODS = ("overlap", "vector", "bm25")
@@ -50,19 +50,20 @@ def judged_pairs(judgments: DataFrame, questions: DataFrame, documents: DataFram
     judged = judgments.withColumnRenamed("log_id", "question_id")
     pairs = judged.groupBy("question_id", KEY).agg(label)
     asked = join_lookup(pairs, questions, ["question_id"], keys_from=judged)
-    return join_lookup(asked, documents, [KEY], keys_from=judged)
+    return join_lookup(asked, documents.where(may_match(documents, judged, KEY)), [KEY], keys_from=judged)
 
 
 def method_scores(pairs: DataFrame, keywords: KeywordSearcher, embedder: Embedder) -> DataFrame:
     """Score judged pairs by each of `METHODS`: word share, and the best cosine and BM25 score among the chunks.
 
-    `pairs` are read several times, so they should be stored. Only the texts that occur in them are embedded.
+    `pairs` are read several times, so they should be stored. Only the texts that occur in them are embedded and
+    counted; `keywords` gives the statistics of the whole corpus.
     """
     questions = pairs.select("question_id", "question").distinct()
     asked = embedder.embed(questions, "question").select("question_id", F.col("embedding").alias("meaning"))
     asked = asked.join(keywords.question_weights(questions), "question_id")
-    chunks = embedder.embed(chunk(pairs.select("row_no", "text").distinct()), "text").drop("text")
-    chunks = chunks.join(keywords.chunks.select(*CHUNK_KEY, "length", "counts"), list(CHUNK_KEY))
+    counted = with_counts(chunk(pairs.select("row_no", "text").distinct()), keywords.token_pattern)
+    chunks = embedder.embed(counted, "text").drop("text")
 
     pair = ["question_id", "row_no", "label", "overlap"]
     scored = join_lookup(pairs.withColumn("overlap", word_share()).select(pair), asked, ["question_id"])

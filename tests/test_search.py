@@ -10,8 +10,8 @@ import pytest
 
 from civiclake.plans.search import SearchJob
 from civiclake.queries import search, search_sql
-from civiclake.runtime import small_frame
-from civiclake.search import answers, documents, keyword, scan
+from civiclake.runtime import materialize, small_frame
+from civiclake.search import answers, documents, evaluation, keyword, scan
 from civiclake.search.embedding import BatchEmbedder, HashedWords, WordVectors
 from civiclake.search.fusion import fuse
 from civiclake.search.index import SearchIndex
@@ -235,3 +235,19 @@ def test_a_small_refresh_shuffles_little_of_the_index(spark, tmp_path, like_a_cl
     assert rows_of(differences, "pos", "change") == [(0, "changed"), (1, "changed")]
     assert refreshed["shuffled"] < built["written"] / 20
     assert index.snapshot().read("vectors").count() == 9_000
+
+
+def test_scoring_judged_pairs_shuffles_no_other_documents(spark, like_a_cluster):
+    with moved_bytes(spark) as corpus:
+        rendered = materialize(documents.event_documents(varied_events(spark, 3_000)))
+    keywords = keyword.keyword_searcher(documents.chunk(rendered.drop("request_id")))
+    judged = [(0, "GOV-2026-0007", 1), (0, "GOV-2026-0008", 0)]
+    judgments = small_frame(spark, judged, "log_id bigint, request_id string, relevant int")
+    questions = asking(spark, "GOV-2026-0007.")
+    [(best,)] = rows_of(keywords.search(questions, k=1), "score")
+    weights = materialize(keywords.question_weights(questions))
+    with patch.object(keyword.KeywordSearcher, "question_weights", return_value=weights), moved_bytes(spark) as moved:
+        pairs = materialize(evaluation.judged_pairs(judgments, questions, rendered))
+        scores = rows_of(evaluation.method_scores(pairs, keywords, HashedWords(8)), "label", "bm25")
+    assert best > 0 and scores == [(0, 0), (1, pytest.approx(best))]
+    assert moved["shuffled"] < corpus["written"] / 10
