@@ -11,6 +11,7 @@ from civiclake.operators import gold, silver
 from civiclake.operators.batch_merge import merge_batches
 from civiclake.operators.merge import EVENT_MERGE
 from civiclake.operators.ranking import preview
+from civiclake.operators.skew import may_match
 from civiclake.plans.ingest import read_validated
 from civiclake.runtime import cached, run_together
 from civiclake.schema import ARABIC_HEADERS, FIELDS, KEY, SILVER_COLUMNS
@@ -70,9 +71,14 @@ class Lakehouse:
         return report
 
     def merge(self, changes: DataFrame, tag: str | None = None) -> None:
-        """Merge change requests into silver. They are given dates, but are neither validated nor tidied."""
-        merged = EVENT_MERGE.apply(self.silver.read().select(*SILVER_COLUMNS), silver.with_dates(changes))
-        self.silver.overwrite(merged, tag)
+        """Merge change requests into silver. They are given dates, but are neither validated nor tidied.
+
+        Rows that no change can match are copied without a shuffle.
+        """
+        rows = self.silver.read().select(*SILVER_COLUMNS)
+        touched = may_match(rows, changes, KEY)
+        merged = EVENT_MERGE.apply(rows.where(touched), silver.with_dates(changes))
+        self.silver.overwrite(merged.unionByName(rows.where(~touched)), tag)
 
     def merge_batches(self, changes: DataFrame, tag: str) -> DataFrame:
         """Merge the change requests batch by batch, refusing ambiguous batches whole. Returns the stored outcomes.

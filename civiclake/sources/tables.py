@@ -94,7 +94,7 @@ class Table:
         self.key = list(key)
         self._format = file_format
         self._declared_schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._options = dict(options or {})
+        self._options = (storage.COMPACT_PARQUET if file_format == "parquet" else {}) | dict(options or {})
         self._schemas: dict[int, StructType] = {}
 
     def exists(self) -> bool:

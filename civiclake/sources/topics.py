@@ -45,7 +45,8 @@ class FileTopic:
             place = F.col("position") - (messages.agg(F.min("position")).first()[0] or 0)
         offset = (place + first).alias("msg_offset")
         pending = f"{self.path}/pending-{uuid.uuid4().hex}"
-        messages.select(offset, F.current_timestamp().alias("sent_at"), "payload").write.parquet(pending)
+        sent = messages.select(offset, F.current_timestamp().alias("sent_at"), "payload")
+        sent.write.options(**storage.COMPACT_PARQUET).parquet(pending)
         storage.rename(self.spark, pending, f"{self.path}/sent-{first:019d}-{tag}")
 
     def read(self) -> DataFrame:
