@@ -13,6 +13,9 @@ _PAIRS_IN_FIRST_SWEEP = 1 << 8
 _MAX_PAIRS_PER_SWEEP = 1 << 14
 _SLOT_BITS = 18
 
+# So many pairs are looked up together, so that the steps in between stay in the processor's cache.
+_PAIRS_PER_LOOKUP = 1 << 15
+
 
 @dataclass
 class Grammar:
@@ -59,8 +62,9 @@ def compress(ids: np.ndarray, vocabulary_size: int, min_uses: int = 5) -> Gramma
     lengths = np.ones(vocabulary_size, "<u4")
     at_once = _PAIRS_IN_FIRST_SWEEP
     while len(lengths) < 1 << bits and len(sequence) > min_uses:
-        pairs = sequence[:-1].astype(f"u{bits // 4}") << bits | sequence[1:]
-        chosen = _by_frequency(pairs, min_uses)[:at_once]
+        pairs = np.left_shift(sequence[:-1], bits, dtype=f"u{bits // 4}")
+        pairs |= sequence[1:]
+        chosen = _most_frequent(pairs, min_uses, at_once)
         at_once = min(4 * at_once, _MAX_PAIRS_PER_SWEEP)
         places, ranks = _without_overlaps(*_occurrences(pairs, chosen))
         used = np.flatnonzero(np.bincount(ranks) >= min_uses)[: (1 << bits) - len(lengths)]
@@ -80,12 +84,20 @@ def compress(ids: np.ndarray, vocabulary_size: int, min_uses: int = 5) -> Gramma
     return Grammar(vocabulary_size, rules, lengths[vocabulary_size:], sequence)
 
 
-def _by_frequency(pairs: np.ndarray, min_uses: int) -> np.ndarray:
+def _most_frequent(pairs: np.ndarray, min_uses: int, count: int) -> np.ndarray:
+    """Up to `count` pairs by falling frequency. Only those that can be among them are ranked."""
     ordered = np.sort(pairs)
     later = ordered[min_uses - 1 :]
-    frequent, surplus = np.unique(later.compress(later == ordered[: len(later)]), return_counts=True)
+    # Each frequent pair makes one stretch of matches, and at least one mismatch parts it from the next.
+    edges = np.flatnonzero(np.diff(later == ordered[: len(later)], prepend=False, append=False))
+    frequent, surplus = later.take(edges[::2]), edges[1::2] - edges[::2]
+    if min_uses == 1:
+        frequent, surplus = np.unique(ordered, return_counts=True)
+    if len(frequent) > count:
+        contenders = np.flatnonzero(surplus >= np.partition(surplus, -count)[-count])
+        frequent, surplus = frequent.take(contenders), surplus.take(contenders)
     # Ties fall by hash. In the order of the ids, a repeated passage might lose only one pair per sweep.
-    return frequent[np.lexsort((scramble(frequent.astype(np.uint64)), -surplus))]
+    return frequent[np.lexsort((scramble(frequent.astype(np.uint64)), -surplus))[:count]]
 
 
 def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,18 +109,23 @@ def _occurrences(pairs: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.
     rank_in_slot = np.zeros(1 << _SLOT_BITS, np.uint16)
     slots, best_ranks = np.unique(chosen * multiplier >> shift, return_index=True)
     rank_in_slot[slots] = best_ranks
-    ranks = rank_in_slot.take((pairs * multiplier >> shift).astype(np.intp))
-    places = np.flatnonzero(chosen.take(ranks) == pairs)
+    ranks, matches = np.empty(len(pairs), np.uint16), np.empty(len(pairs), bool)
+    for start in range(0, len(pairs), _PAIRS_PER_LOOKUP):
+        some = slice(start, start + _PAIRS_PER_LOOKUP)
+        ranks[some] = rank_in_slot.take((pairs[some] * multiplier >> shift).astype(np.intp))
+        matches[some] = chosen.take(ranks[some]) == pairs[some]
+    places = np.flatnonzero(matches)
     return places, ranks.take(places)
 
 
 def _without_overlaps(places: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    numbers = np.arange(len(places))
-    run_starts = np.maximum.accumulate(numbers * opens_run(ranks, places - numbers))
-    every_other = (numbers - run_starts) & 1 == 0
-    places, ranks = places[every_other], ranks[every_other]
+    """Of a run of one pair, every other stays. Of two different pairs that still overlap, the more frequent does."""
     overlap = np.diff(places) == 1
+    repeats = np.flatnonzero(overlap & (ranks[1:] == ranks[:-1])) + 1
+    first_repeats = np.maximum.accumulate(repeats * opens_run(repeats - np.arange(len(repeats))))
     wins = np.ones(len(places), bool)
+    wins[repeats] = (repeats - first_repeats) & 1
+    overlap &= wins[1:] & wins[:-1]
     wins[1:] &= ~(overlap & (ranks[1:] > ranks[:-1]))
     wins[:-1] &= ~(overlap & (ranks[:-1] > ranks[1:]))
     return places.compress(wins), ranks.compress(wins)

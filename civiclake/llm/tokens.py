@@ -1,8 +1,6 @@
 """Token ids of whole texts, from a file of the ``tokenizers`` library."""
 
 import os
-from itertools import chain
-from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +19,10 @@ _PIECES_PER_CALL = 2048
 # The Latin and Cyrillic letters that are normalised alike wherever they stand, and stay letters in lower case.
 _PLAIN_LETTERS = "".join(chr(code) for code in (*range(0x250), *range(0x400, 0x460)) if chr(code).lower().isalpha())
 
+# Marks that are cut off the word before them. Apostrophes and the brackets of special tokens are not among them.
+_MARKS = '.,!?:;"()#$%&*'
+_IS_MARK = bytes(chr(code) in _MARKS for code in range(256))
+
 # Made-up text with the surroundings in which a cut could change a tokenizer's result.
 _PROBE = "It's a.m., we'll  go.\n\nNo,no...\n  x\n\ty  z \n 12 345,6 e.g.'s (ΟΔΟΣ. é́ 中文 文) a,\n"
 
@@ -95,9 +97,9 @@ class _EncodedPieces:
         ids, sizes = [], []
         if plain.any():
             words = b"\0".join(pieces.filter(plain).to_numpy(zero_copy_only=False)).decode().translate(self._spelling)
-            tokens = list(map(self._tokenizer.model.tokenize, words.split("\0")))
-            sizes += map(len, tokens)
-            ids += map(attrgetter("id"), chain.from_iterable(tokens))
+            for tokens in map(self._tokenizer.model.tokenize, words.split("\0")):
+                sizes.append(len(tokens))
+                ids += [token.id for token in tokens]
         others = [piece.decode(errors="replace") for piece in pieces.filter(~plain).to_numpy(zero_copy_only=False)]
         for encoding in self._tokenizer.encode_batch_fast(others, add_special_tokens=False):
             sizes.append(len(encoding))
@@ -118,7 +120,10 @@ def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
 
 
 def _word_ends(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cuts between texts, before the space or line feed after a word, and between a letter and a full stop or comma."""
+    """Cuts between texts, before the space or line feed after a word, and between a letter and one of `_MARKS`.
+
+    A single line feed is also cut off the word after it.
+    """
     before, after = data[:-1], data[1:]
     visible = before > 0x20
     # All white space beyond ASCII has one of these as its last byte but one.
@@ -126,15 +131,18 @@ def _word_ends(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         visible[1:] &= before[:-1] != byte
     letter = (before | 0x20) - ord("a") < 26
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
-    cut[1:-1] |= letter & ((after == ord(".")) | (after == ord(",")))
+    line_end = visible & (after == ord("\n"))
+    cut[1:-1] = visible & (after == ord(" ")) | line_end
+    cut[1:-1] |= letter & np.frombuffer(after.tobytes().translate(_IS_MARK), bool)
+    cut[2:-2] |= line_end[:-2] & letter[2:]
     cut[text_bounds] = True
     return np.flatnonzero(cut)
 
 
 def _encodes_alike_in_pieces(tokenizer: Tokenizer, spelling: dict[int, str]) -> bool:
     added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
-    trial = " ".join([_PROBE, _PLAIN_LETTERS, *added])
+    marked = (f"so{mark} so{mark}{mark}so{mark}\nSo\nso" for mark in _MARKS)
+    trial = " ".join([_PROBE, _PLAIN_LETTERS, *marked, *added])
     data, bounds = flat_bytes(pa.array([trial]))
     in_pieces, _ = _EncodedPieces(tokenizer, spelling).ids_of(binary_column(data, _word_ends(data, bounds)))
     return in_pieces.tolist() == tokenizer.encode(trial, add_special_tokens=False).ids

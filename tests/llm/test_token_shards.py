@@ -2,6 +2,7 @@
 
 import random
 from itertools import accumulate
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -42,6 +43,14 @@ def test_repeats_shrink_to_almost_nothing(ids):
     assert (grammar.expand(0, len(ids)) == ids).all()
 
 
+def test_a_sweep_ranks_only_the_pairs_that_it_could_replace():
+    ids = np.random.default_rng(0).zipf(1.3, 400_000) % 1_000
+    with patch.object(np, "lexsort", wraps=np.lexsort) as rank:
+        grammar = compress(ids, 1_000)
+    assert 256 <= len(rank.call_args_list[0].args[0][0]) < 300
+    assert (grammar.expand(0, len(ids)) == ids).all()
+
+
 def test_compression_ends_when_the_symbols_run_out():
     ids = np.tile(np.arange(60_000), 6)
     grammar = compress(ids, 60_000)

@@ -78,3 +78,12 @@ def test_chunks_are_bounded_and_keep_every_row_in_order():
     chunks = [chunk["text"].to_pylist() for chunk in in_chunks(batches, limit=1_000)]
     assert sum(chunks, []) == texts
     assert len(chunks) == 4 and all(sum(map(len, chunk[:-1])) < 1_000 for chunk in chunks)
+
+
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_a_word_is_encoded_once_whatever_mark_follows_it(name):
+    words = [f"{first}{second}ing" for first in "bcdfghklmn" for second in "aeiou"]
+    text = "".join(f" {word}{mark}" for word in words for mark in ("!", "?", ":", ";", ")", "**", f"\n{word}"))
+    encoder = TokenEncoder(tokenizer_file(name))
+    assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(name, text)
+    assert len(words) < len(encoder._memory._ids) < 3 * len(words)
