@@ -126,7 +126,9 @@ def moved_bytes(spark: SparkSession) -> Iterator[dict[str, int]]:
     core = context._jsc.sc()
     core.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
-    stages = [core.statusStore().lastStageAttempt(stage) for stage in {stage for job in jobs for stage in job.stageIds}]
+    # In a long session Spark soon forgets the stages that it skipped, which moved nothing.
+    known = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
+    stages = list(map(core.statusStore().lastStageAttempt, known))
     moved["shuffled"] = sum(stage.shuffleWriteBytes() for stage in stages)
     moved["spilled"] = sum(stage.diskBytesSpilled() for stage in stages)
     moved["written"] = sum(stage.outputBytes() for stage in stages)
